@@ -1,0 +1,50 @@
+"""Comparing results, and running the plain SQL statements of the jobs."""
+
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from platecount.catalog import sql_of
+from platecount.schemas import INPUT_TABLES
+
+
+def query(data_dir: Path | str, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for name in INPUT_TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        return pa.table(database.sql(sql))
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, in the order of :func:`in_order`."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
+    """Same columns, types and rows, with doubles equal to nine digits."""
+    actual, expected = result.toArrow(), query(data_dir, sql_of(name))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+
+    fields = sorted(actual.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in fields:
+        got, wanted = actual[field.name], expected[field.name]
+        if field.type == pa.float64():
+            assert got.is_null().equals(wanted.is_null()), field.name
+            np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
+        else:
+            assert got.equals(wanted), field.name

@@ -1,0 +1,12 @@
+"""Every job that plain SQL can state gives that result on the sample tables."""
+
+import pytest
+
+from platecount.catalog import JOBS, has_sql
+from tests.support import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
+def test_job_matches_its_sql(spark, data_root, out_dir, name):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
