@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import Column
@@ -31,10 +32,14 @@ def is_fuel(fuel: str = BEV) -> Column:
     return F.col("fuel_type").isin(sorted(map("".join, spellings)))
 
 
+def look_up(text: Column, table: Mapping[str, str], otherwise: Column) -> Column:
+    """What a short, fixed table lists for the text."""
+    pairs = F.create_map(*(F.lit(entry) for pair in table.items() for entry in pair))
+    return F.coalesce(F.try_element_at(pairs, text), otherwise)
+
+
 def country_label(code: Column) -> Column:
-    """A market's display name: each run of letters capitalised, unless it has a name of its own."""
-    code = F.lower(code)
-    names = F.create_map(*(F.lit(text) for pair in DISPLAY_NAMES.items() for text in pair))
+    """A market's display name: its own, or else the code with each run of letters capitalised."""
     runs = F.regexp_extract_all(code, F.lit(r"\p{L}+|\P{L}+"), 0)
-    capitalised = F.transform(runs, lambda run: F.initcap(run))
-    return F.coalesce(F.try_element_at(names, code), F.array_join(capitalised, ""))
+    capitalised = F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return look_up(F.lower(code), DISPLAY_NAMES, otherwise=capitalised)

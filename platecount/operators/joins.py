@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.session import distribute, shuffle_partitions
+
 
 def keep_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows that equal a member in all the members' columns. No row is multiplied."""
@@ -57,8 +59,7 @@ def fan_out(requests: DataFrame, answers: DataFrame, on: Sequence[str]) -> DataF
     Requests are small and their answers large, so Spark's skew handling, which looks at input
     sizes, would not notice. An answer is copied only to the salts where it is asked for.
     """
-    tasks = requests.sparkSession.sparkContext.defaultParallelism
-    salted = requests.withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(tasks)))
-    keys = [*on, "salt"]
-    copies = answers.join(salted.select(*keys).distinct(), list(on)).repartition(tasks, *keys)
-    return copies.join(salted.repartition(tasks, *keys).hint("merge"), keys).drop("salt")
+    salt = F.pmod(F.xxhash64("request_id"), F.lit(shuffle_partitions(requests.sparkSession)))
+    salted, keys = requests.withColumn("salt", salt), [*on, "salt"]
+    copies = distribute(answers.join(salted.select(*keys).distinct(), list(on)), *keys)
+    return copies.join(salted.hint("merge"), keys).drop("salt")

@@ -40,8 +40,3 @@ def periods_back() -> Column:
 def recent_periods(monthly: DataFrame, n: int) -> DataFrame:
     """Monthly aggregates of each market's ``n`` latest reported months, with ``periods_back``."""
     return monthly.withColumn("periods_back", periods_back()).where(F.col("periods_back") < n)
-
-
-def drop_last_periods(series: DataFrame, n: Column) -> DataFrame:
-    """A series that carries ``periods_back``, without its last ``n`` observations."""
-    return series.where(F.col("periods_back") >= n)

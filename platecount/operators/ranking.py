@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.defaults import TOP_MAKES
@@ -12,15 +12,20 @@ from platecount.defaults import TOP_MAKES
 _BANDS_PER_POINT = 100
 
 
+def place_by_sales(within: Sequence[Column | str], by: str = "bev_sales") -> Column:
+    """A make's place in its group, from 1; ties go by name, with the null make last."""
+    best_first = Window.partitionBy(*within).orderBy(F.desc(by), F.asc_nulls_last("make"))
+    return F.row_number().over(best_first)
+
+
 def top_makes(
     sales: DataFrame, within: Sequence[str], by: str = "bev_sales", k: int = TOP_MAKES
 ) -> DataFrame:
-    """The ``k`` best makes of each group with their ``place``; ties by name, the null make last.
+    """The ``k`` best makes of each group, with their ``place``.
 
     Spark cuts each task's rows to ``k`` per group before the shuffle.
     """
-    order = Window.partitionBy(*within).orderBy(F.desc(by), F.asc_nulls_last("make"))
-    return sales.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return sales.withColumn("place", place_by_sales(within, by)).where(F.col("place") <= k)
 
 
 def monthly_rank(sales: DataFrame, k: int = TOP_MAKES) -> DataFrame:
@@ -38,7 +43,7 @@ def rank_percentages(rows: DataFrame, within: str, share: str) -> DataFrame:
     ties = rows.groupBy(within, share).count().withColumn("band", F.floor(clamped * _BANDS_PER_POINT))
     bands = ties.groupBy(within, "band").agg(F.sum("count").alias("count"))
 
-    def ahead(partition: Sequence[str], value: str):
+    def ahead(partition: Sequence[str], value: str) -> Column:
         from_top = Window.partitionBy(*partition).orderBy(F.desc(value))
         return F.sum("count").over(from_top) - F.col("count")
 

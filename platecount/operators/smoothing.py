@@ -1,6 +1,8 @@
-"""Gap filling and rolling windows on monthly aggregates.
+"""Gap filling and rolling windows on packed series.
 
-Windows count observations, not calendar months, so they span the months that a market skipped.
+A packed series is one row: its keys, an ascending array of ``months``, and an aligned array for
+each measure. It is no longer than the calendar, however many fact rows went into it. In this form
+a series is shuffled, joined and copied once, and smoothing needs no sort, whatever the window.
 """
 
 from __future__ import annotations
@@ -10,63 +12,82 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of the range frame that stands for one window; exact for windows of up to 2**15 rows.
-_FRAME = 2**30
+from platecount.session import distribute
+
+
+def pack_series(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Pack aggregates that have one row per key and month."""
+    points = F.sort_array(F.collect_list(F.struct("reg_month", *measures)))
+    packed = distribute(monthly, *keys).groupBy(*keys).agg(points.alias("points"))
+    return packed.select(
+        *keys, F.col("points.reg_month").alias("months"), *(f"points.{name}" for name in measures)
+    )
+
+
+def unpack_series(series: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The inverse of :func:`pack_series`."""
+    points = F.arrays_zip(F.col("months").alias("reg_month"), *measures)
+    return _unfold(series, measures, points)
 
 
 def fill_months(
-    monthly: DataFrame, keys: Sequence[str], value: str, reported: DataFrame | None = None
+    monthly: DataFrame, key: str, measure: str, missing: float | None = 0.0
 ) -> DataFrame:
-    """Give each series of a market a row in every month that the market reported.
+    """Pack a market's series, told apart by ``key``, over all months in which any has a row."""
+    calendars = F.collect_list(F.map_keys(measure)).over(Window.partitionBy("country"))
+    return (
+        distribute(monthly, "country")
+        .groupBy("country", key)
+        .agg(by_month(measure).alias(measure))
+        .withColumn("months", F.sort_array(F.array_distinct(F.flatten(calendars))))
+        .withColumn(measure, along_months(measure, missing))
+    )
+
+
+def by_month(measure: str) -> Column:
+    """An aggregate: the map from month to ``measure``."""
+    return F.map_from_entries(F.collect_list(F.struct("reg_month", measure)))
+
+
+def along_months(values: str, missing: float | None = 0.0) -> Column:
+    """A :func:`by_month` map as an array aligned with ``months``, gaps filled with ``missing``."""
+    return F.transform(
+        "months", lambda month: F.coalesce(F.try_element_at(values, month), F.lit(missing))
+    )
 
-    ``keys`` tell a market's series apart, and ``value`` is null in the added rows. The market's
-    months are those in ``reported``, or else those of any of its series. Each series travels as
-    one row, no longer than the calendar, and is unfolded only after the last shuffle.
-    """
-    by_month = F.map_from_entries(F.collect_list(F.struct("reg_month", value)))
-    series = monthly.repartition("country").groupBy("country", *keys).agg(by_month.alias("by_month"))
-    if reported is None:
-        calendars = F.collect_list(F.map_keys("by_month")).over(Window.partitionBy("country"))
-        series = series.withColumn("months", F.array_distinct(F.flatten(calendars)))
-    else:
-        months = reported.select("country", "reg_month").distinct()
-        calendar = months.groupBy("country").agg(F.collect_list("reg_month").alias("months"))
-        series = series.join(calendar, "country")
-    dense = series.withColumn("reg_month", F.explode(F.sort_array("months")))
-    found = F.try_element_at("by_month", F.col("reg_month"))
-    return dense.select("country", *keys, "reg_month", found.alias(value))
-
-
-def rolling_sum(
-    series: DataFrame, keys: Sequence[str], columns: Sequence[str], window: int | Column
-) -> DataFrame:
-    """Replace ``columns`` by their sums over the last ``window`` observations of each series.
 
-    A sum is null while the window is incomplete or holds a null. ``window`` may be a column, in
-    which case rows with different sizes form separate series.
+def drop_last_periods(series: DataFrame, measures: Sequence[str], n: Column) -> DataFrame:
+    """Packed series without their last ``n`` observations."""
+    kept = F.greatest(F.size("months") - n, F.lit(0))
+    return series.withColumns({name: F.slice(name, 1, kept) for name in ("months", *measures)})
+
+
+def rolling_sum(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
+    """Unpack to one row per complete window, with the sums over it; null if it holds a null.
+
+    A window counts observations, so it spans the months that a market skipped. Its size may be a
+    column, and so differ from one series to the next.
     """
-    if isinstance(window, int):
-        if window < 1:
-            raise ValueError(f"a rolling window needs at least one observation, not {window}")
-        placed = series
-        frame = Window.partitionBy(*keys).orderBy("reg_month").rowsBetween(1 - window, 0)
-    else:
-        # Frame bounds must be constants. So observations are spaced out until exactly as many
-        # as the row asks for fit into a frame of fixed width.
-        one_series = Window.partitionBy(*keys, window)
-        position = F.row_number().over(one_series.orderBy("reg_month"))
-        placed = series.withColumn("frame_offset", position * F.ceil(_FRAME / window))
-        frame = one_series.orderBy("frame_offset").rangeBetween(1 - _FRAME, 0)
-    sums = {
-        name: F.when(F.count(name).over(frame) == window, F.sum(name).over(frame))
-        for name in columns
-    }
-    return placed.withColumns(sums).drop("frame_offset")
-
-
-def rolling_mean(
-    series: DataFrame, keys: Sequence[str], columns: Sequence[str], window: int | Column
-) -> DataFrame:
-    """Trailing means of ``columns``, only for the rows where all of them have a complete window."""
-    complete = rolling_sum(series, keys, columns, window).dropna(subset=list(columns))
-    return complete.withColumns({name: F.col(name) / window for name in columns})
+    if isinstance(window, int) and window < 1:
+        raise ValueError(f"a rolling window needs at least one observation, not {window}")
+
+    def window_ending(month: Column, offset: Column) -> Column:
+        sums = (
+            F.aggregate(F.slice(name, offset + 1, window), F.lit(0.0), lambda a, b: a + b).alias(name)
+            for name in measures
+        )
+        return F.struct(month.alias("reg_month"), *sums)
+
+    ends = F.slice("months", window, F.size("months"))
+    return _unfold(series, measures, F.transform(ends, window_ending))
+
+
+def rolling_mean(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
+    """Like :func:`rolling_sum` with means, and without the windows that hold a null."""
+    known = rolling_sum(series, measures, window).dropna(subset=list(measures))
+    return known.withColumns({name: F.col(name) / window for name in measures})
+
+
+def _unfold(series: DataFrame, measures: Sequence[str], points: Column) -> DataFrame:
+    keys = (name for name in series.columns if name not in ("months", *measures))
+    return series.select(*keys, F.inline(points))

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from platecount.defaults import HORIZON, LONGEST_BACKTEST, WINDOW
 from platecount.functions.months import month_at, month_index
-from platecount.operators.periods import drop_last_periods, periods_back
-from platecount.plans.adoption.series import observations, smoothed_shares, with_world
+from platecount.operators.periods import periods_back
+from platecount.operators.smoothing import drop_last_periods
+from platecount.plans.adoption.series import (
+    MEASURES,
+    observations,
+    pack_observations,
+    smoothed_shares,
+    with_world,
+)
 
 FEWEST_POINTS = 3
 
@@ -33,8 +40,9 @@ def scurve_backtest(
     facts: DataFrame, months_back: Sequence[int], window: int = WINDOW, horizon: int = HORIZON
 ) -> DataFrame:
     """Each market's projection as it would have been without its last ``months_back`` months."""
-    points = smoothed_shares(observations(facts), window)
-    fits = fit_backtests(points, ["country"], F.lit(list(months_back)))
+    cutoffs = F.explode(F.lit(sorted(set(months_back))))
+    trials = pack_observations(observations(facts)).withColumn("months_back", cutoffs)
+    fits = fit_backtests(trials, ["country", "months_back"], window)
     return chart_lines(fits, ["country", "months_back", "cutoff"], horizon)
 
 
@@ -62,12 +70,10 @@ def fit_curves(points: DataFrame, keys: Sequence[str] = ("country",)) -> DataFra
     )
 
 
-def fit_backtests(points: DataFrame, keys: Sequence[str], cutoffs: Column) -> DataFrame:
-    """One curve per series and ``months_back`` in the array ``cutoffs``, all in one pass."""
-    trials = points.withColumn("periods_back", periods_back()).withColumn(
-        "months_back", F.explode(F.array_distinct(cutoffs))
-    )
-    return fit_curves(drop_last_periods(trials, F.col("months_back")), [*keys, "months_back"])
+def fit_backtests(trials: DataFrame, keys: Sequence[str], window: int | Column) -> DataFrame:
+    """One curve per packed series, which first loses its last ``months_back`` observations."""
+    kept = drop_last_periods(trials, MEASURES, F.col("months_back"))
+    return fit_curves(smoothed_shares(kept, window), keys)
 
 
 def trace(curves: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -133,7 +139,7 @@ def backtest_errors(points: DataFrame, longest: int = LONGEST_BACKTEST) -> DataF
 
 
 def _all_curves(facts: DataFrame, window: int) -> DataFrame:
-    return fit_curves(smoothed_shares(with_world(observations(facts)), window))
+    return fit_curves(smoothed_shares(pack_observations(with_world(observations(facts))), window))
 
 
 def _with_regression_terms(points: DataFrame) -> DataFrame:

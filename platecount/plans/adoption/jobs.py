@@ -22,18 +22,18 @@ def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> Data
 
 def world_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored worldwide series of battery-electric and total registrations."""
-    world = series.world_adoption(_observations(spark, data_dir))
+    world = series.world_adoption(series.observations(scan_registrations(spark, data_dir)))
     return Warehouse(spark, out_dir).table("world_adoption").overwrite(world)
 
 
 def rolling_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every market's adoption series with each window size that the dashboard offers."""
-    return series.window_sweep(series.adoption_series(scan_registrations(spark, data_dir)))
+    return series.window_sweep(scan_registrations(spark, data_dir))
 
 
 def adoption_milestones(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Date when each market first reached, and has since held, 5, 10, 25 and 50 percent."""
-    return series.milestones(series.smoothed_shares(_observations(spark, data_dir), window))
+    return series.milestones(_shares(spark, data_dir, window))
 
 
 def scurve_fit(
@@ -72,12 +72,12 @@ def scurve_backtest(
 
 def scurve_backtest_errors(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Score every market's curve on the withheld months, for each cut-off of up to three years."""
-    return curves.backtest_errors(series.smoothed_shares(_observations(spark, data_dir), window))
+    return curves.backtest_errors(_shares(spark, data_dir, window))
 
 
 def scurve_free_ceiling_fit(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Fit each market's S-curve together with the level at which it saturates."""
-    return saturation.fit_saturation(series.smoothed_shares(_observations(spark, data_dir), window))
+    return saturation.fit_saturation(_shares(spark, data_dir, window))
 
 
 def market_adoption_league(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,5 @@ def adoption_peer_groups(
     return markets.peer_groups(scan_registrations(spark, data_dir), years, groups)
 
 
-def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.observations(scan_registrations(spark, data_dir))
+def _shares(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
+    return series.market_shares(scan_registrations(spark, data_dir), window)

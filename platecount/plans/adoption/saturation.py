@@ -1,8 +1,9 @@
 """S-curves whose saturation level is estimated instead of assumed to be 100 percent.
 
 The curve is ``saturation / (1 + exp(-slope * (t - midpoint)))``, fitted to the shares themselves.
-For a given slope and midpoint the best saturation has a closed form, so only those two are
-searched: on a grid over their whole range, then on ever finer grids around the best places.
+For a given slope and midpoint the best saturation has a closed form, so a grid over those two
+finds the promising places, and damped Gauss-Newton steps descend from there. Spark packs each
+market into one row; a task then solves its markets together, as arrays.
 """
 
 from __future__ import annotations
@@ -22,62 +23,105 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEWEST_POINTS = 12
 
-# Bounds of the parameters: percent, log-odds per month, and month index.
-MAX_SATURATION = 100.0
-MAX_SLOPE = 0.5
-MIDPOINTS = (-60.0, 300.0)
+# The range of each parameter: in percent, log-odds per month, and month index.
+BOUNDS = {"saturation": (0.0, 100.0), "slope": (0.0, 0.5), "midpoint": (-60.0, 300.0)}
 
-_PARAMETERS = ["saturation", "slope", "midpoint", "rmse"]
-_LOWER, _UPPER = np.array([0.0, MIDPOINTS[0]]), np.array([MAX_SLOPE, MIDPOINTS[1]])
-_GRID_SLOPES = MAX_SLOPE * np.linspace(0, 1, 24) ** 2
-_GRID_MIDPOINTS = np.linspace(*MIDPOINTS, 121)
-_SEARCHES = 4
-_REFINEMENTS = 12
-_STENCIL = np.stack(np.meshgrid(*[np.linspace(-1, 1, 5)] * 2), axis=-1).reshape(-1, 2)
+_RESULT = [*BOUNDS, "rmse"]
+_LOWER, _UPPER = np.array(list(BOUNDS.values())).T
+_GRID_SLOPES = _UPPER[1] * np.linspace(0, 1, 24) ** 2
+_GRID_MIDPOINTS = np.linspace(_LOWER[2], _UPPER[2], 181)
+_SLOPE_BANDS = 4
+_STEPS = 30
+_MARKETS_AT_ONCE = 32
 
 
 def fit_saturation(points: DataFrame) -> DataFrame:
     """The best curve and its ``rmse`` for each market with enough smoothed shares."""
-    solve = F.pandas_udf(_solve_batch, ", ".join(f"{name} double" for name in _PARAMETERS))
-    point = F.struct(month_index("reg_month").alias("t"), "share")
+    solve = F.pandas_udf(best_curves, ", ".join(f"{name} double" for name in _RESULT))
     return (
         points.where(F.col("total") > 0)
         .groupBy("country")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(F.collect_list(F.struct(month_index("reg_month").alias("t"), "share")).alias("points"))
         .withColumn("n_points", F.size("points"))
         .where(F.col("n_points") >= FEWEST_POINTS)
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, "country")
         .withColumn("curve", solve("points.t", "points.share"))
         .select("country", "n_points", "curve.*")
     )
 
 
-def _solve_batch(months: pd.Series, shares: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(best_curve, months, shares), columns=_PARAMETERS)
+def best_curves(months: pd.Series, shares: pd.Series) -> pd.DataFrame:
+    """The parameters and error of the closest curve to each series of a batch."""
+    t = np.unique(np.concatenate(months.to_list()))
+    seen, share = np.zeros((2, len(months), 1, len(t)))
+    for row, (own_months, own_shares) in enumerate(zip(months, shares)):
+        columns = t.searchsorted(own_months)
+        seen[row, 0, columns], share[row, 0, columns] = 1, own_shares
 
+    grid = np.stack(np.meshgrid([0], _GRID_SLOPES, _GRID_MIDPOINTS, indexing="ij"), axis=-1)
+    grid = grid.reshape(_SLOPE_BANDS, -1, 3)
+    shapes = _shape(grid, t)
+    curves = []
+    for first in range(0, len(months), _MARKETS_AT_ONCE):
+        part = slice(first, first + _MARKETS_AT_ONCE)
+        starts = _best_of_each_band(grid, shapes, seen[part], share[part])
+        curves.append(_descend(starts, t, seen[part], share[part]))
+    return pd.DataFrame(np.concatenate(curves), columns=_RESULT)
 
-def best_curve(t: np.ndarray, share: np.ndarray) -> tuple[float, float, float, float]:
-    """``(saturation, slope, midpoint, rmse)`` of the closest curve to one series."""
-    # One search starts in each band of slopes, as flat and steep curves make separate valleys.
-    grid = np.stack(np.meshgrid(_GRID_SLOPES, _GRID_MIDPOINTS, indexing="ij"), axis=-1)
-    places = _best_of(grid.reshape(_SEARCHES, -1, 2), t, share)
-    reach = np.column_stack([0.002 + places[:, 0] / 4, np.full(_SEARCHES, 12.0)])
-    for _ in range(_REFINEMENTS):
-        nearby = np.clip(places[:, None] + reach[:, None] * _STENCIL, _LOWER, _UPPER)
-        places, reach = _best_of(nearby, t, share), reach * 0.65
-    slope, midpoint = place = _best_of(places[None], t, share)[0]
-    saturation, rmse = _evaluate(place, t, share)
-    return float(saturation), float(slope), float(midpoint), float(rmse)
 
+def _shape(curves: np.ndarray, t: np.ndarray) -> np.ndarray:
+    """The curves as they would be with a saturation of 1."""
+    return 1 / (1 + np.exp(np.minimum(curves[..., 1:2] * (curves[..., 2:3] - t), 300)))
 
-def _best_of(candidates: np.ndarray, t: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """From each row of ``(slope, midpoint)`` candidates, the one with the least error."""
-    _, rmse = _evaluate(candidates, t, share)
-    return candidates[np.arange(len(candidates)), rmse.argmin(axis=1)]
 
+def _best_saturation(overlap: np.ndarray, norm: np.ndarray) -> np.ndarray:
+    return np.clip(overlap / norm, _LOWER[0], _UPPER[0])
 
-def _evaluate(places: np.ndarray, t: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best saturation and the resulting error at each ``(slope, midpoint)``."""
-    shape = 1 / (1 + np.exp(-places[..., :1] * (t - places[..., 1:])))
-    saturation = np.clip((shape * share).sum(-1) / (shape * shape).sum(-1), 0, MAX_SATURATION)
-    return saturation, np.sqrt(((saturation[..., None] * shape - share) ** 2).mean(-1))
+
+def _best_of_each_band(
+    grid: np.ndarray, shapes: np.ndarray, seen: np.ndarray, share: np.ndarray
+) -> np.ndarray:
+    """One start per market and band of slopes, since flat and steep curves make separate valleys."""
+    overlap, norm = (
+        np.tensordot(series[:, 0], table, (-1, -1))
+        for series, table in ((share, shapes), (seen, shapes**2))
+    )
+    saturation = _best_saturation(overlap, norm)
+    best = (saturation * (saturation * norm - 2 * overlap)).argmin(axis=-1)
+    return grid[np.arange(_SLOPE_BANDS), best]
+
+
+def _descend(curves: np.ndarray, t: np.ndarray, seen: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Improve all starts inside the bounds, and return each market's best with its error."""
+
+    def settle(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.clip(places, _LOWER, _UPPER)
+        shape = _shape(places, t) * seen
+        places[..., 0] = _best_saturation((shape * share).sum(-1), (shape**2).sum(-1))
+        return places, ((places[..., :1] * shape - share) ** 2).sum(-1)
+
+    curves, error = settle(curves)
+    damping = np.full(error.shape, 1e-3)
+    for _ in range(_STEPS):
+        tried, tried_error = settle(curves + _step(curves, damping, t, seen, share))
+        is_better = tried_error < error
+        curves[is_better], error[is_better] = tried[is_better], tried_error[is_better]
+        damping = np.where(is_better, np.maximum(damping / 5, 1e-12), damping * 5)
+
+    best = np.arange(len(curves)), error.argmin(axis=1)
+    return np.column_stack([curves[best], np.sqrt(error / seen.sum(-1))[best]])
+
+
+def _step(
+    curves: np.ndarray, damping: np.ndarray, t: np.ndarray, seen: np.ndarray, share: np.ndarray
+) -> np.ndarray:
+    """A Levenberg-Marquardt step, which leaves out the parameters that press against a bound."""
+    saturation, slope, midpoint = np.split(curves, 3, axis=-1)
+    shape = _shape(curves, t) * seen
+    steepness = saturation * shape * (1 - shape)
+    jacobian = np.stack([shape, steepness * (t - midpoint), -steepness * slope], axis=-2)
+    pull = jacobian @ (share - saturation * shape)[..., None]
+    is_free = np.where(pull[..., 0] > 0, curves < _UPPER, curves > _LOWER)[..., None]
+    jacobian = jacobian * is_free
+    normal = jacobian @ jacobian.swapaxes(-1, -2)
+    damped = normal + np.eye(3) * (normal * damping[..., None, None] + 1e-12)
+    return np.linalg.solve(damped, pull * is_free)[..., 0]

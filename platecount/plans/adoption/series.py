@@ -12,8 +12,9 @@ from platecount.defaults import BEV, LARGEST_WINDOW, SERIES_START, WINDOW, WORLD
 from platecount.functions.numbers import percent
 from platecount.operators.aggregates import adoption_sums
 from platecount.operators.periods import since
-from platecount.operators.smoothing import rolling_mean, rolling_sum
+from platecount.operators.smoothing import pack_series, rolling_mean, rolling_sum
 
+MEASURES = ("bev", "total")
 MILESTONES = (5, 10, 25, 50)
 
 
@@ -44,24 +45,30 @@ def with_world(observed: DataFrame) -> DataFrame:
     return observed.unionByName(world_adoption(observed).drop("n_countries"))
 
 
-def smoothed_shares(observed: DataFrame, window: int | Column = WINDOW) -> DataFrame:
-    """Add ``share``, the ratio of the two sums over the window, to every observation.
+def pack_observations(observed: DataFrame) -> DataFrame:
+    """One packed series per market."""
+    return pack_series(observed, ["country"], MEASURES)
 
-    It is null while the window is incomplete or its total is 0. A window only looks back, so
-    cutting off later observations afterwards is the same as never having had them.
+
+def smoothed_shares(series: DataFrame, window: int | Column = WINDOW) -> DataFrame:
+    """One point per complete window of a packed series: its two sums and their ratio, ``share``.
+
+    The share is null where the window's total is 0.
     """
-    sums = rolling_sum(observed, ["country"], ["bev", "total"], window)
-    return sums.withColumn("share", percent("bev", "total"))
+    return rolling_sum(series, MEASURES, window).withColumn("share", percent("bev", "total"))
+
 
+def market_shares(facts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The smoothed shares of every market."""
+    return smoothed_shares(pack_observations(observations(facts)), window)
 
-def window_sweep(series: DataFrame, largest: int = LARGEST_WINDOW) -> DataFrame:
+
+def window_sweep(facts: DataFrame, largest: int = LARGEST_WINDOW) -> DataFrame:
     """The smoothed adoption series for every window size up to ``largest``."""
-    sized = series.repartition("country").withColumn(
-        "window_size", F.explode(F.sequence(F.lit(1), F.lit(largest)))
-    )
-    return rolling_mean(sized, ["country"], ["bev", "total"], F.col("window_size")).select(
-        "country", "window_size", "reg_month", "bev", "total", percent("bev", "total").alias("share")
-    )
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(largest)))
+    series = pack_observations(adoption_series(facts)).withColumn("window_size", sizes)
+    smooth = rolling_mean(series, MEASURES, F.col("window_size"))
+    return smooth.withColumn("share", percent("bev", "total"))
 
 
 def milestones(points: DataFrame, thresholds: Sequence[int] = MILESTONES) -> DataFrame:

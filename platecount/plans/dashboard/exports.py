@@ -1,12 +1,12 @@
 """Answering the queue of CSV export requests.
 
-Many requests ask for the same thing. So each distinct choice is computed once, its rows are packed
-into one record per series, and only these records are copied to the requests and unpacked there.
+All requests are answered by one pass over the facts. Each series is packed into a single row, and
+only such rows are copied to the requests, where they are smoothed with the request's own window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from platecount.defaults import MAKER_SHARE_START
 from platecount.functions.labels import country_label, fuel_class
-from platecount.operators.joins import fan_out
+from platecount.operators.joins import fan_out, keep_members
 from platecount.operators.periods import since
+from platecount.operators.smoothing import rolling_mean
 from platecount.plans.adoption import curves, series
 from platecount.plans.dashboard import fuels, makers
 from platecount.sinks.table import Table
@@ -44,32 +45,27 @@ def export_pending(
 def fuel_mix_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     """Smoothed shares, or volumes if asked for, of the fuels in each request's first market."""
     requests = _requests(queue, Dataset.FUEL_MIX, _first_market(), "as_share")
-    choice = ["country", "window_size"]
-    sums = _chosen(fuels.fuel_series(facts), requests, choice)
-    mix = fuels.smooth_fuel_mix(sums, F.col("window_size"))
-    rows = _deliver(mix, requests, choice, ["fuel"], ["reg_month", "registrations", "share"])
+    mix = fuels.smooth_fuel_mix(fan_out(requests, fuels.fuel_series(facts), ["country"]), _window())
     amount = F.when(~F.col("as_share"), F.col("registrations")).otherwise(F.col("share"))
-    return rows.select("request_id", "country", "reg_month", "fuel", amount.alias("amount"))
+    return mix.select("request_id", "country", "reg_month", "fuel", amount.alias("amount"))
 
 
 def leader_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     """Smoothed sales of the leading battery-electric makes in each request's first market."""
     requests = _requests(queue, Dataset.LEADING_MAKES, _first_market())
-    choice = ["country", "window_size"]
-    sales = _chosen(makers.leader_sales(facts), requests, choice)
-    smooth = makers.smooth_leader_sales(sales, F.col("window_size"))
-    rows = _deliver(smooth, requests, choice, ["make", "width"], ["reg_month", "registrations"])
-    return rows.select("request_id", "country", "make", "reg_month", "width", "registrations")
+    sales = fan_out(requests, makers.leader_sales(facts), ["country"])
+    return rolling_mean(sales, ["registrations"], _window()).select(
+        "request_id", "country", "make", "reg_month", "width", "registrations"
+    )
 
 
 def maker_share_rows(queue: DataFrame, facts: DataFrame, aliases: DataFrame) -> DataFrame:
     """The requested maker's smoothed share of the requested fuel, in each requested market."""
     requests = _comparisons(queue)
-    choice = ["country", "fuel", "maker", "window_size"]
-    sums = _chosen(makers.maker_series(facts, aliases), requests, choice)
-    shares = makers.smooth_maker_share(sums, F.col("window_size"))
-    rows = _deliver(shares, requests, choice, [], ["reg_month", "market_share"])
-    return rows.select("request_id", "country", "reg_month", "market_share")
+    asked = requests.select("country", "fuel").distinct()
+    sums = makers.maker_series(keep_members(makers.maker_months(facts, aliases), asked))
+    shares = makers.smooth_maker_share(fan_out(requests, sums, [*asked.columns, "maker"]), _window())
+    return shares.select("request_id", "country", "reg_month", "market_share")
 
 
 def missing_markets(queue: DataFrame, facts: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -83,21 +79,25 @@ def missing_markets(queue: DataFrame, facts: DataFrame, aliases: DataFrame) -> D
 
 
 def adoption_curve_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
-    """Observed and fitted shares for each requested market, or the world, and backtest cut-off."""
+    """Observed and fitted shares for each requested market, or the world, and backtest cut-off.
+
+    A curve is fitted once, however many requests ask for it.
+    """
     requests = _requests(queue, Dataset.ADOPTION_CURVE, _each_market(), "months_back").withColumn(
         "months_back", F.explode(F.array_distinct("months_back"))
     )
-    smoothing = ["country", "window_size"]
-    choices = requests.groupBy(*smoothing).agg(F.collect_set("months_back").alias("cutoffs"))
-    observed = series.with_world(series.observations(facts)).join(choices, "country")
-    points = series.smoothed_shares(observed, F.col("window_size"))
-    fitted = curves.fit_backtests(points, smoothing, F.col("cutoffs"))
-    return curves.trace(fan_out(requests, fitted, [*smoothing, "months_back"])).select(
+    choice = ["country", "window_size", "months_back"]
+    observed = series.pack_observations(series.with_world(series.observations(facts)))
+    trials = observed.join(requests.select(*choice).distinct(), "country")
+    fitted = curves.fit_backtests(trials, choice, _window())
+    return curves.trace(fan_out(requests, fitted, choice)).select(
         "request_id", "country", "months_back", "reg_month", "observed", "fitted"
     )
 
 
-def _requests(queue: DataFrame, dataset: Dataset, market: Column, *options: Column | str) -> DataFrame:
+def _requests(
+    queue: DataFrame, dataset: Dataset, market: Column, *options: Column | str
+) -> DataFrame:
     """One view's requests, retries counted once. No smoothing is a window of one observation."""
     return (
         queue.where(F.col("dataset") == dataset.value)
@@ -118,27 +118,13 @@ def _comparisons(queue: DataFrame) -> DataFrame:
     )
 
 
+def _window() -> Column:
+    return F.col("window_size")
+
+
 def _first_market() -> Column:
     return F.lower(F.get("countries", 0))
 
 
 def _each_market() -> Column:
     return F.explode(F.array_distinct(F.transform("countries", lambda code: F.lower(code))))
-
-
-def _chosen(monthly: DataFrame, requests: DataFrame, choice: Sequence[str]) -> DataFrame:
-    """The series that some request asks for, once for each ``window_size`` it is asked in."""
-    on = [name for name in choice if name != "window_size"]
-    return monthly.join(requests.select(*choice).distinct(), on)
-
-
-def _deliver(
-    rows: DataFrame,
-    requests: DataFrame,
-    choice: Sequence[str],
-    series_keys: Sequence[str],
-    values: Sequence[str],
-) -> DataFrame:
-    """Copy each choice's rows to the requests that made it."""
-    packed = rows.groupBy(*choice, *series_keys).agg(F.collect_list(F.struct(*values)).alias("rows"))
-    return fan_out(requests, packed, choice).select("*", F.inline("rows"))

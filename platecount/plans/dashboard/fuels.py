@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.defaults import SERIES_START, WINDOW
@@ -19,20 +19,27 @@ FUELS = ("petrol", "diesel", "bev", "hev", "phev", "fhev", "ice")
 
 
 def fuel_series(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """Each of a market's fuels in each month it reported, beside the month's ``total``.
+    """Each of a market's fuels packed over the months it reported, beside the market's ``total``.
 
     An unknown fuel is a series of its own, so that the fuels always add up to the total.
     """
-    dense = fill_months(fuel_months(since(facts, start)), ["fuel"], "registrations")
-    return dense.fillna(0.0, "registrations").withColumn(
-        "total", group_total("registrations", ["country", "reg_month"])
+    total = F.aggregate(
+        "all_fuels",
+        F.array_repeat(F.lit(0.0), F.size("months")),
+        lambda sums, fuel: F.zip_with(sums, fuel, lambda a, b: a + b),
+    )
+    return (
+        fill_months(fuel_months(since(facts, start)), "fuel", "registrations")
+        .withColumn("all_fuels", F.collect_list("registrations").over(Window.partitionBy("country")))
+        .withColumn("total", total)
+        .drop("all_fuels")
     )
 
 
 def smooth_fuel_mix(series: DataFrame, window: int | Column) -> DataFrame:
     """Smooth :func:`fuel_series` and add each fuel's ``share`` of the smoothed total."""
-    smooth = rolling_mean(series, ["country", "fuel"], ["registrations", "total"], window)
-    return smooth.withColumn("share", percent("registrations", "total")).drop("total")
+    smooth = rolling_mean(series, ["registrations", "total"], window)
+    return smooth.withColumn("share", percent("registrations", "total"))
 
 
 def fuel_mix_series(facts: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -13,41 +13,45 @@ from platecount.functions.numbers import percent
 from platecount.operators.aggregates import group_total, make_sales, sum_by
 from platecount.operators.joins import credit_makers, keep_members
 from platecount.operators.periods import since
-from platecount.operators.ranking import monthly_rank, top_makes
-from platecount.operators.smoothing import fill_months, rolling_mean
+from platecount.operators.ranking import monthly_rank, place_by_sales, top_makes
+from platecount.operators.smoothing import along_months, by_month, pack_series, rolling_mean
 from platecount.schemas import FACTS
-from platecount.session import materialize
+from platecount.session import distribute
 
 # How the chart draws all-time leaders, and makes that only ever led a month.
 ALL_TIME_WIDTH = "thick"
 MONTHLY_WIDTH = "thin"
 
 
-def maker_series(facts: DataFrame, aliases: DataFrame, start: date = MAKER_SHARE_START) -> DataFrame:
-    """A maker's ``partial`` and the market's ``total`` of a fuel, in the months it sold that fuel."""
+def maker_months(facts: DataFrame, aliases: DataFrame, start: date = MAKER_SHARE_START) -> DataFrame:
+    """Sums per market, fuel, month and maker, with a null maker for the market as a whole."""
     credited = credit_makers(since(facts, start), aliases)
+    return sum_by(credited, "country", fuel_class(), "reg_month", "maker")
+
+
+def maker_series(sums: DataFrame) -> DataFrame:
+    """A maker's ``partial`` and the market's ``total``, packed over the months with its rows."""
     market = F.when(F.isnull("maker"), F.col("partial"))
-    return (
-        sum_by(credited, "country", fuel_class(), "reg_month", "maker")
-        .withColumnRenamed("registrations", "partial")
-        .repartition("country", "fuel")
+    makers = (
+        sums.withColumnRenamed("registrations", "partial")
         .withColumn("total", group_total(market, ["country", "fuel", "reg_month"]))
         .where(F.col("maker").isNotNull())
     )
+    return pack_series(makers, ["country", "fuel", "maker"], ["partial", "total"])
 
 
 def smooth_maker_share(series: DataFrame, window: int | Column) -> DataFrame:
     """``market_share`` from :func:`maker_series`: both sums are smoothed first, then divided."""
-    smooth = rolling_mean(series, ["country", "fuel", "maker"], ["partial", "total"], window)
-    return smooth.withColumn("market_share", percent("partial", "total")).drop("partial", "total")
+    smooth = rolling_mean(series, ["partial", "total"], window)
+    return smooth.withColumn("market_share", percent("partial", "total"))
 
 
 def maker_market_share(
     facts: DataFrame, aliases: DataFrame, fuel: str = BEV, window: int = WINDOW
 ) -> DataFrame:
     """The dashboard's view of every manufacturer's smoothed share of one fuel."""
-    shares = smooth_maker_share(maker_series(facts.where(is_fuel(fuel)), aliases), window)
-    return shares.select("country", "maker", "reg_month", "market_share")
+    series = maker_series(maker_months(facts.where(is_fuel(fuel)), aliases))
+    return smooth_maker_share(series, window).select("country", "maker", "reg_month", "market_share")
 
 
 def all_time_leaders(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
@@ -69,25 +73,31 @@ def _rows_of(leaders: DataFrame, facts: DataFrame, width: str) -> DataFrame:
 
 
 def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
-    """Sales of both kinds of leader in every month that their market reported, with ``width``."""
-    sales = materialize(make_sales(facts, "reg_month"))
-    lifetime = sales.groupBy("country", "make").agg(F.sum("bev_sales").alias("bev_sales"))
-    all_time = top_makes(lifetime, ["country"], k=k).withColumn("all_time", F.lit(True))
-    monthly = monthly_rank(sales, k).drop("reg_month").withColumn("all_time", F.lit(False))
-    width = F.when(F.bool_or("all_time"), ALL_TIME_WIDTH).otherwise(MONTHLY_WIDTH)
-    leaders = all_time.unionByName(monthly).groupBy("country", "make").agg(width.alias("width"))
-
-    led = sales.join(leaders, ["country", "make"]).withColumnRenamed("bev_sales", "registrations")
-    dense = fill_months(led, ["make", "width"], "registrations", reported=facts)
-    return dense.fillna(0.0, "registrations")
-
-
-def smooth_leader_sales(sales: DataFrame, window: int | Column) -> DataFrame:
-    """Smooth :func:`leader_sales`."""
-    return rolling_mean(sales, ["country", "make"], ["registrations"], window)
+    """Both kinds of leader with their ``width``, packed over all months their market reported."""
+    makes = (
+        make_sales(facts, "reg_month")
+        .withColumn("in_month", place_by_sales(["country", "reg_month", F.isnull("make")]))
+        .groupBy("country", "make")
+        .agg(
+            by_month("bev_sales").alias("registrations"),
+            F.sum("bev_sales").alias("bev_sales"),
+            F.min("in_month").alias("best_in_month"),
+        )
+    )
+    width = F.when(place_by_sales(["country"]) <= k, ALL_TIME_WIDTH).when(
+        F.col("best_in_month") <= k, MONTHLY_WIDTH
+    )
+    calendar = pack_series(facts.select("country", "reg_month").distinct(), ["country"], [])
+    return (
+        distribute(makes, "country")
+        .select("country", "make", width.alias("width"), "registrations")
+        .dropna(subset=["make", "width"])
+        .join(calendar, "country")
+        .withColumn("registrations", along_months("registrations"))
+    )
 
 
 def leader_series(facts: DataFrame, k: int = TOP_MAKES, window: int = WINDOW) -> DataFrame:
     """The dashboard's view of the leading makes' smoothed battery-electric sales."""
-    smooth = smooth_leader_sales(leader_sales(facts, k), window)
+    smooth = rolling_mean(leader_sales(facts, k), ["registrations"], window)
     return smooth.select("country", "make", "reg_month", "width", "registrations")

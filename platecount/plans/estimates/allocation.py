@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from platecount.functions.labels import fuel_class
 from platecount.functions.numbers import or_zero
 from platecount.operators.aggregates import current_figures, sum_by
+from platecount.session import distribute
 
 # The solver travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,26 +37,28 @@ def allocate(make_totals: DataFrame, fuel_totals: DataFrame, facts: DataFrame) -
     published sheet, so it is small enough to be solved as one record.
     """
     month = ["country", "reg_month"]
-    makes = (
+    fuel = F.struct("fuel_type", fuel_class(), "registrations")
+    fuels = (
+        _positive_figures(fuel_totals, "fuel_type")
+        .groupBy(*month)
+        .agg(F.sort_array(F.collect_list(fuel)).alias("fuels"))
+    )
+    make = F.struct("make", "registrations", F.transform("fuels", _weight).alias("weights"))
+    tables = (
         _positive_figures(make_totals, "make")
         .withColumn("brand", F.upper("make"))
         .join(_fuel_mixes(facts), "brand", "left")
+        .transform(distribute, *month)
+        .join(fuels, month)
         .groupBy(*month)
-        .agg(F.collect_list(F.struct("make", "registrations", "sold", "sold_by_fuel")).alias("makes"))
+        .agg(F.collect_list(make).alias("makes"), F.any_value("fuels").alias("fuels"))
     )
-    fuels = (
-        _positive_figures(fuel_totals, "fuel_type")
-        .groupBy(*month)
-        .agg(F.collect_list(F.struct("fuel_type", fuel_class(), "registrations")).alias("fuels"))
+    estimates = F.pandas_udf(_balance_batch, "array<double>")(
+        F.flatten("makes.weights"), "makes.registrations", "fuels.registrations"
     )
-    weights = F.transform("makes", lambda make: F.transform("fuels", lambda fuel: _weight(make, fuel)))
-    balance_all = F.pandas_udf(_balance_batch, "array<double>")
     cell = F.col("estimates")[F.col("row") * F.size("fuels") + F.col("column")]
     return (
-        makes.join(fuels, month)
-        .repartition(facts.sparkSession.sparkContext.defaultParallelism, *month)
-        .withColumn("weights", F.flatten(weights))
-        .withColumn("estimates", balance_all("weights", "makes.registrations", "fuels.registrations"))
+        tables.withColumn("estimates", estimates)
         .select("*", F.posexplode("makes.make").alias("row", "make"))
         .select("*", F.posexplode("fuels.fuel_type").alias("column", "fuel_type"))
         .select(*month, "make", "fuel_type", cell.alias("estimate"))
@@ -81,8 +84,8 @@ def _fuel_mixes(facts: DataFrame) -> DataFrame:
     )
 
 
-def _weight(make: Column, fuel: Column) -> Column:
-    return LEAST_WEIGHT + or_zero(F.try_element_at(make["sold_by_fuel"], fuel["fuel"]) / make["sold"])
+def _weight(fuel: Column) -> Column:
+    return LEAST_WEIGHT + or_zero(F.try_element_at("sold_by_fuel", fuel["fuel"]) / F.col("sold"))
 
 
 def _balance_batch(weights: pd.Series, rows: pd.Series, columns: pd.Series) -> pd.Series:

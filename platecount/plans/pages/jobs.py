@@ -55,7 +55,7 @@ def fuel_history_payloads(
 ) -> DataFrame:
     """Store each served market's fuel history as one JSON document, with its dimensions."""
     served = covered_countries(read_table(spark, data_dir, "market_coverage"))
-    history = reports.fuel_history(keep_members(scan_registrations(spark, data_dir), served))
+    history = keep_members(reports.fuel_history(scan_registrations(spark, data_dir)), served)
     payloads = Warehouse(spark, out_dir).table("fuel_history_payloads")
     return payloads.overwrite(publishing.history_documents(history))
 

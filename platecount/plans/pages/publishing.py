@@ -108,7 +108,7 @@ def publish_page(
     A run for all markets replaces all documents; a run for one market replaces only its own.
     """
     served = covered_countries(coverage, page.need_makes, country)
-    report = materialize(page.report(keep_members(facts, served)))
+    report = materialize(keep_members(page.report(facts), served))
     documents = page.documents(report, served)
     if country is None:
         page.table(warehouse).overwrite(documents)
@@ -123,7 +123,7 @@ def publish_all_pages(facts: DataFrame, coverage: DataFrame, warehouse: Warehous
 
     def publish(page: Page) -> None:
         served = covered_countries(coverage, page.need_makes)
-        report = page.report(keep_members(facts if page.need_makes else fuel_sums, served))
+        report = keep_members(page.report(facts if page.need_makes else fuel_sums), served)
         page.table(warehouse).overwrite(page.documents(report, served))
 
     concurrently(warehouse.spark, *(partial(publish, page) for page in PAGES))

@@ -19,7 +19,7 @@ from platecount.functions.numbers import or_zero, pct_change, percent
 from platecount.operators.aggregates import share_of_total, sum_by
 from platecount.operators.periods import latest_snapshot, recent_periods, since
 from platecount.operators.ranking import top_makes
-from platecount.operators.smoothing import fill_months
+from platecount.operators.smoothing import fill_months, unpack_series
 from platecount.plans.makes.summary import maker_summary
 
 
@@ -31,13 +31,9 @@ def known_fuel_months(facts: DataFrame, start: date = SERIES_START) -> DataFrame
 
 def fuel_history(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
     """Each of a market's fuels in each month it reported, 0 where absent, with ``last_update``."""
-    return fill_months(known_fuel_months(facts, start), ["fuel"], "registrations").select(
-        "country",
-        "reg_month",
-        "fuel",
-        or_zero("registrations").alias("registrations"),
-        F.max("reg_month").over(Window.partitionBy("country")).alias("last_update"),
-    )
+    series = fill_months(known_fuel_months(facts, start), "fuel", "registrations")
+    rows = unpack_series(series.withColumn("last_update", F.array_max("months")), ["registrations"])
+    return rows.select("country", "reg_month", "fuel", "registrations", "last_update")
 
 
 def trailing_year_comparison(facts: DataFrame, months: int = 12) -> DataFrame:

@@ -10,7 +10,7 @@ from platecount.functions.labels import fuel_class
 from platecount.functions.months import month_bit, month_index
 from platecount.functions.numbers import or_zero, pct_change, percent, sum_or_zero
 from platecount.operators.aggregates import adoption_sums, fuel_months, group_total, share_of_total
-from platecount.operators.smoothing import fill_months
+from platecount.operators.smoothing import fill_months, unpack_series
 
 # Real fuels are in upper case, so this label cannot clash with one.
 ALL_FUELS = "all"
@@ -26,7 +26,8 @@ def trailing_year_history(facts: DataFrame, months: int = 12) -> DataFrame:
     """As of each month, each fuel's latest ``months`` reported months against as many before."""
     in_order = Window.partitionBy("country", "fuel").orderBy("reg_month")
     return _growth(
-        fill_months(fuel_months(facts), ["fuel"], "registrations")
+        fill_months(fuel_months(facts), "fuel", "registrations", missing=None)
+        .transform(unpack_series, ["registrations"])
         .withColumn("total", F.sum("registrations").over(in_order.rowsBetween(1 - months, 0)))
         .withColumn("previous_total", F.lag("total", months).over(in_order))
     )

@@ -61,6 +61,18 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def distribute(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to grow, or are costly to process, over all shuffle partitions.
+
+    Left to itself, Spark would judge them by their present size and merge them into few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -26,6 +26,9 @@ from platecount.sinks.files import Folder
 # Buckets of a new table; by default one per core of the cluster that creates it.
 BUCKETS_SETTING = "spark.platecount.buckets"
 
+# With spare partitions, a few buckets seldom land in the same one. Empty ones cost nothing.
+_FEWEST_WRITE_PARTITIONS = 128
+
 # Standard CSV that keeps padding, quotes and line breaks, and tells an empty text from a null.
 _CSV = {
     "header": "true",
@@ -177,7 +180,7 @@ class Table:
         # Rebalancing gathers a bucket into few files, yet splits a dominant market over many tasks.
         (
             rows.select(*schema.names, self._bucket(version))
-            .hint("rebalance", "bucket")
+            .hint("rebalance", max(version.buckets, _FEWEST_WRITE_PARTITIONS), "bucket")
             .sortWithinPartitions("bucket", self.key)
             .write.partitionBy("bucket")
             .save(f"{self.path}/{name}", self.file_format, **_WRITE_OPTIONS[self.file_format])

@@ -1,8 +1,9 @@
 """Wide CSV histories: one file with all of a market's months, and a column for each make.
 
 Every file has its own header, which Spark's CSV reader cannot handle in one scan. So a file is a
-row holding its text, and is cut into lines and cells by Spark's string functions, inside the JVM
-and without a shuffle. A bad file yields faults instead of an error, and affects no other file.
+row holding its text, and is cut up by Spark's string functions, inside the JVM and without a
+shuffle. A line is checked in one go, against a pattern made from its file's header; it is cut into
+cells only to load it or to locate a fault. A bad file never raises an error or affects another.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.functions.labels import look_up
 from platecount.functions.months import (
     expected_month,
     is_fresh,
@@ -17,16 +19,27 @@ from platecount.functions.months import (
     month_number,
     year_number,
 )
-from platecount.functions.numbers import ZERO_MARK, is_number, parse_count
+from platecount.functions.numbers import NUMBER, ZERO_MARK, is_number, parse_count
 from platecount.sources.outcomes import Outcome, was_fetched
 
 # The columns that identify a line. Every other column is a make.
 MONTH, YEAR, FUEL = ID_COLUMNS = ("Month", "Year", "Driving power")
 
-# A non-empty line, after a possible byte-order mark, and a field with the comma that ends it.
-# Quoted text may hold commas and line breaks. No quantifier backtracks.
-_LINE = r'(?:\A﻿)?+((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++)'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# A non-empty line after a possible byte-order mark, and one field of it. Quoted text may hold
+# commas and line breaks. The quantifiers never backtrack, so matching takes linear time.
+_LINE = r'(?:\A\x{FEFF})?+((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++)'
+_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+
+# A make cell, plain or quoted, and one that holds a zero.
+_COUNT = rf'(?>{NUMBER}|{ZERO_MARK}|"(?:{NUMBER}|{ZERO_MARK})?"|)'
+_ZERO = rf'(?<![^,])"?(?:{ZERO_MARK}|-?0+(?:\.0+)?)"?(?![^,])'
+
+# For each id column, its letter in a file's layout and the pattern that captures it.
+_ID_PATTERNS = {
+    MONTH: ("M", "(?<month>[^,]*+),"),
+    YEAR: ("Y", "(?<year>[^,]*+),"),
+    FUEL: ("F", f"(?<fuel>{_FIELD}),"),
+}
 
 
 def header() -> Column:
@@ -35,77 +48,71 @@ def header() -> Column:
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each ``body``, which the file's ``header`` and ``fields`` replace.
+    """Replace each ``body`` by its ``header`` and one row per data ``line``, from ``line_no`` 1.
 
-    Data lines count from ``line_no`` 1 and have their ``reg_month`` and ``fuel_type``. Line 0 has
-    no fields and stands for the file. If the file's quotes don't close or its header is unusable,
-    that is its only row, and ``is_usable`` is false.
+    A line has a ``fuel_type``, and a ``reg_month`` exactly if it is well-formed. A file keeps one
+    row with a null line if it has no data lines, or if it is not ``usable`` because of its header
+    or a quote that doesn't close.
     """
     names = F.col("header")
     quotes = F.octet_length("body") - F.octet_length(F.replace("body", F.lit('"')))
-    # With the required names added and empty and repeated ones removed, a good header is unchanged.
+    # Adding the required names and removing empty and repeated ones leaves a good header as it is.
     repaired = F.array_remove(F.array_union(names, F.lit(list(ID_COLUMNS))), "")
-    lines = F.when(F.col("is_usable"), F.regexp_extract_all("body", F.lit(_LINE), 1))
-
-    def field(name: str) -> Column:
-        return _unquote(F.get("fields", F.array_position(names, name).cast("int") - 1))
-
+    lines = F.slice(F.regexp_extract_all("body", F.lit(_LINE), 1), 2, F.octet_length("body"))
+    ids = F.regexp_replace(_with_comma(F.col("line")), F.col("pattern"), "${year},${month},${fuel}")
+    year, month, fuel = (_unquote(F.col("ids")[position]) for position in range(3))
     return (
         files.withColumn("header", header())
-        .withColumn("is_usable", ((quotes % 2 == 0) & (names == repaired)).eqNullSafe(True))
-        .select("*", F.posexplode(lines.otherwise(F.lit([""]))).alias("line_no", "line"))
-        .withColumn("fields", F.when(F.col("line_no") > 0, _fields(F.col("line"))))
-        .withColumn("reg_month", month_from_name(field(YEAR), field(MONTH)))
-        .withColumn("fuel_type", F.nullif(field(FUEL), F.lit("")))
-        .drop("body", "line")
-    )
-
-
-def read_cells(lines: DataFrame) -> DataFrame:
-    """One row per cell, with its ``column_name``, its unquoted ``text`` and a ``fault`` or null.
-
-    An unusable file and a line with the wrong number of fields are one row without a cell.
-    """
-    name, text = F.col("column_name"), F.col("text")
-    line_fault = F.when(~F.col("is_usable"), "file").when(
-        F.array_size("fields") != F.array_size("header"), "field_count"
-    )
-    is_valid = (
-        F.when(name == YEAR, year_number(text).isNotNull())
-        .when(name == MONTH, month_number(text).isNotNull())
-        .otherwise(text.isin(ZERO_MARK, "") | (name == FUEL) | is_number(text))
-    )
-    cells = F.posexplode_outer(F.when(F.isnull("fault"), F.col("fields")))
-    return (
-        lines.withColumn("fault", line_fault)
-        .select("*", cells.alias("position", "text"))
-        .withColumns({"column_name": F.get("header", "position"), "text": _unquote(text)})
-        .withColumn("fault", F.when(~is_valid, "cell").otherwise(F.col("fault")))
-        .drop("header", "fields", "is_usable", "position")
+        .withColumn("usable", ((quotes % 2 == 0) & (names == repaired)).eqNullSafe(True))
+        .withColumn("pattern", _line_pattern(names))
+        .select("*", F.posexplode_outer(F.when(F.col("usable"), lines)).alias("line_no", "line"))
+        .withColumns({"line_no": F.col("line_no") + 1, "ids": F.split(ids, ",", 3)})
+        .withColumn("reg_month", month_from_name(year, month))
+        .withColumn("fuel_type", F.nullif(fuel, F.lit("")))
+        .drop("body", "pattern")
     )
 
 
 def unpivot_makes(lines: DataFrame) -> DataFrame:
     """Lines of well-formed files as one row per ``make``, with its ``registrations``."""
     return (
-        read_cells(lines)
-        .where(_is_make())
+        _cells(lines, _fields(F.col("line")))
+        .where(~F.col("column_name").isin(*ID_COLUMNS))
         .withColumn("registrations", parse_count(F.col("text")))
         .withColumnRenamed("column_name", "make")
-        .drop("text", "fault")
+        .drop("text")
     )
 
 
 def clean_wide_registrations(files: DataFrame) -> DataFrame:
     """Well-formed files in long form. Zeros are left out; unknown counts and corrections stay."""
-    return unpivot_makes(read_lines(files)).where(_is_not_zero(F.col("registrations")))
+    return unpivot_makes(read_lines(files)).where(~F.col("registrations").eqNullSafe(0.0))
 
 
 def find_faults(releases: DataFrame) -> DataFrame:
     """Every fault of the fetched files: of the whole ``file``, a ``field_count`` or a ``cell``."""
-    cells = read_cells(read_lines(releases.where(was_fetched())))
-    return cells.where(F.col("fault").isNotNull()).select(
-        "release_id", "line_no", "fault", "column_name", F.col("text").alias("raw_text")
+    name, text = F.col("column_name"), F.col("text")
+    line_fault = F.when(~F.col("usable"), "file").when(
+        F.array_size("fields") != F.array_size("header"), "field_count"
+    )
+    is_valid = (
+        F.when(name == YEAR, year_number(text).isNotNull())
+        .when(name == MONTH, month_number(text).isNotNull())
+        .otherwise(text.isin(ZERO_MARK, "") | (name == FUEL) | is_number(text))
+    )
+    broken = (
+        read_lines(releases.where(was_fetched()))
+        .where(_is_broken())
+        .withColumn("fields", _fields(F.col("line")))
+        .withColumn("fault", line_fault)
+    )
+    cells = _cells(broken, F.when(F.isnull("fault"), F.col("fields")))
+    return cells.where(F.isnotnull("fault") | ~is_valid).select(
+        "release_id",
+        F.coalesce("line_no", F.lit(0)).alias("line_no"),
+        F.coalesce("fault", F.lit("cell")).alias("fault"),
+        "column_name",
+        text.alias("raw_text"),
     )
 
 
@@ -115,15 +122,16 @@ def judge_releases(releases: DataFrame) -> DataFrame:
     It may if it is well-formed and ends with the month before it was fetched. ``latest_month``
     and ``n_rows``, the rows it would load, are null unless it is well-formed.
     """
-    is_figure = _is_make() & _is_not_zero(parse_count(F.col("text")))
+    zero = F.lit(_ZERO)
+    zeros = F.regexp_count("line", zero) - F.regexp_count(F.array_join("ids", ","), zero)
     fetched = releases.withColumn("body", F.when(was_fetched(), F.col("body")))
     files = (
-        read_cells(read_lines(fetched.withColumn("failed", F.isnull("body"))))
+        read_lines(fetched.withColumn("failed", F.isnull("body")))
         .groupBy("release_id", "country", "file_path", "fetched_at", "failed")
         .agg(
-            (F.count("fault") == 0).alias("well_formed"),
+            (~F.bool_or(_is_broken())).alias("well_formed"),
             F.max("reg_month").alias("latest_month"),
-            F.count_if(is_figure).alias("n_rows"),
+            F.coalesce(F.sum(F.size("header") - len(ID_COLUMNS) - zeros), F.lit(0)).alias("n_rows"),
         )
     )
     outcome = (
@@ -144,16 +152,41 @@ def judge_releases(releases: DataFrame) -> DataFrame:
     )
 
 
-def _is_make() -> Column:
-    return ~F.col("column_name").isin(*ID_COLUMNS)
+def _is_broken() -> Column:
+    return ~F.col("usable") | (F.isnotnull("line") & F.isnull("reg_month"))
+
+
+def _line_pattern(names: Column) -> Column:
+    """A pattern that matches any line, but captures its id fields only if it fits the header."""
+    letters = {name: letter for name, (letter, _) in _ID_PATTERNS.items()}
+
+    def letter_of(name: Column) -> Column:
+        return look_up(name, letters, otherwise=F.lit("c"))
+
+    def pattern_of(run: Column) -> Column:
+        counts = F.format_string(f"(?:{_COUNT},){{%d}}+", F.length(run))
+        return look_up(run, dict(_ID_PATTERNS.values()), otherwise=counts)
+
+    layout = F.array_join(F.transform(names, letter_of), "")
+    parts = F.transform(F.regexp_extract_all(layout, F.lit("c+|."), 0), pattern_of)
+    return F.concat(F.lit(r"(?s)\A(?:"), F.array_join(parts, ""), F.lit(r"\z|.*)"))
+
+
+def _cells(lines: DataFrame, fields: Column) -> DataFrame:
+    """One row per field, with its ``column_name`` and its unquoted ``text``."""
+    return (
+        lines.select("*", F.posexplode_outer(fields).alias("position", "text"))
+        .withColumns({"column_name": F.get("header", "position"), "text": _unquote(F.col("text"))})
+        .drop("header", "usable", "line", "ids", "position")
+    )
 
 
-def _is_not_zero(count: Column) -> Column:
-    return ~count.eqNullSafe(0.0)
+def _with_comma(line: Column) -> Column:
+    return F.concat(line, F.lit(","))
 
 
 def _fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    quoted = F.regexp_extract_all(_with_comma(line), F.lit(f"({_FIELD}),"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 

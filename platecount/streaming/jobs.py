@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platecount.defaults import TOP_MAKES
 from platecount.functions.numbers import sum_or_zero
 from platecount.plans.loads import histories, workbooks
+from platecount.session import spread
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.landing import watch_landing
 from platecount.sources.tables import read_table
@@ -31,7 +32,7 @@ def stream_workbook_ingest(
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
     catch_up(
         _releases(warehouse, data_dir, "workbook", landing_dir, batches),
-        lambda batch, _: workbooks.load_workbooks(batch, fuel_labels, warehouse),
+        lambda batch, _: workbooks.load_workbooks(_spread(batch), fuel_labels, warehouse),
         warehouse,
         "workbook_ingest",
     )
@@ -51,7 +52,7 @@ def stream_wide_refresh(
     warehouse = Warehouse(spark, out_dir)
     catch_up(
         _releases(warehouse, data_dir, "wide", landing_dir, batches),
-        lambda batch, _: histories.refresh_histories(batch, warehouse),
+        lambda batch, _: histories.refresh_histories(_spread(batch), warehouse),
         warehouse,
         "wide_refresh",
     )
@@ -113,3 +114,7 @@ def _releases(
     if landing_dir is not None:
         return watch_landing(warehouse.spark, landing_dir, feed, 10_000)
     return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
+
+
+def _spread(releases: DataFrame) -> DataFrame:
+    return spread(releases, "release_id")

@@ -37,7 +37,7 @@ def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) ->
     folder = Folder(warehouse.spark, root)
     if "complete" not in folder.names():
         attempt = uuid4().hex
-        rows.repartition(parts).write.parquet(f"{root}/{attempt}")
+        rows.repartition(parts, *rows.columns).write.parquet(f"{root}/{attempt}")
         folder.create_text("complete", attempt)
     return f"{root}/{folder.read_text('complete')}"
 
