@@ -1,12 +1,10 @@
-"""All jobs by name, and the plain SQL that states their results."""
+"""All jobs by name and by area."""
 
 from __future__ import annotations
 
 import inspect
-import re
 from collections.abc import Callable
-from functools import cache
-from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,36 +19,28 @@ from platecount.plans.pages import jobs as pages
 from platecount.plans.trends import jobs as trends
 from platecount.streaming import jobs as streams
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for area in (close, loads, streams, pages, dashboard, adoption, makes, trends, estimates, audits)
-    for name, job in vars(area).items()
-    if inspect.isfunction(job) and inspect.getmodule(job) is area and not name.startswith("_")
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function that a ``jobs`` module defines is a job."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
+    }
+
+
+AREAS: dict[str, dict[str, Job]] = {
+    "close": _jobs_in(close),
+    "loads": _jobs_in(loads),
+    "streams": _jobs_in(streams),
+    "pages": _jobs_in(pages),
+    "dashboard": _jobs_in(dashboard),
+    "adoption": _jobs_in(adoption),
+    "makes": _jobs_in(makes),
+    "trends": _jobs_in(trends),
+    "estimates": _jobs_in(estimates),
+    "audits": _jobs_in(audits),
 }
-
-
-@cache
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
-
-
-def has_sql(name: str) -> bool:
-    return name in _sql_files()
-
-
-def sql_of(name: str) -> str:
-    """The DuckDB query in ``<name>.sql``, over views named after the input tables.
-
-    ``{other}`` in a file stands for the result of ``other.sql``, which is computed once.
-    """
-    steps: dict[str, str] = {}
-
-    def include(step: str) -> str:
-        if step not in steps:
-            text = _sql_files()[step].read_text(encoding="utf-8")
-            steps[step] = re.sub(r"\{([a-z_]+)\}", lambda other: include(other[1]), text)
-        return f"(FROM {step})"
-
-    include(name)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+JOBS: dict[str, Job] = {name: job for jobs in AREAS.values() for name, job in jobs.items()}

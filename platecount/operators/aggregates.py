@@ -33,8 +33,8 @@ def market_months(facts: DataFrame) -> DataFrame:
 
 def make_sales(facts: DataFrame, *keys: str, fuel: str = BEV) -> DataFrame:
     """``bev_sales`` per market, further keys and make, the null make included."""
-    sold = facts.where(is_fuel(fuel))
-    return sold.groupBy("country", *keys, "make").agg(sum_or_zero("registrations").alias("bev_sales"))
+    makes = facts.where(is_fuel(fuel)).groupBy("country", *keys, "make")
+    return makes.agg(sum_or_zero("registrations").alias("bev_sales"))
 
 
 def adoption_sums(fuel: str = BEV) -> list[Column]:

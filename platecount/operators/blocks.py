@@ -100,7 +100,9 @@ def fuel_rows(marked: DataFrame) -> DataFrame:
     return marked.where(is_sound("fuel") & F.col("in_fuels"))
 
 
-def clean_fuel_block(marked: DataFrame, release: Sequence[str], fuel_labels: DataFrame) -> DataFrame:
+def clean_fuel_block(
+    marked: DataFrame, release: Sequence[str], fuel_labels: DataFrame
+) -> DataFrame:
     """Sound fuel blocks summed by class, blanks as 0. Rows with an unlisted label are left out."""
     return (
         map_labels(fuel_rows(marked), "label", fuel_labels)

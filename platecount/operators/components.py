@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.session import materialize
+from platecount.execution import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.session import distribute, shuffle_partitions
+from platecount.execution import distribute, shuffle_partitions
 
 
 def keep_members(rows: DataFrame, members: DataFrame) -> DataFrame:

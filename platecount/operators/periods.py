@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecount.execution import with_known_size
 from platecount.functions.months import is_released
 from platecount.operators.joins import keep_members
 
@@ -28,7 +29,7 @@ def last_update(rows: DataFrame) -> DataFrame:
 
 def latest_snapshot(rows: DataFrame, dated_by: DataFrame | None = None) -> DataFrame:
     """The rows of each market's latest month, or of its latest month in ``dated_by``."""
-    latest = last_update(rows if dated_by is None else dated_by)
+    latest = with_known_size(last_update(rows if dated_by is None else dated_by))
     return keep_members(rows, latest.withColumnRenamed("latest_month", "reg_month"))
 
 

@@ -39,8 +39,8 @@ def rank_percentages(rows: DataFrame, within: str, share: str) -> DataFrame:
     A plain rank would sort a whole group in one task. Here equal shares are first counted
     together, then ranked inside narrow bands, and only the band sizes meet in one place.
     """
-    clamped = F.least(F.greatest(share, F.lit(0.0)), F.lit(100.0))
-    ties = rows.groupBy(within, share).count().withColumn("band", F.floor(clamped * _BANDS_PER_POINT))
+    band = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(100.0)) * _BANDS_PER_POINT)
+    ties = rows.groupBy(within, share).count().withColumn("band", band)
     bands = ties.groupBy(within, "band").agg(F.sum("count").alias("count"))
 
     def ahead(partition: Sequence[str], value: str) -> Column:

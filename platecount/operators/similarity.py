@@ -42,7 +42,8 @@ def join_within_distance(
     )
     return (
         probes.join(index, ["cut_length", "piece", "piece_text"])
-        .select(*left.columns, *right.columns, F.levenshtein(left_text, right_text).alias("distance"))
+        .select(*left.columns, *right.columns)
+        .withColumn("distance", F.levenshtein(left_text, right_text))
         .where(F.col("distance") <= limit)
     )
 
@@ -52,19 +53,26 @@ def one_edit_links(rows: DataFrame, within: Sequence[str], text: str) -> DataFra
 
     Each text is written with a wildcard over each character and in each gap. Two texts share such
     a pattern exactly if one edit separates them, and the texts of a pattern, at most one more than
-    the alphabet has characters, are linked to their smallest. Texts must not contain ``?``.
+    the alphabet has characters, are linked to their smallest. Patterns are made once per distinct
+    text, and only the shared ones go back to the groups. Texts must not contain ``?``.
     """
     at = F.col("at")
 
     def with_wildcard(covers: int) -> Column:
         return F.concat(F.left(text, at), F.lit("?"), F.substr(text, at + 1 + covers))
 
-    return (
-        rows.select(*within, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("at"))
-        .select(*within, text, F.explode(F.array(with_wildcard(0), with_wildcard(1))).alias("pattern"))
-        .repartition(*within, "pattern")
-        .groupBy(*within, "pattern")
-        .agg(F.collect_set(text).alias("texts"))
-        .where(F.size("texts") > 1)
-        .select(F.explode("texts").alias("a"), F.array_min("texts").alias("b"))
+    def sharing(patterns: DataFrame, *keys: str) -> DataFrame:
+        groups = patterns.groupBy(*keys).agg(F.collect_set(text).alias("texts"))
+        return groups.where(F.size("texts") > 1)
+
+    shared = (
+        rows.select(text)
+        .distinct()
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("pattern", F.explode(F.array(with_wildcard(0), with_wildcard(1))))
+        .transform(sharing, "pattern")
+        .select("pattern", F.explode("texts").alias(text))
+    )
+    return sharing(rows.join(shared, text), *within, "pattern").select(
+        F.explode("texts").alias("a"), F.array_min("texts").alias("b")
     )

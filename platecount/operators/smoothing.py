@@ -1,85 +1,29 @@
-"""Gap filling and rolling windows on packed series.
+"""Rolling windows over packed series.
 
-A packed series is one row: its keys, an ascending array of ``months``, and an aligned array for
-each measure. It is no longer than the calendar, however many fact rows went into it. In this form
-a series is shuffled, joined and copied once, and smoothing needs no sort, whatever the window.
+A window counts observations, so it spans the months that a market skipped. Its size may be a
+column, and so differ from one series to the next. Smoothing needs no sort and no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecount.session import distribute
-
-
-def pack_series(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Pack aggregates that have one row per key and month."""
-    points = F.sort_array(F.collect_list(F.struct("reg_month", *measures)))
-    packed = distribute(monthly, *keys).groupBy(*keys).agg(points.alias("points"))
-    return packed.select(
-        *keys, F.col("points.reg_month").alias("months"), *(f"points.{name}" for name in measures)
-    )
-
-
-def unpack_series(series: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The inverse of :func:`pack_series`."""
-    points = F.arrays_zip(F.col("months").alias("reg_month"), *measures)
-    return _unfold(series, measures, points)
-
-
-def fill_months(
-    monthly: DataFrame, key: str, measure: str, missing: float | None = 0.0
-) -> DataFrame:
-    """Pack a market's series, told apart by ``key``, over all months in which any has a row."""
-    calendars = F.collect_list(F.map_keys(measure)).over(Window.partitionBy("country"))
-    return (
-        distribute(monthly, "country")
-        .groupBy("country", key)
-        .agg(by_month(measure).alias(measure))
-        .withColumn("months", F.sort_array(F.array_distinct(F.flatten(calendars))))
-        .withColumn(measure, along_months(measure, missing))
-    )
-
-
-def by_month(measure: str) -> Column:
-    """An aggregate: the map from month to ``measure``."""
-    return F.map_from_entries(F.collect_list(F.struct("reg_month", measure)))
-
-
-def along_months(values: str, missing: float | None = 0.0) -> Column:
-    """A :func:`by_month` map as an array aligned with ``months``, gaps filled with ``missing``."""
-    return F.transform(
-        "months", lambda month: F.coalesce(F.try_element_at(values, month), F.lit(missing))
-    )
-
-
-def drop_last_periods(series: DataFrame, measures: Sequence[str], n: Column) -> DataFrame:
-    """Packed series without their last ``n`` observations."""
-    kept = F.greatest(F.size("months") - n, F.lit(0))
-    return series.withColumns({name: F.slice(name, 1, kept) for name in ("months", *measures)})
+from platecount.operators.series import key_columns
 
 
 def rolling_sum(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
-    """Unpack to one row per complete window, with the sums over it; null if it holds a null.
-
-    A window counts observations, so it spans the months that a market skipped. Its size may be a
-    column, and so differ from one series to the next.
-    """
+    """One row per complete window, at its last month, with its sums; null if it holds a null."""
     if isinstance(window, int) and window < 1:
         raise ValueError(f"a rolling window needs at least one observation, not {window}")
-
-    def window_ending(month: Column, offset: Column) -> Column:
-        sums = (
-            F.aggregate(F.slice(name, offset + 1, window), F.lit(0.0), lambda a, b: a + b).alias(name)
-            for name in measures
-        )
-        return F.struct(month.alias("reg_month"), *sums)
-
-    ends = F.slice("months", window, F.size("months"))
-    return _unfold(series, measures, F.transform(ends, window_ending))
+    last_months = F.slice("months", window, F.size("months"))
+    windows = series.select("*", F.posexplode(last_months).alias("window_start", "reg_month"))
+    sums = (_sum_from(F.col(name), F.col("window_start"), window).alias(name) for name in measures)
+    return windows.select(*key_columns(series, measures), "reg_month", *sums)
 
 
 def rolling_mean(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
@@ -88,6 +32,8 @@ def rolling_mean(series: DataFrame, measures: Sequence[str], window: int | Colum
     return known.withColumns({name: F.col(name) / window for name in measures})
 
 
-def _unfold(series: DataFrame, measures: Sequence[str], points: Column) -> DataFrame:
-    keys = (name for name in series.columns if name not in ("months", *measures))
-    return series.select(*keys, F.inline(points))
+def _sum_from(values: Column, start: Column, length: int | Column) -> Column:
+    if isinstance(length, int):
+        # Written out, the sum stays in generated code, which Spark's array folds do not.
+        return reduce(add, (F.get(values, start + offset) for offset in range(length)))
+    return F.aggregate(F.slice(values, start + 1, length), F.lit(0.0), lambda a, b: a + b)

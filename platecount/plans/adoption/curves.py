@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platecount.defaults import HORIZON, LONGEST_BACKTEST, WINDOW
 from platecount.functions.months import month_at, month_index
 from platecount.operators.periods import periods_back
-from platecount.operators.smoothing import drop_last_periods
+from platecount.operators.series import drop_last_periods
 from platecount.plans.adoption.series import (
     MEASURES,
     observations,
@@ -22,10 +22,17 @@ from platecount.plans.adoption.series import (
     smoothed_shares,
     with_world,
 )
+from platecount.sinks.table import Table
+from platecount.sinks.warehouse import Warehouse
 
 FEWEST_POINTS = 3
 
 
+def fit_table(warehouse: Warehouse) -> Table:
+    """Where :func:`scurve_fit` is kept."""
+    return warehouse.table("scurve_fit", key=None)
+
+
 def scurve_fit(facts: DataFrame, window: int = WINDOW) -> DataFrame:
     """The parameters of the curve of every market and of the world."""
     return _all_curves(facts, window).select("country", "n_points", "slope", "intercept", "r2")

@@ -22,8 +22,8 @@ def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> Data
 
 def world_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored worldwide series of battery-electric and total registrations."""
-    world = series.world_adoption(series.observations(scan_registrations(spark, data_dir)))
-    return Warehouse(spark, out_dir).table("world_adoption").overwrite(world)
+    world = series.world_adoption(scan_registrations(spark, data_dir))
+    return series.world_table(Warehouse(spark, out_dir)).overwrite(world)
 
 
 def rolling_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def scurve_fit(
 ) -> DataFrame:
     """Fit an S-curve to every market and to the world, and store the parameters."""
     fits = curves.scurve_fit(scan_registrations(spark, data_dir), window)
-    return Warehouse(spark, out_dir).table("scurve_fit").overwrite(fits)
+    return curves.fit_table(Warehouse(spark, out_dir)).overwrite(fits)
 
 
 def scurve_projection(
@@ -53,7 +53,7 @@ def scurve_projection(
 ) -> DataFrame:
     """Export the observed, fitted and projected share of every market and the world as CSV."""
     lines = curves.scurve_projection(scan_registrations(spark, data_dir), window, horizon)
-    return Warehouse(spark, out_dir).csv("datasets/scurve_projection").overwrite(lines)
+    return Warehouse(spark, out_dir).dataset("scurve_projection").overwrite(lines)
 
 
 def scurve_backtest(
@@ -67,7 +67,7 @@ def scurve_backtest(
     """Export the projections that would have been made without the latest observations as CSV."""
     facts = scan_registrations(spark, data_dir)
     lines = curves.scurve_backtest(facts, months_back, window, horizon)
-    return Warehouse(spark, out_dir).csv("datasets/scurve_backtest").overwrite(lines)
+    return Warehouse(spark, out_dir).dataset("scurve_backtest").overwrite(lines)
 
 
 def scurve_backtest_errors(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.defaults import SERIES_START
+from platecount.execution import materialize
 from platecount.functions.months import month_bit
 from platecount.functions.numbers import or_zero, percent
 from platecount.operators.aggregates import adoption_sums
 from platecount.operators.clustering import cluster
 from platecount.operators.periods import since
 from platecount.operators.ranking import rank_percentages
-from platecount.session import materialize
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 

@@ -80,7 +80,7 @@ def _best_saturation(overlap: np.ndarray, norm: np.ndarray) -> np.ndarray:
 def _best_of_each_band(
     grid: np.ndarray, shapes: np.ndarray, seen: np.ndarray, share: np.ndarray
 ) -> np.ndarray:
-    """One start per market and band of slopes, since flat and steep curves make separate valleys."""
+    """One start per market and band of slopes, as flat and steep curves lie in separate valleys."""
     overlap, norm = (
         np.tensordot(series[:, 0], table, (-1, -1))
         for series, table in ((share, shapes), (seen, shapes**2))

@@ -12,7 +12,10 @@ from platecount.defaults import BEV, LARGEST_WINDOW, SERIES_START, WINDOW, WORLD
 from platecount.functions.numbers import percent
 from platecount.operators.aggregates import adoption_sums
 from platecount.operators.periods import since
-from platecount.operators.smoothing import pack_series, rolling_mean, rolling_sum
+from platecount.operators.series import pack_series
+from platecount.operators.smoothing import rolling_mean, rolling_sum
+from platecount.sinks.table import Table
+from platecount.sinks.warehouse import Warehouse
 
 MEASURES = ("bev", "total")
 MILESTONES = (5, 10, 25, 50)
@@ -32,17 +35,25 @@ def observations(facts: DataFrame) -> DataFrame:
     return adoption_series(facts).fillna(0.0, ["bev", "total"])
 
 
-def world_adoption(observed: DataFrame) -> DataFrame:
+def world_table(warehouse: Warehouse) -> Table:
+    """Where :func:`world_adoption` is kept."""
+    return warehouse.table("world_adoption", key=None)
+
+
+def world_adoption(facts: DataFrame) -> DataFrame:
     """All markets' observations added up, with the number of markets behind each month."""
-    months = observed.groupBy("reg_month").agg(
-        F.sum("bev").alias("bev"), F.sum("total").alias("total"), F.count("*").alias("n_countries")
-    )
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    months = observations(facts).groupBy("reg_month").agg(*sums, F.count("*").alias("n_countries"))
     return months.select(F.lit(WORLD).alias("country"), "*")
 
 
 def with_world(observed: DataFrame) -> DataFrame:
-    """The observations, and the world as one more market."""
-    return observed.unionByName(world_adoption(observed).drop("n_countries"))
+    """The observations, and their sum as one more market, from a single pass over them."""
+    return (
+        observed.withColumn("country", F.explode(F.array("country", F.lit(WORLD))))
+        .groupBy("country", "reg_month")
+        .agg(*(F.sum(name).alias(name) for name in MEASURES))
+    )
 
 
 def pack_observations(observed: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def milestones(points: DataFrame, thresholds: Sequence[int] = MILESTONES) -> Dat
     month = F.col("reg_month")
     reached_in = F.when(F.col("share") >= F.col("threshold"), month)
     missed_in = F.when(F.col("share") < F.col("threshold"), month)
-    after_last_miss = F.max_by("next_month", missed_in)
+    after_last_miss = F.when(F.count(missed_in) > 0, F.max_by("next_month", missed_in))
     return (
         points.where(F.col("total") > 0)
         .withColumn("next_month", F.lead(month).over(Window.partitionBy("country").orderBy(month)))
@@ -85,7 +96,7 @@ def milestones(points: DataFrame, thresholds: Sequence[int] = MILESTONES) -> Dat
         .agg(
             F.min(reached_in).alias("first_month"),
             F.min_by("share", reached_in).alias("share"),
-            F.when(F.count(missed_in) > 0, after_last_miss).otherwise(F.min(month)).alias("held_since"),
+            after_last_miss.otherwise(F.min(month)).alias("held_since"),
         )
         .where(F.col("first_month").isNotNull())
     )

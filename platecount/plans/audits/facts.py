@@ -37,17 +37,19 @@ def market_freshness(facts: DataFrame, coverage: DataFrame, run_date: date) -> D
 
 
 def missing_months(facts: DataFrame, run_date: date) -> DataFrame:
-    """The runs of months without rows, from a market's first month to the one before ``run_date``."""
+    """The runs of months without rows, from a market's first to the one before ``run_date``."""
     month, next_month = F.col("reg_month"), F.col("next_month")
+    last_expected = expected_month(F.lit(run_date))
     return (
         facts.select("country", "reg_month")
         .distinct()
         .withColumn("next_month", F.lead(month).over(Window.partitionBy("country").orderBy(month)))
         .withColumn("gap_start", shift_month(month, 1))
-        .withColumn("gap_end", F.least(shift_month(next_month, -1), expected_month(F.lit(run_date))))
+        .withColumn("gap_end", F.least(shift_month(next_month, -1), last_expected))
         .withColumn("n_months", month_index("gap_end") - month_index("gap_start") + 1)
+        .withColumn("is_trailing", next_month.isNull())
         .where(F.col("n_months") > 0)
-        .select("country", "gap_start", "gap_end", "n_months", next_month.isNull().alias("is_trailing"))
+        .drop("reg_month", "next_month")
     )
 
 

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecount.execution import distribute, materialize, with_known_size
 from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures
 from platecount.operators.joins import concat_results, keep_members, map_labels
+from platecount.operators.succession import with_successor
 from platecount.plans.loads import histories, sheets
-from platecount.session import materialize
 from platecount.sources import wide_csv
 
+# The columns that identify a CSV history together with the one fetched before it.
+_PAIR = ("release_id", "previous_release_id", "country")
+
 
 def reconcile_totals(make_totals: DataFrame, fuel_totals: DataFrame) -> DataFrame:
     """Whether a month's current figures by make and by fuel add up to the same number."""
@@ -27,9 +31,10 @@ def reconcile_totals(make_totals: DataFrame, fuel_totals: DataFrame) -> DataFram
         .when(F.col("difference") == 0, "equal")
         .otherwise("differs")
     )
+    by_make = month_totals(make_totals, "make", "make_total")
+    by_fuel = month_totals(fuel_totals, "fuel_type", "fuel_total")
     return (
-        month_totals(make_totals, "make", "make_total")
-        .join(month_totals(fuel_totals, "fuel_type", "fuel_total"), ["country", "reg_month"], "full")
+        by_make.join(by_fuel, ["country", "reg_month"], "full")
         .withColumn("difference", F.col("make_total") - F.col("fuel_total"))
         .withColumn("verdict", verdict)
     )
@@ -55,7 +60,9 @@ def check_sheet_totals(sheet_rows: DataFrame, fuel_labels: DataFrame) -> DataFra
     )
 
 
-def unmapped_labels(releases: DataFrame, sheet_rows: DataFrame, fuel_labels: DataFrame) -> DataFrame:
+def unmapped_labels(
+    releases: DataFrame, sheet_rows: DataFrame, fuel_labels: DataFrame
+) -> DataFrame:
     """Per feed, the fuel labels of the latest readable releases that the dictionary lacks."""
     columns = ["feed", "source_label", "country", "reg_month", "registrations"]
 
@@ -64,10 +71,11 @@ def unmapped_labels(releases: DataFrame, sheet_rows: DataFrame, fuel_labels: Dat
         return labelled.where(F.col(label) != "").join(fuel_labels, "source_label", "left_anti")
 
     last_files = histories.last_fetched(histories.well_formed(wide_csv.judge_releases(releases)))
-    lines = wide_csv.read_lines(keep_members(releases, last_files.select("release_id")))
+    chosen = with_known_size(last_files.select("release_id"))
+    lines = wide_csv.read_lines(keep_members(releases, chosen))
     in_histories = wide_csv.unpivot_makes(unlisted(lines, "wide", "fuel_type"))
 
-    fuels = blocks.fuel_rows(blocks.mark_sheets(sheet_rows))
+    fuels = materialize(blocks.fuel_rows(blocks.mark_sheets(sheet_rows)))
     in_sheets = keep_members(unlisted(fuels, "sheet", "label"), sheets.last_release(fuels))
     return (
         concat_results(in_histories.select(*columns), in_sheets.select(*columns))
@@ -104,44 +112,38 @@ def snapshot_diff(releases: DataFrame) -> DataFrame:
 
 def header_drift(releases: DataFrame) -> DataFrame:
     """The make columns that a CSV history added or removed, with the volume in each."""
-    in_both = F.array_intersect(F.min("names").over(_of_pair()), F.max("names").over(_of_pair()))
+    headers = F.collect_list("names").over(Window.partitionBy("release_id"))
     drifting = (
         _consecutive_files(releases)
         .withColumn("names", wide_csv.header())
-        .withColumn("own_makes", F.array_except("names", in_both))
+        .withColumn("own_makes", F.array_except("names", F.array_intersect(headers[0], headers[1])))
         .where(F.size("own_makes") > 0)
     )
+    drift = F.when(F.col("is_later"), "added").otherwise("removed")
     return (
         wide_csv.unpivot_makes(wide_csv.read_lines(drifting))
         .where(F.array_contains("own_makes", F.col("make")))
-        .groupBy(*_PAIR, "make", F.when(F.col("is_later"), "added").otherwise("removed").alias("drift"))
+        .groupBy(*_PAIR, "make", drift.alias("drift"))
         .agg(sum_or_zero("registrations").alias("registrations"))
     )
 
 
-_PAIR = ("release_id", "previous_release_id", "country")
-
-
-def _of_pair():
-    return Window.partitionBy("release_id")
-
-
 def _consecutive_files(releases: DataFrame) -> DataFrame:
     """Two rows for each well-formed, non-empty history and its predecessor, one ``body`` in each.
 
     The two files are brought into one partition as text, so their cells are never shuffled.
     """
-    fetch_order = Window.partitionBy("country").orderBy("fetched_at", "release_id")
+    filled = wide_csv.judge_releases(releases).where(F.isnotnull("latest_month"))
+    fetches = materialize(filled.select("country", "fetched_at", "release_id"))
     members = (
-        wide_csv.judge_releases(releases)
-        .where(F.isnotnull("latest_month"))
-        .withColumn("previous_release_id", F.lag("release_id").over(fetch_order))
-        .where(F.isnotnull("previous_release_id"))
-        .select(*_PAIR, F.explode(F.array("previous_release_id", "release_id")).alias("file_id"))
+        with_successor(fetches, ["country"], tie_break=["release_id"])
+        .where(F.isnotnull("successor"))
+        .select("successor.release_id", F.col("release_id").alias("previous_release_id"), "country")
+        .withColumn("file_id", F.explode(F.array("previous_release_id", "release_id")))
     )
     bodies = releases.select(F.col("release_id").alias("file_id"), "body")
     return (
-        bodies.join(members, "file_id")
+        bodies.join(with_known_size(members), "file_id")
         .select(*_PAIR, (F.col("file_id") == F.col("release_id")).alias("is_later"), "body")
-        .repartition("release_id")
+        .transform(distribute, "release_id")
     )

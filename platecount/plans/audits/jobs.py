@@ -70,7 +70,7 @@ def wide_csv_faults(
 ) -> DataFrame:
     """Store the position of every fault in the CSV histories, so that they can be repaired."""
     faults = find_faults(read_releases(spark, data_dir, "wide", landing_dir))
-    return Warehouse(spark, out_dir).table("quarantine/wide_faults", "release_id").overwrite(faults)
+    return Warehouse(spark, out_dir).table("quarantine/wide_faults", key=None).overwrite(faults)
 
 
 def wide_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

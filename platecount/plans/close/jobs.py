@@ -12,11 +12,15 @@ from platecount.sinks.warehouse import Warehouse
 
 
 def monthly_close(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Archive, validate and load both feeds, rebuild the served table, and publish all reports.
 
     Returns the ``step``, ``table_name`` and ``n_rows`` of everything that was written. Called
     again with the same ``out_dir`` and ``run_date``, it does only what is still open.
     """
-    return MonthlyClose(data_dir, Warehouse(spark, out_dir), run_date).run()
+    return MonthlyClose(data_dir, Warehouse(spark, out_dir), run_date, landing_dir).run()

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import concurrently, materialize
 from platecount.operators.joins import concat_results
 from platecount.plans.adoption import curves, series
 from platecount.plans.audits.facts import market_freshness
 from platecount.plans.audits.feeds import reconcile_totals
 from platecount.plans.dashboard import fuels, makers
-from platecount.plans.loads import histories, serving, workbooks
-from platecount.plans.loads.archive import archive_raw
-from platecount.plans.makes.summary import maker_summary
-from platecount.plans.pages.publishing import PAGES, publish_all_pages
-from platecount.session import concurrently, materialize
+from platecount.plans.loads import archive, histories, serving, workbooks
+from platecount.plans.makes import summary
+from platecount.plans.pages import publishing
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_releases, read_table
@@ -31,14 +30,18 @@ class MonthlyClose:
     """One month's run over the data that had arrived by ``run_date``.
 
     Each step returns the tables it wrote, and is complete once their row counts are stored. A
-    restart with the same run date skips the complete steps; the others are safe to repeat.
+    restart with the same run date skips the complete steps; the others are safe to repeat. Files
+    that an earlier month's run has handled are not opened again.
     """
 
-    def __init__(self, data_dir: str, warehouse: Warehouse, run_date: date):
+    def __init__(
+        self, data_dir: str, warehouse: Warehouse, run_date: date, landing_dir: str | None = None
+    ):
         self.spark = warehouse.spark
         self.data_dir = data_dir
         self.warehouse = warehouse
         self.run_date = run_date
+        self.landing_dir = landing_dir
 
     def run(self) -> DataFrame:
         """Run what is left to do, and list every step's tables with their numbers of rows."""
@@ -53,90 +56,125 @@ class MonthlyClose:
         return concat_results(*reports)
 
     def load_wide_feed(self) -> list[Table]:
-        releases = self._releases("wide")
-        histories.validate_releases(releases, self.warehouse)
-        histories.load_histories(releases, self.warehouse)
-        return self._feed_tables("wide", histories.RUN_LOG_TABLE, histories.HISTORY_TABLE)
+        """Archive and judge the new CSV histories, and refresh the markets whose file passed."""
+        releases = self._new_releases("wide")
+        log = histories.log_releases(releases, self.warehouse)
+        concurrently(
+            self.spark,
+            partial(archive.archive_raw, releases, "wide", self.warehouse),
+            partial(histories.quarantine_malformed, releases, log, self.warehouse),
+            partial(histories.refresh_histories, releases, log, self.warehouse),
+        )
+        loaded = [histories.run_log(self.warehouse), histories.history_table(self.warehouse)]
+        return self._finish_feed("wide", releases) + loaded
 
     def load_workbook_feed(self) -> list[Table]:
-        releases, totals = self._releases("workbook"), ("make_totals", "fuel_totals")
-        archive_raw(releases, "workbook", self.warehouse)
-        marked = materialize(workbooks.mark_workbooks(releases))
-        workbooks.validate_releases(releases, marked, self.warehouse)
-        workbooks.start_totals(self.data_dir, self.warehouse, *totals)
-        workbooks.load_blocks(marked, self._input("fuel_labels"), self.warehouse)
-        return self._feed_tables("workbook", workbooks.RUN_LOG_TABLE, *totals)
+        """Archive and judge the new workbooks, and append their figures to both totals tables."""
+        releases = self._new_releases("workbook")
+        marked, *_ = concurrently(
+            self.spark,
+            partial(materialize, workbooks.mark_workbooks(releases)),
+            partial(archive.archive_raw, releases, "workbook", self.warehouse),
+            partial(workbooks.start_totals, self.data_dir, self.warehouse, *workbooks.TOTALS),
+        )
+        concurrently(
+            self.spark,
+            partial(workbooks.validate_releases, releases, marked, self.warehouse),
+            partial(workbooks.load_blocks, marked, self._input("fuel_labels"), self.warehouse),
+        )
+        loaded = [workbooks.run_log(self.warehouse), *map(self.warehouse.table, workbooks.TOTALS)]
+        return self._finish_feed("workbook", releases) + loaded
 
     def refresh_served_table(self) -> list[Table]:
+        """Merge both feeds into the facts, and condense those once for all the reports."""
         merged = serving.unify_sources(
             self._arrived(self._input("monthly_registrations"), "loaded_at"),
-            self._stored(histories.HISTORY_TABLE),
-            histories.current_releases(self._stored(histories.RUN_LOG_TABLE)),
-            self._stored("fuel_totals"),
+            histories.history_table(self.warehouse).read(),
+            histories.current_releases(histories.run_log(self.warehouse).read()),
+            self._stored(workbooks.FUEL_TOTALS),
             self._input("fuel_labels"),
         )
-        return self._write(self.warehouse.table, {serving.SERVED_TABLE: merged})
+        served = self.warehouse.table(serving.SERVED_TABLE)
+        condensed = self.warehouse.table(serving.CONDENSED_TABLE)
+        condensed.overwrite(serving.condense(served.overwrite(merged)))
+        return [served, condensed]
 
     def rebuild_summaries(self) -> list[Table]:
-        facts = self._stored(serving.SERVED_TABLE)
-        summaries = {
-            "maker_summary": maker_summary(facts),
-            "world_adoption": series.world_adoption(series.observations(facts)),
-            "scurve_fit": curves.scurve_fit(facts),
-        }
-        return self._write(self.warehouse.table, summaries)
+        """Replace the make summary, the world series and the fitted curves."""
+        facts = self._stored(serving.CONDENSED_TABLE)
+        return self._write(
+            {
+                summary.summary_table(self.warehouse): summary.maker_summary(facts),
+                series.world_table(self.warehouse): series.world_adoption(facts),
+                curves.fit_table(self.warehouse): curves.scurve_fit(facts),
+            }
+        )
 
     def publish_pages(self) -> list[Table]:
-        facts = self._stored(serving.SERVED_TABLE)
-        publish_all_pages(facts, self._input("market_coverage"), self.warehouse)
-        return [page.table(self.warehouse) for page in PAGES]
+        """Replace the documents of the five web reports, and their manifest."""
+        publishing.publish_all_pages(
+            self._stored(serving.SERVED_TABLE),
+            self._stored(serving.CONDENSED_TABLE),
+            self._input("market_coverage"),
+            self.warehouse,
+        )
+        pages = [page.table(self.warehouse) for page in publishing.PAGES]
+        return [*pages, publishing.manifest_table(self.warehouse)]
 
     def publish_datasets(self) -> list[Table]:
-        facts, aliases = self._stored(serving.SERVED_TABLE), self._input("make_aliases")
+        """Replace the downloads of the dashboard's four views."""
+        facts, aliases = self._stored(serving.CONDENSED_TABLE), self._input("make_aliases")
         datasets = {
-            "datasets/fuel_mix_series": fuels.fuel_mix_series(facts),
-            "datasets/maker_market_share": makers.maker_market_share(facts, aliases),
-            "datasets/scurve_projection": curves.scurve_projection(facts),
-            "datasets/leader_series": makers.leader_series(facts),
+            "fuel_mix_series": fuels.fuel_mix_series(facts),
+            "maker_market_share": makers.maker_market_share(facts, aliases),
+            "scurve_projection": curves.scurve_projection(facts),
+            "leader_series": makers.leader_series(facts),
         }
-        return self._write(self.warehouse.csv, datasets)
+        return self._write({self.warehouse.dataset(name): rows for name, rows in datasets.items()})
 
     def audit(self) -> list[Table]:
+        """Record which markets are behind, and where make and fuel totals disagree."""
+        facts, coverage = self._stored(serving.CONDENSED_TABLE), self._input("market_coverage")
         checks = {
-            "audits/market_freshness": market_freshness(
-                self._stored(serving.SERVED_TABLE), self._input("market_coverage"), self.run_date
-            ),
-            "audits/make_fuel_reconciliation": reconcile_totals(
-                self._stored("make_totals"), self._stored("fuel_totals")
-            ),
+            "market_freshness": market_freshness(facts, coverage, self.run_date),
+            "make_fuel_reconciliation": reconcile_totals(*map(self._stored, workbooks.TOTALS)),
         }
-        return self._write(self.warehouse.table, checks)
+        return self._write({self.warehouse.log(name): rows for name, rows in checks.items()})
 
     def _run_step(self, step: Callable[[], list[Table]]) -> DataFrame:
         name = step.__name__
-        report = self.warehouse.table(f"closes/{self.run_date}/{name}", key="step")
+        report = self.warehouse.log(f"closes/{self.run_date}/{name}")
         if report.exists():
             logger.info("%s was already completed for %s", name, self.run_date)
             return report.read()
-        counts = (
+        counts = [
             table.read().agg(
                 F.lit(name).alias("step"),
                 F.lit(table.path.removeprefix(f"{self.warehouse.root}/")).alias("table_name"),
                 F.count("*").alias("n_rows"),
             )
             for table in step()
-        )
+        ]
+        logger.info("%s has written %d tables for %s", name, len(counts), self.run_date)
         return report.overwrite(concat_results(*counts))
 
-    def _write(self, table_named: Callable[[str], Table], results: dict[str, DataFrame]) -> list[Table]:
-        tables = [table_named(name) for name in results]
-        writes = (partial(table.overwrite, rows) for table, rows in zip(tables, results.values()))
+    def _write(self, results: Mapping[Table, DataFrame]) -> list[Table]:
+        writes = (partial(table.overwrite, rows) for table, rows in results.items())
         concurrently(self.spark, *writes)
-        return tables
+        return list(results)
+
+    def _new_releases(self, feed: str) -> DataFrame:
+        releases = read_releases(self.spark, self.data_dir, feed, self.landing_dir)
+        if self._handled(feed).exists():
+            releases = releases.join(self._handled(feed).read(), "release_id", "left_anti")
+        return self._arrived(releases, "fetched_at")
 
-    def _feed_tables(self, feed: str, *loaded: str) -> list[Table]:
-        names = [f"archive/{feed}_files", f"quarantine/{feed}_files", *loaded]
-        return [self.warehouse.table(name) for name in names]
+    def _finish_feed(self, feed: str, releases: DataFrame) -> list[Table]:
+        self._handled(feed).append(releases.select("release_id"))
+        return [archive.files(self.warehouse, feed), archive.quarantined(self.warehouse, feed)]
+
+    def _handled(self, feed: str) -> Table:
+        return self.warehouse.log(f"closes/handled_{feed}_releases")
 
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -144,8 +182,5 @@ class MonthlyClose:
     def _stored(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()
 
-    def _releases(self, feed: str) -> DataFrame:
-        return self._arrived(read_releases(self.spark, self.data_dir, feed), "fetched_at")
-
     def _arrived(self, rows: DataFrame, moment: str) -> DataFrame:
         return rows.where(F.to_date(moment) <= F.lit(self.run_date))

@@ -19,7 +19,7 @@ from platecount.operators.periods import since
 from platecount.operators.smoothing import rolling_mean
 from platecount.plans.adoption import curves, series
 from platecount.plans.dashboard import fuels, makers
-from platecount.sinks.table import Table
+from platecount.sinks.warehouse import Warehouse
 
 
 class Dataset(IntEnum):
@@ -32,13 +32,28 @@ class Dataset(IntEnum):
 
 
 def export_pending(
-    queue: DataFrame, answer: Callable[[DataFrame], DataFrame], exports: Table
+    queue: DataFrame,
+    dataset: Dataset,
+    answer: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
 ) -> DataFrame:
-    """Append the answers to the requests that ``exports`` doesn't hold yet; return all it holds."""
-    if exports.exists():
-        done = exports.read().select("request_id").distinct()
-        queue = queue.join(done, "request_id", "left_anti")
-    exports.append(answer(queue))
+    """Answer one view's requests that no earlier run has answered; return all its exports.
+
+    A run first claims its requests under the next batch number and then stores their rows under
+    that number. Claims of a batch that was never stored don't count, so a restart repeats them.
+    """
+    name = dataset.name.lower()
+    exports, claims = warehouse.exports(name), warehouse.log(f"{name}_requests")
+    batch_id = exports.last_batch() + 1
+
+    pending = queue.where(F.col("dataset") == dataset.value)
+    claimed = pending.select("request_id", F.lit(batch_id).alias("batch_id"))
+    if claims.exists():
+        answered = claims.read().where(F.col("batch_id") < batch_id)
+        pending = pending.join(answered, "request_id", "left_anti")
+        claimed = claimed.unionByName(answered)
+    claims.overwrite(claimed.groupBy("request_id").agg(F.min("batch_id").alias("batch_id")))
+    exports.append(answer(pending), batch_id)
     return exports.read()
 
 
@@ -64,7 +79,8 @@ def maker_share_rows(queue: DataFrame, facts: DataFrame, aliases: DataFrame) ->
     requests = _comparisons(queue)
     asked = requests.select("country", "fuel").distinct()
     sums = makers.maker_series(keep_members(makers.maker_months(facts, aliases), asked))
-    shares = makers.smooth_maker_share(fan_out(requests, sums, [*asked.columns, "maker"]), _window())
+    answers = fan_out(requests, sums, ["country", "fuel", "maker"])
+    shares = makers.smooth_maker_share(answers, _window())
     return shares.select("request_id", "country", "reg_month", "market_share")
 
 

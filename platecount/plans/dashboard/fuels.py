@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecount.defaults import SERIES_START, WINDOW
 from platecount.functions.numbers import percent, sum_or_zero
-from platecount.operators.aggregates import fuel_months, group_total
+from platecount.operators.aggregates import fuel_months
 from platecount.operators.periods import since
-from platecount.operators.smoothing import fill_months, rolling_mean
+from platecount.operators.series import fuel_grids, split_grids
+from platecount.operators.smoothing import rolling_mean
 
 # The fuels that the dashboard offers.
 FUELS = ("petrol", "diesel", "bev", "hev", "phev", "fhev", "ice")
@@ -24,16 +25,11 @@ def fuel_series(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
     An unknown fuel is a series of its own, so that the fuels always add up to the total.
     """
     total = F.aggregate(
-        "all_fuels",
+        "fuels.registrations",
         F.array_repeat(F.lit(0.0), F.size("months")),
         lambda sums, fuel: F.zip_with(sums, fuel, lambda a, b: a + b),
     )
-    return (
-        fill_months(fuel_months(since(facts, start)), "fuel", "registrations")
-        .withColumn("all_fuels", F.collect_list("registrations").over(Window.partitionBy("country")))
-        .withColumn("total", total)
-        .drop("all_fuels")
-    )
+    return split_grids(fuel_grids(fuel_months(since(facts, start))).withColumn("total", total))
 
 
 def smooth_fuel_mix(series: DataFrame, window: int | Column) -> DataFrame:
@@ -51,7 +47,7 @@ def fuel_mix_series(facts: DataFrame, window: int = WINDOW) -> DataFrame:
 def pivot_fuels(
     facts: DataFrame, fuels: Sequence[str] = FUELS, start: date = SERIES_START
 ) -> DataFrame:
-    """One row per market and month, with a column per named fuel and ``other_fuels`` for the rest."""
+    """One row per market and month: a column per named fuel, and ``other_fuels`` for the rest."""
     fuel, count = F.col("fuel"), F.col("registrations")
     is_other = fuel.isNull() | ~fuel.isin([name.upper() for name in fuels])
     return (
@@ -66,7 +62,7 @@ def pivot_fuels(
 
 
 def peak_volume(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """Each market's largest month, and its largest month of one known fuel; the earliest if tied."""
+    """Each market's largest month, and the largest of one known fuel; the earliest if tied."""
 
     def record(volume: str, *details: str) -> Column:
         return F.struct((-F.col(volume)).alias("rank"), volume, "reg_month", *details)

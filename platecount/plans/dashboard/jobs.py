@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platecount.defaults import BEV, TOP_MAKES, WINDOW
 from platecount.plans.dashboard import exports, fuels, makers
+from platecount.plans.dashboard.exports import Dataset
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
 
@@ -18,13 +19,13 @@ def fuel_mix_series(
 ) -> DataFrame:
     """Export each fuel's smoothed monthly volume and market share as CSV."""
     rows = fuels.fuel_mix_series(scan_registrations(spark, data_dir), window)
-    return Warehouse(spark, out_dir).csv("datasets/fuel_mix_series").overwrite(rows)
+    return Warehouse(spark, out_dir).dataset("fuel_mix_series").overwrite(rows)
 
 
 def fuel_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one row per market and month, with a column for each fuel, as CSV."""
     rows = fuels.pivot_fuels(scan_registrations(spark, data_dir))
-    return Warehouse(spark, out_dir).csv("datasets/fuel_pivot").overwrite(rows)
+    return Warehouse(spark, out_dir).dataset("fuel_pivot").overwrite(rows)
 
 
 def peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def maker_market_share(
     """Export every manufacturer's smoothed share of each market's sales of one fuel as CSV."""
     aliases = read_table(spark, data_dir, "make_aliases")
     rows = makers.maker_market_share(scan_registrations(spark, data_dir), aliases, fuel, window)
-    return Warehouse(spark, out_dir).csv("datasets/maker_market_share").overwrite(rows)
+    return Warehouse(spark, out_dir).dataset("maker_market_share").overwrite(rows)
 
 
 def all_time_leaders(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
@@ -64,28 +65,28 @@ def leader_series(
 ) -> DataFrame:
     """Export the smoothed battery-electric sales of each market's leading makes as CSV."""
     rows = makers.leader_series(scan_registrations(spark, data_dir), k, window)
-    return Warehouse(spark, out_dir).csv("datasets/leader_series").overwrite(rows)
+    return Warehouse(spark, out_dir).dataset("leader_series").overwrite(rows)
 
 
 def export_fuel_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the queued fuel-mix requests, each with its own market, window and unit."""
-    return _export(spark, data_dir, out_dir, "fuel_mix", exports.fuel_mix_rows)
+    return _export(spark, data_dir, out_dir, Dataset.FUEL_MIX, exports.fuel_mix_rows)
 
 
 def export_maker_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the queued manufacturer comparisons, each with its own markets, fuel and window."""
     answer = partial(exports.maker_share_rows, aliases=read_table(spark, data_dir, "make_aliases"))
-    return _export(spark, data_dir, out_dir, "maker_share", answer)
+    return _export(spark, data_dir, out_dir, Dataset.MAKER_SHARE, answer)
 
 
 def export_scurves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the queued adoption-curve requests, each with its own markets, window and cut-offs."""
-    return _export(spark, data_dir, out_dir, "scurves", exports.adoption_curve_rows)
+    return _export(spark, data_dir, out_dir, Dataset.ADOPTION_CURVE, exports.adoption_curve_rows)
 
 
 def export_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the queued requests for leading makes, each with its own market and window."""
-    return _export(spark, data_dir, out_dir, "leaders", exports.leader_rows)
+    return _export(spark, data_dir, out_dir, Dataset.LEADING_MAKES, exports.leader_rows)
 
 
 def export_missing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +102,12 @@ def _export(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    name: str,
+    dataset: Dataset,
     answer: Callable[..., DataFrame],
 ) -> DataFrame:
     return exports.export_pending(
         read_table(spark, data_dir, "export_requests"),
+        dataset,
         partial(answer, facts=scan_registrations(spark, data_dir)),
-        Warehouse(spark, out_dir).csv(f"exports/{name}", key="request_id"),
+        Warehouse(spark, out_dir),
     )

@@ -8,22 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecount.defaults import BEV, MAKER_SHARE_START, TOP_MAKES, WINDOW
+from platecount.execution import distribute, with_known_size
 from platecount.functions.labels import fuel_class, is_fuel
 from platecount.functions.numbers import percent
 from platecount.operators.aggregates import group_total, make_sales, sum_by
 from platecount.operators.joins import credit_makers, keep_members
 from platecount.operators.periods import since
 from platecount.operators.ranking import monthly_rank, place_by_sales, top_makes
-from platecount.operators.smoothing import along_months, by_month, pack_series, rolling_mean
+from platecount.operators.series import along_months, monthly_points, pack_series
+from platecount.operators.smoothing import rolling_mean
 from platecount.schemas import FACTS
-from platecount.session import distribute
 
 # How the chart draws all-time leaders, and makes that only ever led a month.
 ALL_TIME_WIDTH = "thick"
 MONTHLY_WIDTH = "thin"
 
 
-def maker_months(facts: DataFrame, aliases: DataFrame, start: date = MAKER_SHARE_START) -> DataFrame:
+def maker_months(
+    facts: DataFrame, aliases: DataFrame, start: date = MAKER_SHARE_START
+) -> DataFrame:
     """Sums per market, fuel, month and maker, with a null maker for the market as a whole."""
     credited = credit_makers(since(facts, start), aliases)
     return sum_by(credited, "country", fuel_class(), "reg_month", "maker")
@@ -51,7 +54,8 @@ def maker_market_share(
 ) -> DataFrame:
     """The dashboard's view of every manufacturer's smoothed share of one fuel."""
     series = maker_series(maker_months(facts.where(is_fuel(fuel)), aliases))
-    return smooth_maker_share(series, window).select("country", "maker", "reg_month", "market_share")
+    shares = smooth_maker_share(series, window)
+    return shares.select("country", "maker", "reg_month", "market_share")
 
 
 def all_time_leaders(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
@@ -68,7 +72,8 @@ def ever_monthly_leaders(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
 
 
 def _rows_of(leaders: DataFrame, facts: DataFrame, width: str) -> DataFrame:
-    rows = keep_members(facts.where(is_fuel()), leaders.select("country", "make").distinct())
+    makes = with_known_size(leaders.select("country", "make").distinct())
+    rows = keep_members(facts.where(is_fuel()), makes)
     return rows.select(*FACTS, F.lit(width).alias("width"))
 
 
@@ -79,7 +84,7 @@ def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
         .withColumn("in_month", place_by_sales(["country", "reg_month", F.isnull("make")]))
         .groupBy("country", "make")
         .agg(
-            by_month("bev_sales").alias("registrations"),
+            monthly_points("bev_sales").alias("points"),
             F.sum("bev_sales").alias("bev_sales"),
             F.min("in_month").alias("best_in_month"),
         )
@@ -90,10 +95,11 @@ def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
     calendar = pack_series(facts.select("country", "reg_month").distinct(), ["country"], [])
     return (
         distribute(makes, "country")
-        .select("country", "make", width.alias("width"), "registrations")
+        .select("country", "make", width.alias("width"), "points")
         .dropna(subset=["make", "width"])
         .join(calendar, "country")
-        .withColumn("registrations", along_months("registrations"))
+        .withColumn("registrations", along_months(F.col("points")))
+        .drop("points")
     )
 
 

@@ -14,10 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import distribute
 from platecount.functions.labels import fuel_class
 from platecount.functions.numbers import or_zero
 from platecount.operators.aggregates import current_figures, sum_by
-from platecount.session import distribute
 
 # The solver travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

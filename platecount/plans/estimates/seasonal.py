@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecount.execution import materialize
 from platecount.functions.months import expected_month, month_index, shift_month
 from platecount.functions.numbers import or_zero
 from platecount.operators.aggregates import market_months
-from platecount.session import materialize
 
 # A month is unusual if it misses the first fit by this many typical misses, and by a tenth.
 _UNUSUAL_MISSES = 5.0
@@ -95,15 +95,14 @@ def forecast_year(facts: DataFrame, year: int) -> DataFrame:
         history.where((F.year("reg_month") >= year - 2) & (F.col("total") > 0))
         .withColumn("n_months", F.count("*").over(Window.partitionBy("country")))
         .where((F.col("n_months") == 24) & (F.year("reg_month") == year - 1))
-        .withColumns({"reg_month": shift_month(F.col("reg_month"), 12)})
+        .withColumn("reg_month", shift_month(F.col("reg_month"), 12))
         .withColumnRenamed("total", "baseline")
     )
     return (
         baselines.join(fit_seasons(history), "country")
         .join(totals.withColumnRenamed("total", "actual"), ["country", "reg_month"], "left")
-        .select(
-            "country", "reg_month", F.round(_prediction(), 2).alias("forecast"), "baseline", "actual"
-        )
+        .withColumn("forecast", F.round(_prediction(), 2))
+        .select("country", "reg_month", "forecast", "baseline", "actual")
     )
 
 

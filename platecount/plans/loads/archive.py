@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecount.operators.joins import keep_members
+from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import was_fetched
 
 _FILE_VERSION = ("country", "file_path", "sha256")
 
 
+def files(warehouse: Warehouse, feed: str) -> Table:
+    """The archive: the untouched ``content`` of each version of each of a feed's files."""
+    return warehouse.table(f"archive/{feed}_files")
+
+
+def quarantined(warehouse: Warehouse, feed: str) -> Table:
+    """The fetches of a feed, with their bodies, that could not be read."""
+    return warehouse.table(f"quarantine/{feed}_files", key=None)
+
+
 def archive_raw(releases: DataFrame, feed: str, warehouse: Warehouse) -> None:
-    """Store the ``content`` of each distinct version of each fetched file, valid or not, once."""
-    files = _fingerprinted(releases).select(*_FILE_VERSION, "n_bytes", "content")
-    warehouse.table(f"archive/{feed}_files").append_new(files, _FILE_VERSION)
+    """Store each distinct version of each fetched file, valid or not, once."""
+    versions = _fingerprinted(releases).select(*_FILE_VERSION, "n_bytes", "content")
+    files(warehouse, feed).append_new(versions, _FILE_VERSION)
 
 
 def record_fetches(releases: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """Note which version each fetch brought, and return when and how often each was fetched."""
-    table = warehouse.table(f"archive/{feed}_fetches")
+    table = warehouse.log(f"{feed}_fetches")
     fetches = _fingerprinted(releases).select("release_id", *_FILE_VERSION, "n_bytes", "fetched_at")
-    table.append_new(fetches, ["country", "release_id"])
+    table.append_new(fetches, ["release_id"])
     return (
         table.read()
         .groupBy(F.lit(feed).alias("feed"), *_FILE_VERSION, "n_bytes")
@@ -32,8 +43,8 @@ def record_fetches(releases: DataFrame, feed: str, warehouse: Warehouse) -> Data
 
 def quarantine(releases: DataFrame, broken: DataFrame, feed: str, warehouse: Warehouse) -> None:
     """Set the files that ``broken`` names aside for inspection, each under its release id."""
-    files = keep_members(releases, broken.select("release_id"))
-    warehouse.table(f"quarantine/{feed}_files").append_new(files, ["country", "release_id"])
+    fetches = keep_members(releases, broken.select("release_id"))
+    quarantined(warehouse, feed).append_new(fetches, ["release_id"])
 
 
 def _fingerprinted(releases: DataFrame) -> DataFrame:

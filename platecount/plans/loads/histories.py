@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import with_known_size
 from platecount.operators.aggregates import greatest_by
 from platecount.operators.joins import keep_members
-from platecount.plans.loads.archive import archive_raw, quarantine
+from platecount.plans.loads.archive import quarantine
 from platecount.schemas import FACTS, conform_schema
-from platecount.session import concurrently, materialize
+from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import Outcome
 from platecount.sources.wide_csv import clean_wide_registrations, judge_releases
 
-HISTORY_TABLE = "wide_history"
-RUN_LOG_TABLE = "logs/wide_runs"
-
 _HISTORY_SCHEMA = {**FACTS, "release_id": "bigint"}
 
 
+def history_table(warehouse: Warehouse) -> Table:
+    """The current history of each market in long form, with the release it came from."""
+    return warehouse.table("wide_history")
+
+
+def run_log(warehouse: Warehouse) -> Table:
+    """The verdict on every fetch so far."""
+    return warehouse.log("wide_runs")
+
+
 def well_formed(verdicts: DataFrame) -> DataFrame:
     """The verdicts on files that can be read, whether or not they are fresh."""
     return verdicts.where(F.col("outcome").isin(Outcome.UPDATED, Outcome.NOT_RELEASED))
@@ -42,43 +48,38 @@ def figures_of(releases: DataFrame, chosen: DataFrame) -> DataFrame:
     return clean_wide_registrations(keep_members(releases, chosen.select("release_id")))
 
 
+def all_vintages(releases: DataFrame) -> DataFrame:
+    """The figures of every well-formed release, fresh or not, with the line they stand in."""
+    readable = with_known_size(well_formed(judge_releases(releases)).select("release_id"))
+    return figures_of(releases, readable).select(
+        "release_id", "country", "line_no", "reg_month", "fuel_type", "make", "registrations"
+    )
+
+
 def log_releases(releases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add a verdict to the run log for each fetch that has none yet, and return the whole log."""
-    log = warehouse.table(RUN_LOG_TABLE)
+    log = run_log(warehouse)
     if log.exists():
-        releases = releases.join(log.read(), ["country", "release_id"], "left_anti")
+        releases = releases.join(log.read(), "release_id", "left_anti")
     log.append(judge_releases(releases))
     return log.read()
 
 
-def validate_releases(releases: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Log every fetch, set the malformed files aside, and return the log."""
-    log = log_releases(releases, warehouse)
-    malformed = log.where(F.col("outcome") == Outcome.MALFORMED)
-    quarantine(releases, malformed, "wide", warehouse)
-    return log
+def quarantine_malformed(releases: DataFrame, log: DataFrame, warehouse: Warehouse) -> None:
+    """Set aside the files that the run log calls malformed."""
+    quarantine(releases, log.where(F.col("outcome") == Outcome.MALFORMED), "wide", warehouse)
 
 
-def refresh_histories(releases: DataFrame, warehouse: Warehouse) -> None:
+def refresh_histories(releases: DataFrame, log: DataFrame, warehouse: Warehouse) -> None:
     """Replace the stored history of each market whose current release is among ``releases``.
 
     The current release is chosen over the whole run log. So an older file that arrives late
     replaces nothing, and a run that stopped after logging is completed by the next one.
     """
-    current = current_releases(log_releases(releases, warehouse))
-    due = keep_members(current, releases.select("release_id"))
-    history = warehouse.table(HISTORY_TABLE)
+    due = keep_members(current_releases(log), releases.select("release_id"))
+    history = history_table(warehouse)
     if history.exists():
-        loaded = history.read_groups(due.select("country")).select(*due.columns).distinct()
-        due = materialize(due.join(loaded, due.columns, "left_anti"))
+        loaded = history.read().select(*due.columns).distinct()
+        due = with_known_size(due.join(loaded, due.columns, "left_anti"))
     rows = conform_schema(figures_of(releases, due), _HISTORY_SCHEMA)
     history.replace_groups(rows, due.select("country"))
-
-
-def load_histories(releases: DataFrame, warehouse: Warehouse) -> None:
-    """Archive the fetched files, log a verdict on each, and refresh the markets that passed."""
-    concurrently(
-        warehouse.spark,
-        partial(archive_raw, releases, "wide", warehouse),
-        partial(refresh_histories, releases, warehouse),
-    )

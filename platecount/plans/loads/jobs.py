@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecount.defaults import BACKFILL_MONTH, RUN_DATE
+from platecount.execution import concurrently, materialize, with_known_size
 from platecount.functions.labels import fuel_class
 from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
@@ -20,7 +21,6 @@ from platecount.operators.coverage import covered_countries
 from platecount.operators.joins import concat_results, keep_members
 from platecount.plans.loads import archive, histories, serving, sheets, workbooks
 from platecount.schemas import FACTS
-from platecount.session import concurrently, materialize
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import was_fetched
 from platecount.sources.tables import read_releases, read_table, scan_registrations
@@ -49,7 +49,9 @@ def wide_csv_run_log(
 ) -> DataFrame:
     """Log whether each fetched CSV history may refresh its market; quarantine malformed ones."""
     releases = read_releases(spark, data_dir, "wide", landing_dir)
-    log = histories.validate_releases(releases, Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
+    log = histories.log_releases(releases, warehouse)
+    histories.quarantine_malformed(releases, log, warehouse)
     return log.drop("file_path", "fetched_at")
 
 
@@ -58,19 +60,22 @@ def wide_csv_refresh(
 ) -> DataFrame:
     """Replace each market's stored history by its last well-formed and fresh CSV file."""
     warehouse = Warehouse(spark, out_dir)
-    histories.load_histories(read_releases(spark, data_dir, "wide", landing_dir), warehouse)
-    return warehouse.table(histories.HISTORY_TABLE).read().select(*FACTS)
+    releases = read_releases(spark, data_dir, "wide", landing_dir)
+    log, _ = concurrently(
+        spark,
+        partial(histories.log_releases, releases, warehouse),
+        partial(archive.archive_raw, releases, "wide", warehouse),
+    )
+    histories.refresh_histories(releases, log, warehouse)
+    return histories.history_table(warehouse).read().select(*FACTS)
 
 
 def wide_csv_vintages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Store the figures of every well-formed CSV history, fresh or not, in one long table."""
-    releases = read_releases(spark, data_dir, "wide", landing_dir)
-    figures = histories.figures_of(releases, histories.well_formed(judge_releases(releases))).select(
-        "release_id", "country", "line_no", "reg_month", "fuel_type", "make", "registrations"
-    )
-    return Warehouse(spark, out_dir).table("wide_vintages", key="release_id").overwrite(figures)
+    figures = histories.all_vintages(read_releases(spark, data_dir, "wide", landing_dir))
+    return Warehouse(spark, out_dir).table("wide_vintages", key=None).overwrite(figures)
 
 
 def workbook_sheet_decode(
@@ -84,8 +89,8 @@ def workbook_sheet_decode(
     unreadable = decoded.where(~F.col("readable")).select("release_id", "country", "file_path")
     stored, _ = concurrently(
         spark,
-        partial(warehouse.table("workbook_rows", key="release_id").overwrite, rows),
-        partial(warehouse.table("logs/unreadable_workbooks").overwrite, unreadable),
+        partial(warehouse.table("workbook_rows", key=None).overwrite, rows),
+        partial(warehouse.log("unreadable_workbooks").overwrite, unreadable),
     )
     return stored
 
@@ -110,14 +115,14 @@ def workbook_make_load(
         spark,
         partial(materialize, workbooks.mark_workbooks(releases)),
         partial(archive.archive_raw, releases, "workbook", warehouse),
-        partial(workbooks.start_totals, data_dir, warehouse, "make_totals"),
+        partial(workbooks.start_totals, data_dir, warehouse, workbooks.MAKE_TOTALS),
     )
     concurrently(
         spark,
         partial(workbooks.append_makes, marked, warehouse),
         partial(workbooks.report_rejects, marked, warehouse),
     )
-    return warehouse.table("make_totals").read().drop("loaded_at")
+    return warehouse.table(workbooks.MAKE_TOTALS).read().drop("loaded_at")
 
 
 def workbook_fuel_load(
@@ -130,14 +135,14 @@ def workbook_fuel_load(
     marked, _ = concurrently(
         spark,
         partial(materialize, workbooks.mark_workbooks(releases)),
-        partial(workbooks.start_totals, data_dir, warehouse, "fuel_totals"),
+        partial(workbooks.start_totals, data_dir, warehouse, workbooks.FUEL_TOTALS),
     )
     concurrently(
         spark,
         partial(workbooks.append_fuels, marked, fuel_labels, warehouse),
         partial(workbooks.report_rejects, marked, warehouse),
     )
-    return warehouse.table("fuel_totals").read().drop("loaded_at")
+    return warehouse.table(workbooks.FUEL_TOTALS).read().drop("loaded_at")
 
 
 def workbook_month_load(
@@ -155,7 +160,7 @@ def workbook_month_load(
     """
     wanted = workbooks.month_to_load(year, month, run_date)
     warehouse = Warehouse(spark, out_dir)
-    workbooks.start_totals(data_dir, warehouse, "make_totals", "fuel_totals")
+    workbooks.start_totals(data_dir, warehouse, *workbooks.TOTALS)
     releases = read_releases(spark, data_dir, "workbook", landing_dir)
     return workbooks.load_workbooks(
         workbooks.releases_of_month(releases, wanted, run_date),
@@ -186,7 +191,7 @@ def sheet_make_block(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def sheet_fuel_block(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sum the fuel rows of every sheet delivered as rows by class, and report the rejected sheets."""
+    """Sum the fuel rows of every sheet delivered as rows by class; report the rejected sheets."""
     marked = materialize(blocks.mark_sheets(read_table(spark, data_dir, "sheet_rows")))
     sheets.report_rejects(marked, "fuel", Warehouse(spark, out_dir))
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
@@ -227,7 +232,7 @@ def served_table_refresh(
 ) -> DataFrame:
     """Rebuild the served fact table from both feeds, and sum it by market, month and fuel."""
     releases = read_releases(spark, data_dir, "wide", landing_dir)
-    current = materialize(histories.current_releases(judge_releases(releases)))
+    current = with_known_size(histories.current_releases(judge_releases(releases)))
     merged = serving.unify_sources(
         scan_registrations(spark, data_dir),
         histories.figures_of(releases, current),
@@ -241,7 +246,9 @@ def served_table_refresh(
     )
 
 
-def registrations_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def registrations_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Compact the facts into a table laid out by market; read back those with make reports."""
     compacted = serving.compact(scan_registrations(spark, data_dir))
     stored = Warehouse(spark, out_dir).table("compact_registrations").overwrite(compacted)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.functions.labels import fuel_class
-from platecount.operators.aggregates import current_figures
+from platecount.execution import with_known_size
+from platecount.functions.labels import fuel_class, is_fuel
+from platecount.operators.aggregates import current_figures, sum_by
 from platecount.operators.joins import concat_results, map_labels
 from platecount.schemas import FACTS, MARKET_MONTH, conform_schema
 
 SERVED_TABLE = "served_registrations"
+CONDENSED_TABLE = "condensed_registrations"
 
 _SERVED_SCHEMA = {**FACTS, "origin": "string"}
 _COMPACT_SCHEMA = {
@@ -40,7 +42,7 @@ def unify_sources(
 
     # One row per market says what is replaced, null months meaning all, so the facts join once.
     months = fuel_figures.groupBy("country").agg(F.collect_set("reg_month").alias("months"))
-    replaced = concat_results(months, markets).withColumnRenamed("country", "market")
+    replaced = with_known_size(concat_results(months, markets).toDF("market", "months"))
     is_replaced = (F.col("country") == F.col("market")) & (
         F.isnull("months") | F.array_contains("months", F.col("reg_month"))
     )
@@ -57,6 +59,15 @@ def unify_sources(
     )
 
 
+def condense(facts: DataFrame) -> DataFrame:
+    """The facts summed by market, month and fuel, with makes kept apart only for battery-electric.
+
+    Every report but the fuel mix of makes gives the same result on these far fewer rows.
+    """
+    make = F.when(is_fuel(), F.col("make")).alias("make")
+    return sum_by(facts, "country", "reg_month", make, "fuel_type")
+
+
 def compact(facts: DataFrame) -> DataFrame:
     """One row per market, month, make and fuel.
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platecount.functions.months import is_released
+from platecount.execution import materialize
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures, sum_by
 from platecount.operators.blocks import SHEET_RELEASE
 from platecount.operators.joins import keep_members
-from platecount.session import materialize
+from platecount.operators.periods import released_periods
+from platecount.operators.succession import with_successor
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.outcomes import Outcome
 
 # Where a stored figure came from: the table's earlier contents, or a sheet loaded here.
 FROM_STORE = "stored"
@@ -21,12 +21,6 @@ FROM_RELEASE = "release"
 _MONTH = ("country", "reg_month")
 
 
-def refuse_premature(marked: DataFrame) -> DataFrame:
-    """Fail the sheets that were fetched before their month had ended."""
-    is_early = ~is_released(F.col("reg_month"), F.col("fetched_at"))
-    return blocks.overrule(marked, F.when(is_early, Outcome.NOT_RELEASED))
-
-
 def last_release(rows: DataFrame) -> DataFrame:
     """Of the releases that ``rows`` belong to, the last fetched of each market and month."""
     return rows.groupBy(*_MONTH).agg(F.max("fetched_at").alias("fetched_at"))
@@ -36,7 +30,7 @@ def report_rejects(marked: DataFrame, block: str, warehouse: Warehouse) -> None:
     """Store the releases whose ``make`` or ``fuel`` block gives no rows, with the ``reason``."""
     reason = F.col(f"{block}_outcome").alias("reason")
     rejects = marked.where(~blocks.is_sound(block)).select(*SHEET_RELEASE, reason).distinct()
-    warehouse.table(f"logs/sheet_{block}_rejects").overwrite(rejects)
+    warehouse.log(f"sheet_{block}_rejects").overwrite(rejects)
 
 
 def make_figures(marked: DataFrame) -> DataFrame:
@@ -51,15 +45,14 @@ def upsert_makes(sheet_rows: DataFrame, make_totals: DataFrame, warehouse: Wareh
     The table starts from the current figures in ``make_totals``. Usable releases are logged and
     the last is chosen over the whole log, so the order in which sheets are loaded doesn't matter.
     """
-    table, log = warehouse.table("current_make_totals"), warehouse.table("logs/usable_make_sheets")
+    table, log = warehouse.table("current_make_totals"), warehouse.log("usable_make_sheets")
     stored = current_figures(make_totals.where(F.col("make").isNotNull()), "make")
     table.create_if_absent(stored.drop("loaded_at").withColumn("origin", F.lit(FROM_STORE)))
 
-    marked = refuse_premature(blocks.mark_sheets(sheet_rows))
-    usable = materialize(marked.where(blocks.is_sound("make")))
+    usable = _usable_make_sheets(sheet_rows)
     releases = usable.select(*SHEET_RELEASE).distinct()
     log.append_new(releases, SHEET_RELEASE)
-    due = keep_members(releases, last_release(log.read()))
+    due = materialize(keep_members(releases, last_release(log.read())))
     figures = keep_members(make_figures(usable), due).drop("fetched_at")
     table.replace_groups(figures.withColumn("origin", F.lit(FROM_RELEASE)), due.select(*_MONTH))
     return table.read()
@@ -71,9 +64,10 @@ def keep_first_fuel_figures(
     """Append the earliest figure of each market, month and fuel that has none; return the table."""
     key = [*_MONTH, "fuel_type"]
     table = warehouse.table("first_fuel_totals")
-    table.create_if_absent(fuel_totals.select(*key, "registrations", F.lit(FROM_STORE).alias("origin")))
+    stored = fuel_totals.select(*key, "registrations")
+    table.create_if_absent(stored.withColumn("origin", F.lit(FROM_STORE)))
 
-    marked = refuse_premature(blocks.mark_sheets(sheet_rows))
+    marked = blocks.mark_sheets(released_periods(sheet_rows, F.col("fetched_at")))
     first = (
         blocks.clean_fuel_block(marked, SHEET_RELEASE, fuel_labels)
         .groupBy(*key)
@@ -89,22 +83,31 @@ def make_figure_versions(sheet_rows: DataFrame) -> DataFrame:
     A version lasts while consecutive usable releases of its month repeat it. It ends with the
     first release that changes the figure or no longer lists the make.
     """
-    marked = refuse_premature(blocks.mark_sheets(sheet_rows))
-    usable = materialize(marked.where(blocks.is_sound("make")))
-    successor = F.lead("fetched_at").over(Window.partitionBy(*_MONTH).orderBy("fetched_at"))
-    releases = usable.select(*SHEET_RELEASE).distinct().withColumn("replaced_at", successor)
-
-    of_make = Window.partitionBy(*_MONTH, "make").orderBy("fetched_at")
-    was_listed = F.lag("replaced_at").over(of_make).eqNullSafe(F.col("fetched_at"))
-    is_same = F.lag("registrations").over(of_make).eqNullSafe(F.col("registrations"))
-    return (
+    usable, key = _usable_make_sheets(sheet_rows), [*_MONTH, "make"]
+    releases = with_successor(usable.select(*SHEET_RELEASE).distinct(), _MONTH)
+
+    # A figure comes with its release and goes with the next. If that one repeats it, the two
+    # events cancel in the sum, so however often a sheet is fetched only real changes get sorted.
+    events = F.stack(F.lit(2), "fetched_at", F.lit(1), "successor.fetched_at", F.lit(-1))
+    changes = (
         make_figures(usable)
         .join(releases, list(SHEET_RELEASE))
-        .withColumn("is_new", ~(was_listed & is_same))
-        .withColumn("version_no", F.count_if("is_new").over(of_make).cast("int"))
-        .groupBy(*_MONTH, "make", "version_no", "registrations")
-        .agg(
-            F.min("fetched_at").alias("valid_from"),
-            F.max_by("replaced_at", "fetched_at").alias("valid_to"),
-        )
+        .select(*key, "registrations", events.alias("valid_from", "change"))
+        .groupBy(*key, "registrations", "valid_from")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
     )
+    in_order = Window.partitionBy(*key).orderBy("valid_from", "change")
+    return (
+        changes.withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .where(F.col("change") > 0)
+        .withColumn("version_no", F.row_number().over(in_order))
+        .select(*key, "version_no", "registrations", "valid_from", "valid_to")
+    )
+
+
+def _usable_make_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """The make blocks that may be loaded, each with its total row so that none is left empty."""
+    marked = blocks.mark_sheets(released_periods(sheet_rows, F.col("fetched_at")))
+    is_needed = F.col("in_makes") | F.col("is_total")
+    return materialize(marked.where(blocks.is_sound("make") & is_needed))

@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import concurrently, materialize
 from platecount.functions.months import is_released, release_period
 from platecount.operators import blocks
 from platecount.plans.loads.archive import quarantine
 from platecount.schemas import INPUT_TABLES, conform_schema
-from platecount.session import concurrently, materialize
+from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import Outcome, was_fetched
 from platecount.sources.tables import read_table
@@ -22,8 +23,12 @@ from platecount.sources.workbooks import read_workbooks
 logger = logging.getLogger(__name__)
 
 RELEASE = ("release_id", "country", "file_path", "reg_month", "fetched_at")
-RUN_LOG_TABLE = "logs/workbook_runs"
-REJECTS_TABLE = "logs/workbook_rejects"
+MAKE_TOTALS, FUEL_TOTALS = TOTALS = ("make_totals", "fuel_totals")
+
+
+def run_log(warehouse: Warehouse) -> Table:
+    """The outcome of both blocks of every fetch so far."""
+    return warehouse.log("workbook_runs")
 
 
 def mark_workbooks(releases: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -33,9 +38,11 @@ def mark_workbooks(releases: DataFrame, as_of: Column | None = None) -> DataFram
     Files that fail before they need to be opened are not sent to the decoder.
     """
     month = F.col("reg_month")
+    as_of = F.col("fetched_at") if as_of is None else as_of
+    unreadable = F.when(~F.col("readable"), Outcome.UNREADABLE)
     refusal = (
         F.when(month.isNull(), Outcome.BAD_NAME)
-        .when(~is_released(month, F.col("fetched_at") if as_of is None else as_of), Outcome.NOT_RELEASED)
+        .when(~is_released(month, as_of), Outcome.NOT_RELEASED)
         .when(~was_fetched(), Outcome.FETCH_FAILED)
     )
     rows = (
@@ -43,7 +50,7 @@ def mark_workbooks(releases: DataFrame, as_of: Column | None = None) -> DataFram
         .withColumn("refusal", refusal)
         .withColumn("body", F.when(F.isnull("refusal"), F.col("body")))
         .transform(read_workbooks)
-        .withColumn("refusal", F.coalesce("refusal", F.when(~F.col("readable"), Outcome.UNREADABLE)))
+        .withColumn("refusal", F.coalesce("refusal", unreadable))
     )
     marked = blocks.mark_blocks(blocks.labelled_rows(rows, [*RELEASE, "refusal"]), ["release_id"])
     return blocks.overrule(marked, F.col("refusal")).drop("refusal")
@@ -60,13 +67,13 @@ def start_totals(data_dir: str, warehouse: Warehouse, *names: str) -> None:
 
 def append_makes(marked: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the make figures that aren't stored yet, and return them."""
-    return _append_figures(blocks.clean_make_block(marked, RELEASE), "make_totals", warehouse)
+    return _append_figures(blocks.clean_make_block(marked, RELEASE), MAKE_TOTALS, warehouse)
 
 
 def append_fuels(marked: DataFrame, fuel_labels: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the figures by fuel class that aren't stored yet, and return them."""
     figures = blocks.clean_fuel_block(marked, RELEASE, fuel_labels)
-    return _append_figures(figures, "fuel_totals", warehouse)
+    return _append_figures(figures, FUEL_TOTALS, warehouse)
 
 
 def _append_figures(figures: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
@@ -74,20 +81,22 @@ def _append_figures(figures: DataFrame, table: str, warehouse: Warehouse) -> Dat
     schema = INPUT_TABLES[table]
     key = [name for name in schema if name != "loaded_at"]
     rows = figures.groupBy(*key).agg(F.max("fetched_at").alias("loaded_at"))
-    return warehouse.table(table).append_new(conform_schema(rows, schema), key)
+    # File names have four-digit years, so there are at most 120,000 months to broadcast.
+    months = F.broadcast(figures.select("reg_month").distinct())
+    return warehouse.table(table).append_new(conform_schema(rows, schema), key, within=months)
 
 
 def report_rejects(marked: DataFrame, warehouse: Warehouse) -> None:
     """Note each file of which a block was skipped, by name and with the reasons."""
     outcomes = blocks.block_outcomes(marked, RELEASE)
     rejects = outcomes.where(~(blocks.is_sound("make") & blocks.is_sound("fuel")))
-    warehouse.table(REJECTS_TABLE).append_new(rejects, rejects.columns)
+    warehouse.log("workbook_rejects").append_new(rejects, rejects.columns)
 
 
 def validate_releases(releases: DataFrame, marked: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Log both outcomes of every fetch, set the unreadable files aside, and return the log."""
-    log = warehouse.table(RUN_LOG_TABLE)
-    log.append_new(blocks.block_outcomes(marked, RELEASE), ["country", "release_id"])
+    log = run_log(warehouse)
+    log.append_new(blocks.block_outcomes(marked, RELEASE), ["release_id"])
     unreadable = log.read().where(F.col("make_outcome") == Outcome.UNREADABLE)
     quarantine(releases, unreadable, "workbook", warehouse)
     return log.read()

@@ -19,14 +19,14 @@ _RUN_MONTH = RUN_DATE.replace(day=1)
 def maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored summary of battery-electric sales and share by market, month and make."""
     rows = summary.maker_summary(scan_registrations(spark, data_dir))
-    return Warehouse(spark, out_dir).table("maker_summary").overwrite(rows)
+    return summary.summary_table(Warehouse(spark, out_dir)).overwrite(rows)
 
 
 def maker_summary_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, new_since: date = _RUN_MONTH
 ) -> DataFrame:
     """Update the stored make summary in the market-months that newly loaded rows touch."""
-    table = Warehouse(spark, out_dir).table("maker_summary")
+    table = summary.summary_table(Warehouse(spark, out_dir))
     return summary.update_summary(scan_registrations(spark, data_dir), table, new_since)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import materialize
 from platecount.functions.numbers import sum_or_zero
 from platecount.operators.aggregates import sum_by
 from platecount.operators.components import connected_components
 from platecount.operators.joins import concat_results
 from platecount.operators.similarity import join_within_distance, one_edit_links
-from platecount.session import materialize
 
 # Shorter names differ by one character too often for that to suggest a typo.
 SHORTEST_TYPO = 6

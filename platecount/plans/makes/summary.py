@@ -7,11 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import materialize, with_known_size
 from platecount.functions.labels import is_fuel
 from platecount.operators.aggregates import make_sales, share_of_total
 from platecount.operators.joins import keep_members
-from platecount.session import materialize
 from platecount.sinks.table import Table
+from platecount.sinks.warehouse import Warehouse
+
+
+def summary_table(warehouse: Warehouse) -> Table:
+    """Where :func:`maker_summary` is kept, laid out by market."""
+    return warehouse.table("maker_summary")
 
 
 def maker_summary(facts: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def update_summary(facts: DataFrame, summary: Table, new_since: date) -> DataFra
     bev = facts.where(is_fuel())
     summary.create_if_absent(maker_summary(bev.where(~is_new)))
 
-    touched = materialize(bev.where(is_new).select("country", "reg_month").distinct())
+    touched = with_known_size(bev.where(is_new).select("country", "reg_month").distinct())
     updated = materialize(maker_summary(keep_members(bev, touched)))
     key = ["country", "reg_month", "make"]
     before = summary.read().select(*key, F.col("bev_sales").alias("old_bev_sales"))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platecount.operators.coverage import covered_countries
-from platecount.operators.joins import keep_members
-from platecount.plans.pages import publishing, reports
+from platecount.execution import materialize
+from platecount.operators.aggregates import sum_by
+from platecount.plans.pages import publishing
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
 
@@ -54,18 +54,20 @@ def fuel_history_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each served market's fuel history as one JSON document, with its dimensions."""
-    served = covered_countries(read_table(spark, data_dir, "market_coverage"))
-    history = keep_members(reports.fuel_history(scan_registrations(spark, data_dir)), served)
-    payloads = Warehouse(spark, out_dir).table("fuel_history_payloads")
-    return payloads.overwrite(publishing.history_documents(history))
+    payloads = publishing.history_payloads(
+        scan_registrations(spark, data_dir), read_table(spark, data_dir, "market_coverage")
+    )
+    return Warehouse(spark, out_dir).table("fuel_history_payloads").overwrite(payloads)
 
 
 def country_pages_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish all five reports for all markets, and return who was served or refused, and why."""
+    facts = scan_registrations(spark, data_dir)
     return publishing.publish_all_pages(
-        scan_registrations(spark, data_dir),
+        facts,
+        materialize(sum_by(facts, "country", "reg_month", "fuel_type")),
         read_table(spark, data_dir, "market_coverage"),
         Warehouse(spark, out_dir),
     )

@@ -9,93 +9,59 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.operators.aggregates import sum_by
+from platecount.execution import concurrently
 from platecount.operators.coverage import MarketNotCovered, covered_countries, refusal
 from platecount.operators.joins import keep_members
 from platecount.operators.periods import last_update
 from platecount.plans.pages import reports
-from platecount.session import concurrently, materialize
-from platecount.sinks.documents import empty_document, to_columnar_json
+from platecount.sinks.documents import gather_rows, scatter_rows, to_columnar_json, to_history_json
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 
 
-def history_documents(history: DataFrame) -> DataFrame:
-    """Per market, the fuel history as ``{"date": [...], "lastUpdate": ..., <fuel>: [...]}``."""
-    points = F.sort_array(F.collect_list(F.struct("reg_month", "registrations")))
-    series = F.struct("fuel", F.col("points.registrations").cast("variant"))
-    markets = (
-        history.groupBy("country", "fuel")
-        .agg(points.alias("points"))
-        .groupBy("country")
-        .agg(
-            F.any_value("points.reg_month").alias("months"),
-            F.map_from_entries(F.collect_list(series)).alias("fuels"),
-        )
-    )
-    last_month = F.array_max("months")
-    dates = F.create_map(
-        F.lit("date"), F.col("months").cast("variant"),
-        F.lit("lastUpdate"), last_month.cast("variant"),
-    )
-    return markets.select(
-        "country",
-        F.size("months").alias("n_months"),
-        F.size("fuels").alias("n_fuels"),
-        last_month.alias("last_update"),
-        F.to_json(F.map_concat(dates, "fuels")).alias("payload"),
-    )
-
-
 @dataclass(frozen=True)
 class Page:
-    """One web report: how it is computed, who may get it, and how it becomes a document."""
+    """One web report. Its table holds each market's ``payload`` beside the typed figures in it.
+
+    ``contents`` turns facts into one row per market, ``to_json`` adds the payload to such rows,
+    and ``to_rows`` turns them back into a flat report.
+    """
 
     name: str
-    report: Callable[[DataFrame], DataFrame]
-    need_makes: bool
-    to_documents: Callable[[DataFrame], DataFrame]
-    empty: str
+    contents: Callable[[DataFrame], DataFrame]
+    to_json: Callable[[DataFrame], DataFrame]
+    to_rows: Callable[[DataFrame], DataFrame]
+    need_makes: bool = False
 
     def table(self, warehouse: Warehouse) -> Table:
+        """Where the report's documents are kept."""
         return warehouse.table(f"pages/{self.name}")
 
-    def documents(self, report: DataFrame, served: DataFrame) -> DataFrame:
-        """Exactly one ``payload`` for each served market, with empty lists if it has no rows."""
-        return served.join(self.to_documents(report), "country", "left").select(
-            "country", F.coalesce("payload", F.lit(self.empty)).alias("payload")
-        )
-
 
 def _column_lists(
-    report: Callable[[DataFrame], DataFrame],
-    columns: Sequence[str],
-    order_by: Sequence[str],
-    need_makes: bool = False,
+    report: Callable[[DataFrame], DataFrame], order_by: Sequence[str], need_makes: bool = False
 ) -> Page:
-    to_documents = partial(to_columnar_json, columns=columns, order_by=order_by)
-    return Page(report.__name__, report, need_makes, to_documents, empty_document(columns))
+    def contents(facts: DataFrame) -> DataFrame:
+        return gather_rows(report(facts), order_by)
 
+    return Page(report.__name__, contents, to_columnar_json, scatter_rows, need_makes)
 
-_COMPARISON = ["fuel", "total", "perc_change", "share", "sort_order"]
 
 FUEL_HISTORY = Page(
-    "fuel_history", reports.fuel_history, False, history_documents, '{"date":[],"lastUpdate":null}'
-)
-TRAILING_YEAR = _column_lists(reports.trailing_year_comparison, _COMPARISON, ["sort_order"])
-LATEST_MONTH = _column_lists(reports.latest_month_yoy, ["reg_month", *_COMPARISON], ["sort_order"])
-TOP_MAKERS = _column_lists(
-    reports.latest_top_makers,
-    ["reg_month", "make", "bev_sales", "bev_percentage"],
-    ["make"],
-    need_makes=True,
-)
-MAKE_FUEL_MIX = _column_lists(
-    reports.top_make_fuel_mix, ["make", "fuel", "market_share"], ["make", "fuel"], need_makes=True
+    "fuel_history", reports.fuel_history_grids, to_history_json, reports.fuel_history_rows
 )
+TRAILING_YEAR = _column_lists(reports.trailing_year_comparison, ["sort_order"])
+LATEST_MONTH = _column_lists(reports.latest_month_yoy, ["sort_order"])
+TOP_MAKERS = _column_lists(reports.latest_top_makers, ["make"], need_makes=True)
+MAKE_FUEL_MIX = _column_lists(reports.top_make_fuel_mix, ["make", "fuel"], need_makes=True)
 PAGES = (FUEL_HISTORY, TRAILING_YEAR, LATEST_MONTH, TOP_MAKERS, MAKE_FUEL_MIX)
 
 
+def manifest_table(warehouse: Warehouse) -> Table:
+    """Which market was served or refused which report by the last full run."""
+    return warehouse.table("pages/manifest", key=None)
+
+
 def publish_page(
     page: Page,
     facts: DataFrame,
@@ -103,31 +69,52 @@ def publish_page(
     warehouse: Warehouse,
     country: str | None = None,
 ) -> DataFrame:
-    """Store one report's documents and return its rows.
+    """Store a document for each admitted market, empty if it has no rows; return the rows.
 
     A run for all markets replaces all documents; a run for one market replaces only its own.
     """
     served = covered_countries(coverage, page.need_makes, country)
-    report = materialize(keep_members(page.report(facts), served))
-    documents = page.documents(report, served)
+    documents = page.to_json(served.join(page.contents(facts), "country", "left"))
+    table = page.table(warehouse)
     if country is None:
-        page.table(warehouse).overwrite(documents)
-    else:
-        page.table(warehouse).replace_groups(documents, served)
-    return report
+        return page.to_rows(table.overwrite(documents))
+    table.replace_groups(documents, served)
+    return page.to_rows(table.read_groups(served))
 
 
-def publish_all_pages(facts: DataFrame, coverage: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store every report's documents, then the manifest of what was served, and return that."""
-    fuel_sums = materialize(sum_by(facts, "country", "reg_month", "fuel_type"))
+def publish_all_pages(
+    facts: DataFrame, fuel_sums: DataFrame, coverage: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Store every report's documents, then the manifest of what was served, and return that.
+
+    The reports that ignore makes share ``fuel_sums``, the facts summed by market, month and fuel.
+    """
 
     def publish(page: Page) -> None:
-        served = covered_countries(coverage, page.need_makes)
-        report = keep_members(page.report(facts if page.need_makes else fuel_sums), served)
-        page.table(warehouse).overwrite(page.documents(report, served))
+        publish_page(page, facts if page.need_makes else fuel_sums, coverage, warehouse)
 
     concurrently(warehouse.spark, *(partial(publish, page) for page in PAGES))
-    return warehouse.table("pages/manifest").overwrite(_manifest(fuel_sums, coverage))
+    return manifest_table(warehouse).overwrite(_manifest(fuel_sums, coverage))
+
+
+def history_payloads(facts: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The fuel history document of each listed market that has one, with its dimensions."""
+    grids = keep_members(reports.fuel_history_grids(facts), covered_countries(coverage))
+    return to_history_json(grids).select(
+        "country",
+        F.size("months").alias("n_months"),
+        F.size("fuels").alias("n_fuels"),
+        F.array_max("months").alias("last_update"),
+        "payload",
+    )
+
+
+def fetch_document(page: Page, warehouse: Warehouse, country: str) -> str:
+    """The current JSON text of one report and market."""
+    found = page.table(warehouse).lookup(country).select("payload").first()
+    if found is None:
+        raise MarketNotCovered(f"no {page.name} has been published for {country!r}")
+    return found.payload
 
 
 def _manifest(facts: DataFrame, coverage: DataFrame) -> DataFrame:
@@ -138,13 +125,6 @@ def _manifest(facts: DataFrame, coverage: DataFrame) -> DataFrame:
     return (
         coverage.join(last_update(facts), "country", "full")
         .select("country", "latest_month", F.inline(F.array(*verdicts)))
-        .select("country", "report", F.isnull("refusal").alias("served"), "refusal", "latest_month")
+        .withColumn("served", F.isnull("refusal"))
+        .select("country", "report", "served", "refusal", "latest_month")
     )
-
-
-def fetch_document(page: Page, warehouse: Warehouse, country: str) -> str:
-    """The current JSON text of one report and market."""
-    found = page.table(warehouse).lookup(country).first()
-    if found is None:
-        raise MarketNotCovered(f"no {page.name} has been published for {country!r}")
-    return found.payload

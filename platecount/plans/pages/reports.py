@@ -1,7 +1,7 @@
 """The five web reports, for all markets of the given facts at once.
 
-The three fuel reports only add registrations up, so they give the same result on fact rows and on
-any sums of them that keep ``country``, ``reg_month`` and ``fuel_type``.
+They only add registrations up, so they give the same result on fact rows and on any sums of them
+that keep the columns a report groups by.
 """
 
 from __future__ import annotations
@@ -16,23 +16,23 @@ from platecount.defaults import SERIES_START, TOP_MAKES
 from platecount.functions.labels import fuel_class, is_fuel
 from platecount.functions.months import shift_month
 from platecount.functions.numbers import or_zero, pct_change, percent
-from platecount.operators.aggregates import share_of_total, sum_by
+from platecount.operators.aggregates import fuel_months, share_of_total, sum_by
 from platecount.operators.periods import latest_snapshot, recent_periods, since
 from platecount.operators.ranking import top_makes
-from platecount.operators.smoothing import fill_months, unpack_series
+from platecount.operators.series import fuel_grids, split_grids, unpack_series
 from platecount.plans.makes.summary import maker_summary
 
 
-def known_fuel_months(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
-    """Monthly sums by fuel, over the rows that state both a fuel and a count."""
-    known = F.col("fuel_type").isNotNull() & F.col("registrations").isNotNull()
-    return sum_by(since(facts, start).where(known), "country", "reg_month", fuel_class())
+def fuel_history_grids(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
+    """Each market's grid of months by fuels, over the rows that state both a fuel and a count."""
+    known = since(facts, start).where(F.isnotnull("fuel_type") & F.isnotnull("registrations"))
+    return fuel_grids(fuel_months(known))
 
 
-def fuel_history(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
+def fuel_history_rows(grids: DataFrame) -> DataFrame:
     """Each of a market's fuels in each month it reported, 0 where absent, with ``last_update``."""
-    series = fill_months(known_fuel_months(facts, start), "fuel", "registrations")
-    rows = unpack_series(series.withColumn("last_update", F.array_max("months")), ["registrations"])
+    series = split_grids(grids.withColumn("last_update", F.array_max("months")))
+    rows = unpack_series(series, ["registrations"])
     return rows.select("country", "reg_month", "fuel", "registrations", "last_update")
 
 

@@ -10,7 +10,7 @@ from platecount.functions.labels import fuel_class
 from platecount.functions.months import month_bit, month_index
 from platecount.functions.numbers import or_zero, pct_change, percent, sum_or_zero
 from platecount.operators.aggregates import adoption_sums, fuel_months, group_total, share_of_total
-from platecount.operators.smoothing import fill_months, unpack_series
+from platecount.operators.series import fuel_grids, split_grids, unpack_series
 
 # Real fuels are in upper case, so this label cannot clash with one.
 ALL_FUELS = "all"
@@ -26,7 +26,7 @@ def trailing_year_history(facts: DataFrame, months: int = 12) -> DataFrame:
     """As of each month, each fuel's latest ``months`` reported months against as many before."""
     in_order = Window.partitionBy("country", "fuel").orderBy("reg_month")
     return _growth(
-        fill_months(fuel_months(facts), "fuel", "registrations", missing=None)
+        split_grids(fuel_grids(fuel_months(facts), missing=None))
         .transform(unpack_series, ["registrations"])
         .withColumn("total", F.sum("registrations").over(in_order.rowsBetween(1 - months, 0)))
         .withColumn("previous_total", F.lag("total", months).over(in_order))
@@ -53,7 +53,8 @@ def like_for_like_growth(facts: DataFrame) -> DataFrame:
         facts.groupBy("country", "reg_month")
         .agg(*adoption_sums())
         .fillna(0.0, ["total", "bev"])
-        .withColumns({f"previous_{name}": _year_before(name, "country") for name in ("total", "bev")})
+        .withColumn("previous_total", _year_before("total", "country"))
+        .withColumn("previous_bev", _year_before("bev", "country"))
         .where(F.col("previous_total").isNotNull())
         .groupBy("reg_month")
         .agg(F.count("*").alias("n_countries"), *(F.sum(name).alias(name) for name in sums))
@@ -71,7 +72,10 @@ def year_rollup(facts: DataFrame) -> DataFrame:
     levels = [[year, country, fuel], [year, country], [year, fuel], [year]]
     subtotals = (
         facts.groupBy(F.year("reg_month").alias(year), country, fuel_class())
-        .agg(sum_or_zero("registrations").alias("sum"), F.bit_or(month_bit("reg_month")).alias("months"))
+        .agg(
+            sum_or_zero("registrations").alias("sum"),
+            F.bit_or(month_bit("reg_month")).alias("months"),
+        )
         .groupingSets(levels, year, country, fuel)
         .agg(
             F.sum("sum").alias("registrations"),

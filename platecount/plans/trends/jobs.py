@@ -14,7 +14,7 @@ def yoy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fuel's trailing twelve reported months with the twelve before, month by month."""
+    """As of every month, compare each fuel's last twelve reported months with the twelve before."""
     return growth.trailing_year_history(scan_registrations(spark, data_dir))
 
 

@@ -1,13 +1,13 @@
-"""The Spark session, its shared folder, and helpers that control how work is run."""
+"""The Spark session and the folder that all its executors share."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
+from threading import Lock
+from uuid import uuid4
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -18,10 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One market can hold a third of all rows: split it even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Facts compress to a few bytes a row, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_choosing_folder = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,52 +36,20 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="platecount-"))
-    return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
-
+    """The folder that all executors can reach, which from now on also takes checkpoints.
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are few but costly, such as whole files.
-
-    A scan that already has a split per core is returned as it is, without a shuffle.
+    A cluster must name it in ``spark.checkpoint.dir``. A local session gets a temporary one.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def distribute(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to grow, or are costly to process, over all shuffle partitions.
-
-    Left to itself, Spark would judge them by their present size and merge them into few tasks.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order.
-
-    All of them finish before the first failure, if any, is raised.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="platecount-"))
+        return folder or context.getCheckpointDir()
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_dir(spark).rstrip('/')}/platecount-{purpose}-{uuid4().hex}"

@@ -2,30 +2,52 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def to_columnar_json(
-    report: DataFrame, columns: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """``country`` and ``payload``, the text ``{column: [values], ...}`` of that market's rows.
+def gather_rows(report: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """One row per market, with the rest of its report as the ordered array ``rows``.
 
-    Whole rows are gathered before they are cut into lists, so nulls keep the lists aligned. Pass
-    a finished report, never fact rows: a market's part of it has to fit into one document.
+    Pass a finished report, never fact rows: a market's part of it has to fit into one document.
     """
-    row = F.struct(*dict.fromkeys([*order_by, *columns]))
-    lists = F.struct(*(F.col("rows")[name].alias(name) for name in columns))
-    return (
-        report.groupBy("country")
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .select("country", F.to_json(lists).alias("payload"))
-    )
-
-
-def empty_document(columns: Sequence[str]) -> str:
-    """The document of a market whose report has no rows."""
-    return json.dumps({name: [] for name in columns}, separators=(",", ":"))
+    row = F.struct(*(name for name in report.columns if name != "country")).alias("row")
+    ordered = F.sort_array(F.collect_list(F.struct(*order_by, row)))
+    return report.groupBy("country").agg(ordered["row"].alias("rows"))
+
+
+def scatter_rows(markets: DataFrame) -> DataFrame:
+    """The inverse of :func:`gather_rows`."""
+    return markets.select("country", F.inline("rows"))
+
+
+def to_columnar_json(markets: DataFrame) -> DataFrame:
+    """Add ``payload``: the gathered ``rows`` as the text ``{column: [values], ...}``.
+
+    The lists are cut from whole rows, so nulls keep them aligned. Without rows they are empty.
+    """
+    columns = markets.schema["rows"].dataType.elementType.names
+    lists = (_or_empty(F.col("rows")[name]).alias(name) for name in columns)
+    return markets.withColumn("payload", F.to_json(F.struct(*lists)))
+
+
+def to_history_json(grids: DataFrame) -> DataFrame:
+    """Add ``payload``: a fuel grid as ``{"date": [...], "lastUpdate": ..., <fuel>: [...]}``.
+
+    Fuels are in upper case, so none can clash with the other two keys.
+    """
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("name"), value.cast("variant").alias("value"))
+
+    months = _or_empty(F.col("months"))
+    dates = F.array(entry(F.lit("date"), months), entry(F.lit("lastUpdate"), F.array_max(months)))
+    fuels = F.transform("fuels", lambda series: entry(series["fuel"], series["registrations"]))
+    document = F.map_from_entries(F.concat(dates, _or_empty(fuels)))
+    return grids.withColumn("payload", F.to_json(document))
+
+
+def _or_empty(values: Column) -> Column:
+    return F.coalesce(values, F.array())

@@ -1,8 +1,9 @@
 """Stored tables that a stopped run cannot damage.
 
 Spark's own overwrite deletes the old files before the new ones are in place, and a failed append
-can leave half of its rows. So every write here goes to a new folder, and counts only once a small
-version file lists that folder. Files are never changed or deleted. One writer at a time is assumed.
+can leave half of its rows. So Spark writes to a new folder each time, and the rows count only once
+a small version file lists that folder. Files are never changed or deleted. A table has one writer
+at a time; a second one fails instead of losing rows.
 
 Rows are laid out by a key, usually the market. A folder per market would mean millions of tiny
 files, so the key is hashed into a fixed number of bucket folders and files are sorted by it.
@@ -11,9 +12,8 @@ Reading one market opens one bucket, and Parquet's statistics skip the other mar
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from platecount.operators.joins import drop_members, keep_members
 from platecount.sinks.files import Folder
+from platecount.sinks.versions import NO_BATCH, Version, VersionLog
 
 # Buckets of a new table; by default one per core of the cluster that creates it.
 BUCKETS_SETTING = "spark.platecount.buckets"
@@ -41,65 +42,65 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "nullValue": "\0null\0"}}
 
 
-@dataclass(frozen=True)
-class _Version:
-    """What a table consists of after one write."""
-
-    number: int
-    schema: dict
-    buckets: int
-    folders: list[str]
-    batch_id: int = -1
-
-    def folders_of(self, buckets: set[int]) -> list[str]:
-        return [name for name in self.folders if int(name.rpartition("=")[2]) in buckets]
-
-
 class Table:
-    """Parquet or CSV files under ``path``, laid out by the column ``key``."""
+    """Parquet or CSV files under ``path``.
+
+    ``key`` and ``file_format`` say how to lay out a table that is new or replaced as a whole; one
+    that exists remembers its own. Without a key, rows are written as they lie, with no shuffle.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str = "country", file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | None = "country",
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path
-        self.key = key
-        self.file_format = file_format
-        self._versions = Folder(spark, f"{path}/versions")
+        self._key = key
+        self._file_format = file_format
+        self._versions = VersionLog(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        """Whether any write has been completed."""
+        return self._versions.latest_number() > 0
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, so that its replay must be skipped."""
-        return self.exists() and self._current().batch_id >= batch_id
+    def last_batch(self) -> int:
+        """The greatest ``batch_id`` given to a completed write, to tell a replay by."""
+        return self._versions.current().batch_id if self.exists() else NO_BATCH
 
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read the files themselves."""
-        return [f"{self.path}/{name}" for name in self._current().folders]
+        return [f"{self.path}/{name}" for name in self._versions.current().folders]
 
     def read(self) -> DataFrame:
         """All rows as they are now. Later writes don't affect the returned DataFrame."""
-        version = self._current()
+        version = self._versions.current()
         return self._load(version, version.folders)
 
     def lookup(self, value: str | int) -> DataFrame:
         """The rows of one key, read from its bucket alone."""
-        version = self._current()
-        wanted = F.lit(value).cast(StructType.fromJson(version.schema)[self.key].dataType)
-        folders = self._folders_holding(version, self.spark.range(1).select(wanted.alias(self.key)))
-        return self._load(version, folders).where(F.col(self.key) == wanted)
+        version = self._versions.current()
+        if version.key is None:
+            raise ValueError(f"{self.path} is not laid out by a key")
+        wanted = F.lit(value).cast(StructType.fromJson(version.schema)[version.key].dataType)
+        group = self.spark.range(1).select(wanted.alias(version.key))
+        rows = self._load(version, self._folders_holding(version, group))
+        return rows.where(F.col(version.key) == wanted)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The rows that match ``groups`` in all its columns, of which the key must be one."""
-        version = self._current()
+        """The rows that match a row of ``groups`` in all its columns."""
+        version = self._versions.current()
         return keep_members(self._load(version, self._folders_holding(version, groups)), groups)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        version = replace(self._blank(rows), number=self._latest_number())
+        version = replace(
+            self._blank(rows), number=self._versions.latest_number(), batch_id=self.last_batch()
+        )
         written = self._save(version, rows)
-        self._commit(version, written)
+        self._versions.commit(version, written)
         return self._load(version, written)
 
     def create_if_absent(self, rows: DataFrame) -> None:
@@ -107,82 +108,82 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
 
-    def append(self, rows: DataFrame, batch_id: int = -1) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        version = self._current() if self.exists() else self._blank(rows)
+        version = self._current_or_blank(rows)
         written = self._save(version, rows)
-        self._commit(version, version.folders + written, batch_id)
+        self._versions.commit(version, version.folders + written, batch_id)
         return self._load(version, written)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add one row for each of the ``keys`` not stored yet, null equalling null; return them."""
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        """Add one row for each of the ``keys`` not stored yet, null equalling null; return them.
+
+        ``within`` may name groups that hold all of ``rows``, such as their months. Stored rows of
+        other groups are then not compared, and so never shuffled.
+        """
         rows = rows.dropDuplicates(list(keys))
         if self.exists():
-            rows = drop_members(rows, self.read().select(*keys).distinct())
+            stored = self.read() if within is None else self.read_groups(within)
+            rows = drop_members(rows, stored.select(*keys).distinct())
         return self.append(rows)
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, batch_id: int = -1) -> None:
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, batch_id: int = NO_BATCH) -> None:
         """Put ``rows`` in place of all stored rows that match ``groups`` in its columns.
 
         Every row must belong to one of the groups, and a group without rows is emptied. Only the
         buckets that hold a group are rewritten.
         """
-        version = self._current() if self.exists() else self._blank(rows)
+        version = self._current_or_blank(rows)
         outdated = self._folders_holding(version, groups)
         if outdated:
             rows = drop_members(self._load(version, outdated), groups).unionByName(rows)
         untouched = sorted(set(version.folders) - set(outdated))
-        self._commit(version, untouched + self._save(version, rows), batch_id)
-
-    def _latest_number(self) -> int:
-        return max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        self._versions.commit(version, untouched + self._save(version, rows), batch_id)
 
-    def _current(self) -> _Version:
-        names = self._versions.names()
-        if not names:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return _Version(**json.loads(self._versions.read_text(names[-1])))
+    def _current_or_blank(self, rows: DataFrame) -> Version:
+        return self._versions.current() if self.exists() else self._blank(rows)
 
-    def _blank(self, rows: DataFrame) -> _Version:
+    def _blank(self, rows: DataFrame) -> Version:
         cores = self.spark.sparkContext.defaultParallelism
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        return _Version(0, rows.schema.jsonValue(), buckets, [])
-
-    def _commit(self, base: _Version, folders: list[str], batch_id: int = -1) -> None:
-        version = replace(
-            base, number=base.number + 1, folders=folders, batch_id=max(base.batch_id, batch_id)
-        )
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-
-    def _bucket(self, version: _Version) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(version.buckets)).cast("int").alias("bucket")
+        return Version(rows.schema.jsonValue(), self._file_format, self._key, buckets)
 
-    def _folders_holding(self, version: _Version, groups: DataFrame) -> list[str]:
-        if not version.folders:
-            return []
+    def _folders_holding(self, version: Version, groups: DataFrame) -> list[str]:
+        if not version.folders or version.key not in groups.columns:
+            return version.folders
         # At most one number per bucket is collected, however many groups there are.
-        buckets = groups.select(self._bucket(version)).distinct().collect()
-        return version.folders_of({row.bucket for row in buckets})
+        buckets = groups.select(_bucket(version)).distinct().collect()
+        wanted = {f"bucket={row.bucket}" for row in buckets}
+        return [name for name in version.folders if name.rpartition("/")[2] in wanted]
 
-    def _load(self, version: _Version, folders: list[str]) -> DataFrame:
+    def _load(self, version: Version, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         paths = [f"{self.path}/{name}" for name in folders]
-        return reader.load(paths, self.file_format, **_READ_OPTIONS[self.file_format])
+        return reader.load(paths, version.file_format, **_READ_OPTIONS[version.file_format])
 
-    def _save(self, version: _Version, rows: DataFrame) -> list[str]:
-        """Write ``rows`` to a new folder and return its bucket folders."""
+    def _save(self, version: Version, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to a new folder, and return it or its bucket folders."""
         schema = StructType.fromJson(version.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
         name = f"data/{version.number + 1:010d}-{uuid4().hex[:8]}"
-        # Rebalancing gathers a bucket into few files, yet splits a dominant market over many tasks.
+        path, options = f"{self.path}/{name}", _WRITE_OPTIONS[version.file_format]
+        if version.key is None:
+            rows.select(*schema.names).write.save(path, version.file_format, **options)
+            return [name]
+        # Rebalancing gathers a bucket into few files, yet splits a dominant key over many tasks.
         (
-            rows.select(*schema.names, self._bucket(version))
+            rows.select(*schema.names, _bucket(version))
             .hint("rebalance", max(version.buckets, _FEWEST_WRITE_PARTITIONS), "bucket")
-            .sortWithinPartitions("bucket", self.key)
-            .write.partitionBy("bucket")
-            .save(f"{self.path}/{name}", self.file_format, **_WRITE_OPTIONS[self.file_format])
+            .sortWithinPartitions("bucket", version.key)
+            .write.save(path, version.file_format, partitionBy="bucket", **options)
         )
-        return [f"{name}/{bucket}" for bucket in Folder(self.spark, f"{self.path}/{name}").names()]
+        return [f"{name}/{bucket}" for bucket in Folder(self.spark, path).names()]
+
+
+def _bucket(version: Version) -> Column:
+    return F.pmod(F.xxhash64(version.key), F.lit(version.buckets)).cast("int").alias("bucket")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
-from platecount.session import shared_dir
+from platecount.session import new_shared_folder
 from platecount.sinks.table import Table
 
 
@@ -19,15 +17,24 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or f"{shared_dir(spark)}/platecount-{uuid4().hex}").rstrip("/")
+        self.root = (root or new_shared_folder(spark, "warehouse")).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where the table or folder ``name`` lies."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, key: str = "country") -> Table:
-        """A table of Parquet files."""
+    def table(self, name: str, key: str | None = "country") -> Table:
+        """A table of Parquet files, laid out so that one ``key`` can be read without the others."""
         return Table(self.spark, self.path(name), key)
 
-    def csv(self, name: str, key: str = "country") -> Table:
-        """A table of CSV files, each with a header, that reads back unchanged."""
-        return Table(self.spark, self.path(name), key, "csv")
+    def log(self, name: str) -> Table:
+        """A narrow table under ``logs`` that records what runs did, and is always read whole."""
+        return self.table(f"logs/{name}", key=None)
+
+    def dataset(self, name: str) -> Table:
+        """A download under ``datasets``: CSV files with a header, which read back unchanged."""
+        return Table(self.spark, self.path(f"datasets/{name}"), None, "csv")
+
+    def exports(self, name: str) -> Table:
+        """Such CSV files under ``exports``, laid out by the request that they answer."""
+        return Table(self.spark, self.path(f"exports/{name}"), "request_id", "csv")

@@ -24,7 +24,9 @@ def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     return _as_releases(files, landing_dir, feed)
 
 
-def watch_landing(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int
+) -> DataFrame:
     """The same as a stream. Spark picks up each path once, so a revision needs a new path."""
     options = _options(feed) | {"maxFilesPerTrigger": str(files_per_batch)}
     files = spark.readStream.load(landing_dir, "binaryFile", _FILE_SCHEMA, **options)

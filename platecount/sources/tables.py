@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecount.execution import spread
 from platecount.schemas import INPUT_TABLES, ddl
-from platecount.session import spread
 from platecount.sources.landing import read_landed
 
 

@@ -96,8 +96,8 @@ def _value(cell: Element, shared: list[str]) -> str | None:
 
 def _text(item: Element) -> str:
     """A string's plain text or its formatted runs joined, without phonetic hints."""
-    parts = (part for part in item if not part.tag.endswith("}rPh"))
-    text = "".join(node.text or "" for part in parts for node in part.iter() if node.tag.endswith("}t"))
+    nodes = (node for part in item if not part.tag.endswith("}rPh") for node in part.iter())
+    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
     return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from platecount.defaults import TOP_MAKES
 from platecount.functions.numbers import sum_or_zero
 from platecount.plans.loads import histories, workbooks
-from platecount.session import spread
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.landing import watch_landing
 from platecount.sources.tables import read_table
 from platecount.streaming import updates
-from platecount.streaming.runner import BATCHES, catch_up, stream_table
+from platecount.streaming.runner import BATCHES, catch_up, stream_releases, stream_table
 
 
 def stream_workbook_ingest(
@@ -27,18 +25,20 @@ def stream_workbook_ingest(
     landing_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Load each newly landed workbook, however old its month, into the make and fuel tables."""
+    """Load each newly landed workbook, however old its month, into the make and fuel tables.
+
+    A repeated fetch adds nothing, and a revised figure stands beside the old one. Refused files
+    go to ``logs/workbook_rejects``. Returns both tables in one listing, told apart by ``block``.
+    """
     warehouse = Warehouse(spark, out_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
     catch_up(
-        _releases(warehouse, data_dir, "workbook", landing_dir, batches),
-        lambda batch, _: workbooks.load_workbooks(_spread(batch), fuel_labels, warehouse),
+        stream_releases(warehouse, data_dir, "workbook", landing_dir, batches),
+        lambda batch, _: updates.ingest_workbooks(batch, fuel_labels, warehouse),
         warehouse,
         "workbook_ingest",
     )
-    return workbooks.both_blocks(
-        warehouse.table("make_totals").read(), warehouse.table("fuel_totals").read()
-    )
+    return workbooks.both_blocks(*(warehouse.table(name).read() for name in workbooks.TOTALS))
 
 
 def stream_wide_refresh(
@@ -48,27 +48,37 @@ def stream_wide_refresh(
     landing_dir: str | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Keep the stored histories current as CSV files land, and sum them by market and month."""
+    """Keep the stored histories current as CSV files land, and sum them by market and month.
+
+    A file that was fetched earlier never replaces one fetched later, whichever arrives first.
+    Every file's verdict, refusals included, goes to ``logs/wide_runs``.
+    """
     warehouse = Warehouse(spark, out_dir)
     catch_up(
-        _releases(warehouse, data_dir, "wide", landing_dir, batches),
-        lambda batch, _: histories.refresh_histories(_spread(batch), warehouse),
+        stream_releases(warehouse, data_dir, "wide", landing_dir, batches),
+        lambda batch, _: updates.refresh_histories(batch, warehouse),
         warehouse,
         "wide_refresh",
     )
-    months = warehouse.table(histories.HISTORY_TABLE).read().groupBy("country", "reg_month", "release_id")
-    return months.agg(F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations"))
+    stored = histories.history_table(warehouse).read()
+    return stored.groupBy("country", "reg_month", "release_id").agg(
+        F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations")
+    )
 
 
 def stream_sheet_assembly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Assemble sheets from scattered rows, and keep each month's latest figures by fuel."""
+    """Assemble sheets from scattered rows, and keep each month's latest figures by fuel.
+
+    A sheet is judged on all the rows received so far. The figures are those of the last fetched
+    sheet whose month had ended and whose fuel block is sound.
+    """
     warehouse = Warehouse(spark, out_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
     catch_up(
         stream_table(warehouse, data_dir, "sheet_rows", batches),
-        lambda batch, _: updates.assemble_sheets(batch, fuel_labels, warehouse),
+        lambda batch, batch_id: updates.assemble_sheets(batch, batch_id, fuel_labels, warehouse),
         warehouse,
         "sheet_assembly",
     )
@@ -78,10 +88,14 @@ def stream_sheet_assembly(
 def stream_adoption_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep every market's monthly battery-electric and total registrations current."""
+    """Keep every market's monthly battery-electric and total registrations current.
+
+    A month appears with its first battery-electric row; its total includes what came before.
+    """
     warehouse = Warehouse(spark, out_dir)
+    facts = stream_table(warehouse, data_dir, "monthly_registrations", batches)
     catch_up(
-        updates.running_adoption(stream_table(warehouse, data_dir, "monthly_registrations", batches)),
+        updates.running_adoption(facts),
         lambda changed, _: updates.store_adoption(changed, warehouse),
         warehouse,
         "adoption_series",
@@ -97,24 +111,16 @@ def stream_latest_leaders(
     k: int = TOP_MAKES,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Keep a live board of the best battery-electric makes in each market's newest month."""
+    """Keep a live board of the battery-electric makes in each market's newest month.
+
+    A newer month replaces the board, and late rows of older months change nothing. Returns the
+    first ``k`` places.
+    """
     warehouse = Warehouse(spark, out_dir)
     catch_up(
         stream_table(warehouse, data_dir, "monthly_registrations", batches),
-        lambda batch, batch_id: updates.update_leaders(batch, batch_id, warehouse, k),
+        lambda batch, batch_id: updates.update_leaders(batch, batch_id, warehouse),
         warehouse,
         "latest_leaders",
     )
-    return warehouse.table(updates.BOARD_TABLE).read()
-
-
-def _releases(
-    warehouse: Warehouse, data_dir: str, feed: str, landing_dir: str | None, batches: int
-) -> DataFrame:
-    if landing_dir is not None:
-        return watch_landing(warehouse.spark, landing_dir, feed, 10_000)
-    return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
-
-
-def _spread(releases: DataFrame) -> DataFrame:
-    return spread(releases, "release_id")
+    return warehouse.table(updates.BOARD_TABLE).read().where(F.col("place") <= k)

@@ -1,4 +1,4 @@
-"""Reading an input table as a stream, and running a stream until it has caught up."""
+"""Reading inputs as streams, and running a stream until it has caught up."""
 
 from __future__ import annotations
 
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from platecount.schemas import INPUT_TABLES, ddl
 from platecount.sinks.files import Folder
 from platecount.sinks.warehouse import Warehouse
+from platecount.sources.landing import read_landed, watch_landing
 from platecount.sources.tables import read_table, table_path
 
 # The parts in which a backlog is worked off; a restart repeats at most one of them.
 BATCHES = 3
 
 
-def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> DataFrame:
     """An input table as a stream that delivers its present files in about ``batches`` parts.
 
     A table that is a folder is watched in place, so a later run picks up the files added since.
@@ -26,20 +27,18 @@ def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     if not Folder(spark, path).is_folder():
         path = _split_file(read_table(spark, data_dir, name), warehouse, name, batches)
     schema = ddl(INPUT_TABLES[name])
-    n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", max(1, ceil(n_files / batches))).parquet(path)
+    per_batch = _files_per_batch(spark.read.schema(schema).parquet(path), batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
-def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) -> str:
-    """Spark streams whole files out of folders, so a table in a single file is split up, once."""
-    root = warehouse.path(f"streams/inputs/{name}")
-    folder = Folder(warehouse.spark, root)
-    if "complete" not in folder.names():
-        attempt = uuid4().hex
-        rows.repartition(parts, *rows.columns).write.parquet(f"{root}/{attempt}")
-        folder.create_text("complete", attempt)
-    return f"{root}/{folder.read_text('complete')}"
+def stream_releases(
+    warehouse: Warehouse, data_dir: str, feed: str, landing_dir: str | None, batches: int
+) -> DataFrame:
+    """The fetches of the ``wide`` or the ``workbook`` feed: its table, or else the landed files."""
+    if landing_dir is None:
+        return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
+    per_batch = _files_per_batch(read_landed(warehouse.spark, landing_dir, feed), batches)
+    return watch_landing(warehouse.spark, landing_dir, feed, per_batch)
 
 
 def catch_up(
@@ -61,3 +60,19 @@ def catch_up(
         .start()
         .awaitTermination()
     )
+
+
+def _files_per_batch(backlog: DataFrame, batches: int) -> int:
+    return max(1, ceil(len(backlog.inputFiles()) / batches))
+
+
+def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) -> str:
+    """Spark streams whole files out of folders, so a table in a single file is cut up, once."""
+    root = warehouse.path(f"streams/inputs/{name}")
+    folder = Folder(warehouse.spark, root)
+    if "complete" not in folder.names():
+        attempt = uuid4().hex
+        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / parts))
+        writer.parquet(f"{root}/{attempt}")
+        folder.create_text("complete", attempt)
+    return f"{root}/{folder.read_text('complete')}"

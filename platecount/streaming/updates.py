@@ -6,30 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecount.defaults import SERIES_START
+from platecount.execution import materialize, spread
 from platecount.functions.numbers import percent
 from platecount.operators import blocks
 from platecount.operators.aggregates import adoption_sums, make_sales
 from platecount.operators.blocks import SHEET_RELEASE
 from platecount.operators.joins import keep_members
-from platecount.operators.periods import latest_snapshot, since
-from platecount.operators.ranking import top_makes
-from platecount.plans.loads import sheets
-from platecount.session import materialize
+from platecount.operators.periods import recent_periods, released_periods, since
+from platecount.operators.ranking import place_by_sales
+from platecount.plans.loads import histories, sheets, workbooks
 from platecount.sinks.warehouse import Warehouse
 
 ADOPTION_TABLE = "live/adoption_series"
-STANDINGS_TABLE = "live/make_standings"
 BOARD_TABLE = "live/leader_board"
 SHEET_ROWS_TABLE = "live/sheet_rows"
 FUEL_FIGURES_TABLE = "live/fuel_figures"
 
 
+def ingest_workbooks(releases: DataFrame, fuel_labels: DataFrame, warehouse: Warehouse) -> None:
+    """Append the batch's new make and fuel figures, and log the workbooks that were refused."""
+    workbooks.load_workbooks(spread(releases, "release_id"), fuel_labels, warehouse)
+
+
+def refresh_histories(releases: DataFrame, warehouse: Warehouse) -> None:
+    """Log a verdict on the batch's CSV files, and load those that are now their market's last."""
+    releases = spread(releases, "release_id")
+    histories.refresh_histories(releases, histories.log_releases(releases, warehouse), warehouse)
+
+
 def running_adoption(facts: DataFrame) -> DataFrame:
     """The adoption series as a streaming aggregate, with one row of state per market and month."""
+    arrivals = [F.count("*").alias("n_rows"), F.max("loaded_at").alias("last_loaded_at")]
     return (
         since(facts, SERIES_START)
         .groupBy("country", "reg_month")
-        .agg(*adoption_sums(), F.count("*").alias("n_rows"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(*adoption_sums(), *arrivals)
         .where("has_bev")
         .fillna(0.0, ["bev", "total"])
         .withColumn("share", percent("bev", "total"))
@@ -43,37 +54,48 @@ def store_adoption(changed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(ADOPTION_TABLE).replace_groups(rows, rows.select("country", "reg_month"))
 
 
-def update_leaders(facts: DataFrame, batch_id: int, warehouse: Warehouse, k: int) -> None:
-    """Add a batch to the standings of each market's newest month, and redraw the touched boards.
+def update_leaders(facts: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Add a batch to the board of each market's newest month, and place its makes again.
 
-    The standings keep every make, because a correction can lift any of them into the top ``k``.
-    Older months are dropped, so the state doesn't grow with time.
+    The board keeps every make, because a correction can lift any of them to the top. Older months
+    are dropped, so it doesn't grow with time.
     """
-    standings, board = warehouse.table(STANDINGS_TABLE), warehouse.table(BOARD_TABLE)
-    sales = materialize(make_sales(facts.where(F.isnotnull("make")), "reg_month"))
-    markets = sales.select("country").distinct()
-    if not standings.has_batch(batch_id):
-        if standings.exists():
-            sales = sales.unionByName(standings.read_groups(markets))
-        newest = latest_snapshot(sales).groupBy("country", "reg_month", "make")
-        standings.replace_groups(newest.agg(F.sum("bev_sales").alias("bev_sales")), markets, batch_id)
-    places = top_makes(standings.read_groups(markets), ["country"], k=k)
-    board.replace_groups(places.select("country", "reg_month", "place", "make", "bev_sales"), markets)
-
-
-def assemble_sheets(sheet_rows: DataFrame, fuel_labels: DataFrame, warehouse: Warehouse) -> None:
+    board = warehouse.table(BOARD_TABLE)
+    if batch_id <= board.last_batch():
+        return
+    sales = make_sales(facts.where(F.isnotnull("make")), "reg_month")
+    arrived = materialize(recent_periods(sales, 1).select(*sales.columns))
+    markets = arrived.select("country").distinct()
+    if board.exists():
+        arrived = arrived.unionByName(board.read_groups(markets).drop("place"))
+    standings = (
+        recent_periods(arrived, 1)
+        .groupBy("country", "reg_month", "make")
+        .agg(F.sum("bev_sales").alias("bev_sales"))
+        .withColumn("place", place_by_sales(["country"]))
+        .select("country", "reg_month", "place", "make", "bev_sales")
+    )
+    board.replace_groups(standings, markets, batch_id)
+
+
+def assemble_sheets(
+    sheet_rows: DataFrame, batch_id: int, fuel_labels: DataFrame, warehouse: Warehouse
+) -> None:
     """Add a batch to the sheets received so far, and work out the touched months again.
 
     A sheet never says that it is complete, and any later row can move its marker or spoil its
-    block. So the label and count of all rows are kept, and an older release can become current again.
+    block. So the label and count of all rows are kept, and an older release can come back.
     """
+    sheet_rows = released_periods(sheet_rows, F.col("fetched_at"))
     received = warehouse.table(SHEET_ROWS_TABLE)
-    received.append_new(blocks.labelled_rows(sheet_rows, SHEET_RELEASE), [*SHEET_RELEASE, "row_idx"])
+    if batch_id > received.last_batch():
+        received.append(blocks.labelled_rows(sheet_rows, SHEET_RELEASE), batch_id)
 
     months = materialize(sheet_rows.select("country", "reg_month").distinct())
-    marked = sheets.refuse_premature(blocks.mark_blocks(received.read_groups(months), SHEET_RELEASE))
-    figures = blocks.clean_fuel_block(marked, SHEET_RELEASE, fuel_labels)
-    current = keep_members(figures, sheets.last_release(blocks.fuel_rows(marked)))
+    touched = received.read_groups(months).distinct()
+    usable = materialize(blocks.fuel_rows(blocks.mark_blocks(touched, SHEET_RELEASE)))
+    current = keep_members(usable, sheets.last_release(usable))
+    figures = blocks.clean_fuel_block(current, SHEET_RELEASE, fuel_labels)
     warehouse.table(FUEL_FIGURES_TABLE).replace_groups(
-        current.select("country", "reg_month", "fuel_type", "fetched_at", "registrations"), months
+        figures.select("country", "reg_month", "fuel_type", "fetched_at", "registrations"), months
     )

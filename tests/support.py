@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platecount.catalog import sql_of
 from platecount.schemas import INPUT_TABLES
+from platecount.statements import sql_of
 
 
 def query(data_dir: Path | str, sql: str) -> pa.Table:

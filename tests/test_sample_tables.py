@@ -2,7 +2,8 @@
 
 import pytest
 
-from platecount.catalog import JOBS, has_sql
+from platecount.catalog import JOBS
+from platecount.statements import has_sql
 from tests.support import assert_matches_sql
 
 
