@@ -25,6 +25,3 @@ LONGEST_BACKTEST = 36
 
 # Jobs never read the clock, so that a rerun gives the same result. Scheduled runs pass their date.
 RUN_DATE = date(2025, 1, 31)
-
-# The month that a backfill loads again unless told otherwise: a quarter before the run date.
-BACKFILL_MONTH = date(2024, 10, 1)

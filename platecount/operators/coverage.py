@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-class MarketNotCovered(ValueError):
-    """A report was asked for a market that the coverage list doesn't admit."""
+from platecount.errors import MarketNotCovered
 
 
 def covered_countries(

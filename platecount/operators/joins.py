@@ -61,5 +61,5 @@ def fan_out(requests: DataFrame, answers: DataFrame, on: Sequence[str]) -> DataF
     """
     salt = F.pmod(F.xxhash64("request_id"), F.lit(shuffle_partitions(requests.sparkSession)))
     salted, keys = requests.withColumn("salt", salt), [*on, "salt"]
-    copies = distribute(answers.join(salted.select(*keys).distinct(), list(on)), *keys)
-    return copies.join(salted.hint("merge"), keys).drop("salt")
+    copies = answers.join(salted.select(*keys).distinct(), list(on))
+    return copies.join(distribute(salted, *keys).hint("merge"), keys).drop("salt")

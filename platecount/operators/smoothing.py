@@ -13,13 +13,14 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.errors import Refused
 from platecount.operators.series import key_columns
 
 
 def rolling_sum(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
     """One row per complete window, at its last month, with its sums; null if it holds a null."""
     if isinstance(window, int) and window < 1:
-        raise ValueError(f"a rolling window needs at least one observation, not {window}")
+        raise Refused(f"a rolling window needs at least one observation, not {window}")
     last_months = F.slice("months", window, F.size("months"))
     windows = series.select("*", F.posexplode(last_months).alias("window_start", "reg_month"))
     sums = (_sum_from(F.col(name), F.col("window_start"), window).alias(name) for name in measures)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,6 @@ from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import scan_registrations
 
 _BACKTESTS = (0, 6, 12, 24, 36)
-_PEER_YEARS = tuple(range(RUN_DATE.year - 4, RUN_DATE.year))
 
 
 def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> DataFrame:
@@ -91,9 +91,14 @@ def approx_bev_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adoption_peer_groups(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = _PEER_YEARS, groups: int = 5
+    spark: SparkSession, data_dir: str, n_years: int = 4, groups: int = 5, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Group the markets whose yearly battery-electric shares have followed a similar path."""
+    """Group the markets whose yearly battery-electric shares have followed a similar path.
+
+    The path is the shares of the last ``n_years`` full years; markets without sales in one of them
+    are left out. Groups come from k-means and are numbered from the least electric.
+    """
+    years = range(run_date.year - n_years, run_date.year)
     return markets.peer_groups(scan_registrations(spark, data_dir), years, groups)
 
 

@@ -73,7 +73,9 @@ def unmapped_labels(
     last_files = histories.last_fetched(histories.well_formed(wide_csv.judge_releases(releases)))
     chosen = with_known_size(last_files.select("release_id"))
     lines = wide_csv.read_lines(keep_members(releases, chosen))
-    in_histories = wide_csv.unpivot_makes(unlisted(lines, "wide", "fuel_type"))
+    in_histories = unlisted(lines, "wide", "fuel_type").withColumn(
+        "registrations", wide_csv.line_total()
+    )
 
     fuels = materialize(blocks.fuel_rows(blocks.mark_sheets(sheet_rows)))
     in_sheets = keep_members(unlisted(fuels, "sheet", "label"), sheets.last_release(fuels))

@@ -23,10 +23,10 @@ def registration_forecast(spark: SparkSession, data_dir: str, year: int = _LAST_
 
 
 def late_market_nowcast(
-    spark: SparkSession, data_dir: str, known_at: date = _LAST_SUMMER
+    spark: SparkSession, data_dir: str, run_date: date = _LAST_SUMMER
 ) -> DataFrame:
-    """Estimate last month for the markets that had not reported it on a given day."""
-    return seasonal.nowcast(scan_registrations(spark, data_dir), known_at)
+    """Estimate last month for the markets that had not reported it by the run date."""
+    return seasonal.nowcast(scan_registrations(spark, data_dir), run_date)
 
 
 def make_fuel_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platecount.defaults import BACKFILL_MONTH, RUN_DATE
+from platecount.defaults import RUN_DATE
 from platecount.execution import concurrently, materialize, with_known_size
 from platecount.functions.labels import fuel_class
 from platecount.functions.numbers import sum_or_zero
@@ -175,12 +175,18 @@ def workbook_month_backfill(
     data_dir: str,
     out_dir: str | None = None,
     landing_dir: str | None = None,
-    year: int | None = BACKFILL_MONTH.year,
-    month: int | None = BACKFILL_MONTH.month,
+    months_ago: int = 3,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Load an earlier month again for its late and revised workbooks; return the rows added."""
-    return workbook_month_load(spark, data_dir, out_dir, landing_dir, year, month, run_date)
+    """Load an earlier month again, to pick up its late and revised workbooks.
+
+    This is ``workbook_month_load`` for a schedule: it names the year and month that lie
+    ``months_ago`` before the run date. Returns the rows that were added.
+    """
+    wanted = workbooks.month_before(run_date, months_ago)
+    return workbook_month_load(
+        spark, data_dir, out_dir, landing_dir, wanted.year, wanted.month, run_date
+    )
 
 
 def sheet_make_block(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.errors import Refused
 from platecount.execution import concurrently, materialize
 from platecount.functions.months import is_released, release_period
 from platecount.operators import blocks
@@ -135,18 +136,24 @@ def both_blocks(makes: DataFrame, fuels: DataFrame) -> DataFrame:
     return listed(makes, "make", "make").union(listed(fuels, "fuel", "fuel_type"))
 
 
+def month_before(day: date, months: int = 1) -> date:
+    """The month that lies ``months`` before the month of ``day``."""
+    year, months_into_year = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, months_into_year + 1, 1)
+
+
 def month_to_load(year: int | None, month: int | None, run_date: date) -> date:
     """The named month. What is not named is taken from the month before ``run_date``."""
-    last_month = run_date.replace(day=1) - timedelta(days=1)
+    last_month = month_before(run_date)
     month = last_month.month if month is None else month
     if not 1 <= month <= 12:
-        raise ValueError(f"month must be 01 to 12, not {month}")
+        raise Refused(f"month must be 01 to 12, not {month}")
     return date(last_month.year if year is None else year, month, 1)
 
 
 def releases_of_month(releases: DataFrame, month: date, run_date: date) -> DataFrame:
     """The workbooks named after ``month``; none, with a warning, if it hasn't ended yet."""
-    if month >= run_date.replace(day=1):
+    if month > month_before(run_date):
         logger.warning("%s has not been released yet; nothing is loaded", f"{month:%Y-%m}")
         return releases.where(F.lit(False))
     return releases.where(release_period(F.col("file_path")) == F.lit(month))

@@ -13,8 +13,6 @@ from platecount.plans.makes import league, spellings, summary
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
 
-_RUN_MONTH = RUN_DATE.replace(day=1)
-
 
 def maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored summary of battery-electric sales and share by market, month and make."""
@@ -23,9 +21,18 @@ def maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def maker_summary_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_since: date = _RUN_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    new_since: date | None = None,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Update the stored make summary in the market-months that newly loaded rows touch."""
+    """Update the stored make summary in the market-months that newly loaded rows touch.
+
+    Rows are new from ``new_since`` on, by default the first day of the run date's month. Returns
+    the rows of the touched months, however old, beside the sales that were stored before.
+    """
+    new_since = new_since or run_date.replace(day=1)
     table = summary.summary_table(Warehouse(spark, out_dir))
     return summary.update_summary(scan_registrations(spark, data_dir), table, new_since)
 

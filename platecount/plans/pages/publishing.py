@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.errors import MarketNotCovered
 from platecount.execution import concurrently
-from platecount.operators.coverage import MarketNotCovered, covered_countries, refusal
+from platecount.operators.coverage import covered_countries, refusal
 from platecount.operators.joins import keep_members
 from platecount.operators.periods import last_update
 from platecount.plans.pages import reports

@@ -67,9 +67,13 @@ class Table:
         return self._versions.latest_number() > 0
 
     def last_batch(self) -> int:
-        """The greatest ``batch_id`` given to a completed write, to tell a replay by."""
+        """The greatest ``batch_id`` given to a completed write."""
         return self._versions.current().batch_id if self.exists() else NO_BATCH
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is already in the table, so that its replay must be skipped."""
+        return self.exists() and batch_id <= self.last_batch()
+
     def folders(self) -> list[str]:
         """The folders that hold the table now, for tools that read the files themselves."""
         return [f"{self.path}/{name}" for name in self._versions.current().folders]

@@ -29,7 +29,7 @@ class VersionLog:
     """The files ``<table>/versions/<number>.json``, of which the last one counts."""
 
     def __init__(self, spark: SparkSession, table_path: str):
-        self._table_path = table_path
+        self.table_path = table_path
         self._folder = Folder(spark, f"{table_path}/versions")
 
     def latest_number(self) -> int:
@@ -40,7 +40,7 @@ class VersionLog:
         """The version that the last completed write left."""
         number = self.latest_number()
         if number == 0:
-            raise FileNotFoundError(f"no table has been written at {self._table_path}")
+            raise FileNotFoundError(f"no table has been written at {self.table_path}")
         return Version(**json.loads(self._folder.read_text(_file_name(number))))
 
     def commit(self, base: Version, folders: list[str], batch_id: int = NO_BATCH) -> None:

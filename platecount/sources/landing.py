@@ -25,11 +25,11 @@ def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
 
 
 def watch_landing(
-    spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int
+    spark: SparkSession, landing_dir: str, feed: str, options: dict[str, str]
 ) -> DataFrame:
     """The same as a stream. Spark picks up each path once, so a revision needs a new path."""
-    options = _options(feed) | {"maxFilesPerTrigger": str(files_per_batch)}
-    files = spark.readStream.load(landing_dir, "binaryFile", _FILE_SCHEMA, **options)
+    reader = spark.readStream.options(**options)
+    files = reader.load(landing_dir, "binaryFile", _FILE_SCHEMA, **_options(feed))
     return _as_releases(files, landing_dir, feed)
 
 

@@ -84,6 +84,16 @@ def unpivot_makes(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_total() -> Column:
+    """On a line of a well-formed file, the sum of its make cells."""
+
+    def count(name: Column, field: Column) -> Column:
+        return F.when(~name.isin(*ID_COLUMNS), parse_count(_unquote(field)))
+
+    counts = F.array_compact(F.zip_with("header", _fields(F.col("line")), count))
+    return F.aggregate(counts, F.lit(0.0), lambda total, cell: total + cell)
+
+
 def clean_wide_registrations(files: DataFrame) -> DataFrame:
     """Well-formed files in long form. Zeros are left out; unknown counts and corrections stay."""
     return unpivot_makes(read_lines(files)).where(~F.col("registrations").eqNullSafe(0.0))

@@ -90,14 +90,18 @@ def _value(cell: Element, shared: list[str]) -> str | None:
         if child.tag.endswith("}is"):
             return _text(child)
         if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
+            return shared[int(child.text)] if cell.get("t") == "s" else _unescape(child.text)
     return None
 
 
 def _text(item: Element) -> str:
     """A string's plain text or its formatted runs joined, without phonetic hints."""
     nodes = (node for part in item if not part.tag.endswith("}rPh") for node in part.iter())
-    text = "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
+    return _unescape("".join(node.text or "" for node in nodes if node.tag.endswith("}t")))
+
+
+def _unescape(text: str) -> str:
+    """Workbooks write the characters that XML forbids like this: ``_x000D_``."""
     return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 

@@ -32,13 +32,12 @@ def stream_workbook_ingest(
     """
     warehouse = Warehouse(spark, out_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
-    catch_up(
+    makes = catch_up(
         stream_releases(warehouse, data_dir, "workbook", landing_dir, batches),
         lambda batch, _: updates.ingest_workbooks(batch, fuel_labels, warehouse),
-        warehouse,
-        "workbook_ingest",
+        warehouse.table(workbooks.MAKE_TOTALS),
     )
-    return workbooks.both_blocks(*(warehouse.table(name).read() for name in workbooks.TOTALS))
+    return workbooks.both_blocks(makes, warehouse.table(workbooks.FUEL_TOTALS).read())
 
 
 def stream_wide_refresh(
@@ -54,13 +53,11 @@ def stream_wide_refresh(
     Every file's verdict, refusals included, goes to ``logs/wide_runs``.
     """
     warehouse = Warehouse(spark, out_dir)
-    catch_up(
+    stored = catch_up(
         stream_releases(warehouse, data_dir, "wide", landing_dir, batches),
         lambda batch, _: updates.refresh_histories(batch, warehouse),
-        warehouse,
-        "wide_refresh",
+        histories.history_table(warehouse),
     )
-    stored = histories.history_table(warehouse).read()
     return stored.groupBy("country", "reg_month", "release_id").agg(
         F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations")
     )
@@ -76,13 +73,11 @@ def stream_sheet_assembly(
     """
     warehouse = Warehouse(spark, out_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
-    catch_up(
+    return catch_up(
         stream_table(warehouse, data_dir, "sheet_rows", batches),
         lambda batch, batch_id: updates.assemble_sheets(batch, batch_id, fuel_labels, warehouse),
-        warehouse,
-        "sheet_assembly",
+        warehouse.table(updates.FUEL_FIGURES_TABLE),
     )
-    return warehouse.table(updates.FUEL_FIGURES_TABLE).read()
 
 
 def stream_adoption_series(
@@ -94,14 +89,12 @@ def stream_adoption_series(
     """
     warehouse = Warehouse(spark, out_dir)
     facts = stream_table(warehouse, data_dir, "monthly_registrations", batches)
-    catch_up(
+    return catch_up(
         updates.running_adoption(facts),
         lambda changed, _: updates.store_adoption(changed, warehouse),
-        warehouse,
-        "adoption_series",
+        warehouse.table(updates.ADOPTION_TABLE),
         output_mode="update",
     )
-    return warehouse.table(updates.ADOPTION_TABLE).read()
 
 
 def stream_latest_leaders(
@@ -117,10 +110,9 @@ def stream_latest_leaders(
     first ``k`` places.
     """
     warehouse = Warehouse(spark, out_dir)
-    catch_up(
+    board = catch_up(
         stream_table(warehouse, data_dir, "monthly_registrations", batches),
         lambda batch, batch_id: updates.update_leaders(batch, batch_id, warehouse),
-        warehouse,
-        "latest_leaders",
+        warehouse.table(updates.BOARD_TABLE),
     )
-    return warehouse.table(updates.BOARD_TABLE).read().where(F.col("place") <= k)
+    return board.where(F.col("place") <= k)

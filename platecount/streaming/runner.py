@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from platecount.schemas import INPUT_TABLES, ddl
 from platecount.sinks.files import Folder
+from platecount.sinks.table import Table
+from platecount.sinks.versions import NO_BATCH
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.landing import read_landed, watch_landing
 from platecount.sources.tables import read_table, table_path
@@ -27,8 +29,8 @@ def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int) -
     if not Folder(spark, path).is_folder():
         path = _split_file(read_table(spark, data_dir, name), warehouse, name, batches)
     schema = ddl(INPUT_TABLES[name])
-    per_batch = _files_per_batch(spark.read.schema(schema).parquet(path), batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    options = _source_options(spark.read.schema(schema).parquet(path), batches)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_releases(
@@ -37,33 +39,38 @@ def stream_releases(
     """The fetches of the ``wide`` or the ``workbook`` feed: its table, or else the landed files."""
     if landing_dir is None:
         return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
-    per_batch = _files_per_batch(read_landed(warehouse.spark, landing_dir, feed), batches)
-    return watch_landing(warehouse.spark, landing_dir, feed, per_batch)
+    options = _source_options(read_landed(warehouse.spark, landing_dir, feed), batches)
+    return watch_landing(warehouse.spark, landing_dir, feed, options)
 
 
 def catch_up(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], object],
-    warehouse: Warehouse,
-    name: str,
+    target: Table,
     output_mode: str = "append",
-) -> None:
-    """Pass everything that has arrived since the last run to ``on_batch``, then return.
+) -> DataFrame:
+    """Pass everything that has arrived since the last run to ``on_batch``; return ``target``.
 
-    After a stop Spark repeats the unfinished batch, so ``on_batch`` must be safe to repeat.
+    ``on_batch`` keeps that table current. After a stop Spark repeats the unfinished batch, so it
+    must be safe to repeat. If nothing has ever arrived, it gets an empty batch to start the table.
     """
     (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"streams/checkpoints/{name}"))
+        .option("checkpointLocation", f"{target.path}/checkpoint")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+    if not target.exists():
+        on_batch(target.spark.createDataFrame([], stream.schema), NO_BATCH)
+    return target.read()
 
 
-def _files_per_batch(backlog: DataFrame, batches: int) -> int:
-    return max(1, ceil(len(backlog.inputFiles()) / batches))
+def _source_options(backlog: DataFrame, batches: int) -> dict[str, str]:
+    files_per_batch = max(1, ceil(len(backlog.inputFiles()) / batches))
+    # By default Spark would skip a late file that is stamped a week earlier than the newest one.
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
 
 
 def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) -> str:

@@ -61,7 +61,7 @@ def update_leaders(facts: DataFrame, batch_id: int, warehouse: Warehouse) -> Non
     are dropped, so it doesn't grow with time.
     """
     board = warehouse.table(BOARD_TABLE)
-    if batch_id <= board.last_batch():
+    if board.has_batch(batch_id):
         return
     sales = make_sales(facts.where(F.isnotnull("make")), "reg_month")
     arrived = materialize(recent_periods(sales, 1).select(*sales.columns))
@@ -88,7 +88,7 @@ def assemble_sheets(
     """
     sheet_rows = released_periods(sheet_rows, F.col("fetched_at"))
     received = warehouse.table(SHEET_ROWS_TABLE)
-    if batch_id > received.last_batch():
+    if not received.has_batch(batch_id):
         received.append(blocks.labelled_rows(sheet_rows, SHEET_RELEASE), batch_id)
 
     months = materialize(sheet_rows.select("country", "reg_month").distinct())
