@@ -1,18 +1,26 @@
 import os
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from platecount.session import build_session
+from platecount.session import SHARED_DIR_SETTING, build_session
+from tests.support.builders import write_tables
+from tests.support.messy import messy_tables
+from tests.support.results import JobResults
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        SHARED_DIR_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.platecount.buckets": "3",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -26,6 +34,47 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """Small input tables with every kind of odd row."""
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def all_results(spark, data_root, messy_dir) -> dict[str, JobResults]:
+    return {
+        "sample": JobResults(spark, str(data_root / "sf0.01")),
+        "messy": JobResults(spark, messy_dir),
+    }
+
+
+@pytest.fixture(params=["sample", "messy"])
+def results(request, all_results) -> JobResults:
+    """The results of the jobs, once on the sample tables and once on the messy ones."""
+    return all_results[request.param]
+
+
+@pytest.fixture
+def tables(tmp_path) -> Callable[..., str]:
+    """Writes the given rows as input tables, the others empty, and returns their new folder."""
+    numbers = count()
+    return lambda **rows: write_tables(tmp_path / f"input-{next(numbers)}", **rows)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting until the end of the test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

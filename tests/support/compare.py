@@ -1,4 +1,4 @@
-"""Comparing results, and running the plain SQL statements of the jobs."""
+"""Comparing results, and running plain SQL over the input tables."""
 
 from collections.abc import Iterable
 from pathlib import Path
@@ -6,13 +6,17 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from platecount.schemas import INPUT_TABLES
 from platecount.statements import sql_of
 
+Result = DataFrame | pa.Table
+
 
 def query(data_dir: Path | str, sql: str) -> pa.Table:
+    """Run SQL in DuckDB, with a view for each input table."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
@@ -21,19 +25,34 @@ def query(data_dir: Path | str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, in the order of :func:`in_order`."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+def rows_of(result: Result, *columns: str) -> list[tuple]:
+    """The rows, or the named columns of them, as tuples in the order of :func:`in_order`."""
+    table = _as_arrow(result)
+    table = table.select(columns) if columns else table
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sorted, with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
+def assert_rows(result: Result, expected: Iterable[tuple]) -> None:
+    """Exactly these rows in any order, with doubles equal to six digits."""
+    assert rows_of(result) == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in in_order(expected)
+    ]
+
+
+def assert_matches_sql(result: Result, name: str, data_dir: Path | str) -> None:
+    """The result is that of the SQL statement ``name``."""
+    assert_same(result, query(data_dir, sql_of(name)))
+
+
+def assert_same(result: Result, other: Result) -> None:
     """Same columns, types and rows, with doubles equal to nine digits."""
-    actual, expected = result.toArrow(), query(data_dir, sql_of(name))
+    actual, expected = _as_arrow(result), _as_arrow(other)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -48,3 +67,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> No
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
             assert got.equals(wanted), field.name
+
+
+def _as_arrow(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,13 +1,37 @@
-"""Every job that plain SQL can state gives that result on the sample tables."""
+"""What holds for every job: it agrees with its plain SQL, and it copes with having no rows."""
 
 import pytest
 
 from platecount.catalog import JOBS
 from platecount.statements import has_sql
-from tests.support import assert_matches_sql
+from tests.support.builders import write_tables
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.results import JobResults
+
+
+@pytest.fixture
+def selected(request) -> list[str]:
+    """The job names that this run of pytest passes to the current test function."""
+    cases = (item for item in request.session.items if item.function is request.function)
+    return [case.callspec.params["name"] for case in cases]
+
+
+@pytest.fixture(scope="module")
+def without_rows(spark, tmp_path_factory) -> JobResults:
+    return JobResults(spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_job_matches_its_sql(spark, data_root, out_dir, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), name, data_dir)
+def test_job_matches_its_sql(results, selected, name):
+    results.run(selected)
+    assert results[name].num_rows > 0
+    assert_matches_sql(results[name], name, results.data_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_gives_nothing_for_empty_tables(without_rows, selected, name):
+    without_rows.run(selected)
+    if name == "monthly_close":
+        assert set(rows_of(without_rows[name], "n_rows")) == {(0,)}
+    else:
+        assert without_rows[name].num_rows == 0
