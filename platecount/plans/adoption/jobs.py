@@ -16,30 +16,49 @@ _BACKTESTS = (0, 6, 12, 24, 36)
 
 
 def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> DataFrame:
-    """Sum each market's battery-electric and total registrations by month."""
+    """Sum each market's battery-electric and total registrations by month.
+
+    This is the input of all adoption curves. It starts in 2018, and leaves out the months without a
+    row of the fuel instead of reading them as 0.
+    """
     return series.adoption_series(scan_registrations(spark, data_dir), fuel)
 
 
 def world_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored worldwide series of battery-electric and total registrations."""
+    """Rebuild the stored worldwide series of battery-electric and total registrations.
+
+    A market counts in the months in which it has a battery-electric row. ``n_countries`` shows how
+    many do, as the latest months lack the markets that report late.
+    """
     world = series.world_adoption(scan_registrations(spark, data_dir))
     return series.world_table(Warehouse(spark, out_dir)).overwrite(world)
 
 
 def rolling_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every market's adoption series with each window size that the dashboard offers."""
+    """Smooth every market's adoption series with each window size that the dashboard offers.
+
+    With all twelve at hand, changing the window needs no computation. Incomplete windows give no
+    row.
+    """
     return series.window_sweep(scan_registrations(spark, data_dir))
 
 
 def adoption_milestones(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
-    """Date when each market first reached, and has since held, 5, 10, 25 and 50 percent."""
+    """Date when each market first reached, and has since held, 5, 10, 25 and 50 percent.
+
+    Shares are smoothed. ``held_since`` is null if the latest share is below the threshold again.
+    """
     return series.milestones(_shares(spark, data_dir, window))
 
 
 def scurve_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = WINDOW
 ) -> DataFrame:
-    """Fit an S-curve to every market and to the world, and store the parameters."""
+    """Fit an S-curve to every market and to the world, and store the parameters.
+
+    The log-odds of the smoothed battery-electric share are regressed on months since January 2018,
+    so ``slope`` is the speed of adoption. A curve needs three shares between 0 and 100.
+    """
     fits = curves.scurve_fit(scan_registrations(spark, data_dir), window)
     return curves.fit_table(Warehouse(spark, out_dir)).overwrite(fits)
 
@@ -51,7 +70,11 @@ def scurve_projection(
     window: int = WINDOW,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Export the observed, fitted and projected share of every market and the world as CSV."""
+    """Export the observed, fitted and projected share of every market and the world as CSV.
+
+    ``kind`` is 'observed' for the smoothed shares, 'fit' for the curve over their span, and
+    'projection' for the ``horizon`` months that follow.
+    """
     lines = curves.scurve_projection(scan_registrations(spark, data_dir), window, horizon)
     return Warehouse(spark, out_dir).dataset("scurve_projection").overwrite(lines)
 
@@ -64,29 +87,48 @@ def scurve_backtest(
     window: int = WINDOW,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Export the projections that would have been made without the latest observations as CSV."""
+    """Export the projections that would have been made without the latest observations as CSV.
+
+    Laid over each other, they show how stable a market's projection has been. ``cutoff`` is the
+    last month that a curve has seen.
+    """
     facts = scan_registrations(spark, data_dir)
     lines = curves.scurve_backtest(facts, months_back, window, horizon)
     return Warehouse(spark, out_dir).dataset("scurve_backtest").overwrite(lines)
 
 
 def scurve_backtest_errors(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
-    """Score every market's curve on the withheld months, for each cut-off of up to three years."""
+    """Score every market's curve on the withheld months, for each cut-off of up to three years.
+
+    ``mae`` is the curve's mean absolute error in percentage points. A curve is worth trusting where
+    that is below ``naive_mae``, the error of assuming that the share stays as it was.
+    """
     return curves.backtest_errors(_shares(spark, data_dir, window))
 
 
 def scurve_free_ceiling_fit(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
-    """Fit each market's S-curve together with the level at which it saturates."""
+    """Fit each market's S-curve together with the level at which it saturates.
+
+    Unlike ``scurve_fit``, it doesn't assume that every market ends at 100 percent, and it minimises
+    the error of the shares themselves. A market needs twelve smoothed shares.
+    """
     return saturation.fit_saturation(_shares(spark, data_dir, window))
 
 
 def market_adoption_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all markets by yearly battery-electric share, with the places gained in the year."""
+    """Rank all markets by yearly battery-electric share, with the places gained in the year.
+
+    Only years with all twelve months reported are ranked. Equal shares have the same place.
+    """
     return markets.adoption_league(scan_registrations(spark, data_dir))
 
 
 def approx_bev_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's 10th, 50th and 90th percentile of share across the markets."""
+    """Estimate each month's 10th, 50th and 90th percentile of share across the markets.
+
+    Markets weigh equally, so this shows laggards and front runners that a world total hides. Each
+    value is some market's share, with a rank that is off by at most a thousandth.
+    """
     return markets.share_quantiles(scan_registrations(spark, data_dir))
 
 

@@ -16,48 +16,79 @@ from platecount.sources.wide_csv import find_faults
 
 
 def market_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """List all markets with their name, coverage, latest month and whether that is up to date."""
+    """List all markets with their name, coverage, latest month and whether that is up to date.
+
+    A market is fresh only if its latest month is the one before the run date. ``months_behind`` is
+    negative for a market that claims a month which hasn't ended.
+    """
     coverage = read_table(spark, data_dir, "market_coverage")
     return facts.market_freshness(scan_registrations(spark, data_dir), coverage, run_date)
 
 
 def missing_month_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """List the runs of months that each served market lacks, as a work list for backfills."""
+    """List the runs of months that each served market lacks, as a work list for backfills.
+
+    Months are expected from a market's first to the one before the run date. A gap ``is_trailing``
+    if nothing follows it, which means that the feed has stopped or is late.
+    """
     gaps = facts.missing_months(scan_registrations(spark, data_dir), run_date)
     return keep_members(gaps, covered_countries(read_table(spark, data_dir, "market_coverage")))
 
 
 def registration_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls, zeros, corrections, late rows and repeats for every market and year."""
+    """Count nulls, zeros, corrections, late rows and repeats for every market and year.
+
+    Reports add all such rows up without complaint, so a change here is the first sign of a faulty
+    feed. A row is late if it arrived two or more months after its own.
+    """
     return facts.quality_profile(scan_registrations(spark, data_dir))
 
 
 def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far later loads moved each monthly total from what was first reported."""
+    """Measure how far later loads moved each monthly total from what was first reported.
+
+    A market with a large ``revision_pct`` is one whose newest figures should be read with care.
+    """
     return facts.late_row_impact(scan_registrations(spark, data_dir))
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag totals of at least twice or at most half a market's recent level."""
+    """Flag totals of at least twice or at most half a market's recent level.
+
+    These are mostly double loads, unit slips and empty months. The level is the median of the
+    twelve reported months before, which one bad month cannot move far.
+    """
     return facts.volume_anomalies(scan_registrations(spark, data_dir))
 
 
 def make_fuel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the make table and the fuel table agree on every market and month."""
+    """Check that the make table and the fuel table agree on every market and month.
+
+    Both count the same vehicles. Only each label's current figure is added; the ``verdict`` is
+    ``equal``, ``differs``, ``no_makes`` or ``no_fuels``.
+    """
     return feeds.reconcile_totals(
         read_table(spark, data_dir, "make_totals"), read_table(spark, data_dir, "fuel_totals")
     )
 
 
 def sheet_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check both blocks of each sheet against its printed total, to reveal lost vehicles."""
+    """Check both blocks of each sheet against its printed total, to reveal lost vehicles.
+
+    A sum is null if its block cannot be loaded, and the fuel sum lacks the rows with unlisted
+    labels. A sheet is ``balanced`` if all three figures are equal.
+    """
     return feeds.check_sheet_totals(
         read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "fuel_labels")
     )
 
 
 def unmapped_fuel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fuel labels that the dictionary lacks, with the volume that each would lose."""
+    """List the fuel labels that the dictionary lacks, with the volume that each would lose.
+
+    It looks at the latest readable CSV history of each market and sheet of each month. Labels are
+    compared exactly, as the loads do.
+    """
     return feeds.unmapped_labels(
         read_releases(spark, data_dir, "wide"),
         read_table(spark, data_dir, "sheet_rows"),
@@ -68,16 +99,28 @@ def unmapped_fuel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_csv_faults(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Store the position of every fault in the CSV histories, so that they can be repaired."""
+    """Store the position of every fault in the CSV histories, so that they can be repaired.
+
+    A fault concerns the whole ``file`` (at line 0), a line's ``field_count``, or one ``cell``,
+    whose column and text are then given.
+    """
     faults = find_faults(read_releases(spark, data_dir, "wide", landing_dir))
     return Warehouse(spark, out_dir).table("quarantine/wide_faults", key=None).overwrite(faults)
 
 
 def wide_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which past figures each CSV history changed against the market's previous one."""
+    """Show which past figures each CSV history changed against the market's previous one.
+
+    A full refresh would hide such revisions. Empty and absent cells count as 0; new months and
+    moved columns are no change.
+    """
     return feeds.snapshot_diff(read_releases(spark, data_dir, "wide"))
 
 
 def wide_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which make columns appeared in or vanished from each market's CSV histories."""
+    """Show which make columns appeared in or vanished from each market's CSV histories.
+
+    A renamed make shows as one ``removed`` and one ``added`` column, and needs a new alias.
+    ``registrations`` is the volume in the column.
+    """
     return feeds.header_drift(read_releases(spark, data_dir, "wide"))

@@ -17,19 +17,30 @@ from platecount.sources.tables import read_table, scan_registrations
 def fuel_mix_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = WINDOW
 ) -> DataFrame:
-    """Export each fuel's smoothed monthly volume and market share as CSV."""
+    """Export each fuel's smoothed monthly volume and market share as CSV.
+
+    A fuel reads 0 in the months that its market reported without it. Volumes are means over
+    ``window`` reported months since 2018, and a month's shares add up to 100.
+    """
     rows = fuels.fuel_mix_series(scan_registrations(spark, data_dir), window)
     return Warehouse(spark, out_dir).dataset("fuel_mix_series").overwrite(rows)
 
 
 def fuel_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export one row per market and month, with a column for each fuel, as CSV."""
+    """Export one row per market and month, with a column for each fuel, as CSV.
+
+    This is the form for spreadsheets. Unknown and rare fuels are in ``other_fuels``, so that the
+    columns add up to the month's total.
+    """
     rows = fuels.pivot_fuels(scan_registrations(spark, data_dir))
     return Warehouse(spark, out_dir).dataset("fuel_pivot").overwrite(rows)
 
 
 def peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each market's record month, overall and for a single fuel."""
+    """Find each market's record month, overall and for a single fuel.
+
+    These are the upper ends of a stacked and of a plain chart of its volumes since 2018.
+    """
     return fuels.peak_volume(scan_registrations(spark, data_dir))
 
 
@@ -40,19 +51,30 @@ def maker_market_share(
     fuel: str = BEV,
     window: int = WINDOW,
 ) -> DataFrame:
-    """Export every manufacturer's smoothed share of each market's sales of one fuel as CSV."""
+    """Export every manufacturer's smoothed share of each market's sales of one fuel as CSV.
+
+    A manufacturer is all its spellings in ``make_aliases``. Its series starts in 2019 and has only
+    the months in which it has a row. The share is a ratio of means, so large months weigh more.
+    """
     aliases = read_table(spark, data_dir, "make_aliases")
     rows = makers.maker_market_share(scan_registrations(spark, data_dir), aliases, fuel, window)
     return Warehouse(spark, out_dir).dataset("maker_market_share").overwrite(rows)
 
 
 def all_time_leaders(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
-    """Select the battery-electric fact rows of each market's best makes of all time."""
+    """Select the battery-electric fact rows of each market's best makes of all time.
+
+    The rows are returned as they are, with the ``width`` 'thick' in which the chart draws them.
+    """
     return makers.all_time_leaders(scan_registrations(spark, data_dir), k)
 
 
 def ever_monthly_leaders(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
-    """Select the battery-electric fact rows of the makes that ever were among a month's best."""
+    """Select the battery-electric fact rows of the makes that ever were among a month's best.
+
+    This catches newcomers and former leaders that the all-time ranking misses. Their rows of all
+    months are returned as they are, with the ``width`` 'thin'.
+    """
     return makers.ever_monthly_leaders(scan_registrations(spark, data_dir), k)
 
 
@@ -63,34 +85,57 @@ def leader_series(
     k: int = TOP_MAKES,
     window: int = WINDOW,
 ) -> DataFrame:
-    """Export the smoothed battery-electric sales of each market's leading makes as CSV."""
+    """Export the smoothed battery-electric sales of each market's leading makes as CSV.
+
+    All-time leaders are 'thick' and the other monthly leaders 'thin'. Each runs over all the months
+    that its market reported, with 0 where it sold nothing.
+    """
     rows = makers.leader_series(scan_registrations(spark, data_dir), k, window)
     return Warehouse(spark, out_dir).dataset("leader_series").overwrite(rows)
 
 
 def export_fuel_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer the queued fuel-mix requests, each with its own market, window and unit."""
+    """Answer the queued fuel-mix requests, each with its own market, window and unit.
+
+    Like all exports, it stores CSV rows that can be fetched by request, answers a retried request
+    only once, and returns everything exported so far. Only a request's first market counts.
+    """
     return _export(spark, data_dir, out_dir, Dataset.FUEL_MIX, exports.fuel_mix_rows)
 
 
 def export_maker_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer the queued manufacturer comparisons, each with its own markets, fuel and window."""
+    """Answer the queued manufacturer comparisons, each with its own markets, fuel and window.
+
+    Markets in which the manufacturer doesn't sell that fuel get no rows; see
+    ``export_missing_markets``.
+    """
     answer = partial(exports.maker_share_rows, aliases=read_table(spark, data_dir, "make_aliases"))
     return _export(spark, data_dir, out_dir, Dataset.MAKER_SHARE, answer)
 
 
 def export_scurves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer the queued adoption-curve requests, each with its own markets, window and cut-offs."""
+    """Answer the queued adoption-curve requests, each with its own markets, window and cut-offs.
+
+    ``world`` may be asked for like a market. Each curve runs month by month from its first point to
+    ten years after its last, with the ``observed`` share where there is one.
+    """
     return _export(spark, data_dir, out_dir, Dataset.ADOPTION_CURVE, exports.adoption_curve_rows)
 
 
 def export_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer the queued requests for leading makes, each with its own market and window."""
+    """Answer the queued requests for leading makes, each with its own market and window.
+
+    The rows are those of ``leader_series`` for the request's first market.
+    """
     return _export(spark, data_dir, out_dir, Dataset.LEADING_MAKES, exports.leader_rows)
 
 
 def export_missing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, per manufacturer comparison, the markets where that maker doesn't sell that fuel."""
+    """List, per manufacturer comparison, the markets where that maker doesn't sell that fuel.
+
+    This tells the user why a requested market is absent from the export. Any row since 2019, even a
+    zero, makes a market present; unknown markets and makers count as missing.
+    """
     return exports.missing_markets(
         read_table(spark, data_dir, "export_requests"),
         scan_registrations(spark, data_dir),

@@ -18,19 +18,31 @@ _LAST_SUMMER = date(_LAST_YEAR, 7, 10)
 
 
 def registration_forecast(spark: SparkSession, data_dir: str, year: int = _LAST_YEAR) -> DataFrame:
-    """Forecast a year of each market's monthly totals from its earlier seasons and trend."""
+    """Forecast a year of each market's monthly totals from its earlier seasons and trend.
+
+    Nothing from ``year`` on is learned from. Beside each ``forecast`` stand the ``baseline`` it has
+    to beat, which is the same month a year before, and the ``actual`` total if known.
+    """
     return seasonal.forecast_year(scan_registrations(spark, data_dir), year)
 
 
 def late_market_nowcast(
     spark: SparkSession, data_dir: str, run_date: date = _LAST_SUMMER
 ) -> DataFrame:
-    """Estimate last month for the markets that had not reported it by the run date."""
+    """Estimate last month for the markets that had not reported it by the run date.
+
+    With these a world total can be published early. Beside each ``estimate`` stand the market's
+    last known total as a ``baseline``, and the ``actual`` one if it has arrived since.
+    """
     return seasonal.nowcast(scan_registrations(spark, data_dir), run_date)
 
 
 def make_fuel_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate make-by-fuel figures where only separate make and fuel totals are published."""
+    """Estimate make-by-fuel figures where only separate make and fuel totals are published.
+
+    A make is assumed to lean to the fuels that it sells elsewhere. Its estimates add up to its
+    published figure, and each fuel keeps its published share of the month.
+    """
     return allocation.allocate(
         read_table(spark, data_dir, "make_totals"),
         read_table(spark, data_dir, "fuel_totals"),

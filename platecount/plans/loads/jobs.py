@@ -31,7 +31,11 @@ from platecount.sources.workbooks import read_workbooks
 def raw_release_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Archive each distinct version of every fetched file, and list the archive's contents."""
+    """Archive each distinct version of every fetched file, and list the archive's contents.
+
+    Publishers overwrite their files, so this is the only record of what they said. The bytes are
+    kept untouched, valid or not; new bytes under an old path add a version and replace none.
+    """
     warehouse = Warehouse(spark, out_dir)
 
     def archive_feed(feed: str) -> DataFrame:
@@ -47,7 +51,11 @@ def raw_release_archive(
 def wide_csv_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Log whether each fetched CSV history may refresh its market; quarantine malformed ones."""
+    """Log whether each fetched CSV history may refresh its market; quarantine malformed ones.
+
+    The ``outcome`` is the first that applies of ``fetch_failed``, ``malformed``, ``not_released``
+    (the file doesn't end with the month before its fetch) and ``updated``.
+    """
     releases = read_releases(spark, data_dir, "wide", landing_dir)
     warehouse = Warehouse(spark, out_dir)
     log = histories.log_releases(releases, warehouse)
@@ -58,7 +66,12 @@ def wide_csv_run_log(
 def wide_csv_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Replace each market's stored history by its last well-formed and fresh CSV file."""
+    """Replace each market's stored history by its last well-formed and fresh CSV file.
+
+    These publishers revise old months, so a history is replaced whole. All fetched files are
+    archived, and refused ones are explained in ``logs/wide_runs``. Returns the stored histories:
+    one row per make cell that isn't zero, with labels as published.
+    """
     warehouse = Warehouse(spark, out_dir)
     releases = read_releases(spark, data_dir, "wide", landing_dir)
     log, _ = concurrently(
@@ -73,7 +86,11 @@ def wide_csv_refresh(
 def wide_csv_vintages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Store the figures of every well-formed CSV history, fresh or not, in one long table."""
+    """Store the figures of every well-formed CSV history, fresh or not, in one long table.
+
+    This shows what was known when. Each file is read by its own header, and each figure keeps its
+    ``release_id`` and ``line_no``. Zeros are left out and empty cells are null.
+    """
     figures = histories.all_vintages(read_releases(spark, data_dir, "wide", landing_dir))
     return Warehouse(spark, out_dir).table("wide_vintages", key=None).overwrite(figures)
 
@@ -81,7 +98,11 @@ def wide_csv_vintages(
 def workbook_sheet_decode(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Store the last sheet of every workbook as positioned rows, and name the unreadable files."""
+    """Store the last sheet of every workbook as positioned rows, and name the unreadable files.
+
+    This is the raw material for looking into a sheet that a load refused. ``row_idx`` counts from
+    just below the header, and ``cells`` holds the texts from column A on, null where blank.
+    """
     warehouse = Warehouse(spark, out_dir)
     fetched = read_releases(spark, data_dir, "workbook", landing_dir).where(was_fetched())
     decoded = materialize(read_workbooks(fetched))
@@ -98,7 +119,11 @@ def workbook_sheet_decode(
 def workbook_run_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Log how the make and the fuel block of each workbook fare; quarantine unreadable files."""
+    """Log how the make and the fuel block of each workbook fare; quarantine unreadable files.
+
+    Each outcome is the first that applies of ``bad_name``, ``not_released``, ``fetch_failed``,
+    ``unreadable``, ``no_marker``, ``bad_count`` and ``updated``. One block can fail alone.
+    """
     releases = read_releases(spark, data_dir, "workbook", landing_dir)
     marked = workbooks.mark_workbooks(releases)
     log = workbooks.validate_releases(releases, marked, Warehouse(spark, out_dir))
@@ -108,7 +133,11 @@ def workbook_run_log(
 def workbook_make_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Archive the workbooks, append their new make figures, and return the make table."""
+    """Archive the workbooks, append their new make figures, and return the make table.
+
+    A repeated fetch adds nothing, and a revised figure stands beside the old one. Files that are
+    premature or broken are skipped and named in ``logs/workbook_rejects``.
+    """
     warehouse = Warehouse(spark, out_dir)
     releases = read_releases(spark, data_dir, "workbook", landing_dir)
     marked, *_ = concurrently(
@@ -128,7 +157,11 @@ def workbook_make_load(
 def workbook_fuel_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Append the workbooks' new figures by fuel class, and return the fuel table."""
+    """Append the workbooks' new figures by fuel class, and return the fuel table.
+
+    Labels are mapped through ``fuel_labels`` and summed by class; unlisted ones are left out. As
+    with makes, a revision adds a row, and skipped files are named in ``logs/workbook_rejects``.
+    """
     warehouse = Warehouse(spark, out_dir)
     releases = read_releases(spark, data_dir, "workbook", landing_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
@@ -190,14 +223,22 @@ def workbook_month_backfill(
 
 
 def sheet_make_block(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut the make figures out of every sheet delivered as rows, and report the rejected sheets."""
+    """Cut the make figures out of every sheet delivered as rows, and report the rejected sheets.
+
+    All releases count, superseded ones too. A sheet gives its filled rows above the first
+    ``Total``, or none if that marker is missing or a count above it is not a number.
+    """
     marked = materialize(blocks.mark_sheets(read_table(spark, data_dir, "sheet_rows")))
     sheets.report_rejects(marked, "make", Warehouse(spark, out_dir))
     return blocks.clean_make_block(marked, blocks.SHEET_RELEASE)
 
 
 def sheet_fuel_block(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sum the fuel rows of every sheet delivered as rows by class; report the rejected sheets."""
+    """Sum the fuel rows of every sheet delivered as rows by class; report the rejected sheets.
+
+    All releases count, superseded ones too. The block is eight sheet rows from the first
+    ``Benzin``; a sheet without that marker, or with text for a count there, gives no rows.
+    """
     marked = materialize(blocks.mark_sheets(read_table(spark, data_dir, "sheet_rows")))
     sheets.report_rejects(marked, "fuel", Warehouse(spark, out_dir))
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
@@ -205,7 +246,11 @@ def sheet_fuel_block(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def make_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge revised sheets into a table with one current figure per market, month and make."""
+    """Merge revised sheets into a table with one current figure per market, month and make.
+
+    A month's last usable sheet replaces all its makes, so makes it no longer lists disappear.
+    Returns the whole table, in which ``origin`` tells ``release`` from ``stored`` figures.
+    """
     return sheets.upsert_makes(
         read_table(spark, data_dir, "sheet_rows"),
         read_table(spark, data_dir, "make_totals"),
@@ -216,7 +261,11 @@ def make_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 def fuel_totals_first_figure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of fuel figures as first published, ignoring later revisions."""
+    """Keep a table of fuel figures as first published, ignoring later revisions.
+
+    Reports that have gone out can be reproduced from it. Returns the whole table, in which
+    ``origin`` tells the appended ``release`` figures from those ``stored`` before.
+    """
     return sheets.keep_first_fuel_figures(
         read_table(spark, data_dir, "sheet_rows"),
         read_table(spark, data_dir, "fuel_labels"),
@@ -228,7 +277,11 @@ def fuel_totals_first_figure(
 def make_figure_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the history of every published make figure, with the time in which it was current."""
+    """Store the history of every published make figure, with the time in which it was current.
+
+    A version starts when a make appears, returns or changes its figure, and ``valid_to`` is null
+    while it still holds. Filtering on the two times gives the table as of any moment.
+    """
     versions = sheets.make_figure_versions(read_table(spark, data_dir, "sheet_rows"))
     return Warehouse(spark, out_dir).table("make_figure_versions").overwrite(versions)
 
@@ -236,7 +289,11 @@ def make_figure_versions(
 def served_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the served fact table from both feeds, and sum it by market, month and fuel."""
+    """Rebuild the served fact table from both feeds, and sum it by market, month and fuel.
+
+    A passing CSV history replaces its whole market, and elsewhere fuel totals replace their month.
+    ``origin`` says whether a row came from a ``wide`` file or a ``workbook``, or was ``kept``.
+    """
     releases = read_releases(spark, data_dir, "wide", landing_dir)
     current = with_known_size(histories.current_releases(judge_releases(releases)))
     merged = serving.unify_sources(
@@ -255,7 +312,11 @@ def served_table_refresh(
 def registrations_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compact the facts into a table laid out by market; read back those with make reports."""
+    """Compact the facts into a table laid out by market; read back those with make reports.
+
+    Rows of the same market, month, make and fuel are merged, which changes no sum, and ``n_rows``
+    counts them. A rerun replaces the table.
+    """
     compacted = serving.compact(scan_registrations(spark, data_dir))
     stored = Warehouse(spark, out_dir).table("compact_registrations").overwrite(compacted)
     coverage = read_table(spark, data_dir, "market_coverage")

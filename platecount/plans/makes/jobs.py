@@ -15,7 +15,11 @@ from platecount.sources.tables import read_table, scan_registrations
 
 
 def maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored summary of battery-electric sales and share by market, month and make."""
+    """Rebuild the stored summary of battery-electric sales and share by market, month and make.
+
+    ``bev_percentage`` is the make's part of its market's battery-electric sales in that month,
+    including those of unknown make.
+    """
     rows = summary.maker_summary(scan_registrations(spark, data_dir))
     return summary.summary_table(Warehouse(spark, out_dir)).overwrite(rows)
 
@@ -38,34 +42,57 @@ def maker_summary_incremental(
 
 
 def monthly_make_rank(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
-    """List the best-selling battery-electric makes of each market and month, with their places."""
+    """List the best-selling battery-electric makes of each market and month, with their places.
+
+    Unknown makes aren't ranked, and ties go by name, so places are never shared.
+    """
     sales = make_sales(scan_registrations(spark, data_dir), "reg_month")
     return monthly_rank(sales, k).select("country", "reg_month", "place", "make", "bev_sales")
 
 
 def world_maker_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank manufacturers by worldwide yearly battery-electric sales, over all their spellings."""
+    """Rank manufacturers by worldwide yearly battery-electric sales, over all their spellings.
+
+    ``bev_mix`` shows how electric a manufacturer's own sales are, and ``world_bev_share`` its part
+    of all battery-electric sales of known makes.
+    """
     aliases = read_table(spark, data_dir, "make_aliases")
     return league.world_maker_league(scan_registrations(spark, data_dir), aliases)
 
 
 def approx_active_makes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many makes and market-make pairs sell each fuel, per year and overall."""
+    """Estimate how many makes and market-make pairs sell each fuel, per year and overall.
+
+    This measures the choice that buyers have. The counts come from sketches with a standard error
+    below one percent; the row without a year covers all years.
+    """
     return league.active_makes(scan_registrations(spark, data_dir))
 
 
 def approx_heavy_bev_makes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spellings with at least one percent of a year's worldwide battery-electric sales."""
+    """Find the spellings with at least one percent of a year's worldwide battery-electric sales.
+
+    These are the ones that most need an entry in the alias list. Only positive rows count, and
+    although an estimate would do, ``est_sales`` is exact.
+    """
     return league.heavy_bev_makes(scan_registrations(spark, data_dir))
 
 
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest entries for the alias list: unlisted makes within two edits of a listed spelling."""
+    """Suggest entries for the alias list: unlisted makes within two edits of a listed spelling.
+
+    Case and padding are ignored. The markets and registrations behind each suggestion show what the
+    manufacturer reports miss without it.
+    """
     aliases = read_table(spark, data_dir, "make_aliases")
     return spellings.alias_suggestions(scan_registrations(spark, data_dir), aliases)
 
 
 def make_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of one manufacturer, through chains of aliases, variants and typos."""
+    """Group the spellings of one manufacturer, through chains of aliases, variants and typos.
+
+    Each group is labelled with its best-selling spelling, which makes the result a draft of a
+    complete alias list.
+    """
     aliases = read_table(spark, data_dir, "make_aliases")
     return spellings.spelling_groups(scan_registrations(spark, data_dir), aliases)

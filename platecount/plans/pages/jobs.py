@@ -18,42 +18,66 @@ from platecount.sources.tables import read_table, scan_registrations
 def fuel_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Publish monthly registrations by fuel, gaps as 0, with the month of the last update."""
+    """Publish monthly registrations by fuel, gaps as 0, with the month of the last update.
+
+    The history starts in 2018 and covers the months and fuels that the market itself reported. Its
+    document has one column for each of those fuels.
+    """
     return _publish(publishing.FUEL_HISTORY, spark, data_dir, out_dir, country)
 
 
 def trailing_year_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Publish each fuel's total, growth and share over the latest twelve reported months."""
+    """Publish each fuel's total, growth and share over the latest twelve reported months.
+
+    Whole years cancel the seasons. Growth is against the up to twelve reported months before, and
+    only fuels with rows in both periods are listed, the largest first.
+    """
     return _publish(publishing.TRAILING_YEAR, spark, data_dir, out_dir, country)
 
 
 def latest_month_yoy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Publish each fuel's total, year-on-year growth and share in the latest month."""
+    """Publish each fuel's total, year-on-year growth and share in the latest month.
+
+    The comparison is with exactly the same month a year before; a market that skipped it has no
+    rows. Only fuels with rows in both months are listed, the largest first.
+    """
     return _publish(publishing.LATEST_MONTH, spark, data_dir, out_dir, country)
 
 
 def latest_top_makers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Publish each make's battery-electric sales and share in the latest month."""
+    """Publish each make's battery-electric sales and share in the latest month.
+
+    That is the market's last month with a battery-electric row of a known make. Vehicles of unknown
+    make count in the total that ``bev_percentage`` refers to.
+    """
     return _publish(publishing.TOP_MAKERS, spark, data_dir, out_dir, country)
 
 
 def top_make_fuel_mix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
 ) -> DataFrame:
-    """Publish the fuel mix of the latest month's five best-selling makes."""
+    """Publish the fuel mix of the latest month's five best-selling makes.
+
+    This shows how electric the big sellers are: makes are chosen over all fuels, and
+    ``market_share`` is a fuel's percentage of the make's own sales, to one decimal.
+    """
     return _publish(publishing.MAKE_FUEL_MIX, spark, data_dir, out_dir, country)
 
 
 def fuel_history_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each served market's fuel history as one JSON document, with its dimensions."""
+    """Store each served market's fuel history as one JSON document, with its dimensions.
+
+    The ``payload`` has the keys ``date`` and ``lastUpdate``, and for each of the market's fuels a
+    list aligned with ``date``, so that a page can chart it as it is.
+    """
     payloads = publishing.history_payloads(
         scan_registrations(spark, data_dir), read_table(spark, data_dir, "market_coverage")
     )
@@ -63,7 +87,11 @@ def fuel_history_payloads(
 def country_pages_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish all five reports for all markets, and return who was served or refused, and why."""
+    """Publish all five reports for all markets, and return who was served or refused, and why.
+
+    A market is refused as ``not_listed`` if the coverage list lacks it, and the two make reports
+    also as ``no_makes``. Each served pair has exactly one current document.
+    """
     facts = scan_registrations(spark, data_dir)
     return publishing.publish_all_pages(
         facts,

@@ -9,20 +9,32 @@ from platecount.sources.tables import scan_registrations
 
 
 def yoy_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every month of every market and fuel with the same month a year before."""
+    """Compare every month of every market and fuel with the same month a year before.
+
+    This is ``latest_month_yoy`` over the whole history. A fuel needs rows in both months.
+    """
     return growth.yoy_history(scan_registrations(spark, data_dir))
 
 
 def trailing_year_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As of every month, compare each fuel's last twelve reported months with the twelve before."""
+    """As of every month, compare each fuel's last twelve reported months with the twelve before.
+
+    This is ``trailing_year_comparison`` over the whole history. A fuel needs rows in both periods.
+    """
     return growth.trailing_year_history(scan_registrations(spark, data_dir))
 
 
 def world_like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure worldwide growth undistorted by markets that are new or late."""
+    """Measure worldwide growth undistorted by markets that are new or late.
+
+    Each month is compared with the year before over only the markets that reported both.
+    """
     return growth.like_for_like_growth(scan_registrations(spark, data_dir))
 
 
 def fuel_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum registrations by year, market and fuel, with subtotals for all fuels and the world."""
+    """Sum registrations by year, market and fuel, with subtotals for all fuels and the world.
+
+    Subtotals have the fuel 'all' or the country 'world'. ``n_months`` shows incomplete years.
+    """
     return growth.year_rollup(scan_registrations(spark, data_dir))
