@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platecount.session import new_shared_folder, shared_dir
 
@@ -31,6 +32,16 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Have ``columns`` evaluated before an ``explode`` that follows.
+
+    Spark's generated code evaluates a column where it is first used, which can be inside the loop
+    over the exploded elements. Passing it through a generator of one row rules that out.
+    """
+    others = (name for name in rows.columns if name not in columns)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly, such as whole files.
 

@@ -1,17 +1,18 @@
 """k-means whose result depends on the rows alone, not on their order or partitioning.
 
-Starting points are picked by hash, and sums are taken in fixed point, where addition commutes.
-Several starts advance together: each pass is one aggregation, which returns only the centres.
+MLlib's draws its starting points per partition. Here they are picked by hash, and sums are taken
+in fixed point, where addition commutes. Several starts advance together: each pass is one
+aggregation, of which only the centres are collected.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _STARTS = 12
@@ -39,9 +40,9 @@ def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int) -> DataF
     starts = _starting_centres(rows, key, features, k)
     if not starts:
         return rows.withColumn("cluster", F.lit(1))
-    cost = float("inf")
+    nearest, cost = _nearest(features, k), float("inf")
     for _ in range(_MOST_PASSES):
-        attempts = _assign(rows, features, starts)
+        attempts = _assign(rows, features, nearest, starts)
         best = min(attempts, key=lambda attempt: attempt.cost)
         if best.cost >= cost * (1 - _LEAST_GAIN):
             break
@@ -49,38 +50,36 @@ def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int) -> DataF
 
     by_last_feature = sorted(best.means, key=lambda mean: mean[::-1])
     numbers = F.lit([by_last_feature.index(mean) + 1 for mean in best.means])
-    nearest = _nearest(features, _literal(best.centres), F.lit(0), len(best.centres))
-    return rows.withColumn("cluster", numbers[nearest["slot"]])
+    return _with_centres(rows, [best.centres]).select(
+        *rows.columns, numbers[nearest["slot"]].alias("cluster")
+    )
 
 
-def _starting_centres(
-    rows: DataFrame, key: str, features: Sequence[str], k: int
-) -> list[Centres]:
+def _starting_centres(rows: DataFrame, key: str, features: Sequence[str], k: int) -> list[Centres]:
     """For each start, one row out of each of ``k`` slots into which a hash deals the rows."""
     dealt = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
     draw = F.xxhash64(key, "start")
     picks = dealt.groupBy("start", F.pmod(draw, F.lit(k)).alias("slot")).agg(
         F.min_by(F.array(*features), draw).alias("centre")
     )
-    return [[pick.centre for pick in start] for start in _by_start(picks)]
+    return [[pick.centre for pick in start] for start in _collect_by_start(picks)]
 
 
-def _assign(rows: DataFrame, features: Sequence[str], starts: list[Centres]) -> list[_Attempt]:
+def _assign(
+    rows: DataFrame, features: Sequence[str], nearest: Column, starts: list[Centres]
+) -> list[_Attempt]:
     """Give every row to its nearest centre, for all starts at once."""
-    k = max(map(len, starts))
-    padded = [centre for centres in starts for centre in (centres + centres[-1:] * k)[:k]]
-    nearest = _nearest(features, _literal(padded), F.col("start") * k, k)
 
     def exact_sum(value: str) -> Column:
         return F.sum(F.col(value).cast(_FIXED_POINT)).cast("double")
 
     groups = (
-        rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(len(starts) - 1))))
-        .select("*", F.inline(F.array(nearest)))
-        .groupBy("start", "slot")
+        _with_centres(rows, starts)
+        .withColumn("nearest", nearest)
+        .groupBy("start", "nearest.slot")
         .agg(
             F.array(*(exact_sum(name) / F.count("*") for name in features)).alias("mean"),
-            exact_sum("distance").alias("cost"),
+            exact_sum("nearest.distance").alias("cost"),
         )
     )
     return [
@@ -89,26 +88,29 @@ def _assign(rows: DataFrame, features: Sequence[str], starts: list[Centres]) ->
             [group.mean for group in start],
             sum(group.cost for group in start),
         )
-        for start in _by_start(groups)
+        for start in _collect_by_start(groups)
     ]
 
 
-def _nearest(features: Sequence[str], coordinates: Column, first: Column, k: int) -> Column:
-    """``(distance, slot)`` of the nearest of the ``k`` centres from number ``first`` on."""
+def _with_centres(rows: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Each row once per ``start``. As one literal, new ``centres`` need no new generated code."""
+    literal = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    return rows.select("*", F.posexplode(literal).alias("start", "centres"))
 
-    def measure(slot: Column) -> Column:
-        offset = (first + slot) * len(features)
-        gaps = (F.col(name) - coordinates[offset + axis] for axis, name in enumerate(features))
-        return F.struct(sum(gap**2 for gap in gaps).alias("distance"), slot.alias("slot"))
 
-    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), measure))
+def _nearest(features: Sequence[str], k: int) -> Column:
+    """The squared ``distance`` and the ``slot`` of the nearest of up to ``k`` ``centres``."""
 
+    def distance_to(centre: Column) -> Column:
+        return sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
 
-def _literal(centres: Centres) -> Column:
-    return F.lit(np.array(centres, dtype=float).ravel())
+    distances = F.array(*(distance_to(F.get("centres", slot)) for slot in range(k)))
+    least = F.array_min(distances)
+    slot = (F.array_position(distances, least) - 1).cast("int")
+    return F.struct(least.alias("distance"), slot.alias("slot"))
 
 
-def _by_start(groups: DataFrame) -> list[list]:
+def _collect_by_start(groups: DataFrame) -> list[list[Row]]:
     """The at most ``k`` rows of each start, in slot order."""
     ordered = sorted(groups.collect(), key=lambda group: (group.start, group.slot))
     return [list(start) for _, start in groupby(ordered, key=lambda group: group.start)]

@@ -42,6 +42,13 @@ def drop_last_periods(series: DataFrame, measures: Sequence[str], n: Column) ->
     return series.withColumns({name: F.slice(name, 1, kept) for name in ("months", *measures)})
 
 
+def add_aligned(arrays: Column | str) -> Column:
+    """An array of measures aligned with ``months``, added up month by month; null if one is."""
+    # The cast lets the sums be null. Spark would otherwise take them for zeros.
+    zeros = F.array_repeat(F.lit(0.0), F.size("months")).cast("array<double>")
+    return F.aggregate(arrays, zeros, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
+
+
 def monthly_points(measure: str) -> Column:
     """An aggregate: a series' ``reg_month`` and ``value`` pairs, for :func:`along_months`."""
     return F.collect_list(F.struct("reg_month", F.col(measure).alias("value")))

@@ -14,17 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecount.errors import Refused
-from platecount.operators.series import key_columns
+from platecount.operators.series import add_aligned, key_columns, unpack_series
 
 
 def rolling_sum(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
     """One row per complete window, at its last month, with its sums; null if it holds a null."""
-    if isinstance(window, int) and window < 1:
+    if not isinstance(window, int):
+        return _sums_of_varying_size(series, measures, window)
+    if window < 1:
         raise Refused(f"a rolling window needs at least one observation, not {window}")
-    last_months = F.slice("months", window, F.size("months"))
-    windows = series.select("*", F.posexplode(last_months).alias("window_start", "reg_month"))
-    sums = (_sum_from(F.col(name), F.col("window_start"), window).alias(name) for name in measures)
-    return windows.select(*key_columns(series, measures), "reg_month", *sums)
+    return _sums_of_fixed_size(series, measures, window)
 
 
 def rolling_mean(series: DataFrame, measures: Sequence[str], window: int | Column) -> DataFrame:
@@ -33,8 +32,26 @@ def rolling_mean(series: DataFrame, measures: Sequence[str], window: int | Colum
     return known.withColumns({name: F.col(name) / window for name in measures})
 
 
-def _sum_from(values: Column, start: Column, length: int | Column) -> Column:
-    if isinstance(length, int):
-        # Written out, the sum stays in generated code, which Spark's array folds do not.
-        return reduce(add, (F.get(values, start + offset) for offset in range(length)))
-    return F.aggregate(F.slice(values, start + 1, length), F.lit(0.0), lambda a, b: a + b)
+def _sums_of_fixed_size(series: DataFrame, measures: Sequence[str], window: int) -> DataFrame:
+    """Written out term by term, the sums stay in generated code, which array functions leave."""
+
+    def window_sum(name: str) -> Column:
+        return reduce(add, (F.get(name, F.col("start") + offset) for offset in range(window)))
+
+    windows = series.select("*", F.posexplode(_from("months", window)).alias("start", "reg_month"))
+    sums = (window_sum(name).alias(name) for name in measures)
+    return windows.select(*key_columns(series, measures), "reg_month", *sums)
+
+
+def _sums_of_varying_size(series: DataFrame, measures: Sequence[str], window: Column) -> DataFrame:
+    """Each series is added to copies of itself that are shifted by up to the window's size."""
+
+    def window_sums(name: str) -> Column:
+        return add_aligned(F.transform(F.sequence(F.lit(1), window), lambda n: _from(name, n)))
+
+    sums = {name: window_sums(name) for name in measures}
+    return unpack_series(series.withColumns({"months": _from("months", window), **sums}), measures)
+
+
+def _from(values: str, position: int | Column) -> Column:
+    return F.slice(values, position, F.size(values))

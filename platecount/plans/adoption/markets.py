@@ -69,9 +69,8 @@ def peer_groups(facts: DataFrame, years: Sequence[int], groups: int) -> DataFram
         .withColumnsRenamed(columns)
         .dropna()
     )
-    return cluster(materialize(paths), "country", list(columns.values()), groups).withColumnRenamed(
-        "cluster", "peer_group"
-    )
+    grouped = cluster(materialize(paths), "country", list(columns.values()), groups)
+    return grouped.withColumnRenamed("cluster", "peer_group")
 
 
 def _with_share(sums: DataFrame) -> DataFrame:

@@ -1,22 +1,18 @@
-"""Consistency of the published figures, and what changes from one release to the next."""
+"""Whether the published figures agree with each other, and what loading them would lose."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecount.execution import distribute, materialize, with_known_size
+from platecount.execution import materialize, with_known_size
 from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures
 from platecount.operators.joins import concat_results, keep_members, map_labels
-from platecount.operators.succession import with_successor
 from platecount.plans.loads import histories, sheets
 from platecount.sources import wide_csv
 
-# The columns that identify a CSV history together with the one fetched before it.
-_PAIR = ("release_id", "previous_release_id", "country")
-
 
 def reconcile_totals(make_totals: DataFrame, fuel_totals: DataFrame) -> DataFrame:
     """Whether a month's current figures by make and by fuel add up to the same number."""
@@ -72,10 +68,8 @@ def unmapped_labels(
 
     last_files = histories.last_fetched(histories.well_formed(wide_csv.judge_releases(releases)))
     chosen = with_known_size(last_files.select("release_id"))
-    lines = wide_csv.read_lines(keep_members(releases, chosen))
-    in_histories = unlisted(lines, "wide", "fuel_type").withColumn(
-        "registrations", wide_csv.line_total()
-    )
+    lines = wide_csv.read_lines(wide_csv.open_files(keep_members(releases, chosen)))
+    in_histories = wide_csv.unpivot_makes(unlisted(lines, "wide", "fuel_type"))
 
     fuels = materialize(blocks.fuel_rows(blocks.mark_sheets(sheet_rows)))
     in_sheets = keep_members(unlisted(fuels, "sheet", "label"), sheets.last_release(fuels))
@@ -89,63 +83,3 @@ def unmapped_labels(
             sum_or_zero("registrations").alias("registrations"),
         )
     )
-
-
-def snapshot_diff(releases: DataFrame) -> DataFrame:
-    """The figures that a CSV history changed, in the months that the one before it covered."""
-    count, is_later = F.col("registrations"), F.col("is_later")
-    month_of_pair = Window.partitionBy("release_id", "reg_month")
-    lines = (
-        wide_csv.read_lines(_consecutive_files(releases))
-        .withColumn("was_covered", F.bool_or(~is_later).over(month_of_pair))
-        .where("was_covered")
-    )
-    return (
-        wide_csv.unpivot_makes(lines)
-        .where(count != 0)
-        .groupBy(*_PAIR, "reg_month", "fuel_type", "make")
-        .agg(
-            sum_or_zero(F.when(~is_later, count)).alias("old_registrations"),
-            sum_or_zero(F.when(is_later, count)).alias("new_registrations"),
-        )
-        .where(F.col("old_registrations") != F.col("new_registrations"))
-    )
-
-
-def header_drift(releases: DataFrame) -> DataFrame:
-    """The make columns that a CSV history added or removed, with the volume in each."""
-    headers = F.collect_list("names").over(Window.partitionBy("release_id"))
-    drifting = (
-        _consecutive_files(releases)
-        .withColumn("names", wide_csv.header())
-        .withColumn("own_makes", F.array_except("names", F.array_intersect(headers[0], headers[1])))
-        .where(F.size("own_makes") > 0)
-    )
-    drift = F.when(F.col("is_later"), "added").otherwise("removed")
-    return (
-        wide_csv.unpivot_makes(wide_csv.read_lines(drifting))
-        .where(F.array_contains("own_makes", F.col("make")))
-        .groupBy(*_PAIR, "make", drift.alias("drift"))
-        .agg(sum_or_zero("registrations").alias("registrations"))
-    )
-
-
-def _consecutive_files(releases: DataFrame) -> DataFrame:
-    """Two rows for each well-formed, non-empty history and its predecessor, one ``body`` in each.
-
-    The two files are brought into one partition as text, so their cells are never shuffled.
-    """
-    filled = wide_csv.judge_releases(releases).where(F.isnotnull("latest_month"))
-    fetches = materialize(filled.select("country", "fetched_at", "release_id"))
-    members = (
-        with_successor(fetches, ["country"], tie_break=["release_id"])
-        .where(F.isnotnull("successor"))
-        .select("successor.release_id", F.col("release_id").alias("previous_release_id"), "country")
-        .withColumn("file_id", F.explode(F.array("previous_release_id", "release_id")))
-    )
-    bodies = releases.select(F.col("release_id").alias("file_id"), "body")
-    return (
-        bodies.join(with_known_size(members), "file_id")
-        .select(*_PAIR, (F.col("file_id") == F.col("release_id")).alias("is_later"), "body")
-        .transform(distribute, "release_id")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platecount.defaults import RUN_DATE
 from platecount.operators.coverage import covered_countries
 from platecount.operators.joins import keep_members
-from platecount.plans.audits import facts, feeds
+from platecount.plans.audits import facts, feeds, revisions
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_releases, read_table, scan_registrations
 from platecount.sources.wide_csv import find_faults
@@ -114,7 +114,7 @@ def wide_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     A full refresh would hide such revisions. Empty and absent cells count as 0; new months and
     moved columns are no change.
     """
-    return feeds.snapshot_diff(read_releases(spark, data_dir, "wide"))
+    return revisions.snapshot_diff(read_releases(spark, data_dir, "wide"))
 
 
 def wide_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def wide_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A renamed make shows as one ``removed`` and one ``added`` column, and needs a new alias.
     ``registrations`` is the volume in the column.
     """
-    return feeds.header_drift(read_releases(spark, data_dir, "wide"))
+    return revisions.header_drift(read_releases(spark, data_dir, "wide"))

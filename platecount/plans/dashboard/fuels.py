@@ -12,7 +12,7 @@ from platecount.defaults import SERIES_START, WINDOW
 from platecount.functions.numbers import percent, sum_or_zero
 from platecount.operators.aggregates import fuel_months
 from platecount.operators.periods import since
-from platecount.operators.series import fuel_grids, split_grids
+from platecount.operators.series import add_aligned, fuel_grids, split_grids
 from platecount.operators.smoothing import rolling_mean
 
 # The fuels that the dashboard offers.
@@ -24,12 +24,8 @@ def fuel_series(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
 
     An unknown fuel is a series of its own, so that the fuels always add up to the total.
     """
-    total = F.aggregate(
-        "fuels.registrations",
-        F.array_repeat(F.lit(0.0), F.size("months")),
-        lambda sums, fuel: F.zip_with(sums, fuel, lambda a, b: a + b),
-    )
-    return split_grids(fuel_grids(fuel_months(since(facts, start))).withColumn("total", total))
+    grids = fuel_grids(fuel_months(since(facts, start)))
+    return split_grids(grids.withColumn("total", add_aligned("fuels.registrations")))
 
 
 def smooth_fuel_mix(series: DataFrame, window: int | Column) -> DataFrame:

@@ -11,119 +11,91 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecount.functions.labels import look_up
-from platecount.functions.months import (
-    expected_month,
-    is_fresh,
-    month_from_name,
-    month_number,
-    year_number,
+from platecount.execution import computed_once
+from platecount.functions.csv_text import (
+    field_at,
+    field_text,
+    masked_lines,
+    split_fields,
+    without_quotes,
 )
-from platecount.functions.numbers import NUMBER, ZERO_MARK, is_number, parse_count
+from platecount.functions.months import MONTH_NAMES, expected_month, is_fresh, month_from_name
+from platecount.functions.numbers import NUMBER, ZERO_MARK, parse_count
 from platecount.sources.outcomes import Outcome, was_fetched
 
-# The columns that identify a line. Every other column is a make.
-MONTH, YEAR, FUEL = ID_COLUMNS = ("Month", "Year", "Driving power")
+# The columns that identify a line, and what each may hold. Every other column is a make.
+MONTH, YEAR, FUEL = "Month", "Year", "Driving power"
+_ID_CONTENTS = {MONTH: f"(?i:{'|'.join(MONTH_NAMES)})", YEAR: "[0-9]{4}", FUEL: "[^,]*"}
+_MAKE_CONTENTS = f"{NUMBER}|{ZERO_MARK}|"
+_ID_COLUMNS = list(_ID_CONTENTS)
 
-# A non-empty line after a possible byte-order mark, and one field of it. Quoted text may hold
-# commas and line breaks. The quantifiers never backtrack, so matching takes linear time.
-_LINE = r'(?:\A\x{FEFF})?+((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++)'
-_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 
-# A make cell, plain or quoted, and one that holds a zero.
-_COUNT = rf'(?>{NUMBER}|{ZERO_MARK}|"(?:{NUMBER}|{ZERO_MARK})?"|)'
-_ZERO = rf'(?<![^,])"?(?:{ZERO_MARK}|-?0+(?:\.0+)?)"?(?![^,])'
+def open_files(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its ``header`` and its data ``lines``.
 
-# For each id column, its letter in a file's layout and the pattern that captures it.
-_ID_PATTERNS = {
-    MONTH: ("M", "(?<month>[^,]*+),"),
-    YEAR: ("Y", "(?<year>[^,]*+),"),
-    FUEL: ("F", f"(?<fuel>{_FIELD}),"),
-}
-
-
-def header() -> Column:
-    """The column names of the file in ``body``."""
-    return F.transform(_fields(F.regexp_extract("body", _LINE, 1)), _unquote)
-
-
-def read_lines(files: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its ``header`` and one row per data ``line``, from ``line_no`` 1.
-
-    A line has a ``fuel_type``, and a ``reg_month`` exactly if it is well-formed. A file keeps one
-    row with a null line if it has no data lines, or if it is not ``usable`` because of its header
-    or a quote that doesn't close.
+    Both are null if a quote doesn't close or the header is unusable.
     """
     names = F.col("header")
-    quotes = F.octet_length("body") - F.octet_length(F.replace("body", F.lit('"')))
     # Adding the required names and removing empty and repeated ones leaves a good header as it is.
-    repaired = F.array_remove(F.array_union(names, F.lit(list(ID_COLUMNS))), "")
-    lines = F.slice(F.regexp_extract_all("body", F.lit(_LINE), 1), 2, F.octet_length("body"))
-    ids = F.regexp_replace(_with_comma(F.col("line")), F.col("pattern"), "${year},${month},${fuel}")
-    year, month, fuel = (_unquote(F.col("ids")[position]) for position in range(3))
+    repaired = F.array_remove(F.array_union(names, F.lit(_ID_COLUMNS)), "")
     return (
-        files.withColumn("header", header())
-        .withColumn("usable", ((quotes % 2 == 0) & (names == repaired)).eqNullSafe(True))
-        .withColumn("pattern", _line_pattern(names))
-        .select("*", F.posexplode_outer(F.when(F.col("usable"), lines)).alias("line_no", "line"))
-        .withColumns({"line_no": F.col("line_no") + 1, "ids": F.split(ids, ",", 3)})
-        .withColumn("reg_month", month_from_name(year, month))
-        .withColumn("fuel_type", F.nullif(fuel, F.lit("")))
-        .drop("body", "pattern")
+        files.withColumn("lines", masked_lines(F.col("body")))
+        .withColumn("header", F.transform(split_fields(F.get("lines", 0)), field_text))
+        .withColumn("header", F.when(names == repaired, names))
+        .withColumn("lines", F.when(names.isNotNull(), F.slice("lines", 2, F.size("lines"))))
+        .drop("body")
     )
 
 
-def unpivot_makes(lines: DataFrame) -> DataFrame:
-    """Lines of well-formed files as one row per ``make``, with its ``registrations``."""
+def read_lines(opened: DataFrame) -> DataFrame:
+    """One row per ``line`` of opened files, from ``line_no`` 1, and whether it ``is_valid``.
+
+    ``reg_month`` and ``fuel_type`` mean something only on valid lines. A file without lines keeps
+    one row, with a null line.
+    """
+    year, month = without_quotes(_field(YEAR)), without_quotes(_field(MONTH))
     return (
-        _cells(lines, _fields(F.col("line")))
-        .where(~F.col("column_name").isin(*ID_COLUMNS))
-        .withColumn("registrations", parse_count(F.col("text")))
-        .withColumnRenamed("column_name", "make")
-        .drop("text")
+        opened.withColumn("pattern", _line_pattern())
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("is_valid", F.regexp_like(F.concat("line", F.lit(",")), "pattern"))
+        .withColumns({"year": year, "month": month, "fuel_type": field_text(_field(FUEL))})
+        .withColumns(
+            {
+                "line_no": F.col("line_no") + 1,
+                "reg_month": month_from_name(F.col("year"), F.col("month")),
+                "fuel_type": F.nullif("fuel_type", F.lit("")),
+            }
+        )
+        .drop("lines", "pattern", "year", "month")
     )
 
 
-def line_total() -> Column:
-    """On a line of a well-formed file, the sum of its make cells."""
+def make_cell(make: Column) -> Column:
+    """On a valid line, the count in one make's column."""
+    return parse_count(without_quotes(_field(make)))
 
-    def count(name: Column, field: Column) -> Column:
-        return F.when(~name.isin(*ID_COLUMNS), parse_count(_unquote(field)))
 
-    counts = F.array_compact(F.zip_with("header", _fields(F.col("line")), count))
-    return F.aggregate(counts, F.lit(0.0), lambda total, cell: total + cell)
+def unpivot_makes(lines: DataFrame) -> DataFrame:
+    """Valid lines as one row per cell, with its ``make`` and ``registrations``.
+
+    The id cells come out too, with a null make and 0, so that no line vanishes.
+    """
+    cells = F.posexplode(split_fields(without_quotes(F.col("line"))))
+    is_make = ~F.col("make").isin(_ID_COLUMNS)
+    return (
+        computed_once(lines, "reg_month", "fuel_type")
+        .select("*", cells.alias("position", "cell"))
+        .withColumn("make", F.get("header", "position"))
+        .withColumn("registrations", F.when(is_make, parse_count(F.col("cell"))).otherwise(0.0))
+        .withColumn("make", F.when(is_make, F.col("make")))
+        .drop("header", "line", "is_valid", "position", "cell")
+    )
 
 
 def clean_wide_registrations(files: DataFrame) -> DataFrame:
     """Well-formed files in long form. Zeros are left out; unknown counts and corrections stay."""
-    return unpivot_makes(read_lines(files)).where(~F.col("registrations").eqNullSafe(0.0))
-
-
-def find_faults(releases: DataFrame) -> DataFrame:
-    """Every fault of the fetched files: of the whole ``file``, a ``field_count`` or a ``cell``."""
-    name, text = F.col("column_name"), F.col("text")
-    line_fault = F.when(~F.col("usable"), "file").when(
-        F.array_size("fields") != F.array_size("header"), "field_count"
-    )
-    is_valid = (
-        F.when(name == YEAR, year_number(text).isNotNull())
-        .when(name == MONTH, month_number(text).isNotNull())
-        .otherwise(text.isin(ZERO_MARK, "") | (name == FUEL) | is_number(text))
-    )
-    broken = (
-        read_lines(releases.where(was_fetched()))
-        .where(_is_broken())
-        .withColumn("fields", _fields(F.col("line")))
-        .withColumn("fault", line_fault)
-    )
-    cells = _cells(broken, F.when(F.isnull("fault"), F.col("fields")))
-    return cells.where(F.isnotnull("fault") | ~is_valid).select(
-        "release_id",
-        F.coalesce("line_no", F.lit(0)).alias("line_no"),
-        F.coalesce("fault", F.lit("cell")).alias("fault"),
-        "column_name",
-        text.alias("raw_text"),
-    )
+    cells = unpivot_makes(read_lines(open_files(files)))
+    return cells.where(~F.col("registrations").eqNullSafe(0.0))
 
 
 def judge_releases(releases: DataFrame) -> DataFrame:
@@ -132,16 +104,14 @@ def judge_releases(releases: DataFrame) -> DataFrame:
     It may if it is well-formed and ends with the month before it was fetched. ``latest_month``
     and ``n_rows``, the rows it would load, are null unless it is well-formed.
     """
-    zero = F.lit(_ZERO)
-    zeros = F.regexp_count("line", zero) - F.regexp_count(F.array_join("ids", ","), zero)
     fetched = releases.withColumn("body", F.when(was_fetched(), F.col("body")))
     files = (
-        read_lines(fetched.withColumn("failed", F.isnull("body")))
+        read_lines(open_files(fetched.withColumn("failed", F.isnull("body"))))
         .groupBy("release_id", "country", "file_path", "fetched_at", "failed")
         .agg(
-            (~F.bool_or(_is_broken())).alias("well_formed"),
+            (~F.bool_or(_is_faulty())).alias("well_formed"),
             F.max("reg_month").alias("latest_month"),
-            F.coalesce(F.sum(F.size("header") - len(ID_COLUMNS) - zeros), F.lit(0)).alias("n_rows"),
+            F.sum(F.when(F.col("is_valid"), _count_figures()).otherwise(0)).alias("n_rows"),
         )
     )
     outcome = (
@@ -162,44 +132,69 @@ def judge_releases(releases: DataFrame) -> DataFrame:
     )
 
 
-def _is_broken() -> Column:
-    return ~F.col("usable") | (F.isnotnull("line") & F.isnull("reg_month"))
+def find_faults(releases: DataFrame) -> DataFrame:
+    """Every fault of the fetched files: of the whole ``file``, a ``field_count`` or a ``cell``."""
+    fields = split_fields(F.col("line"))
+    fault = (
+        F.when(F.isnull("header"), "file")
+        .when(F.size(fields) != F.size("header"), "field_count")
+        .otherwise("cell")
+    )
+    cells = F.arrays_zip(F.col("header").alias("column_name"), fields.alias("field"))
+    pattern = F.format_string(r"\A%s\z", _cell_pattern(_kind(F.col("column_name"))))
+    return (
+        read_lines(open_files(releases.where(was_fetched())))
+        .where(_is_faulty())
+        .select("*", fault.alias("fault"), F.inline_outer(F.when(fault == "cell", cells)))
+        .where(F.isnull("field") | ~F.regexp_like("field", pattern))
+        .select(
+            "release_id",
+            F.coalesce("line_no", F.lit(0)).alias("line_no"),
+            "fault",
+            "column_name",
+            field_text(F.col("field")).alias("raw_text"),
+        )
+    )
+
+
+def _field(column_name: Column | str) -> Column:
+    return field_at(F.col("line"), F.array_position("header", column_name))
 
 
-def _line_pattern(names: Column) -> Column:
-    """A pattern that matches any line, but captures its id fields only if it fits the header."""
-    letters = {name: letter for name, (letter, _) in _ID_PATTERNS.items()}
+def _is_faulty() -> Column:
+    return F.isnull("header") | F.col("is_valid").eqNullSafe(False)
 
-    def letter_of(name: Column) -> Column:
-        return look_up(name, letters, otherwise=F.lit("c"))
 
-    def pattern_of(run: Column) -> Column:
-        counts = F.format_string(f"(?:{_COUNT},){{%d}}+", F.length(run))
-        return look_up(run, dict(_ID_PATTERNS.values()), otherwise=counts)
+def _count_figures() -> Column:
+    """The number of a line's make cells that aren't zero, without cutting it up."""
 
-    layout = F.array_join(F.transform(names, letter_of), "")
-    parts = F.transform(F.regexp_extract_all(layout, F.lit("c+|."), 0), pattern_of)
-    return F.concat(F.lit(r"(?s)\A(?:"), F.array_join(parts, ""), F.lit(r"\z|.*)"))
+    def zeros(*fields: Column) -> Column:
+        zero = rf',"?(?:{ZERO_MARK}|-?0+(?:\.0+)?)"?(?![^,])'
+        return F.regexp_count(F.concat_ws(",", F.lit(""), *fields), F.lit(zero))
 
+    zero_makes = zeros(F.col("line")) - zeros(_field(YEAR), _field(FUEL))
+    return F.size("header") - len(_ID_COLUMNS) - zero_makes
 
-def _cells(lines: DataFrame, fields: Column) -> DataFrame:
-    """One row per field, with its ``column_name`` and its unquoted ``text``."""
-    return (
-        lines.select("*", F.posexplode_outer(fields).alias("position", "text"))
-        .withColumns({"column_name": F.get("header", "position"), "text": _unquote(F.col("text"))})
-        .drop("header", "usable", "line", "ids", "position")
-    )
+
+def _kind(column_name: Column) -> Column:
+    """0 for a make, and 1 to 3 for the id columns."""
+    return F.array_position(F.lit(_ID_COLUMNS), column_name)
 
 
-def _with_comma(line: Column) -> Column:
-    return F.concat(line, F.lit(","))
+def _cell_pattern(kind: Column) -> Column:
+    contents = (_MAKE_CONTENTS, *_ID_CONTENTS.values())
+    return F.get(F.lit([f'(?:{text}|"(?:{text})")' for text in contents]), kind.cast("int"))
 
 
-def _fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(_with_comma(line), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _line_pattern() -> Column:
+    """The pattern of a file's lines, with a comma after each cell.
+
+    Neighbouring makes share one repeated group, so that thousands of them need no more stack.
+    """
 
+    def repeated(run: Column) -> Column:
+        return F.format_string("(?:%s,){%d}+", _cell_pattern(run.substr(1, 1)), F.length(run))
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    layout = F.array_join(F.transform("header", _kind).cast("array<string>"), "")
+    runs = F.regexp_extract_all(layout, F.lit("0+|."), 0)
+    return F.concat(F.lit(r"\A"), F.array_join(F.transform(runs, repeated), ""), F.lit(r"\z"))

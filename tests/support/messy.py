@@ -25,6 +25,7 @@ MAKES = [
     'Cobalt "GT"',
     "two\r\nlines",
     "back\\slash",
+    "100%2C %",
     "Škorpion",
     "电车",
     "Ａuto",
@@ -45,7 +46,7 @@ ALIASES = [
 
 _COUNTS = [None, 0, 0, 1, 1, 1, 2, 2, 3, 5, 8, -1, -2, 40]
 _LABELS = [label for label, _ in FUEL_LABELS]
-_ODD_LABELS = ["Steam", "Diesel ", "diesel", 'Gas "LPG"']
+_ODD_LABELS = ["Steam", "Diesel ", "diesel", 'Gas "LPG"', "85%25, E"]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
