@@ -15,7 +15,9 @@ from platecount.catalog import JOBS, Job
 from platecount.errors import Refused
 from platecount.plans.pages.publishing import PAGES, fetch_document
 from platecount.session import build_session
+from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
+from platecount.sources.tables import SERVED_FROM_SETTING
 
 EXIT_REFUSED = 2
 
@@ -55,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> ArgumentParser:
-    """A parser with a command for every job, and ``page`` to print a published document."""
+    """A parser with a command for every job, and a few that look after what jobs have written."""
     parser = ArgumentParser("platecount", description="Vehicle registration analytics on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, job in JOBS.items():
@@ -73,6 +75,11 @@ def build_parser() -> ArgumentParser:
     page.add_argument("report", choices=[page.name for page in PAGES])
     page.add_argument("country")
     page.set_defaults(run=_print_page)
+
+    for name, run in (("compact", _compact), ("unused", _print_unused)):
+        command = commands.add_parser(name, help=inspect.getdoc(run))
+        command.add_argument("table", help="the table's folder")
+        command.set_defaults(run=run)
     return parser
 
 
@@ -88,6 +95,9 @@ def _add_job_options(command: ArgumentParser, job: Job) -> None:
             default=default,
             help=_OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)"),
         )
+    command.add_argument(
+        "--served-from", metavar="OUT_DIR", help="report on the served table of that warehouse"
+    )
     result = command.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows")
     result.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
@@ -105,7 +115,8 @@ def _defaults(job: Job) -> dict[str, Any]:
 
 def _run_job(arguments: Namespace) -> None:
     options = {name: getattr(arguments, name) for name in _defaults(arguments.job)}
-    result = arguments.job(build_session(), arguments.data_dir, **options)
+    settings = {SERVED_FROM_SETTING: arguments.served_from} if arguments.served_from else {}
+    result = arguments.job(build_session(settings=settings), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -115,3 +126,14 @@ def _run_job(arguments: Namespace) -> None:
 def _print_page(arguments: Namespace) -> None:
     [page] = (page for page in PAGES if page.name == arguments.report)
     print(fetch_document(page, Warehouse(build_session(), arguments.out_dir), arguments.country))
+
+
+def _compact(arguments: Namespace) -> None:
+    """Merge the small files of a table that has had many appends."""
+    Table(build_session(), arguments.table).compact()
+
+
+def _print_unused(arguments: Namespace) -> None:
+    """List a table's folders that are no longer part of it."""
+    for folder in Table(build_session(), arguments.table).unused_folders():
+        print(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platecount.execution import with_known_size
@@ -33,11 +33,21 @@ def latest_snapshot(rows: DataFrame, dated_by: DataFrame | None = None) -> DataF
     return keep_members(rows, latest.withColumnRenamed("latest_month", "reg_month"))
 
 
+def in_latest_month(monthly: DataFrame) -> DataFrame:
+    """:func:`latest_snapshot` for aggregates, in one pass. Each task keeps only its own latest."""
+    ranked = monthly.withColumn("recency", F.rank().over(_latest_first()))
+    return ranked.where(F.col("recency") == 1).drop("recency")
+
+
 def periods_back() -> Column:
     """On monthly aggregates, how many later months the market has reported: 0 for its latest."""
-    return F.dense_rank().over(Window.partitionBy("country").orderBy(F.desc("reg_month"))) - 1
+    return F.dense_rank().over(_latest_first()) - 1
 
 
 def recent_periods(monthly: DataFrame, n: int) -> DataFrame:
     """Monthly aggregates of each market's ``n`` latest reported months, with ``periods_back``."""
     return monthly.withColumn("periods_back", periods_back()).where(F.col("periods_back") < n)
+
+
+def _latest_first() -> WindowSpec:
+    return Window.partitionBy("country").orderBy(F.desc("reg_month"))

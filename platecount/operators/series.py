@@ -16,9 +16,9 @@ from platecount.execution import distribute
 
 
 def pack_series(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Pack aggregates that have one row per key and month."""
+    """Pack aggregates that have one row per key and month, and few keys per market."""
     points = F.sort_array(F.collect_list(F.struct("reg_month", *measures)))
-    packed = distribute(monthly, *keys).groupBy(*keys).agg(points.alias("points"))
+    packed = distribute(monthly, "country").groupBy(*keys).agg(points.alias("points"))
     return packed.select(
         *keys, F.col("points.reg_month").alias("months"), *(f"points.{name}" for name in measures)
     )

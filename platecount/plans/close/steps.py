@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -17,11 +18,12 @@ from platecount.plans.audits.facts import market_freshness
 from platecount.plans.audits.feeds import reconcile_totals
 from platecount.plans.dashboard import fuels, makers
 from platecount.plans.loads import archive, histories, serving, workbooks
+from platecount.plans.loads.backlog import handling_once
 from platecount.plans.makes import summary
 from platecount.plans.pages import publishing
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import read_releases, read_table
+from platecount.sources.tables import SERVED_TABLE, read_releases, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -57,33 +59,35 @@ class MonthlyClose:
 
     def load_wide_feed(self) -> list[Table]:
         """Archive and judge the new CSV histories, and refresh the markets whose file passed."""
-        releases = self._new_releases("wide")
-        log = histories.log_releases(releases, self.warehouse)
-        concurrently(
-            self.spark,
-            partial(archive.archive_raw, releases, "wide", self.warehouse),
-            partial(histories.quarantine_malformed, releases, log, self.warehouse),
-            partial(histories.refresh_histories, releases, log, self.warehouse),
-        )
-        loaded = [histories.run_log(self.warehouse), histories.history_table(self.warehouse)]
-        return self._finish_feed("wide", releases) + loaded
+        warehouse = self.warehouse
+        with self._new_releases("wide") as releases:
+            log = histories.log_releases(releases, warehouse)
+            concurrently(
+                self.spark,
+                partial(archive.archive_raw, releases, "wide", warehouse),
+                partial(histories.quarantine_malformed, releases, log, warehouse),
+                partial(histories.refresh_histories, releases, log, warehouse),
+            )
+        loaded = [histories.run_log(warehouse), histories.history_table(warehouse)]
+        return self._file_tables("wide") + loaded
 
     def load_workbook_feed(self) -> list[Table]:
         """Archive and judge the new workbooks, and append their figures to both totals tables."""
-        releases = self._new_releases("workbook")
-        marked, *_ = concurrently(
-            self.spark,
-            partial(materialize, workbooks.mark_workbooks(releases)),
-            partial(archive.archive_raw, releases, "workbook", self.warehouse),
-            partial(workbooks.start_totals, self.data_dir, self.warehouse, *workbooks.TOTALS),
-        )
-        concurrently(
-            self.spark,
-            partial(workbooks.validate_releases, releases, marked, self.warehouse),
-            partial(workbooks.load_blocks, marked, self._input("fuel_labels"), self.warehouse),
-        )
-        loaded = [workbooks.run_log(self.warehouse), *map(self.warehouse.table, workbooks.TOTALS)]
-        return self._finish_feed("workbook", releases) + loaded
+        warehouse = self.warehouse
+        with self._new_releases("workbook") as releases:
+            marked, *_ = concurrently(
+                self.spark,
+                partial(materialize, workbooks.mark_workbooks(releases)),
+                partial(archive.archive_raw, releases, "workbook", warehouse),
+                partial(workbooks.start_totals, self.data_dir, warehouse, *workbooks.TOTALS),
+            )
+            concurrently(
+                self.spark,
+                partial(workbooks.validate_releases, releases, marked, warehouse),
+                partial(workbooks.load_blocks, marked, self._input("fuel_labels"), warehouse),
+            )
+        loaded = [workbooks.run_log(warehouse), *map(warehouse.table, workbooks.TOTALS)]
+        return self._file_tables("workbook") + loaded
 
     def refresh_served_table(self) -> list[Table]:
         """Merge both feeds into the facts, and condense those once for all the reports."""
@@ -94,7 +98,7 @@ class MonthlyClose:
             self._stored(workbooks.FUEL_TOTALS),
             self._input("fuel_labels"),
         )
-        served = self.warehouse.table(serving.SERVED_TABLE)
+        served = self.warehouse.table(SERVED_TABLE)
         condensed = self.warehouse.table(serving.CONDENSED_TABLE)
         condensed.overwrite(serving.condense(served.overwrite(merged)))
         return [served, condensed]
@@ -113,7 +117,7 @@ class MonthlyClose:
     def publish_pages(self) -> list[Table]:
         """Replace the documents of the five web reports, and their manifest."""
         publishing.publish_all_pages(
-            self._stored(serving.SERVED_TABLE),
+            self._stored(SERVED_TABLE),
             self._stored(serving.CONDENSED_TABLE),
             self._input("market_coverage"),
             self.warehouse,
@@ -163,19 +167,14 @@ class MonthlyClose:
         concurrently(self.spark, *writes)
         return list(results)
 
-    def _new_releases(self, feed: str) -> DataFrame:
+    def _new_releases(self, feed: str) -> AbstractContextManager[DataFrame]:
         releases = read_releases(self.spark, self.data_dir, feed, self.landing_dir)
-        if self._handled(feed).exists():
-            releases = releases.join(self._handled(feed).read(), "release_id", "left_anti")
-        return self._arrived(releases, "fetched_at")
+        handled = self.warehouse.log(f"closes/handled_{feed}_releases")
+        return handling_once(self._arrived(releases, "fetched_at"), handled)
 
-    def _finish_feed(self, feed: str, releases: DataFrame) -> list[Table]:
-        self._handled(feed).append(releases.select("release_id"))
+    def _file_tables(self, feed: str) -> list[Table]:
         return [archive.files(self.warehouse, feed), archive.quarantined(self.warehouse, feed)]
 
-    def _handled(self, feed: str) -> Table:
-        return self.warehouse.log(f"closes/handled_{feed}_releases")
-
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -114,7 +114,10 @@ def adoption_curve_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
 def _requests(
     queue: DataFrame, dataset: Dataset, market: Column, *options: Column | str
 ) -> DataFrame:
-    """One view's requests, retries counted once. No smoothing is a window of one observation."""
+    """One view's requests, retries counted once. No smoothing is a window of one observation.
+
+    A request with an impossible window gets no rows, instead of failing all the others.
+    """
     return (
         queue.where(F.col("dataset") == dataset.value)
         .distinct()
@@ -124,6 +127,7 @@ def _requests(
             F.coalesce("rolling_window", F.lit(1)).alias("window_size"),
             *options,
         )
+        .where(_window() >= 1)
     )
 
 

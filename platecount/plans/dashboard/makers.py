@@ -36,7 +36,8 @@ def maker_series(sums: DataFrame) -> DataFrame:
     """A maker's ``partial`` and the market's ``total``, packed over the months with its rows."""
     market = F.when(F.isnull("maker"), F.col("partial"))
     makers = (
-        sums.withColumnRenamed("registrations", "partial")
+        distribute(sums, "country")
+        .withColumnRenamed("registrations", "partial")
         .withColumn("total", group_total(market, ["country", "fuel", "reg_month"]))
         .where(F.col("maker").isNotNull())
     )
@@ -86,15 +87,18 @@ def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
         .agg(
             monthly_points("bev_sales").alias("points"),
             F.sum("bev_sales").alias("bev_sales"),
-            F.min("in_month").alias("best_in_month"),
+            F.when(F.min("in_month") <= k, F.col("make")).alias("monthly_leader"),
         )
     )
+    # Each monthly leader is a group of its own here, so only the other makes are cut to the best
+    # ``k``. That happens before the shuffle, and leaves few series however many a market has.
+    candidates = top_makes(makes, ["country", "monthly_leader"], k=k)
     width = F.when(place_by_sales(["country"]) <= k, ALL_TIME_WIDTH).when(
-        F.col("best_in_month") <= k, MONTHLY_WIDTH
+        F.isnotnull("monthly_leader"), MONTHLY_WIDTH
     )
     calendar = pack_series(facts.select("country", "reg_month").distinct(), ["country"], [])
     return (
-        distribute(makes, "country")
+        distribute(candidates, "country")
         .select("country", "make", width.alias("width"), "points")
         .dropna(subset=["make", "width"])
         .join(calendar, "country")

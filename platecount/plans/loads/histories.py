@@ -9,13 +9,14 @@ from platecount.execution import with_known_size
 from platecount.operators.aggregates import greatest_by
 from platecount.operators.joins import keep_members
 from platecount.plans.loads.archive import quarantine
+from platecount.plans.loads.backlog import unlisted_in
 from platecount.schemas import FACTS, conform_schema
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import Outcome
 from platecount.sources.wide_csv import clean_wide_registrations, judge_releases
 
-_HISTORY_SCHEMA = {**FACTS, "release_id": "bigint"}
+_HISTORY_SCHEMA = {**FACTS, "release_id": "bigint", "fetched_at": "timestamp_ntz"}
 
 
 def history_table(warehouse: Warehouse) -> Table:
@@ -59,9 +60,7 @@ def all_vintages(releases: DataFrame) -> DataFrame:
 def log_releases(releases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add a verdict to the run log for each fetch that has none yet, and return the whole log."""
     log = run_log(warehouse)
-    if log.exists():
-        releases = releases.join(log.read(), "release_id", "left_anti")
-    log.append(judge_releases(releases))
+    log.append(judge_releases(unlisted_in(log, releases)))
     return log.read()
 
 
@@ -79,7 +78,8 @@ def refresh_histories(releases: DataFrame, log: DataFrame, warehouse: Warehouse)
     due = keep_members(current_releases(log), releases.select("release_id"))
     history = history_table(warehouse)
     if history.exists():
-        loaded = history.read().select(*due.columns).distinct()
+        markets = releases.select("country").distinct()
+        loaded = history.read_groups(markets).select(*due.columns).distinct()
         due = with_known_size(due.join(loaded, due.columns, "left_anti"))
     rows = conform_schema(figures_of(releases, due), _HISTORY_SCHEMA)
     history.replace_groups(rows, due.select("country"))

@@ -20,10 +20,11 @@ from platecount.operators import blocks
 from platecount.operators.coverage import covered_countries
 from platecount.operators.joins import concat_results, keep_members
 from platecount.plans.loads import archive, histories, serving, sheets, workbooks
+from platecount.plans.loads.backlog import unlisted_in
 from platecount.schemas import FACTS
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import was_fetched
-from platecount.sources.tables import read_releases, read_table, scan_registrations
+from platecount.sources.tables import SERVED_TABLE, read_releases, read_table, scan_registrations
 from platecount.sources.wide_csv import judge_releases
 from platecount.sources.workbooks import read_workbooks
 
@@ -124,9 +125,10 @@ def workbook_run_log(
     Each outcome is the first that applies of ``bad_name``, ``not_released``, ``fetch_failed``,
     ``unreadable``, ``no_marker``, ``bad_count`` and ``updated``. One block can fail alone.
     """
+    warehouse = Warehouse(spark, out_dir)
     releases = read_releases(spark, data_dir, "workbook", landing_dir)
-    marked = workbooks.mark_workbooks(releases)
-    log = workbooks.validate_releases(releases, marked, Warehouse(spark, out_dir))
+    new = unlisted_in(workbooks.run_log(warehouse), releases)
+    log = workbooks.validate_releases(new, workbooks.mark_workbooks(new), warehouse)
     return log.drop("file_path", "fetched_at")
 
 
@@ -297,13 +299,13 @@ def served_table_refresh(
     releases = read_releases(spark, data_dir, "wide", landing_dir)
     current = with_known_size(histories.current_releases(judge_releases(releases)))
     merged = serving.unify_sources(
-        scan_registrations(spark, data_dir),
+        read_table(spark, data_dir, "monthly_registrations"),
         histories.figures_of(releases, current),
         current,
         read_table(spark, data_dir, "fuel_totals"),
         read_table(spark, data_dir, "fuel_labels"),
     )
-    served = Warehouse(spark, out_dir).table(serving.SERVED_TABLE).overwrite(merged)
+    served = Warehouse(spark, out_dir).table(SERVED_TABLE).overwrite(merged)
     return served.groupBy("country", "reg_month", fuel_class(), "origin").agg(
         F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations")
     )

@@ -9,12 +9,11 @@ from platecount.execution import with_known_size
 from platecount.functions.labels import fuel_class, is_fuel
 from platecount.operators.aggregates import current_figures, sum_by
 from platecount.operators.joins import concat_results, map_labels
-from platecount.schemas import FACTS, MARKET_MONTH, conform_schema
+from platecount.schemas import INPUT_TABLES, MARKET_MONTH, conform_schema
 
-SERVED_TABLE = "served_registrations"
 CONDENSED_TABLE = "condensed_registrations"
 
-_SERVED_SCHEMA = {**FACTS, "origin": "string"}
+_SERVED_SCHEMA = {**INPUT_TABLES["monthly_registrations"], "origin": "string"}
 _COMPACT_SCHEMA = {
     **MARKET_MONTH,
     "make": "string",
@@ -46,9 +45,10 @@ def unify_sources(
     is_replaced = (F.col("country") == F.col("market")) & (
         F.isnull("months") | F.array_contains("months", F.col("reg_month"))
     )
+    dated_histories = histories.withColumnRenamed("fetched_at", "loaded_at")
     origins = {
         "kept": facts.join(replaced, is_replaced, "left_anti"),
-        "wide": map_labels(histories, "fuel_type", fuel_labels),
+        "wide": map_labels(dated_histories, "fuel_type", fuel_labels),
         "workbook": fuel_figures.withColumn("make", F.lit(None)),
     }
     return concat_results(

@@ -58,10 +58,15 @@ def mark_workbooks(releases: DataFrame, as_of: Column | None = None) -> DataFram
 
 
 def start_totals(data_dir: str, warehouse: Warehouse, *names: str) -> None:
-    """Before the first load, take over the figures that earlier loads left in the input tables."""
+    """Take over the figures that earlier loads left in the input tables, once.
+
+    They count as a batch of their own, because the stream may have started a table without them.
+    """
 
     def start(name: str) -> None:
-        warehouse.table(name).create_if_absent(read_table(warehouse.spark, data_dir, name))
+        table = warehouse.table(name)
+        if not table.has_batch(0):
+            table.append(read_table(warehouse.spark, data_dir, name), batch_id=0)
 
     concurrently(warehouse.spark, *(partial(start, name) for name in names))
 

@@ -78,6 +78,16 @@ class Table:
         """The folders that hold the table now, for tools that read the files themselves."""
         return [f"{self.path}/{name}" for name in self._versions.current().folders]
 
+    def unused_folders(self) -> list[str]:
+        """What replaced and failed writes have left. It may be deleted while no job is running."""
+        version, data = self._versions.current(), Folder(self.spark, f"{self.path}/data")
+        used = set(version.folders)
+        partly_used = {name.rpartition("/")[0] for name in used}
+        written = []
+        for name in (f"data/{write}" for write in data.names()):
+            written += self._bucket_folders(name) if name in partly_used else [name]
+        return [f"{self.path}/{name}" for name in written if name not in used]
+
     def read(self) -> DataFrame:
         """All rows as they are now. Later writes don't affect the returned DataFrame."""
         version = self._versions.current()
@@ -146,6 +156,11 @@ class Table:
         untouched = sorted(set(version.folders) - set(outdated))
         self._versions.commit(version, untouched + self._save(version, rows), batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the same rows in one go, to merge the small files that many appends leave."""
+        version = self._versions.current()
+        self._versions.commit(version, self._save(version, self._load(version, version.folders)))
+
     def _current_or_blank(self, rows: DataFrame) -> Version:
         return self._versions.current() if self.exists() else self._blank(rows)
 
@@ -186,7 +201,10 @@ class Table:
             .sortWithinPartitions("bucket", version.key)
             .write.save(path, version.file_format, partitionBy="bucket", **options)
         )
-        return [f"{name}/{bucket}" for bucket in Folder(self.spark, path).names()]
+        return self._bucket_folders(name)
+
+    def _bucket_folders(self, name: str) -> list[str]:
+        return [f"{name}/{bucket}" for bucket in Folder(self.spark, f"{self.path}/{name}").names()]
 
 
 def _bucket(version: Version) -> Column:

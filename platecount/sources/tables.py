@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from platecount.execution import spread
 from platecount.schemas import INPUT_TABLES, ddl
+from platecount.sinks.warehouse import Warehouse
 from platecount.sources.landing import read_landed
 
+SERVED_TABLE = "served_registrations"
+
+# Names a warehouse whose served table the reports read instead of ``monthly_registrations``.
+SERVED_FROM_SETTING = "spark.platecount.servedFrom"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -25,7 +31,10 @@ def scan_registrations(
     spark: SparkSession, data_dir: str, countries: Sequence[str] | None = None
 ) -> DataFrame:
     """The fact rows of all markets, or of the named ones through a filter on the scan."""
-    facts = read_table(spark, data_dir, "monthly_registrations")
+    if served_from := spark.conf.get(SERVED_FROM_SETTING, None):
+        facts = Warehouse(spark, served_from).table(SERVED_TABLE).read().drop("origin")
+    else:
+        facts = read_table(spark, data_dir, "monthly_registrations")
     return facts if countries is None else facts.where(F.col("country").isin(list(countries)))
 
 

@@ -26,7 +26,7 @@ from platecount.sources.outcomes import Outcome, was_fetched
 # The columns that identify a line, and what each may hold. Every other column is a make.
 MONTH, YEAR, FUEL = "Month", "Year", "Driving power"
 _ID_CONTENTS = {MONTH: f"(?i:{'|'.join(MONTH_NAMES)})", YEAR: "[0-9]{4}", FUEL: "[^,]*"}
-_MAKE_CONTENTS = f"{NUMBER}|{ZERO_MARK}|"
+_MAKE_CONTENTS = f"{ZERO_MARK}|{NUMBER}|"
 _ID_COLUMNS = list(_ID_CONTENTS)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from platecount.errors import Refused
 from platecount.schemas import INPUT_TABLES, ddl
 from platecount.sinks.files import Folder
 from platecount.sinks.table import Table
@@ -21,7 +23,7 @@ BATCHES = 3
 
 
 def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input table as a stream that delivers its present files in about ``batches`` parts.
+    """An input table as a stream that delivers its present files in up to ``batches`` parts.
 
     A table that is a folder is watched in place, so a later run picks up the files added since.
     """
@@ -75,11 +77,13 @@ def _source_options(backlog: DataFrame, batches: int) -> dict[str, str]:
 
 def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) -> str:
     """Spark streams whole files out of folders, so a table in a single file is cut up, once."""
-    root = warehouse.path(f"streams/inputs/{name}")
+    root, n_rows = warehouse.path(f"stream_inputs/{name}"), rows.count()
     folder = Folder(warehouse.spark, root)
     if "complete" not in folder.names():
         attempt = uuid4().hex
-        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / parts))
-        writer.parquet(f"{root}/{attempt}")
-        folder.create_text("complete", attempt)
-    return f"{root}/{folder.read_text('complete')}"
+        rows.write.option("maxRecordsPerFile", ceil(n_rows / parts)).parquet(f"{root}/{attempt}")
+        folder.create_text("complete", json.dumps({"folder": attempt, "n_rows": n_rows}))
+    split = json.loads(folder.read_text("complete"))
+    if split["n_rows"] != n_rows:
+        raise Refused(f"{name} has changed; a table that grows must be a folder that gains files")
+    return f"{root}/{split['folder']}"

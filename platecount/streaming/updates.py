@@ -12,7 +12,7 @@ from platecount.operators import blocks
 from platecount.operators.aggregates import adoption_sums, make_sales
 from platecount.operators.blocks import SHEET_RELEASE
 from platecount.operators.joins import keep_members
-from platecount.operators.periods import recent_periods, released_periods, since
+from platecount.operators.periods import in_latest_month, released_periods, since
 from platecount.operators.ranking import place_by_sales
 from platecount.plans.loads import histories, sheets, workbooks
 from platecount.sinks.warehouse import Warehouse
@@ -64,12 +64,12 @@ def update_leaders(facts: DataFrame, batch_id: int, warehouse: Warehouse) -> Non
     if board.has_batch(batch_id):
         return
     sales = make_sales(facts.where(F.isnotnull("make")), "reg_month")
-    arrived = materialize(recent_periods(sales, 1).select(*sales.columns))
+    arrived = materialize(in_latest_month(sales))
     markets = arrived.select("country").distinct()
     if board.exists():
         arrived = arrived.unionByName(board.read_groups(markets).drop("place"))
     standings = (
-        recent_periods(arrived, 1)
+        in_latest_month(arrived)
         .groupBy("country", "reg_month", "make")
         .agg(F.sum("bev_sales").alias("bev_sales"))
         .withColumn("place", place_by_sales(["country"]))
@@ -89,10 +89,10 @@ def assemble_sheets(
     sheet_rows = released_periods(sheet_rows, F.col("fetched_at"))
     received = warehouse.table(SHEET_ROWS_TABLE)
     if not received.has_batch(batch_id):
-        received.append(blocks.labelled_rows(sheet_rows, SHEET_RELEASE), batch_id)
+        received.append(blocks.labelled_rows(sheet_rows, SHEET_RELEASE).distinct(), batch_id)
 
     months = materialize(sheet_rows.select("country", "reg_month").distinct())
-    touched = received.read_groups(months).distinct()
+    touched = received.read_groups(months).repartition(*SHEET_RELEASE).distinct()
     usable = materialize(blocks.fuel_rows(blocks.mark_blocks(touched, SHEET_RELEASE)))
     current = keep_members(usable, sheets.last_release(usable))
     figures = blocks.clean_fuel_block(current, SHEET_RELEASE, fuel_labels)

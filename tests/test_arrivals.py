@@ -4,11 +4,15 @@ import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pytest
+
+from platecount.errors import Refused
 from platecount.plans.close.jobs import monthly_close
 from platecount.plans.dashboard import jobs as dashboard
-from platecount.plans.loads import archive, serving
+from platecount.plans.loads import archive
 from platecount.plans.loads import jobs as loads
 from platecount.sinks.warehouse import Warehouse
+from platecount.sources.tables import SERVED_TABLE
 from platecount.streaming import jobs as streams
 from tests.support.builders import (
     FUEL_LABELS,
@@ -81,6 +85,13 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, tables, out_dir):
     assert Warehouse(spark, out_dir).table("live/leader_board").last_batch() == 1
 
 
+def test_a_single_file_that_grew_is_refused_instead_of_ignored(spark, tables, out_dir):
+    rows = [fact("aa", "2023-01", "A", "BEV", 1)]
+    streams.stream_latest_leaders(spark, tables(monthly_registrations=rows), out_dir)
+    with pytest.raises(Refused, match="folder"):
+        streams.stream_latest_leaders(spark, tables(monthly_registrations=rows * 2), out_dir)
+
+
 def test_landed_files_are_loaded_and_archived_untouched(spark, tables, tmp_path, out_dir):
     landing, data_dir = tmp_path / "landing zone", tables(fuel_labels=FUEL_LABELS)
     contents = {
@@ -117,6 +128,12 @@ def test_the_stream_picks_up_workbooks_as_they_land(spark, tables, tmp_path, out
     ]
 
 
+def test_earlier_figures_are_taken_over_even_if_the_stream_ran_first(spark, tables, out_dir):
+    data_dir = tables(make_totals=[("bb", month("2020-01"), "Alpha", 1, datetime(2020, 2, 1))])
+    streams.stream_workbook_ingest(spark, data_dir, out_dir)
+    assert loads.workbook_make_load(spark, data_dir, out_dir).count() == 1
+
+
 def test_an_older_history_that_lands_later_replaces_nothing(spark, tables, tmp_path, out_dir):
     landing, data_dir = tmp_path / "landing", tables()
     for name, count, fetched_at in (("March", 2, "2023-04-01"), ("February", 1, "2023-03-01")):
@@ -140,6 +157,17 @@ def test_a_request_is_answered_once_and_can_be_fetched_alone(spark, tables, out_
     assert rows_of(Warehouse(spark, out_dir).exports("fuel_mix").lookup(2), "amount") == [(20,)]
 
 
+def test_an_impossible_request_does_not_hold_up_the_queue(spark, tables):
+    data_dir = tables(
+        export_requests=[
+            (window, datetime(2024, 1, 1), 1, ["aa"], window, True, None, None, None)
+            for window in (-1, 0, 1)
+        ],
+        monthly_registrations=[fact("aa", "2023-01", "A", "BEV", 1)],
+    )
+    assert rows_of(dashboard.export_fuel_mix(spark, data_dir), "request_id") == [(1,)]
+
+
 def test_each_close_serves_what_had_arrived_by_its_run_date(spark, tables, out_dir):
     data_dir = tables(
         monthly_registrations=[
@@ -157,13 +185,13 @@ def test_each_close_serves_what_had_arrived_by_its_run_date(spark, tables, out_d
         ],
         fuel_labels=FUEL_LABELS,
     )
-    served = Warehouse(spark, out_dir).table(serving.SERVED_TABLE)
+    served = Warehouse(spark, out_dir).table(SERVED_TABLE)
     for run_date, wide, petrol in (
         (date(2023, 3, 31), (month("2023-02"), "Alpha", "BEV", 1), 3),
         (date(2023, 4, 30), (month("2023-03"), "Alpha", "BEV", 2), 4),
     ):
         report = rows_of(monthly_close(spark, data_dir, out_dir, run_date=run_date))
-        assert rows_of(served.read()) == [
+        assert rows_of(served.read().drop("loaded_at")) == [
             ("aa", *wide, "wide"),
             ("bb", month("2023-01"), "Old", "BEV", 9, "kept"),
             ("bb", month("2023-02"), None, "petrol", petrol, "workbook"),

@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from platecount.cli import EXIT_REFUSED, build_parser, main
+from platecount.sources.tables import SERVED_FROM_SETTING
 from tests.support.builders import fact, month
 from tests.support.compare import rows_of
 
@@ -16,6 +18,7 @@ def data_dir(spark, tables) -> str:
     return tables(
         monthly_registrations=[fact("aa", "2023-01", "A", "BEV", 3)],
         market_coverage=[("aa", True)],
+        fuel_totals=[("aa", month("2023-02"), "BEV", 5, datetime(2023, 3, 1))],
     )
 
 
@@ -40,6 +43,23 @@ def test_a_published_page_can_be_printed(data_dir, out_dir, capsys):
     assert json.loads(capsys.readouterr().out)["bev_sales"] == [3]
 
 
+def test_a_report_can_read_the_served_table(data_dir, out_dir, tmp_path, setting):
+    setting(SERVED_FROM_SETTING, "")
+    path = str(tmp_path / "impact")
+    main(["served_table_refresh", data_dir, "--out-dir", out_dir])
+    main(["late_row_impact", data_dir, "--served-from", out_dir, "--save", path])
+    assert rows_of(pq.read_table(path), "final_total") == [(3,), (5,)]
+
+
+def test_compacting_leaves_the_old_folder_unused(data_dir, out_dir, capsys):
+    main(["world_adoption", data_dir, "--out-dir", out_dir])
+    table = f"{out_dir}/world_adoption"
+    [first_write] = Path(table, "data").iterdir()
+    capsys.readouterr()
+    assert main(["compact", table]) == main(["unused", table]) == 0
+    assert capsys.readouterr().out == f"{first_write}\n"
+
+
 @pytest.mark.parametrize(
     "command",
     ["fuel_history --country zz", "workbook_month_load --month 13", "leader_series --window 0"],

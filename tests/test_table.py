@@ -48,7 +48,17 @@ def test_replacing_a_market_rewrites_only_its_bucket(spark, table):
     before = set(table.folders())
     table.replace_groups(frame(spark, country=["mc"] * 2, n=[5, 5]), frame(spark, country=["mc"]))
     assert_rows(table.read(), [(name, 1) for name in MARKETS if name != "mc"] + [("mc", 5)] * 2)
-    assert len(before - set(table.folders())) == 1
+    [rewritten] = before - set(table.folders())
+    assert table.unused_folders() == [rewritten]
+
+
+def test_compacting_merges_files_and_keeps_the_rows(spark, table):
+    n_files = len(table.read().inputFiles())
+    table.append(table.read())
+    table.compact()
+    assert len(table.read().inputFiles()) == n_files
+    assert_rows(table.read(), [(name, 1) for name in MARKETS * 2])
+    assert not any(used.startswith(tuple(table.unused_folders())) for used in table.folders())
 
 
 def test_append_new_adds_each_missing_key_once(spark, table):
