@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("platecount").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except Refused as refusal:
+    except (Refused, FileNotFoundError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return EXIT_REFUSED
     return 0

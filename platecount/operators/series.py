@@ -3,6 +3,9 @@
 A packed series is one row: its keys, an ascending array of ``months``, and an aligned array for
 each measure. It is made from monthly aggregates, so it is no longer than the calendar however many
 fact rows went into it. In this form a series is shuffled, joined and copied as one small record.
+
+Arrays are unpacked by the outer kind of generator. From the plain kind Spark infers a filter on
+the array's size, and would compute the whole array a second time for it.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ def pack_series(monthly: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 def unpack_series(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The inverse of :func:`pack_series`."""
-    points = series.select("*", F.posexplode("months").alias("position", "reg_month"))
+    months = F.posexplode_outer("months").alias("position", "reg_month")
+    points = series.select("*", months).where(F.isnotnull("position"))
     values = (F.get(name, "position").alias(name) for name in measures)
     return points.select(*key_columns(series, measures), "reg_month", *values)
 
@@ -88,4 +92,5 @@ def fuel_grids(monthly: DataFrame, missing: float | None = 0.0) -> DataFrame:
 
 def split_grids(grids: DataFrame) -> DataFrame:
     """:func:`fuel_grids` as one packed series of ``registrations`` per market and ``fuel``."""
-    return grids.select("*", F.inline("fuels")).drop("fuels")
+    series = grids.select("*", F.inline_outer("fuels")).drop("fuels")
+    return series.where(F.isnotnull("registrations"))

@@ -4,7 +4,8 @@ WITH spans AS (
     GROUP BY ALL
 ),
 expected AS (
-    SELECT *, unnest(generate_series(first_month, DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS reg_month
+    SELECT *,
+        unnest(generate_series(first_month, DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS reg_month
     FROM spans
 ),
 missing AS (

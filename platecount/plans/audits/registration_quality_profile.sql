@@ -7,6 +7,7 @@ SELECT country, year(reg_month)::INT AS reg_year,
        count(*) FILTER (registrations = 0) AS zero_counts,
        count(*) FILTER (registrations < 0) AS negative_counts,
        count(*) FILTER (loaded_at >= reg_month + INTERVAL 2 MONTH) AS late_rows,
-       count(*) - count(DISTINCT (reg_month, make, fuel_type, registrations, loaded_at)) AS repeated_rows
+       count(*) - count(DISTINCT (reg_month, make, fuel_type, registrations, loaded_at))
+           AS repeated_rows
 FROM monthly_registrations
 GROUP BY ALL

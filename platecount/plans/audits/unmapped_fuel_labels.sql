@@ -8,7 +8,8 @@ used AS (
     SELECT 'wide' AS feed, fuel_type AS source_label, country, reg_month, registrations
     FROM {wide_data_lines}
     JOIN last_files USING (release_id)
-    LEFT JOIN (SELECT release_id, line_no, registrations FROM {wide_cells}) USING (release_id, line_no)
+    LEFT JOIN (SELECT release_id, line_no, registrations FROM {wide_cells})
+        USING (release_id, line_no)
     UNION ALL
     SELECT 'sheet', label, country, reg_month, n
     FROM {sheet_blocks}

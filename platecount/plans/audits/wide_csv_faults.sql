@@ -10,7 +10,8 @@ FROM cells
 WHERE NOT CASE column_name
     WHEN 'Driving power' THEN true
     WHEN 'Year' THEN regexp_full_match(raw_text, '[0-9]{4}')
-    WHEN 'Month' THEN lower(raw_text) IN [lower(monthname(make_date(2000, m, 1))) FOR m IN range(1, 13)]
+    WHEN 'Month'
+        THEN lower(raw_text) IN [lower(monthname(make_date(2000, m, 1))) FOR m IN range(1, 13)]
     ELSE regexp_full_match(raw_text, '|-|-?[0-9]+(\.[0-9]+)?')
 END
 UNION ALL

@@ -15,7 +15,8 @@ fits AS (
            regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept
     FROM (
         SELECT *,
-               CASE WHEN observed > 0 AND observed < 100 THEN ln(observed / (100 - observed)) END AS y
+               CASE WHEN observed > 0 AND observed < 100
+                    THEN ln(observed / (100 - observed)) END AS y
         FROM points
     )
     GROUP BY ALL

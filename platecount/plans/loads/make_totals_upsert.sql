@@ -1,5 +1,7 @@
 WITH newest AS (
-    SELECT country, reg_month, max(fetched_at) AS fetched_at FROM {usable_make_releases} GROUP BY ALL
+    SELECT country, reg_month, max(fetched_at) AS fetched_at
+    FROM {usable_make_releases}
+    GROUP BY ALL
 )
 SELECT country, reg_month, make, sum(registrations) AS registrations, 'release' AS origin
 FROM {sheet_make_block} JOIN newest USING (country, reg_month, fetched_at)

@@ -1,8 +1,9 @@
 WITH contents AS (
     SELECT release_id, latest_month, coalesce(n_rows, 0) AS n_rows
     FROM {wide_headers}
-    LEFT JOIN (SELECT release_id, max(reg_month) AS latest_month FROM {wide_data_lines} GROUP BY ALL)
-        USING (release_id)
+    LEFT JOIN (
+        SELECT release_id, max(reg_month) AS latest_month FROM {wide_data_lines} GROUP BY ALL
+    ) USING (release_id)
     LEFT JOIN (SELECT release_id, count(*) AS n_rows FROM {wide_csv_vintages} GROUP BY ALL)
         USING (release_id)
     ANTI JOIN {wide_csv_faults} USING (release_id)

@@ -16,4 +16,5 @@ SELECT reg_year, maker,
        bev, total, n_countries,
        100 * bev / nullif(total, 0) AS bev_mix,
        100 * bev / nullif(world_bev, 0) AS world_bev_share
-FROM makers JOIN (SELECT reg_year, sum(electric) AS world_bev FROM named GROUP BY ALL) USING (reg_year)
+FROM makers
+JOIN (SELECT reg_year, sum(electric) AS world_bev FROM named GROUP BY ALL) USING (reg_year)

@@ -15,7 +15,8 @@ best AS (
 -- Tenths of a percent in whole numbers, halves away from zero.
 SELECT country, make, fuel,
        coalesce(
-           sign(part) * sign(whole) * ((2000 * abs(part) + abs(whole)) // nullif(2 * abs(whole), 0)),
+           sign(part) * sign(whole)
+               * ((2000 * abs(part) + abs(whole)) // nullif(2 * abs(whole), 0)),
            0
        )::DOUBLE / 10 AS market_share
 FROM sums JOIN best USING (country, make)

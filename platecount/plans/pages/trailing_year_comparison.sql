@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT country, upper(fuel_type) AS fuel, nth_latest <= 12 AS is_current, sum(registrations) AS n
+    SELECT country, upper(fuel_type) AS fuel, nth_latest <= 12 AS is_current,
+           sum(registrations) AS n
     FROM monthly_registrations
     JOIN market_coverage USING (country)
     JOIN {reported_months} USING (country, reg_month)

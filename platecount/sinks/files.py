@@ -21,6 +21,7 @@ class Folder:
         return self._fs.makeQualified(self._path).toString()
 
     def is_folder(self) -> bool:
+        """False if the path turns out to be a single file."""
         return self._fs.getFileStatus(self._path).isDirectory()
 
     def names(self) -> list[str]:
@@ -31,6 +32,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._fs.open(self._as_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

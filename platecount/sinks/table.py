@@ -18,7 +18,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platecount.operators.joins import drop_members, keep_members
 from platecount.sinks.files import Folder
@@ -98,7 +97,7 @@ class Table:
         version = self._versions.current()
         if version.key is None:
             raise ValueError(f"{self.path} is not laid out by a key")
-        wanted = F.lit(value).cast(StructType.fromJson(version.schema)[version.key].dataType)
+        wanted = F.lit(value).cast(version.row_type[version.key].dataType)
         group = self.spark.range(1).select(wanted.alias(version.key))
         rows = self._load(version, self._folders_holding(version, group))
         return rows.where(F.col(version.key) == wanted)
@@ -178,13 +177,16 @@ class Table:
         return [name for name in version.folders if name.rpartition("/")[2] in wanted]
 
     def _load(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        if not folders:
+            # The limit tells the optimizer that there is nothing to run.
+            return self.spark.createDataFrame([], version.row_type).limit(0)
         paths = [f"{self.path}/{name}" for name in folders]
-        return reader.load(paths, version.file_format, **_READ_OPTIONS[version.file_format])
+        options = _READ_OPTIONS[version.file_format]
+        return self.spark.read.load(paths, version.file_format, version.row_type, **options)
 
     def _save(self, version: Version, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder, and return it or its bucket folders."""
-        schema = StructType.fromJson(version.schema)
+        schema = version.row_type
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(
                 f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}"

@@ -6,6 +6,7 @@ import json
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from platecount.sinks.files import Folder
 
@@ -24,6 +25,11 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batch_id: int = NO_BATCH
 
+    @property
+    def row_type(self) -> StructType:
+        """The ``schema``, which is stored as JSON."""
+        return StructType.fromJson(self.schema)
+
 
 class VersionLog:
     """The files ``<table>/versions/<number>.json``, of which the last one counts."""

@@ -19,6 +19,7 @@ SERVED_FROM_SETTING = "spark.platecount.servedFrom"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -37,6 +37,7 @@ def test_a_result_can_be_saved(data_dir, tmp_path):
 
 
 def test_a_published_page_can_be_printed(data_dir, out_dir, capsys):
+    assert main(["page", out_dir, "latest_top_makers", "aa"]) == EXIT_REFUSED
     assert main(["latest_top_makers", data_dir, "--out-dir", out_dir]) == 0
     assert "bev_percentage" in capsys.readouterr().out
     assert main(["page", out_dir, "latest_top_makers", "aa"]) == 0

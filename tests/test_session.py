@@ -9,22 +9,29 @@ from platecount.execution import concurrently
 from platecount.session import SHARED_DIR_SETTING, shared_dir
 
 
-def cluster_session(settings: dict[str, str]) -> Mock:
+def session_on(master: str, settings: dict[str, str]) -> Mock:
     session = Mock(conf=settings)
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
 
 
 def test_a_cluster_uses_the_folder_it_names():
-    session = cluster_session({SHARED_DIR_SETTING: "hdfs:///shared"})
+    session = session_on("yarn", {SHARED_DIR_SETTING: "hdfs:///shared"})
     assert shared_dir(session) == "hdfs:///shared"
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_DIR_SETTING):
-        shared_dir(cluster_session({}))
+        shared_dir(session_on("yarn", {}))
+
+
+def test_a_local_session_makes_its_own_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_on("local[2]", {})
+    shared_dir(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(str(*tmp_path.iterdir()))
 
 
 def test_no_action_is_still_running_when_a_failure_is_raised(spark):
