@@ -38,6 +38,7 @@ _OPTION_HELP = {
     "new_since": "rows loaded from this day on are new",
     "out_dir": "the warehouse to write to and to continue from",
     "run_date": "the day that the run stands for",
+    "thresholds": "shares in percent, between 0 and 100",
     "window": "observations in the rolling window",
     "year": "four-digit year",
 }

@@ -53,6 +53,22 @@ def scurve_backtest(
     return chart_lines(fits, ["country", "months_back", "cutoff"], horizon)
 
 
+def scurve_crossings(
+    facts: DataFrame, thresholds: Sequence[int], window: int = WINDOW, horizon: int = HORIZON
+) -> DataFrame:
+    """The first month of each rising curve, as :func:`trace` draws it, at or above a threshold."""
+    threshold, months = F.col("threshold"), F.map_keys("shares")
+    exact_t = F.try_divide(_log_odds(threshold) - F.col("intercept"), F.col("slope"))
+    t = F.ceil(F.greatest(exact_t, F.array_min(months))).cast("int")
+    return (
+        _all_curves(facts, window)
+        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+        .where((F.col("slope") > 0) & (exact_t <= F.array_max(months) + horizon))
+        .withColumns({"reg_month": month_at(t), "is_projected": t > F.array_max(months)})
+        .select("country", "threshold", "reg_month", "is_projected")
+    )
+
+
 def fit_curves(points: DataFrame, keys: Sequence[str] = ("country",)) -> DataFrame:
     """One curve per series of smoothed shares that has enough of them strictly inside 0 to 100.
 
@@ -150,9 +166,12 @@ def _all_curves(facts: DataFrame, window: int) -> DataFrame:
 
 
 def _with_regression_terms(points: DataFrame) -> DataFrame:
-    share = F.col("share")
-    log_odds = F.when((share > 0) & (share < 100), F.ln(F.try_divide(share, 100 - share)))
-    return points.withColumns({"t": month_index("reg_month"), "log_odds": log_odds})
+    terms = {"t": month_index("reg_month"), "log_odds": _log_odds(F.col("share"))}
+    return points.withColumns(terms)
+
+
+def _log_odds(share: Column) -> Column:
+    return F.when((share > 0) & (share < 100), F.ln(F.try_divide(share, 100 - share)))
 
 
 def _share_at(t: Column) -> Column:

@@ -13,6 +13,7 @@ from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import scan_registrations
 
 _BACKTESTS = (0, 6, 12, 24, 36)
+_CROSSINGS = (25, 50, 75, 90)
 
 
 def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> DataFrame:
@@ -79,6 +80,22 @@ def scurve_projection(
     return Warehouse(spark, out_dir).dataset("scurve_projection").overwrite(lines)
 
 
+def scurve_crossings(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[int] = _CROSSINGS,
+    window: int = WINDOW,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Date when the curve of each market and of the world reaches 25, 50, 75 and 90 percent.
+
+    This is what people read off the projection. A curve that doesn't rise, or doesn't get there
+    within ``horizon`` months after its last observation, gives no date.
+    """
+    facts = scan_registrations(spark, data_dir)
+    return curves.scurve_crossings(facts, thresholds, window, horizon)
+
+
 def scurve_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Whether the published figures agree with each other, and what loading them would lose."""
+"""Whether the feeds deliver, whether their figures agree, and what loading them would lose."""
 
 from __future__ import annotations
 
@@ -10,8 +10,32 @@ from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures
 from platecount.operators.joins import concat_results, keep_members, map_labels
-from platecount.plans.loads import histories, sheets
+from platecount.plans.loads import histories, sheets, workbooks
 from platecount.sources import wide_csv
+from platecount.sources.outcomes import Outcome
+
+
+def feed_health(wide_releases: DataFrame, workbook_releases: DataFrame) -> DataFrame:
+    """Per feed and market, how its fetches have fared and what became of the last one."""
+    is_good = F.col("outcome") == Outcome.UPDATED
+    first_failure = F.when(blocks.is_sound("make"), F.col("fuel_outcome"))
+    of_workbooks = (
+        blocks.block_outcomes(workbooks.mark_workbooks(workbook_releases), workbooks.RELEASE)
+        .withColumn("outcome", first_failure.otherwise(F.col("make_outcome")))
+        .withColumnRenamed("reg_month", "latest_month")
+    )
+    verdicts = concat_results(
+        wide_csv.judge_releases(wide_releases).withColumn("feed", F.lit("wide")),
+        of_workbooks.withColumn("feed", F.lit("workbook")),
+    )
+    return verdicts.groupBy("feed", "country").agg(
+        F.count("*").alias("n_fetches"),
+        F.count_if(~is_good).alias("n_refused"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("outcome", F.struct("fetched_at", "release_id")).alias("last_outcome"),
+        F.max(F.when(is_good, F.col("fetched_at"))).alias("last_updated_at"),
+        F.max(F.when(is_good, F.col("latest_month"))).alias("latest_month"),
+    )
 
 
 def reconcile_totals(make_totals: DataFrame, fuel_totals: DataFrame) -> DataFrame:

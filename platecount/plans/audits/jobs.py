@@ -61,6 +61,18 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.volume_anomalies(scan_registrations(spark, data_dir))
 
 
+def feed_health(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Show for each publisher how its last fetch ended, and when it last delivered a good file.
+
+    This is the table to alert on. A workbook is good only if both its blocks are, and
+    ``latest_month`` is the newest month in any good file.
+    """
+    return feeds.feed_health(
+        read_releases(spark, data_dir, "wide", landing_dir),
+        read_releases(spark, data_dir, "workbook", landing_dir),
+    )
+
+
 def make_fuel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the make table and the fuel table agree on every market and month.
 

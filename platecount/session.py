@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A row of a release table is a whole file, so the usual 4,096 at a time could fill the heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A packed series takes a few kilobytes, so a task can hold many before it has to sort them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

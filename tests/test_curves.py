@@ -52,6 +52,16 @@ def test_an_exact_curve_is_recovered_for_the_market_and_the_world(spark):
     )
 
 
+def test_only_rising_curves_cross_and_only_within_the_horizon(spark):
+    rising = logistic(np.arange(60))
+    facts = facts_frame(spark, market(rising) + market(100 - rising, "falling"))
+    crossings = curves.scurve_crossings(facts, [25, 50, 90, 100], window=1, horizon=12)
+    assert_rows(
+        crossings.where("country != 'world'"),
+        [("aa", 25, month_at(49), False), ("aa", 50, month_at(63), True)],
+    )
+
+
 def test_shares_of_0_and_100_are_shown_but_not_fitted(spark):
     facts = facts_frame(spark, market([0, 20, 20, 20, 100]) + market([0, 5, 9, 100], "short"))
     assert_rows(curves.scurve_fit(facts, 1).where("country != 'world'").select("r2"), [(1,)])
