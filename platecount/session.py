@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A packed series takes a few kilobytes, so a task can hold many before it has to sort them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Streams and long-lived sessions repeat more than the 100 generated classes Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
