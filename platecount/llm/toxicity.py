@@ -1,16 +1,17 @@
 """Toxicity as the likelihood ratio of two Kneser-Ney models, one of toxic and one of ordinary text.
 
 Both models back off to the same continuation counts, so an expression that is rare in one class is
-smoothed by what both have seen. They also share a vocabulary: the commonest words, and the cues,
-which are words and stems that clearly more toxic than ordinary documents contain. All other words
-are one symbol. Their spelling is as likely in either class, so it cancels instead of adding noise.
+smoothed by what both have seen. They also share a vocabulary of cues: the words and stems that
+clearly more toxic than ordinary documents contain. All other words are predicted as one symbol.
+Their spelling is as likely in either class, so it cancels in the ratio, where it would only add
+noise and favour the language that most toxic examples are in. The commonest still serve as context.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,7 +25,7 @@ from platecount.llm.arrays import chunks, owners, row_sums
 from platecount.llm.bigrams import Bigrams, continuation, pair_keys
 from platecount.llm.counting import tally
 from platecount.llm.execution import broadcast_if_small, checkpointed, sample_of
-from platecount.llm.words import Words, word_count
+from platecount.llm.words import Words
 
 THRESHOLD = 0.7
 
@@ -33,12 +34,12 @@ _FORM_LENGTHS = 4, 5, 6, 40
 _PUNCTUATION = string.punctuation + "‘’“”„«»¿¡…"
 
 # A cue occurs in at least so many times the share of ordinary documents.
-_LEAST_LIFT = 20
+_LEAST_LIFT = 6
 _MAX_CUES = 2000
 
-# Common words get a symbol while toxic text has so many words for each pair of them.
-_WORDS_PER_PAIR = 300
-_MAX_COMMON_WORDS = 200
+# A word is a context of its own if so many toxic documents contain it.
+_CONTEXT_DOCUMENTS = 200
+_MAX_CONTEXTS = 200
 
 # Added to a text's length, so that a few words alone can't give an extreme ratio.
 _PRIOR_WORDS = 20
@@ -46,28 +47,33 @@ _PRIOR_WORDS = 20
 # Ratios per word beyond this many nats count by their logarithm.
 _RATIO_SCALE = 0.02
 
+_PENALTY = 0.01
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known forms of each length. Symbol 0 is any other word, and 1 the start of a text."""
+    """The cues of each length and the context words. Symbol 0 is any other word, 1 the start."""
 
-    forms: tuple[pa.Array, ...]
+    cues: tuple[pa.Array, ...]
+    contexts: pa.Array
 
     @property
     def size(self) -> int:
         """The number of symbols."""
-        return 2 + sum(map(len, self.forms))
+        return 2 + len(self.contexts) + sum(map(len, self.cues))
 
     def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's predecessor and symbol, that of its longest known form, and the bounds."""
+        """Each word's predecessor and its symbol, that of its longest cue, and the bounds."""
         words = Words.of(texts)
-        by_code, first = np.zeros(len(words.vocabulary), np.int64), 2
-        for forms, known in zip(_forms(words), self.forms):
-            places = pc.index_in(forms, known).fill_null(-1).to_numpy()
-            by_code = np.where(places >= 0, first + places, by_code)
+        forms = _forms(words)
+        as_cue, first = np.zeros(len(words.vocabulary), np.int64), 2 + len(self.contexts)
+        for of_length, known in zip(forms, self.cues):
+            places = pc.index_in(of_length, known).fill_null(-1).to_numpy()
+            as_cue = np.where(places >= 0, first + places, as_cue)
             first += len(known)
-        symbols = by_code[words.codes]
-        previous = np.roll(symbols, 1)
+        as_context = pc.index_in(forms[-1], self.contexts).fill_null(-2).to_numpy() + 2
+        symbols = as_cue[words.codes]
+        previous = np.roll(np.maximum(as_cue, as_context)[words.codes], 1)
         previous[words.bounds[:-1][words.counts > 0]] = 1
         return previous, symbols, words.bounds
 
@@ -83,13 +89,13 @@ class ToxicityModel:
     intercept: float = 0.0
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """The log-likelihood ratio per word of each text, compressed where it is large."""
+        """The log-likelihood ratio per word of each text: 0 if negative, compressed if large."""
         ratios = []
         for rows in chunks(texts):
             *pairs, bounds = self.vocabulary.pairs(texts[rows])
             by_word = np.log(self.toxic.probability(*pairs) / self.ordinary.probability(*pairs))
             ratios.append(row_sums(by_word, bounds) / (np.diff(bounds) + _PRIOR_WORDS))
-        return np.arcsinh(np.concatenate(ratios) / _RATIO_SCALE)
+        return np.log1p(np.maximum(np.concatenate(ratios), 0) / _RATIO_SCALE)
 
 
 def fit_toxicity(
@@ -169,11 +175,9 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
 
 def _choose_vocabulary(examples: DataFrame) -> Vocabulary:
     toxic = F.col("toxic")
-    n_toxic, n_ordinary, toxic_words = examples.agg(
-        F.count_if(toxic), F.count_if(~toxic), F.sum(F.when(toxic, word_count(F.col("text"))))
-    ).first()
+    n_toxic, n_ordinary = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     if not (n_toxic and n_ordinary):
-        return Vocabulary(())
+        return Vocabulary((), _strings([]))
     forms = checkpointed(
         examples.mapInArrow(_form_counts, "length int, form string, toxic long, ordinary long")
         .groupBy("length", "form")
@@ -189,15 +193,17 @@ def _choose_vocabulary(examples: DataFrame) -> Vocabulary:
         + ordinary * F.log(F.greatest(ordinary, F.lit(1)) / (rate * n_ordinary))
     )
     lifted = toxic / n_toxic >= _LEAST_LIFT * ordinary / n_ordinary
-    cues = forms.where(lifted & (surprise >= 2 * math.log(n_all) + 4))
-    n_common = min(math.isqrt(toxic_words // _WORDS_PER_PAIR), _MAX_COMMON_WORDS)
-    words = forms.where(F.col("length") == _FORM_LENGTHS[-1])
-    chosen = {
-        *cues.orderBy(surprise.desc(), "length", "form").take(_MAX_CUES),
-        *words.orderBy(ordinary.desc(), "form").take(n_common),
-    }
-    by_length = (sorted(row.form for row in chosen if row.length == n) for n in _FORM_LENGTHS)
-    return Vocabulary(tuple(pa.array(forms, pa.string()) for forms in by_length))
+    telling = forms.where(lifted & (surprise >= 2 * math.log(n_all) + 4))
+    cues = telling.orderBy(surprise.desc(), "length", "form").take(_MAX_CUES)
+    common = forms.where((F.col("length") == _FORM_LENGTHS[-1]) & (toxic >= _CONTEXT_DOCUMENTS))
+    return Vocabulary(
+        tuple(_strings(cue.form for cue in cues if cue.length == n) for n in _FORM_LENGTHS),
+        _strings(word.form for word in common.orderBy(toxic.desc(), "form").take(_MAX_CONTEXTS)),
+    )
+
+
+def _strings(values: Iterable[str]) -> pa.Array:
+    return pa.array(list(values), pa.string())
 
 
 def _form_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,23 +243,22 @@ def _pair_counts(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """The slope and intercept of Platt scaling, by Newton's method with a line search.
 
-    The targets are softened, so that classes which are wholly apart still give a finite slope.
+    A slight penalty keeps them finite when the classes are wholly apart.
     """
     n_toxic, n_ordinary = toxic.sum(), (~toxic).sum()
     if not (n_toxic and n_ordinary):
         return 0.0, math.log((n_toxic + 1) / (n_ordinary + 1))
-    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     inputs = np.column_stack([evidence, np.ones_like(evidence)])
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum()
+        return (np.logaddexp(0, logits) - toxic * logits).sum() + _PENALTY / 2 * weights @ weights
 
     weights = np.zeros(2)
     while True:
         fitted = np.exp(-np.logaddexp(0, -inputs @ weights))
-        curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
+        curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + _PENALTY * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (toxic - fitted) - _PENALTY * weights)
         better = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
         if loss(weights) - loss(better) < 1e-9:
             return float(weights[0]), float(weights[1])
