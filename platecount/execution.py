@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecount.session import new_shared_folder, shared_dir
+from platecount.sinks.files import Folder
+
+# Rows of a few numbers or codes each that may be broadcast: some 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,14 +28,25 @@ def with_known_size(rows: DataFrame) -> DataFrame:
 
     Otherwise Spark learns it only after it has begun to shuffle the other side. With the size
     known, a side within the broadcast threshold spares the facts that shuffle; a larger one is
-    joined by shuffle as usual.
+    joined by shuffle as usual. The copy is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_shared_folder(spark, "join-side")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(narrow: DataFrame) -> bool:
+    """Count narrow, stored rows, and tell whether they are few enough to be broadcast."""
+    return narrow.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """A join side that is broadcast if :func:`is_small`, and otherwise shuffled."""
+    return F.broadcast(narrow) if is_small(narrow) else narrow
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Have ``columns`` evaluated before an ``explode`` that follows.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecount.execution import materialize
+from platecount.operators.joins import per_key
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the smallest among one end of the edge and that end's neighbours."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    lowest = per_key(edges, "high", F.min("low")).toDF(end, "lowest")
     return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
 
 

@@ -1,7 +1,7 @@
 """Joins and unions.
 
-None of them forces a broadcast. Spark broadcasts a side after checking its size, and otherwise
-shuffles and splits skewed partitions.
+A side is broadcast only after a check of its size. Otherwise Spark shuffles, and splits skewed
+partitions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.execution import distribute, shuffle_partitions
+from platecount.execution import (
+    MAX_BROADCAST_ROWS,
+    distribute,
+    is_small,
+    materialize,
+    shuffle_partitions,
+)
 
 
 def keep_members(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -20,6 +26,38 @@ def keep_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(members, members.columns, "left_semi").select(*rows.columns)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates by ``key``, for a join on that key with rows among which it may be hot.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, and it wouldn't shuffle
+    this side again if it recognised the key. So that is hidden behind an equal expression.
+    """
+    same_key = F.when(F.isnotnull(key), F.col(key))
+    return rows.groupBy(key).agg(*aggregates).withColumn(key, same_key)
+
+
+def narrow_to(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """:func:`keep_members` if that needs no shuffle, and otherwise all the facts.
+
+    For callers that drop the other rows later anyway, once these have been summed.
+    """
+    return keep_members(facts, F.broadcast(members)) if is_small(members) else facts
+
+
+def pick_recent(bulky: DataFrame, chosen: DataFrame, key: str, moment: str) -> DataFrame:
+    """The bulky rows whose ``key`` is ``chosen``, where these tend to have a late ``moment``.
+
+    The earliest chosen moment is pushed into the scan, so that older rows aren't even read.
+    """
+    keys = materialize(chosen.select(key, moment))
+    n_keys, earliest = keys.agg(F.count("*"), F.min(moment).cast("string")).first()
+    if n_keys == 0:
+        return bulky.limit(0)
+    keys = keys.select(key)
+    recent = bulky.where(F.col(moment) >= F.lit(earliest).cast(bulky.schema[moment].dataType))
+    return keep_members(recent, F.broadcast(keys) if n_keys <= MAX_BROADCAST_ROWS else keys)
+
+
 def drop_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows that equal no member in all the members' columns, null equalling null."""
     names = members.columns

@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can write to. Nothing here deletes."""
+"""Small control files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -24,6 +24,24 @@ class Folder:
         """False if the path turns out to be a single file."""
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> int:
+        """When the path was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths in the folder that match a glob, relative to it."""
+        found = self._fs.globStatus(self._as_path(self._path, pattern)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(one.getPath().toString().split("/")[-depth:]) for one in found)
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run has just made removed when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; empty if there is no folder."""
         if not self._fs.exists(self._path):
