@@ -1,4 +1,4 @@
-"""Cutting lineage, sampling and size-checked joins for corpus-sized tables."""
+"""Cutting lineage and drawing repeatable samples of corpus-sized tables."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from platecount.execution import materialize
 
-# Rows of a few numbers each that may be broadcast: some 100 MB as a hash table.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = Lock()
 
@@ -32,11 +29,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Count a join side of narrow, stored rows. It is broadcast if they are few, else shuffled."""
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
-
-
 def falls_in(share: float, *keys: Column | str) -> Column:
     """True for a repeatable pseudo-random ``share`` of the values of ``keys``."""
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 48)) < share * (1 << 48)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.errors import Refused
-from platecount.llm.execution import broadcast_if_small, checkpointed
+from platecount.execution import broadcast_if_small
+from platecount.llm.execution import checkpointed
 from platecount.llm.words import WORD, word_count
 
 _DRAW_BITS = 60

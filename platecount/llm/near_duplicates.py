@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import broadcast_if_small
 from platecount.llm import minhash
 from platecount.llm.arrays import (
     bounds_of,
@@ -30,10 +31,11 @@ from platecount.llm.arrays import (
     to_lists,
     whole_groups,
 )
-from platecount.llm.execution import broadcast_if_small, checkpointed
+from platecount.llm.execution import checkpointed
 from platecount.llm.minhash import Likeness
 from platecount.llm.tiles import Clusters, by_tile, deal_to_tiles, each_tile, partner_ranges
 from platecount.operators.components import connected_components
+from platecount.operators.joins import per_key
 
 # A document weighs its shingles plus a fixed share, so a block has at most 8 MB or 1,024 documents.
 BLOCK_WEIGHT = 1 << 20
@@ -55,11 +57,11 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = checkpointed(texts.mapInArrow(partial(_signatures, likeness=likeness), _SIGNATURES))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    first_ids = linkable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    with_first = linkable.join(first_ids, "set_key")
-    originals = with_first.where(F.col("doc_id") == F.col("first_id")).dropDuplicates(["set_key"])
+    first_ids = checkpointed(per_key(linkable, "set_key", F.min("doc_id").alias("doc_id")))
+    originals = linkable.join(first_ids, first_ids.columns).dropDuplicates(["set_key"])
 
-    copies = with_first.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    copies = linkable.join(first_ids.toDF("set_key", "b"), "set_key")
+    copies = copies.select(F.col("doc_id").alias("a"), "b")
     links = copies.unionByName(_links(texts, checkpointed(originals), likeness))
     roots = connected_components(links).toDF("doc_id", "root")
     return signed.join(roots, "doc_id", "left").select(
@@ -112,9 +114,8 @@ def _links(texts: DataFrame, originals: DataFrame, likeness: Likeness) -> DataFr
         (F.col("n_shingles") + _ROW_WEIGHT).alias("weight"),
         F.posexplode("buckets").alias("band", "group"),
     )
-    buckets = banded.groupBy("group").agg(
-        F.count("*").alias("size"), (F.sum("weight") > 2 * BLOCK_WEIGHT).alias("crowded")
-    )
+    crowded = (F.sum("weight") > 2 * BLOCK_WEIGHT).alias("crowded")
+    buckets = per_key(banded, "group", F.count("*").alias("size"), crowded)
     members = checkpointed(banded.join(buckets.where(F.col("size") > 1).drop("size"), "group"))
     sets = _full_sets(texts, members.select("doc_id").distinct(), likeness)
 
@@ -158,7 +159,7 @@ def _match_pivots(crowded: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
         return pa.array(verdicts, pa.bool_())
 
     typical = crowded.join(crowded.groupBy("doc_id").count(), "doc_id")
-    pivots = typical.groupBy("group").agg(F.max(F.struct("count", "doc_id")).doc_id.alias("pivot"))
+    pivots = per_key(typical, "group", F.max(F.struct("count", "doc_id")).doc_id.alias("pivot"))
     proposed = checkpointed(crowded.join(pivots, "group").select("group", "doc_id", "pivot"))
     confirmed = (
         proposed.select("doc_id", "pivot")

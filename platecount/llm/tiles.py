@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platecount.execution import distribute
 from platecount.llm.arrays import owners, run_bounds, whole_groups
+from platecount.operators.joins import per_key
 
 # A tile's rows are sorted by side. BOTH is compared with all later rows, and LEFT with all RIGHT.
 BOTH, LEFT, RIGHT = range(3)
@@ -28,7 +29,9 @@ def deal_to_tiles(members: DataFrame, key: str, block_weight: int) -> DataFrame:
     """
     passive, total = F.col("passive"), F.sum("weight")
     active = F.sum(F.when(~passive, F.col("weight")))
-    sizes = members.groupBy("group").agg(
+    sizes = per_key(
+        members,
+        "group",
         (total <= 2 * block_weight).alias("small"),
         F.ceil(active / block_weight).alias("active_blocks"),
         F.ceil((total - active) / block_weight).alias("passive_blocks"),

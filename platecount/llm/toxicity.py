@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platecount.execution import broadcast_if_small
 from platecount.llm.arrays import chunks, owners, row_sums
 from platecount.llm.bigrams import Bigrams, continuation, pair_keys
 from platecount.llm.counting import tally
-from platecount.llm.execution import broadcast_if_small, checkpointed, sample_of
+from platecount.llm.execution import checkpointed, sample_of
 from platecount.llm.words import Words
 
 THRESHOLD = 0.7
