@@ -47,8 +47,8 @@ class Crf:
             came_from.append((to_off[1] > to_off[0], to_on[1] > to_on[0]))
             off, on = max(to_off), max(to_on) + score
         labels = [on > off]
-        for choices in reversed(came_from):
-            labels.append(choices[labels[-1]])
+        for before_off, before_on in reversed(came_from):
+            labels.append(before_on if labels[-1] else before_off)
         return labels[::-1]
 
 

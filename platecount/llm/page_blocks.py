@@ -29,7 +29,7 @@ _ENDED_BY = {
 }
 # Elements that say what a region of a page is for, and those that merely group blocks.
 _LANDMARKS = frozenset("article aside button dialog footer form main menu nav".split())
-_CONTAINERS = _LANDMARKS | {"body", "div", "section"}
+_CONTAINERS = _LANDMARKS | {"div", "section", "td"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
@@ -37,12 +37,14 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*>?)",
     re.DOTALL,
 )
+_NO_CHARACTER = re.compile(r"&#[0-9]{100,};?")  # too many digits for Python to convert
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]{2,}(?![a-z])")
 _HIDDEN = re.compile(r"hidden=|aria-hidden=.?true|style=.*display:\s*none", re.DOTALL)
 
-# Words that are typical of notices, adverts, footers and the headings of comments.
+# Words that are typical of notices, adverts, footers and the headings of comments. In a long text
+# they mean little, but for a leading sign.
 _STOCK_WORDS = re.compile(
     "©|advertis|comment|cookie|newsletter|privacy|related|repl[iy]|rights reserved|share|sponsor"
     "|subscri"
@@ -87,7 +89,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
     blocks, previous, heading, past_title = [], None, None, False
     for text, linked_chars, (tag, ancestry, container) in leaves:
-        stock = len(text) <= _STOCK_TEXT_CHARS and _STOCK_WORDS.search(text.lower())
+        stock = _STOCK_WORDS.search(text.lower() if len(text) <= _STOCK_TEXT_CHARS else text[0])
         stock_word = stock[0] if stock else None
         if tag in _HEADINGS:
             heading = stock_word if tag != "h1" and text.count(" ") < 3 else None
@@ -120,7 +122,7 @@ def _leaves(html: str) -> list[_Leaf]:
     while True:
         found = _MARKUP.search(html, place)
         if text := html[place : found.start() if found else None]:
-            parts.append(unescape(text))
+            parts.append(unescape(_NO_CHARACTER.sub("\ufffd", text)) if "&" in text else text)
             if in_link:
                 linked_chars += len(parts[-1].strip())
         closing, tag, attributes = found.groups("") if found else ("/", "html", "")
@@ -133,7 +135,7 @@ def _leaves(html: str) -> list[_Leaf]:
             return leaves
         place = found.end()
 
-        if tag not in _BLOCK_TAGS or tag == "hr":
+        if tag not in _BLOCK_TAGS or tag in ("body", "hr", "html"):
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
             elif tag == "br":
@@ -145,7 +147,7 @@ def _leaves(html: str) -> list[_Leaf]:
                 if stack[-1].tag == ended:
                     open_tags[stack.pop().tag] -= 1
             container = place if tag in _CONTAINERS else stack[-1].container
-            names = _names(attributes) if attributes and tag not in ("html", "body") else ()
+            names = _names(attributes) if attributes else ()
             stack.append(_Element(tag, _ancestry(stack[-1].ancestry, tag, names), container))
             open_tags[tag] += 1
         elif depth := open_tags[tag]:

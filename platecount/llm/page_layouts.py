@@ -11,7 +11,8 @@ from random import Random
 
 # How sites commonly mark each region: an element, or a class or id on a generic one.
 _MARKS = {
-    "frame": ".page .wrapper .container .site .layout .row .inner .main .content .col main div",
+    "frame": ".page .wrapper .container .site .layout .row .inner .main .content .col main div "
+    ".has-sidebar .with-sidebar .no-sidebar .with-comments .has-ads",
     "article": "article article article article main article.post article.story .post .content "
     ".article .entry-content .article-body .post-content .story .main-content .text div",
     "body": ".body .entry-content .article-body .post-body .text .content .section section div",
@@ -31,6 +32,12 @@ _MARKS = {
     ".contentinfo",
 }
 
+# Words that are added to the names of all kinds of region, and so say nothing about them.
+_NEUTRAL_WORDS = (
+    "area article block body box container content inner item list main page post section site text "
+    "wrap wrapper"
+).split()
+
 # Stock phrases of page furniture.
 _PHRASES = {
     "sidebar": ("Related articles", "Related", "Most read"),
@@ -49,13 +56,19 @@ class Layout:
     def __init__(self, prose: Sequence[str], seed: int):
         self._prose, self._random = prose, Random(seed)
         self._main: list[str] = []
+        body = self._several(lambda: self._content("p"), 3) if self._chance(0.05) else self._site()
+        self.html = f"<html><body>{body}</body></html>"
+        self.main_text = "\n\n".join(self._main)
+
+    def _site(self) -> str:
         before = self._some(self._notice, self._header, self._menu, self._advert, self._form)
-        middle = self._some(self._sidebar, self._advert, chance=0.25) + self._article()
+        middle = self._some(self._sidebar, self._advert, chance=0.25)
+        middle += self._some(self._article, chance=0.97)
         middle += self._some(self._sharing, self._comments, self._sidebar, self._advert, self._form)
+        if self._chance(0.06):
+            middle = f"<table><tr><td>{self._links()}</td><td>{middle}</td></tr></table>"
         after = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        body = self._framed(before + self._framed(middle) + after)
-        self.html = f"<html><body>{body}</body></html>"
-        self.main_text = "\n\n".join(self._main)
+        return self._framed(before + self._framed(middle) + after)
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -90,6 +103,8 @@ class Layout:
     def _wrap(self, region: str, inner: str) -> str:
         tag, _, name = self._random.choice(_MARKS[region].split()).partition(".")
         tag = tag or self._random.choice(("div", "div", "div", "section"))
+        if name and self._chance(0.3):
+            name += "-" + self._random.choice(_NEUTRAL_WORDS)
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _region(self, region: str, *choices: str, tag: str = "p") -> str:
@@ -135,6 +150,9 @@ class Layout:
         return self._region("comments", self._several(comment, 4), self._plain("p"), tag="h3")
 
     def _footer(self) -> str:
+        if self._chance(0.1):
+            tag = self._random.choice(("p", "div"))
+            return f"<{tag}>© {escape(self._words(20))}</{tag}>"
         links = self._links() + self._plain("p", 20)
         return self._region("footer", f"© {escape(self._words())}", self._plain("p"), links)
 
@@ -171,4 +189,5 @@ class Layout:
         body = self._several(self._passage, self._random.choice((1, 4, 12, 20)))
         body = self._wrap("body", body) if self._chance(0.3) else body
         ending = self._some(self._sharing, self._comments, self._footer, self._sidebar, chance=0.12)
-        return self._wrap("article", title + body + ending)
+        whole = title + body + ending
+        return whole if self._chance(0.05) else self._wrap("article", whole)
