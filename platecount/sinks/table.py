@@ -7,7 +7,8 @@ at a time; a second one fails instead of losing rows.
 
 Rows are laid out by a key, usually the market. A folder per market would mean millions of tiny
 files, so the key is hashed into a fixed number of bucket folders and files are sorted by it.
-Reading one market opens one bucket, and Parquet's statistics skip the other markets in it.
+Reading one market opens one bucket, and Parquet's statistics skip the other markets in it. A table
+that changes a month at a time also has a folder per month, so a change leaves the others alone.
 """
 
 from __future__ import annotations
@@ -23,29 +24,36 @@ from platecount.operators.joins import drop_members, keep_members
 from platecount.sinks.files import Folder
 from platecount.sinks.versions import NO_BATCH, Version, VersionLog
 
-# Buckets of a new table; by default one per core of the cluster that creates it.
+# Buckets of a table that is new, replaced or compacted. Aim at a few GB each.
 BUCKETS_SETTING = "spark.platecount.buckets"
+_DEFAULT_BUCKETS = 8
+
+# Its months already cut a monthly table into about so many parts, so it needs fewer buckets.
+_USUAL_MONTHS = 128
 
 # With spare partitions, a few buckets seldom land in the same one. Empty ones cost nothing.
 _FEWEST_WRITE_PARTITIONS = 128
 
 # Standard CSV that keeps padding, quotes and line breaks, and tells an empty text from a null.
-_CSV = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-_READ_OPTIONS = {"parquet": {}, "csv": _CSV | {"multiLine": "true", "nullValue": "\0null\0"}}
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": CSV_OPTIONS | {"multiLine": "true", "nullValue": "\0null\0"},
+}
 
 
 class Table:
     """Parquet or CSV files under ``path``.
 
-    ``key`` and ``file_format`` say how to lay out a table that is new or replaced as a whole; one
-    that exists remembers its own. Without a key, rows are written as they lie, with no shuffle.
+    ``key``, ``file_format`` and ``by_month`` say how to lay out a table that is new or replaced as
+    a whole; one that exists remembers its own. Without a key, rows are written with no shuffle.
     """
 
     def __init__(
@@ -54,11 +62,13 @@ class Table:
         path: str,
         key: str | None = "country",
         file_format: str = "parquet",
+        by_month: bool = False,
     ):
         self.spark = spark
         self.path = path
         self._key = key
         self._file_format = file_format
+        self._by_month = by_month
         self._versions = VersionLog(spark, path)
 
     def exists(self) -> bool:
@@ -81,10 +91,10 @@ class Table:
         """What replaced and failed writes have left. It may be deleted while no job is running."""
         version, data = self._versions.current(), Folder(self.spark, f"{self.path}/data")
         used = set(version.folders)
-        partly_used = {name.rpartition("/")[0] for name in used}
+        partly_used = {"/".join(name.split("/")[:2]) for name in used} - used
         written = []
         for name in (f"data/{write}" for write in data.names()):
-            written += self._bucket_folders(name) if name in partly_used else [name]
+            written += self._parts(version, name) if name in partly_used else [name]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def read(self) -> DataFrame:
@@ -146,7 +156,7 @@ class Table:
         """Put ``rows`` in place of all stored rows that match ``groups`` in its columns.
 
         Every row must belong to one of the groups, and a group without rows is emptied. Only the
-        buckets that hold a group are rewritten.
+        buckets and months that hold a group are rewritten.
         """
         version = self._current_or_blank(rows)
         outdated = self._folders_holding(version, groups)
@@ -156,25 +166,34 @@ class Table:
         self._versions.commit(version, untouched + self._save(version, rows), batch_id)
 
     def compact(self) -> None:
-        """Rewrite the same rows in one go, to merge the small files that many appends leave."""
+        """Rewrite the same rows: merge the files of many appends, and adopt the set buckets."""
         version = self._versions.current()
-        self._versions.commit(version, self._save(version, self._load(version, version.folders)))
+        resized = replace(version, buckets=self._buckets(version.by_month))
+        self._versions.commit(resized, self._save(resized, self._load(version, version.folders)))
 
     def _current_or_blank(self, rows: DataFrame) -> Version:
         return self._versions.current() if self.exists() else self._blank(rows)
 
     def _blank(self, rows: DataFrame) -> Version:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-        return Version(rows.schema.jsonValue(), self._file_format, self._key, buckets)
+        layout = self._key, self._buckets(self._by_month), self._by_month
+        return Version(rows.schema.jsonValue(), self._file_format, *layout)
+
+    def _buckets(self, by_month: bool) -> int:
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        return -(-buckets // _USUAL_MONTHS) if by_month else buckets
 
     def _folders_holding(self, version: Version, groups: DataFrame) -> list[str]:
-        if not version.folders or version.key not in groups.columns:
+        known = _partitions(version, groups.columns)
+        if not version.folders or not known:
             return version.folders
-        # At most one number per bucket is collected, however many groups there are.
-        buckets = groups.select(_bucket(version)).distinct().collect()
-        wanted = {f"bucket={row.bucket}" for row in buckets}
-        return [name for name in version.folders if name.rpartition("/")[2] in wanted]
+        # At most one row per month and bucket is collected, however many groups there are.
+        parts = (F.concat(F.lit(f"{name}="), value) for name, value in known.items())
+        wanted = set(map(tuple, groups.select(*parts).distinct().collect()))
+
+        def known_parts(folder: str) -> tuple[str, ...]:
+            return tuple(part for part in folder.split("/") if part.partition("=")[0] in known)
+
+        return [folder for folder in version.folders if known_parts(folder) in wanted]
 
     def _load(self, version: Version, folders: list[str]) -> DataFrame:
         if not folders:
@@ -197,17 +216,27 @@ class Table:
             rows.select(*schema.names).write.save(path, version.file_format, **options)
             return [name]
         # Rebalancing gathers a bucket into few files, yet splits a dominant key over many tasks.
+        partitions = _partitions(version, schema.names)
         (
-            rows.select(*schema.names, _bucket(version))
-            .hint("rebalance", max(version.buckets, _FEWEST_WRITE_PARTITIONS), "bucket")
-            .sortWithinPartitions("bucket", version.key)
-            .write.save(path, version.file_format, partitionBy="bucket", **options)
+            rows.select(*schema.names)
+            .withColumns(partitions)
+            .hint("rebalance", max(version.buckets, _FEWEST_WRITE_PARTITIONS), *partitions)
+            .sortWithinPartitions(*partitions, version.key)
+            .write.save(path, version.file_format, partitionBy=list(partitions), **options)
         )
-        return self._bucket_folders(name)
-
-    def _bucket_folders(self, name: str) -> list[str]:
-        return [f"{name}/{bucket}" for bucket in Folder(self.spark, f"{self.path}/{name}").names()]
-
-
-def _bucket(version: Version) -> Column:
-    return F.pmod(F.xxhash64(version.key), F.lit(version.buckets)).cast("int").alias("bucket")
+        return self._parts(version, name)
+
+    def _parts(self, version: Version, name: str) -> list[str]:
+        pattern = "month=*/bucket=*" if version.by_month else "bucket=*"
+        parts = Folder(self.spark, f"{self.path}/{name}").matching(pattern)
+        return [f"{name}/{part}" for part in parts]
+
+
+def _partitions(version: Version, columns: Sequence[str]) -> dict[str, Column]:
+    """The table's levels of folders that can be worked out from ``columns``."""
+    levels = {}
+    if version.by_month and "reg_month" in columns:
+        levels["month"] = F.coalesce(F.date_format("reg_month", "yyyy-MM"), F.lit("none"))
+    if version.key in columns:
+        levels["bucket"] = F.pmod(F.xxhash64(version.key), F.lit(version.buckets)).cast("string")
+    return levels

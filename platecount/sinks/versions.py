@@ -21,6 +21,7 @@ class Version:
     file_format: str
     key: str | None
     buckets: int
+    by_month: bool = False
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batch_id: int = NO_BATCH

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from platecount.session import new_shared_folder
 from platecount.sinks.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables under ``root``.
@@ -18,6 +22,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_shared_folder(spark, "warehouse")).rstrip("/")
+        if not root:
+            logger.info("no out_dir was given, so this run writes to %s", self.root)
 
     def path(self, name: str) -> str:
         """Where the table or folder ``name`` lies."""
@@ -27,13 +33,18 @@ class Warehouse:
         """A table of Parquet files, laid out so that one ``key`` can be read without the others."""
         return Table(self.spark, self.path(name), key)
 
+    def monthly(self, name: str) -> Table:
+        """A table of markets that changes a month at a time, and so has a folder for each."""
+        return Table(self.spark, self.path(name), by_month=True)
+
     def log(self, name: str) -> Table:
         """A narrow table under ``logs`` that records what runs did, and is always read whole."""
         return self.table(f"logs/{name}", key=None)
 
-    def dataset(self, name: str) -> Table:
-        """A download under ``datasets``: CSV files with a header, which read back unchanged."""
-        return Table(self.spark, self.path(f"datasets/{name}"), None, "csv")
+    def dataset(self, name: str, country: str | None = None) -> Table:
+        """CSV files with a header under ``datasets``. One market's leave those of all alone."""
+        folder = "datasets" if country is None else f"datasets/markets/{country.lower()}"
+        return Table(self.spark, self.path(f"{folder}/{name}"), None, "csv")
 
     def exports(self, name: str) -> Table:
         """Such CSV files under ``exports``, laid out by the request that they answer."""

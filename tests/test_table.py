@@ -52,6 +52,22 @@ def test_replacing_a_market_rewrites_only_its_bucket(spark, table):
     assert table.unused_folders() == [rewritten]
 
 
+def test_a_monthly_table_reads_and_rewrites_only_the_months_named(spark, out_dir, setting):
+    setting("spark.platecount.buckets", "256")
+    table = Warehouse(spark, out_dir).monthly("figures")
+    months = [month("2023-01"), month("2023-02")]
+    table.overwrite(frame(spark, country=MARKETS * 2, reg_month=sorted(months * 12), n=[1] * 24))
+    before = set(table.folders())
+    changed = frame(spark, country=["mc"], reg_month=months[1:], n=[2])
+    assert len(before) == 4
+    assert len(table.read_groups(changed.select("reg_month")).inputFiles()) == 2
+    table.replace_groups(changed, changed.drop("n"))
+    [rewritten] = before - set(table.folders())
+    assert "month=2023-02" in rewritten
+    assert table.unused_folders() == [rewritten]
+    assert_rows(table.lookup("mc"), [("mc", months[0], 1), ("mc", months[1], 2)])
+
+
 def test_compacting_merges_files_and_keeps_the_rows(spark, table):
     n_files = len(table.read().inputFiles())
     table.append(table.read())
