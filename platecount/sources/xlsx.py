@@ -5,11 +5,10 @@ from __future__ import annotations
 import posixpath
 import re
 import sys
-import zlib
 from collections.abc import Iterator
 from io import BytesIO
-from xml.etree.ElementTree import Element, ParseError, fromstring
-from zipfile import BadZipFile, ZipFile
+from xml.etree.ElementTree import Element, fromstring
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,18 +22,6 @@ _ADDRESS = re.compile(r"([A-Z]{1,3})[0-9]+")
 _ESCAPE = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _LAST_ROW = 2**20
 
-# What reading a cut-off, encrypted or otherwise broken archive can raise.
-_DAMAGE = (
-    BadZipFile,
-    EOFError,
-    LookupError,
-    OSError,
-    ParseError,
-    RuntimeError,
-    ValueError,
-    zlib.error,
-)
-
 Row = tuple[int, list[str | None]]
 
 
@@ -51,7 +38,7 @@ def last_sheet(body: bytes | None) -> list[Row] | None:
     try:
         with ZipFile(BytesIO(body)) as archive:
             return list(_rows(*_open_last_sheet(archive)))
-    except _DAMAGE:
+    except Exception:  # every codec has errors of its own, and one file must not stop a run
         return None
 
 
