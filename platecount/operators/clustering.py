@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 _STARTS = 12
-_MOST_PASSES = 30
+
+# Passes go on until one lowers the cost by less than this share, so they always come to an end.
 _LEAST_GAIN = 0.005
+
 _FIXED_POINT = "decimal(38, 9)"
 
 Centres = list[list[float]]
@@ -41,7 +43,7 @@ def cluster(rows: DataFrame, key: str, features: Sequence[str], k: int) -> DataF
     if not starts:
         return rows.withColumn("cluster", F.lit(1))
     nearest, cost = _nearest(features, k), float("inf")
-    for _ in range(_MOST_PASSES):
+    while True:
         attempts = _assign(rows, features, nearest, starts)
         best = min(attempts, key=lambda attempt: attempt.cost)
         if best.cost >= cost * (1 - _LEAST_GAIN):

@@ -31,9 +31,12 @@ _LOWER, _UPPER = np.array(list(BOUNDS.values())).T
 _GRID_SLOPES = _UPPER[1] * np.linspace(0, 1, 24) ** 2
 _GRID_MIDPOINTS = np.linspace(_LOWER[2], _UPPER[2], 181)
 _SLOPE_BANDS = 4
-_STEPS = 30
 _MARKETS_AT_ONCE = 32
 
+# A curve has converged when a step changes its squared error by less than this share.
+_TOLERANCE = 1e-8
+_MOST_STEPS = 20_000
+
 
 def fit_saturation(points: DataFrame) -> DataFrame:
     """The best curve and its ``rmse`` for each market with enough smoothed shares."""
@@ -101,11 +104,17 @@ def _descend(curves: np.ndarray, t: np.ndarray, seen: np.ndarray, share: np.ndar
 
     curves, error = settle(curves)
     damping = np.full(error.shape, 1e-3)
-    for _ in range(_STEPS):
+    is_moving = np.ones(error.shape, bool)
+    for _ in range(_MOST_STEPS):
         tried, tried_error = settle(curves + _step(curves, damping, t, seen, share))
-        is_better = tried_error < error
+        is_better = is_moving & (tried_error < error)
+        is_moving &= abs(tried_error - error) > _TOLERANCE * (error + _TOLERANCE)
         curves[is_better], error[is_better] = tried[is_better], tried_error[is_better]
-        damping = np.where(is_better, np.maximum(damping / 5, 1e-12), damping * 5)
+        damping = np.clip(np.where(is_better, damping / 5, damping * 5), 1e-12, 1e30)
+        if not is_moving.any():
+            break
+    else:
+        raise ArithmeticError(f"an S-curve has not converged after {_MOST_STEPS} steps")
 
     best = np.arange(len(curves)), error.argmin(axis=1)
     return np.column_stack([curves[best], np.sqrt(error / seen.sum(-1))[best]])

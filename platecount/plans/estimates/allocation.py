@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_WEIGHT = 0.01
 
 _TOLERANCE = 1e-13
-_MOST_SWEEPS = 5000
+_MOST_SWEEPS = 100_000
 
 
 def allocate(make_totals: DataFrame, fuel_totals: DataFrame, facts: DataFrame) -> DataFrame:
@@ -101,6 +101,6 @@ def balance(weights: np.ndarray, row_sums: np.ndarray, column_sums: np.ndarray)
         row_factors = row_sums / (table @ column_factors)
         correction = wanted / (row_factors @ table * column_factors)
         if abs(correction - 1).max() < _TOLERANCE:
-            break
+            return (table * np.outer(row_factors, column_factors)).ravel()
         column_factors = column_factors * correction
-    return (table * np.outer(row_factors, column_factors)).ravel()
+    raise ArithmeticError(f"a make-by-fuel table is not balanced after {_MOST_SWEEPS} sweeps")
