@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -41,6 +42,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Let a local session's Python workers import the library, even if it isn't installed.
+
+    On a cluster, install it on the executors or pass it with ``--py-files``.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        root = str(Path(__file__).resolve().parents[1])
+        spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors can reach, which from now on also takes checkpoints.
 
