@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from platecount.catalog import JOBS, Job
 from platecount.errors import Refused
+from platecount.plans.dashboard.downloads import fetch_download
 from platecount.plans.pages.publishing import PAGES, fetch_document
 from platecount.session import build_session
 from platecount.sinks.table import Table
@@ -25,17 +26,16 @@ _PARSERS = {str: str, int: int, date: date.fromisoformat}
 
 _OPTION_HELP = {
     "batches": "parts in which a backlog is worked off",
-    "country": "serve only this market",
+    "country": "only this market",
     "fuel": "the fuel to follow, in any case",
     "groups": "the most groups to form",
     "horizon": "months to project ahead",
     "k": "places in the ranking",
     "landing_dir": "read the files below LANDING_DIR/<country>/ instead of the release tables",
     "month": "month to load, 01 to 12",
-    "months_ago": "load the month that lies this many before the run date",
     "months_back": "numbers of latest observations to withhold",
     "n_years": "full years to compare",
-    "new_since": "rows loaded from this day on are new",
+    "new_since": "rows loaded from this day on are new, even if they were merged before",
     "out_dir": "the warehouse to write to and to continue from",
     "run_date": "the day that the run stands for",
     "thresholds": "shares in percent, between 0 and 100",
@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("platecount").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (Refused, FileNotFoundError) as refusal:
+    except (Refused, FileExistsError, FileNotFoundError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return EXIT_REFUSED
     return 0
@@ -77,6 +77,12 @@ def build_parser() -> ArgumentParser:
     page.add_argument("country")
     page.set_defaults(run=_print_page)
 
+    download = commands.add_parser("download", help=inspect.getdoc(_write_download))
+    download.add_argument("out_dir", help="the warehouse that export_downloads has written to")
+    download.add_argument("request_id", type=int)
+    download.add_argument("file", help="the CSV file to create")
+    download.set_defaults(run=_write_download)
+
     for name, run in (("compact", _compact), ("unused", _print_unused)):
         command = commands.add_parser(name, help=inspect.getdoc(run))
         command.add_argument("table", help="the table's folder")
@@ -129,6 +135,15 @@ def _print_page(arguments: Namespace) -> None:
     print(fetch_document(page, Warehouse(build_session(), arguments.out_dir), arguments.country))
 
 
+def _write_download(arguments: Namespace) -> None:
+    """Write one request's CSV file, and print the name under which to offer it."""
+    warehouse = Warehouse(build_session(), arguments.out_dir)
+    name, lines = fetch_download(warehouse, arguments.request_id)
+    with open(arguments.file, "x", encoding="utf-8", newline="") as file:
+        file.writelines(lines)
+    print(name)
+
+
 def _compact(arguments: Namespace) -> None:
     """Merge the small files of a table that has had many appends."""
     Table(build_session(), arguments.table).compact()

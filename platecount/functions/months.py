@@ -53,6 +53,11 @@ def shift_month(moment: Column, months: int) -> Column:
     return F.add_months(F.trunc(moment.cast("date"), "month"), months)
 
 
+def month_label(month: Column, in_words: bool = False) -> Column:
+    """A month as ``2023-03``, or in English words as ``Mar 2023``."""
+    return F.date_format(month, "MMM yyyy" if in_words else "yyyy-MM")
+
+
 def expected_month(as_of: Column) -> Column:
     """The newest month that can have been published at ``as_of``: the one before."""
     return shift_month(as_of, -1)

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from platecount.execution import with_known_size
 from platecount.functions.months import is_released
-from platecount.operators.joins import keep_members
+from platecount.operators.aggregates import sum_by
+
+# Into how many tasks the fact rows of one market's latest month may be split.
+_SALTS = 16
 
 
 def since(rows: DataFrame, start: date) -> DataFrame:
@@ -22,20 +24,31 @@ def released_periods(rows: DataFrame, as_of: Column) -> DataFrame:
     return rows.where(is_released(F.col("reg_month"), as_of))
 
 
+def arrived_by(rows: DataFrame, moment: str, day: date | None) -> DataFrame:
+    """The rows whose ``moment`` is on or before ``day``; all of them without a day."""
+    return rows if day is None else rows.where(F.to_date(moment) <= F.lit(day))
+
+
 def last_update(rows: DataFrame) -> DataFrame:
     """Each market's ``latest_month``."""
     return rows.groupBy("country").agg(F.max("reg_month").alias("latest_month"))
 
 
-def latest_snapshot(rows: DataFrame, dated_by: DataFrame | None = None) -> DataFrame:
-    """The rows of each market's latest month, or of its latest month in ``dated_by``."""
-    latest = with_known_size(last_update(rows if dated_by is None else dated_by))
-    return keep_members(rows, latest.withColumnRenamed("latest_month", "reg_month"))
+def latest_snapshot(facts: DataFrame, *keys: Column | str) -> DataFrame:
+    """``registrations`` by ``keys`` in each market's latest month, from one scan of the facts.
+
+    A task shuffles only the rows of the latest month that it has seen of each market.
+    """
+    candidates = in_latest_month(facts, F.pmod(F.xxhash64("make"), F.lit(_SALTS)))
+    return in_latest_month(sum_by(candidates, "country", "reg_month", *keys))
+
 
+def in_latest_month(rows: DataFrame, *apart: Column | str) -> DataFrame:
+    """The rows of the latest month of each market, or of each group that is kept ``apart`` in it.
 
-def in_latest_month(monthly: DataFrame) -> DataFrame:
-    """:func:`latest_snapshot` for aggregates, in one pass. Each task keeps only its own latest."""
-    ranked = monthly.withColumn("recency", F.rank().over(_latest_first()))
+    Spark drops the earlier months inside each task, before the shuffle.
+    """
+    ranked = rows.withColumn("recency", F.rank().over(_latest_first(*apart)))
     return ranked.where(F.col("recency") == 1).drop("recency")
 
 
@@ -49,5 +62,5 @@ def recent_periods(monthly: DataFrame, n: int) -> DataFrame:
     return monthly.withColumn("periods_back", periods_back()).where(F.col("periods_back") < n)
 
 
-def _latest_first() -> WindowSpec:
-    return Window.partitionBy("country").orderBy(F.desc("reg_month"))
+def _latest_first(*apart: Column | str) -> WindowSpec:
+    return Window.partitionBy("country", *apart).orderBy(F.desc("reg_month"))

@@ -43,6 +43,12 @@ def scurve_projection(facts: DataFrame, window: int = WINDOW, horizon: int = HOR
     return chart_lines(_all_curves(facts, window), ["country"], horizon)
 
 
+def world_projection(world: DataFrame, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+    """The world's part of :func:`scurve_projection`, from its stored series."""
+    fitted = fit_curves(smoothed_shares(pack_observations(world), window))
+    return chart_lines(fitted, ["country"], horizon)
+
+
 def scurve_backtest(
     facts: DataFrame, months_back: Sequence[int], window: int = WINDOW, horizon: int = HORIZON
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Entry points for adoption series, curves and market comparisons."""
+"""Entry points for adoption series, curves and market comparisons.
+
+A job that takes a ``country`` reads and returns only that market's rows if one is named.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +9,26 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platecount.defaults import BEV, HORIZON, RUN_DATE, WINDOW
+from platecount.defaults import BEV, HORIZON, RUN_DATE, WINDOW, WORLD
 from platecount.plans.adoption import curves, markets, saturation, series
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import scan_registrations
+from platecount.sources.tables import market_code, scan_market, scan_registrations
 
 _BACKTESTS = (0, 6, 12, 24, 36)
 _CROSSINGS = (25, 50, 75, 90)
 
 
-def adoption_series(spark: SparkSession, data_dir: str, fuel: str = BEV) -> DataFrame:
+def adoption_series(
+    spark: SparkSession, data_dir: str, fuel: str = BEV, country: str | None = None
+) -> DataFrame:
     """Sum each market's battery-electric and total registrations by month.
 
     This is the input of all adoption curves. It starts in 2018, and leaves out the months without a
     row of the fuel instead of reading them as 0.
     """
-    return series.adoption_series(scan_registrations(spark, data_dir), fuel)
+    return series.adoption_series(scan_market(spark, data_dir, country), fuel)
 
 
 def world_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,14 +59,21 @@ def adoption_milestones(spark: SparkSession, data_dir: str, window: int = WINDOW
 
 
 def scurve_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: int = WINDOW,
+    country: str | None = None,
 ) -> DataFrame:
     """Fit an S-curve to every market and to the world, and store the parameters.
 
     The log-odds of the smoothed battery-electric share are regressed on months since January 2018,
-    so ``slope`` is the speed of adoption. A curve needs three shares between 0 and 100.
+    so ``slope`` is the speed of adoption. A curve needs three shares between 0 and 100. The fit
+    of a single market is only returned.
     """
-    fits = curves.scurve_fit(scan_registrations(spark, data_dir), window)
+    fits = curves.scurve_fit(_curve_facts(spark, data_dir, country), window)
+    if country is not None:
+        return _only(fits, country)
     return curves.fit_table(Warehouse(spark, out_dir)).overwrite(fits)
 
 
@@ -70,14 +83,21 @@ def scurve_projection(
     out_dir: str | None = None,
     window: int = WINDOW,
     horizon: int = HORIZON,
+    country: str | None = None,
 ) -> DataFrame:
     """Export the observed, fitted and projected share of every market and the world as CSV.
 
     ``kind`` is 'observed' for the smoothed shares, 'fit' for the curve over their span, and
-    'projection' for the ``horizon`` months that follow.
+    'projection' for the ``horizon`` months that follow. The ``world`` alone is drawn from its
+    stored series, if ``out_dir`` has one.
     """
-    lines = curves.scurve_projection(scan_registrations(spark, data_dir), window, horizon)
-    return Warehouse(spark, out_dir).dataset("scurve_projection").overwrite(lines)
+    warehouse = Warehouse(spark, out_dir)
+    world = series.world_table(warehouse)
+    if _is_world(country) and world.exists():
+        lines = curves.world_projection(world.read(), window, horizon)
+    else:
+        lines = curves.scurve_projection(_curve_facts(spark, data_dir, country), window, horizon)
+    return warehouse.dataset("scurve_projection", country).overwrite(_only(lines, country))
 
 
 def scurve_crossings(
@@ -86,14 +106,15 @@ def scurve_crossings(
     thresholds: Sequence[int] = _CROSSINGS,
     window: int = WINDOW,
     horizon: int = HORIZON,
+    country: str | None = None,
 ) -> DataFrame:
     """Date when the curve of each market and of the world reaches 25, 50, 75 and 90 percent.
 
     This is what people read off the projection. A curve that doesn't rise, or doesn't get there
     within ``horizon`` months after its last observation, gives no date.
     """
-    facts = scan_registrations(spark, data_dir)
-    return curves.scurve_crossings(facts, thresholds, window, horizon)
+    facts = _curve_facts(spark, data_dir, country)
+    return _only(curves.scurve_crossings(facts, thresholds, window, horizon), country)
 
 
 def scurve_backtest(
@@ -103,15 +124,16 @@ def scurve_backtest(
     months_back: Sequence[int] = _BACKTESTS,
     window: int = WINDOW,
     horizon: int = HORIZON,
+    country: str | None = None,
 ) -> DataFrame:
     """Export the projections that would have been made without the latest observations as CSV.
 
     Laid over each other, they show how stable a market's projection has been. ``cutoff`` is the
     last month that a curve has seen.
     """
-    facts = scan_registrations(spark, data_dir)
+    facts = scan_market(spark, data_dir, country)
     lines = curves.scurve_backtest(facts, months_back, window, horizon)
-    return Warehouse(spark, out_dir).dataset("scurve_backtest").overwrite(lines)
+    return Warehouse(spark, out_dir).dataset("scurve_backtest", country).overwrite(lines)
 
 
 def scurve_backtest_errors(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
@@ -163,3 +185,16 @@ def adoption_peer_groups(
 
 def _shares(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
     return series.market_shares(scan_registrations(spark, data_dir), window)
+
+
+def _is_world(country: str | None) -> bool:
+    return country is not None and market_code(country) == WORLD
+
+
+def _curve_facts(spark: SparkSession, data_dir: str, country: str | None) -> DataFrame:
+    return scan_market(spark, data_dir, None if _is_world(country) else country)
+
+
+def _only(rows: DataFrame, country: str | None) -> DataFrame:
+    """Leave out the world of a single market's facts, or the markets that make up the world."""
+    return rows if country is None else rows.where(F.col("country") == market_code(country))

@@ -10,23 +10,22 @@ from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures
 from platecount.operators.joins import concat_results, keep_members, map_labels
-from platecount.plans.loads import histories, sheets, workbooks
+from platecount.plans.loads import histories, sheets
 from platecount.sources import wide_csv
 from platecount.sources.outcomes import Outcome
 
 
-def feed_health(wide_releases: DataFrame, workbook_releases: DataFrame) -> DataFrame:
-    """Per feed and market, how its fetches have fared and what became of the last one."""
+def feed_health(wide_runs: DataFrame, workbook_runs: DataFrame) -> DataFrame:
+    """From the two run logs, how each market's fetches have fared and what became of the last."""
     is_good = F.col("outcome") == Outcome.UPDATED
     first_failure = F.when(blocks.is_sound("make"), F.col("fuel_outcome"))
-    of_workbooks = (
-        blocks.block_outcomes(workbooks.mark_workbooks(workbook_releases), workbooks.RELEASE)
-        .withColumn("outcome", first_failure.otherwise(F.col("make_outcome")))
-        .withColumnRenamed("reg_month", "latest_month")
-    )
+    of_workbooks = {
+        "feed": F.lit("workbook"),
+        "outcome": first_failure.otherwise(F.col("make_outcome")),
+        "latest_month": F.col("reg_month"),
+    }
     verdicts = concat_results(
-        wide_csv.judge_releases(wide_releases).withColumn("feed", F.lit("wide")),
-        of_workbooks.withColumn("feed", F.lit("workbook")),
+        wide_runs.withColumn("feed", F.lit("wide")), workbook_runs.withColumns(of_workbooks)
     )
     return verdicts.groupBy("feed", "country").agg(
         F.count("*").alias("n_fetches"),

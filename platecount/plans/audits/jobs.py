@@ -10,8 +10,14 @@ from platecount.defaults import RUN_DATE
 from platecount.operators.coverage import covered_countries
 from platecount.operators.joins import keep_members
 from platecount.plans.audits import facts, feeds, revisions
+from platecount.plans.loads import histories, workbooks
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import read_releases, read_table, scan_registrations
+from platecount.sources.tables import (
+    read_releases,
+    read_table,
+    receive_releases,
+    scan_registrations,
+)
 from platecount.sources.wide_csv import find_faults
 
 
@@ -61,15 +67,20 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.volume_anomalies(scan_registrations(spark, data_dir))
 
 
-def feed_health(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def feed_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Show for each publisher how its last fetch ended, and when it last delivered a good file.
 
     This is the table to alert on. A workbook is good only if both its blocks are, and
-    ``latest_month`` is the newest month in any good file.
+    ``latest_month`` is the newest month in any good file. It is read off the run logs in
+    ``out_dir``, so only the fetches that these lack are opened.
     """
+    warehouse = Warehouse(spark, out_dir)
+    wide = receive_releases(warehouse, data_dir, "wide", landing_dir)
+    sheets = receive_releases(warehouse, data_dir, "workbook", landing_dir)
     return feeds.feed_health(
-        read_releases(spark, data_dir, "wide", landing_dir),
-        read_releases(spark, data_dir, "workbook", landing_dir),
+        histories.log_releases(wide, warehouse), workbooks.log_releases(sheets, warehouse)
     )
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platecount.execution import concurrently, materialize
 from platecount.operators.joins import concat_results
+from platecount.operators.periods import arrived_by
 from platecount.plans.adoption import curves, series
 from platecount.plans.audits.facts import market_freshness
 from platecount.plans.audits.feeds import reconcile_totals
@@ -23,7 +23,7 @@ from platecount.plans.makes import summary
 from platecount.plans.pages import publishing
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import SERVED_TABLE, read_releases, read_table
+from platecount.sources.tables import SERVED_TABLE, read_table, receive_releases
 
 logger = logging.getLogger(__name__)
 
@@ -50,7 +50,8 @@ class MonthlyClose:
         stages = [
             [self.load_wide_feed, self.load_workbook_feed],
             [self.refresh_served_table],
-            [self.rebuild_summaries, self.publish_pages, self.publish_datasets, self.audit],
+            [self.rebuild_summaries, self.publish_datasets, self.audit],
+            [self.publish_pages],
         ]
         reports = []
         for steps in stages:
@@ -59,49 +60,44 @@ class MonthlyClose:
 
     def load_wide_feed(self) -> list[Table]:
         """Archive and judge the new CSV histories, and refresh the markets whose file passed."""
-        warehouse = self.warehouse
-        with self._new_releases("wide") as releases:
-            log = histories.log_releases(releases, warehouse)
-            concurrently(
-                self.spark,
-                partial(archive.archive_raw, releases, "wide", warehouse),
-                partial(histories.quarantine_malformed, releases, log, warehouse),
-                partial(histories.refresh_histories, releases, log, warehouse),
-            )
+        warehouse, releases = self.warehouse, self._releases("wide")
+        if histories.load_log(warehouse).exists():
+            histories.drop_superseded(warehouse)
+        log = arrived_by(histories.log_releases(releases, warehouse), "fetched_at", self.run_date)
+        concurrently(
+            self.spark,
+            partial(archive.archive_raw, releases, "wide", warehouse),
+            partial(histories.quarantine_malformed, releases, log, warehouse),
+            partial(histories.refresh_histories, releases, log, warehouse),
+        )
         loaded = [histories.run_log(warehouse), histories.history_table(warehouse)]
         return self._file_tables("wide") + loaded
 
     def load_workbook_feed(self) -> list[Table]:
         """Archive and judge the new workbooks, and append their figures to both totals tables."""
         warehouse = self.warehouse
-        with self._new_releases("workbook") as releases:
+        with handling_once(self._releases("workbook"), warehouse, "workbook_close") as releases:
             marked, *_ = concurrently(
                 self.spark,
                 partial(materialize, workbooks.mark_workbooks(releases)),
                 partial(archive.archive_raw, releases, "workbook", warehouse),
                 partial(workbooks.start_totals, self.data_dir, warehouse, *workbooks.TOTALS),
             )
-            concurrently(
+            log, _ = concurrently(
                 self.spark,
-                partial(workbooks.validate_releases, releases, marked, warehouse),
+                partial(workbooks.log_outcomes, marked, warehouse),
                 partial(workbooks.load_blocks, marked, self._input("fuel_labels"), warehouse),
             )
-        loaded = [workbooks.run_log(warehouse), *map(warehouse.table, workbooks.TOTALS)]
+            workbooks.quarantine_unreadable(releases, log, warehouse)
+        loaded = [workbooks.run_log(warehouse), *map(warehouse.monthly, workbooks.TOTALS)]
         return self._file_tables("workbook") + loaded
 
     def refresh_served_table(self) -> list[Table]:
         """Merge both feeds into the facts, and condense those once for all the reports."""
-        merged = serving.unify_sources(
-            self._arrived(self._input("monthly_registrations"), "loaded_at"),
-            histories.history_table(self.warehouse).read(),
-            histories.current_releases(histories.run_log(self.warehouse).read()),
-            self._stored(workbooks.FUEL_TOTALS),
-            self._input("fuel_labels"),
-        )
-        served = self.warehouse.table(SERVED_TABLE)
+        merged = serving.refresh_served_table(self.data_dir, self.warehouse, self.run_date)
         condensed = self.warehouse.table(serving.CONDENSED_TABLE)
-        condensed.overwrite(serving.condense(served.overwrite(merged)))
-        return [served, condensed]
+        condensed.overwrite(serving.condense(merged))
+        return [self.warehouse.table(SERVED_TABLE), condensed]
 
     def rebuild_summaries(self) -> list[Table]:
         """Replace the make summary, the world series and the fitted curves."""
@@ -119,6 +115,7 @@ class MonthlyClose:
         publishing.publish_all_pages(
             self._stored(SERVED_TABLE),
             self._stored(serving.CONDENSED_TABLE),
+            summary.summary_table(self.warehouse).read(),
             self._input("market_coverage"),
             self.warehouse,
         )
@@ -139,9 +136,11 @@ class MonthlyClose:
     def audit(self) -> list[Table]:
         """Record which markets are behind, and where make and fuel totals disagree."""
         facts, coverage = self._stored(serving.CONDENSED_TABLE), self._input("market_coverage")
+        stored = map(self._stored, workbooks.TOTALS)
+        totals = (arrived_by(figures, "loaded_at", self.run_date) for figures in stored)
         checks = {
             "market_freshness": market_freshness(facts, coverage, self.run_date),
-            "make_fuel_reconciliation": reconcile_totals(*map(self._stored, workbooks.TOTALS)),
+            "make_fuel_reconciliation": reconcile_totals(*totals),
         }
         return self._write({self.warehouse.log(name): rows for name, rows in checks.items()})
 
@@ -167,10 +166,9 @@ class MonthlyClose:
         concurrently(self.spark, *writes)
         return list(results)
 
-    def _new_releases(self, feed: str) -> AbstractContextManager[DataFrame]:
-        releases = read_releases(self.spark, self.data_dir, feed, self.landing_dir)
-        handled = self.warehouse.log(f"closes/handled_{feed}_releases")
-        return handling_once(self._arrived(releases, "fetched_at"), handled)
+    def _releases(self, feed: str) -> DataFrame:
+        releases = receive_releases(self.warehouse, self.data_dir, feed, self.landing_dir)
+        return arrived_by(releases, "fetched_at", self.run_date)
 
     def _file_tables(self, feed: str) -> list[Table]:
         return [archive.files(self.warehouse, feed), archive.quarantined(self.warehouse, feed)]
@@ -180,6 +178,3 @@ class MonthlyClose:
 
     def _stored(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()
-
-    def _arrived(self, rows: DataFrame, moment: str) -> DataFrame:
-        return rows.where(F.to_date(moment) <= F.lit(self.run_date))

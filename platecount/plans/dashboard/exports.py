@@ -1,7 +1,8 @@
 """Answering the queue of CSV export requests.
 
-All requests are answered by one pass over the facts. Each series is packed into a single row, and
-only such rows are copied to the requests, where they are smoothed with the request's own window.
+All requests are answered by one pass over the facts of the markets that they name. Each series is
+packed into a single row, and only such rows are copied to the requests, where they are smoothed
+with the request's own window.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platecount.defaults import MAKER_SHARE_START
+from platecount.defaults import LARGEST_WINDOW, MAKER_SHARE_START, WORLD
+from platecount.execution import materialize
 from platecount.functions.labels import country_label, fuel_class
-from platecount.operators.joins import fan_out, keep_members
+from platecount.operators.joins import fan_out, keep_members, narrow_to
 from platecount.operators.periods import since
 from platecount.operators.smoothing import rolling_mean
 from platecount.plans.adoption import curves, series
@@ -31,16 +33,36 @@ class Dataset(IntEnum):
     LEADING_MAKES = 4
 
 
+def markets_asked() -> Column:
+    """A request's distinct markets, in lower case and in the order in which it names them."""
+    return F.array_distinct(F.transform("countries", lambda code: F.lower(code)))
+
+
+def refusal() -> Column:
+    """Why a request can't be answered: ``no_country`` or ``bad_options``. Null if it can."""
+    dataset = F.col("dataset")
+    is_complete = F.isnotnull("maker") & F.isnotnull("fuel_type")
+    is_possible = (
+        dataset.isin([known.value for known in Dataset])
+        & F.coalesce("rolling_window", F.lit(1)).between(1, LARGEST_WINDOW)
+        & ((dataset != Dataset.MAKER_SHARE.value) | is_complete)
+    )
+    no_country = F.when(_first_market().isNull(), "no_country")
+    return no_country.when(~is_possible.eqNullSafe(True), "bad_options")
+
+
 def export_pending(
     queue: DataFrame,
+    facts: DataFrame,
     dataset: Dataset,
-    answer: Callable[[DataFrame], DataFrame],
+    answer: Callable[[DataFrame, DataFrame], DataFrame],
     warehouse: Warehouse,
 ) -> DataFrame:
     """Answer one view's requests that no earlier run has answered; return all its exports.
 
     A run first claims its requests under the next batch number and then stores their rows under
     that number. Claims of a batch that was never stored don't count, so a restart repeats them.
+    Requests that can't be answered go to ``logs/<view>_rejects`` with their ``reason``.
     """
     name = dataset.name.lower()
     exports, claims = warehouse.exports(name), warehouse.log(f"{name}_requests")
@@ -53,10 +75,20 @@ def export_pending(
         pending = pending.join(answered, "request_id", "left_anti")
         claimed = claimed.unionByName(answered)
     claims.overwrite(claimed.groupBy("request_id").agg(F.min("batch_id").alias("batch_id")))
-    exports.append(answer(pending), batch_id)
+    rejects = pending.select("request_id", refusal().alias("reason")).dropna(subset="reason")
+    warehouse.log(f"{name}_rejects").append_new(rejects, ["request_id"])
+    exports.append(answer(pending, _of_markets_asked(facts, pending, dataset)), batch_id)
     return exports.read()
 
 
+def _of_markets_asked(facts: DataFrame, requests: DataFrame, dataset: Dataset) -> DataFrame:
+    """The facts that the requests need. Only the world's curve needs them all."""
+    markets = materialize(requests.select(_each_market().alias("country")).distinct())
+    if dataset is Dataset.ADOPTION_CURVE and not markets.where(F.col("country") == WORLD).isEmpty():
+        return facts
+    return narrow_to(facts, markets)
+
+
 def fuel_mix_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     """Smoothed shares, or volumes if asked for, of the fuels in each request's first market."""
     requests = _requests(queue, Dataset.FUEL_MIX, _first_market(), "as_share")
@@ -114,12 +146,9 @@ def adoption_curve_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
 def _requests(
     queue: DataFrame, dataset: Dataset, market: Column, *options: Column | str
 ) -> DataFrame:
-    """One view's requests, retries counted once. No smoothing is a window of one observation.
-
-    A request with an impossible window gets no rows, instead of failing all the others.
-    """
+    """One view's possible requests, retries counted once. No smoothing is a window of one."""
     return (
-        queue.where(F.col("dataset") == dataset.value)
+        queue.where((F.col("dataset") == dataset.value) & refusal().isNull())
         .distinct()
         .select(
             "request_id",
@@ -127,15 +156,11 @@ def _requests(
             F.coalesce("rolling_window", F.lit(1)).alias("window_size"),
             *options,
         )
-        .where(_window() >= 1)
     )
 
 
 def _comparisons(queue: DataFrame) -> DataFrame:
-    complete = queue.dropna(subset=["maker", "fuel_type"])
-    return _requests(
-        complete, Dataset.MAKER_SHARE, _each_market(), "maker", "fuel_type", fuel_class()
-    )
+    return _requests(queue, Dataset.MAKER_SHARE, _each_market(), "maker", "fuel_type", fuel_class())
 
 
 def _window() -> Column:
@@ -147,4 +172,4 @@ def _first_market() -> Column:
 
 
 def _each_market() -> Column:
-    return F.explode(F.array_distinct(F.transform("countries", lambda code: F.lower(code))))
+    return F.explode(markets_asked())

@@ -1,47 +1,83 @@
-"""Entry points for the dashboard's datasets and for the export queue."""
+"""Entry points for the dashboard's datasets and for the export queue.
+
+A dataset covers all markets, or only the named ``country``, whose rows alone are then read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platecount.defaults import BEV, TOP_MAKES, WINDOW
-from platecount.plans.dashboard import exports, fuels, makers
+from platecount.defaults import BEV, RUN_DATE, TOP_MAKES, WINDOW
+from platecount.execution import concurrently
+from platecount.plans.dashboard import downloads, exports, fuels, makers, market
 from platecount.plans.dashboard.exports import Dataset
+from platecount.plans.makes.summary import stored_summary
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import read_table, scan_registrations
+from platecount.sources.tables import market_code, read_table, scan_market, scan_registrations
+
+
+def market_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    country: str = "uk",
+    window: int = WINDOW,
+    fuel: str = BEV,
+    months_back: Sequence[int] = (0,),
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """List the data of one market's four charts, as far as the coverage list admits them.
+
+    ``dataset`` 1 is the fuel mix, 2 the manufacturers' shares of ``fuel``, 3 the adoption curve for
+    each cut-off, labelled with its month, and 4 the leading makes. Refused charts are logged.
+    """
+    chosen = market.Selection(market_code(country), window, fuel, months_back)
+    return market.market_charts(
+        scan_market(spark, data_dir, country),
+        read_table(spark, data_dir, "make_aliases"),
+        market.admitted_charts(read_table(spark, data_dir, "market_coverage"), chosen.country),
+        chosen,
+        run_date,
+    )
 
 
 def fuel_mix_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: int = WINDOW,
+    country: str | None = None,
 ) -> DataFrame:
     """Export each fuel's smoothed monthly volume and market share as CSV.
 
     A fuel reads 0 in the months that its market reported without it. Volumes are means over
     ``window`` reported months since 2018, and a month's shares add up to 100.
     """
-    rows = fuels.fuel_mix_series(scan_registrations(spark, data_dir), window)
-    return Warehouse(spark, out_dir).dataset("fuel_mix_series").overwrite(rows)
+    rows = fuels.fuel_mix_series(scan_market(spark, data_dir, country), window)
+    return Warehouse(spark, out_dir).dataset("fuel_mix_series", country).overwrite(rows)
 
 
-def fuel_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fuel_pivot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str | None = None
+) -> DataFrame:
     """Export one row per market and month, with a column for each fuel, as CSV.
 
     This is the form for spreadsheets. Unknown and rare fuels are in ``other_fuels``, so that the
     columns add up to the month's total.
     """
-    rows = fuels.pivot_fuels(scan_registrations(spark, data_dir))
-    return Warehouse(spark, out_dir).dataset("fuel_pivot").overwrite(rows)
+    rows = fuels.pivot_fuels(scan_market(spark, data_dir, country))
+    return Warehouse(spark, out_dir).dataset("fuel_pivot", country).overwrite(rows)
 
 
-def peak_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_volume(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Find each market's record month, overall and for a single fuel.
 
     These are the upper ends of a stacked and of a plain chart of its volumes since 2018.
     """
-    return fuels.peak_volume(scan_registrations(spark, data_dir))
+    return fuels.peak_volume(scan_market(spark, data_dir, country))
 
 
 def maker_market_share(
@@ -50,6 +86,7 @@ def maker_market_share(
     out_dir: str | None = None,
     fuel: str = BEV,
     window: int = WINDOW,
+    country: str | None = None,
 ) -> DataFrame:
     """Export every manufacturer's smoothed share of each market's sales of one fuel as CSV.
 
@@ -57,25 +94,37 @@ def maker_market_share(
     the months in which it has a row. The share is a ratio of means, so large months weigh more.
     """
     aliases = read_table(spark, data_dir, "make_aliases")
-    rows = makers.maker_market_share(scan_registrations(spark, data_dir), aliases, fuel, window)
-    return Warehouse(spark, out_dir).dataset("maker_market_share").overwrite(rows)
+    rows = makers.maker_market_share(scan_market(spark, data_dir, country), aliases, fuel, window)
+    return Warehouse(spark, out_dir).dataset("maker_market_share", country).overwrite(rows)
 
 
-def all_time_leaders(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
+def all_time_leaders(
+    spark: SparkSession, data_dir: str, k: int = TOP_MAKES, country: str | None = None
+) -> DataFrame:
     """Select the battery-electric fact rows of each market's best makes of all time.
 
     The rows are returned as they are, with the ``width`` 'thick' in which the chart draws them.
     """
-    return makers.all_time_leaders(scan_registrations(spark, data_dir), k)
+    return makers.all_time_leaders(scan_market(spark, data_dir, country), k)
 
 
-def ever_monthly_leaders(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:
+def ever_monthly_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = TOP_MAKES,
+    country: str | None = None,
+) -> DataFrame:
     """Select the battery-electric fact rows of the makes that ever were among a month's best.
 
     This catches newcomers and former leaders that the all-time ranking misses. Their rows of all
-    months are returned as they are, with the ``width`` 'thin'.
+    months are returned as they are, with the ``width`` 'thin'. The ranking uses the make summary
+    in ``out_dir`` if one is stored there.
     """
-    return makers.ever_monthly_leaders(scan_registrations(spark, data_dir), k)
+    facts = scan_market(spark, data_dir, country)
+    code = country and market_code(country)
+    summary = stored_summary(facts, Warehouse(spark, out_dir), code) if out_dir else None
+    return makers.ever_monthly_leaders(facts, k, summary)
 
 
 def leader_series(
@@ -84,14 +133,15 @@ def leader_series(
     out_dir: str | None = None,
     k: int = TOP_MAKES,
     window: int = WINDOW,
+    country: str | None = None,
 ) -> DataFrame:
     """Export the smoothed battery-electric sales of each market's leading makes as CSV.
 
     All-time leaders are 'thick' and the other monthly leaders 'thin'. Each runs over all the months
     that its market reported, with 0 where it sold nothing.
     """
-    rows = makers.leader_series(scan_registrations(spark, data_dir), k, window)
-    return Warehouse(spark, out_dir).dataset("leader_series").overwrite(rows)
+    rows = makers.leader_series(scan_market(spark, data_dir, country), k, window)
+    return Warehouse(spark, out_dir).dataset("leader_series", country).overwrite(rows)
 
 
 def export_fuel_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +150,8 @@ def export_fuel_mix(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Like all exports, it stores CSV rows that can be fetched by request, answers a retried request
     only once, and returns everything exported so far. Only a request's first market counts.
     """
-    return _export(spark, data_dir, out_dir, Dataset.FUEL_MIX, exports.fuel_mix_rows)
+    queue = read_table(spark, data_dir, "export_requests")
+    return _export(Dataset.FUEL_MIX, queue, data_dir, Warehouse(spark, out_dir))
 
 
 def export_maker_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,8 +160,8 @@ def export_maker_share(spark: SparkSession, data_dir: str, out_dir: str | None =
     Markets in which the manufacturer doesn't sell that fuel get no rows; see
     ``export_missing_markets``.
     """
-    answer = partial(exports.maker_share_rows, aliases=read_table(spark, data_dir, "make_aliases"))
-    return _export(spark, data_dir, out_dir, Dataset.MAKER_SHARE, answer)
+    queue = read_table(spark, data_dir, "export_requests")
+    return _export(Dataset.MAKER_SHARE, queue, data_dir, Warehouse(spark, out_dir))
 
 
 def export_scurves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,7 +170,8 @@ def export_scurves(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``world`` may be asked for like a market. Each curve runs month by month from its first point to
     ten years after its last, with the ``observed`` share where there is one.
     """
-    return _export(spark, data_dir, out_dir, Dataset.ADOPTION_CURVE, exports.adoption_curve_rows)
+    queue = read_table(spark, data_dir, "export_requests")
+    return _export(Dataset.ADOPTION_CURVE, queue, data_dir, Warehouse(spark, out_dir))
 
 
 def export_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +179,8 @@ def export_leaders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The rows are those of ``leader_series`` for the request's first market.
     """
-    return _export(spark, data_dir, out_dir, Dataset.LEADING_MAKES, exports.leader_rows)
+    queue = read_table(spark, data_dir, "export_requests")
+    return _export(Dataset.LEADING_MAKES, queue, data_dir, Warehouse(spark, out_dir))
 
 
 def export_missing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,16 +196,25 @@ def export_missing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _export(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    dataset: Dataset,
-    answer: Callable[..., DataFrame],
-) -> DataFrame:
-    return exports.export_pending(
-        read_table(spark, data_dir, "export_requests"),
-        dataset,
-        partial(answer, facts=scan_registrations(spark, data_dir)),
-        Warehouse(spark, out_dir),
-    )
+def export_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer the queued requests of all four views, and list each one's download or refusal.
+
+    The ``outcome`` is ``ready``, ``no_country`` or ``bad_options``. The command ``download`` writes
+    the CSV file of a ready request.
+    """
+    queue, warehouse = read_table(spark, data_dir, "export_requests"), Warehouse(spark, out_dir)
+    runs = (partial(_export, dataset, queue, data_dir, warehouse) for dataset in Dataset)
+    listing = downloads.list_downloads(queue, *concurrently(spark, *runs))
+    return downloads.download_table(warehouse).overwrite(listing)
+
+
+def _export(dataset: Dataset, queue: DataFrame, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    aliases = read_table(warehouse.spark, data_dir, "make_aliases")
+    answers = {
+        Dataset.FUEL_MIX: exports.fuel_mix_rows,
+        Dataset.MAKER_SHARE: partial(exports.maker_share_rows, aliases=aliases),
+        Dataset.ADOPTION_CURVE: exports.adoption_curve_rows,
+        Dataset.LEADING_MAKES: exports.leader_rows,
+    }
+    facts = scan_registrations(warehouse.spark, data_dir)
+    return exports.export_pending(queue, facts, dataset, answers[dataset], warehouse)

@@ -67,9 +67,15 @@ def all_time_leaders(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
     return _rows_of(top_makes(make_sales(facts), ["country"], k=k), facts, ALL_TIME_WIDTH)
 
 
-def ever_monthly_leaders(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
-    """The battery-electric fact rows of the makes that were ever among a month's best ``k``."""
-    return _rows_of(monthly_rank(make_sales(facts, "reg_month"), k), facts, MONTHLY_WIDTH)
+def ever_monthly_leaders(
+    facts: DataFrame, k: int = TOP_MAKES, summary: DataFrame | None = None
+) -> DataFrame:
+    """The battery-electric fact rows of the makes that were ever among a month's best ``k``.
+
+    The months are ranked on the make ``summary`` if one is given, which spares a scan of the facts.
+    """
+    sales = make_sales(facts, "reg_month") if summary is None else summary
+    return _rows_of(monthly_rank(sales, k), facts, MONTHLY_WIDTH)
 
 
 def _rows_of(leaders: DataFrame, facts: DataFrame, width: str) -> DataFrame:

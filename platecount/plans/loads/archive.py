@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.operators.joins import keep_members
+from platecount.plans.loads.backlog import fetches_named, handling_once
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import was_fetched
@@ -25,15 +25,17 @@ def quarantined(warehouse: Warehouse, feed: str) -> Table:
 
 def archive_raw(releases: DataFrame, feed: str, warehouse: Warehouse) -> None:
     """Store each distinct version of each fetched file, valid or not, once."""
-    versions = _fingerprinted(releases).select(*_FILE_VERSION, "n_bytes", "content")
-    files(warehouse, feed).append_new(versions, _FILE_VERSION)
+    with handling_once(releases, warehouse, f"{feed}_archive") as new:
+        versions = _fingerprinted(new).select(*_FILE_VERSION, "n_bytes", "content")
+        files(warehouse, feed).append_new(versions, _FILE_VERSION)
 
 
 def record_fetches(releases: DataFrame, feed: str, warehouse: Warehouse) -> DataFrame:
     """Note which version each fetch brought, and return when and how often each was fetched."""
     table = warehouse.log(f"{feed}_fetches")
-    fetches = _fingerprinted(releases).select("release_id", *_FILE_VERSION, "n_bytes", "fetched_at")
-    table.append_new(fetches, ["release_id"])
+    with handling_once(releases, warehouse, f"{feed}_fetches") as new:
+        fetches = _fingerprinted(new).select("release_id", *_FILE_VERSION, "n_bytes", "fetched_at")
+        table.append_new(fetches, ["release_id"])
     return (
         table.read()
         .groupBy(F.lit(feed).alias("feed"), *_FILE_VERSION, "n_bytes")
@@ -43,8 +45,10 @@ def record_fetches(releases: DataFrame, feed: str, warehouse: Warehouse) -> Data
 
 def quarantine(releases: DataFrame, broken: DataFrame, feed: str, warehouse: Warehouse) -> None:
     """Set the files that ``broken`` names aside for inspection, each under its release id."""
-    fetches = keep_members(releases, broken.select("release_id"))
-    quarantined(warehouse, feed).append_new(fetches, ["release_id"])
+    table = quarantined(warehouse, feed)
+    if table.exists():
+        broken = broken.join(table.read(), "release_id", "left_anti")
+    table.append(fetches_named(releases, broken))
 
 
 def _fingerprinted(releases: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Telling new fetches from those that an earlier run has dealt with."""
+"""Telling new fetches from those that an earlier run has dealt with.
+
+A release table keeps the body of every file ever fetched. So fetches are chosen on its narrow
+columns first, and only the chosen bodies are read.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from platecount.operators.joins import pick_recent
 from platecount.sinks.table import Table
+from platecount.sinks.warehouse import Warehouse
+
+
+def fetches_named(releases: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The fetches, with their bodies, of which ``chosen`` has the id and the time."""
+    return pick_recent(releases, chosen, "release_id", "fetched_at")
 
 
 def unlisted_in(log: Table, releases: DataFrame) -> DataFrame:
     """The fetches whose ``release_id`` the log doesn't have yet."""
-    return releases.join(log.read(), "release_id", "left_anti") if log.exists() else releases
+    if not log.exists():
+        return releases
+    return fetches_named(releases, releases.join(log.read(), "release_id", "left_anti"))
 
 
 @contextmanager
-def handling_once(releases: DataFrame, handled: Table) -> Iterator[DataFrame]:
-    """Give the fetches that are not ``handled`` yet, and list them there if no error follows."""
+def handling_once(releases: DataFrame, warehouse: Warehouse, task: str) -> Iterator[DataFrame]:
+    """Give the fetches that ``task`` hasn't handled yet, and note them if no error follows."""
+    handled = warehouse.log(f"handled/{task}")
     new = unlisted_in(handled, releases)
     yield new
     handled.append(new.select("release_id"))

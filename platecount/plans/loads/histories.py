@@ -1,29 +1,38 @@
-"""Full refresh of markets that publish their whole history in one wide CSV file."""
+"""Full refresh of markets that publish their whole history in one wide CSV file.
+
+A new history is appended, and takes its market's place when the small table of loads lists it. So
+refreshing one market rewrites no other.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.execution import with_known_size
+from platecount.execution import materialize, with_known_size
 from platecount.operators.aggregates import greatest_by
-from platecount.operators.joins import keep_members
+from platecount.operators.joins import drop_members, keep_members
 from platecount.plans.loads.archive import quarantine
-from platecount.plans.loads.backlog import unlisted_in
+from platecount.plans.loads.backlog import fetches_named, unlisted_in
 from platecount.schemas import FACTS, conform_schema
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import Outcome
 from platecount.sources.wide_csv import clean_wide_registrations, judge_releases
 
-_HISTORY_SCHEMA = {**FACTS, "release_id": "bigint", "fetched_at": "timestamp_ntz"}
+_LOAD = {"country": "string", "release_id": "bigint", "fetched_at": "timestamp_ntz"}
 
 
 def history_table(warehouse: Warehouse) -> Table:
-    """The current history of each market in long form, with the release it came from."""
+    """The loaded histories in long form, superseded ones too. See :func:`current_histories`."""
     return warehouse.table("wide_history")
 
 
+def load_log(warehouse: Warehouse) -> Table:
+    """The releases that have been loaded, also those that gave no rows."""
+    return warehouse.log("wide_loads")
+
+
 def run_log(warehouse: Warehouse) -> Table:
     """The verdict on every fetch so far."""
     return warehouse.log("wide_runs")
@@ -70,16 +79,41 @@ def quarantine_malformed(releases: DataFrame, log: DataFrame, warehouse: Warehou
 
 
 def refresh_histories(releases: DataFrame, log: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the stored history of each market whose current release is among ``releases``.
+    """Load each market's current release, if it is among ``releases`` and not loaded yet.
 
     The current release is chosen over the whole run log. So an older file that arrives late
     replaces nothing, and a run that stopped after logging is completed by the next one.
     """
-    due = keep_members(current_releases(log), releases.select("release_id"))
-    history = history_table(warehouse)
-    if history.exists():
-        markets = releases.select("country").distinct()
-        loaded = history.read_groups(markets).select(*due.columns).distinct()
-        due = with_known_size(due.join(loaded, due.columns, "left_anti"))
-    rows = conform_schema(figures_of(releases, due), _HISTORY_SCHEMA)
-    history.replace_groups(rows, due.select("country"))
+    history, loads = history_table(warehouse), load_log(warehouse)
+    if history.last_batch() > loads.last_batch():  # a run has stopped between the two writes
+        stored = history.read().select(*_LOAD).distinct()
+        loads.append(_not_in(loads, stored), history.last_batch())
+
+    current = _not_in(loads, current_releases(log).select("release_id"))
+    due = materialize(keep_members(releases.select(*_LOAD), current))
+    figures = clean_wide_registrations(fetches_named(releases, due))
+    history.append(conform_schema(figures, {**FACTS, **_LOAD}), loads.last_batch() + 1)
+    loads.append(due, history.last_batch())
+
+
+def current_histories(warehouse: Warehouse, loads: DataFrame | None = None) -> DataFrame:
+    """The stored history of each market: that of its last fetched load, of all or those given."""
+    current = last_fetched(load_log(warehouse).read() if loads is None else loads)
+    ids = with_known_size(current.select("release_id"))
+    return keep_members(history_table(warehouse).read(), ids)
+
+
+def drop_superseded(warehouse: Warehouse) -> None:
+    """Keep only the current histories, once they are fewer than the superseded ones.
+
+    The rewriting then never costs more than the loads that made it necessary.
+    """
+    loads = load_log(warehouse)
+    current = keep_members(loads.read(), last_fetched(loads.read()))
+    if 2 * current.count() < loads.read().count():
+        history_table(warehouse).overwrite(current_histories(warehouse))
+        loads.overwrite(current)
+
+
+def _not_in(loads: Table, rows: DataFrame) -> DataFrame:
+    return drop_members(rows, loads.read().select("release_id")) if loads.exists() else rows

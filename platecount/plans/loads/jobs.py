@@ -1,7 +1,8 @@
 """Entry points that validate, archive and load the feeds.
 
 Jobs that read fetched files take them from the release tables in ``data_dir``, or, if given a
-``landing_dir``, from the files in that folder.
+``landing_dir``, from the files in that folder. Later runs with the same ``out_dir`` open only the
+files that are new to them.
 """
 
 from __future__ import annotations
@@ -13,19 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecount.defaults import RUN_DATE
-from platecount.execution import concurrently, materialize, with_known_size
+from platecount.execution import concurrently, materialize
 from platecount.functions.labels import fuel_class
 from platecount.functions.numbers import sum_or_zero
 from platecount.operators import blocks
 from platecount.operators.coverage import covered_countries
 from platecount.operators.joins import concat_results, keep_members
 from platecount.plans.loads import archive, histories, serving, sheets, workbooks
-from platecount.plans.loads.backlog import unlisted_in
+from platecount.plans.loads.backlog import handling_once
 from platecount.schemas import FACTS
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.outcomes import was_fetched
-from platecount.sources.tables import SERVED_TABLE, read_releases, read_table, scan_registrations
-from platecount.sources.wide_csv import judge_releases
+from platecount.sources.tables import read_table, receive_releases, scan_registrations
 from platecount.sources.workbooks import read_workbooks
 
 
@@ -40,7 +40,7 @@ def raw_release_archive(
     warehouse = Warehouse(spark, out_dir)
 
     def archive_feed(feed: str) -> DataFrame:
-        releases = read_releases(spark, data_dir, feed, landing_dir)
+        releases = receive_releases(warehouse, data_dir, feed, landing_dir)
         archive.archive_raw(releases, feed, warehouse)
         return archive.record_fetches(releases, feed, warehouse)
 
@@ -57,8 +57,8 @@ def wide_csv_run_log(
     The ``outcome`` is the first that applies of ``fetch_failed``, ``malformed``, ``not_released``
     (the file doesn't end with the month before its fetch) and ``updated``.
     """
-    releases = read_releases(spark, data_dir, "wide", landing_dir)
     warehouse = Warehouse(spark, out_dir)
+    releases = receive_releases(warehouse, data_dir, "wide", landing_dir)
     log = histories.log_releases(releases, warehouse)
     histories.quarantine_malformed(releases, log, warehouse)
     return log.drop("file_path", "fetched_at")
@@ -74,14 +74,14 @@ def wide_csv_refresh(
     one row per make cell that isn't zero, with labels as published.
     """
     warehouse = Warehouse(spark, out_dir)
-    releases = read_releases(spark, data_dir, "wide", landing_dir)
+    releases = receive_releases(warehouse, data_dir, "wide", landing_dir)
     log, _ = concurrently(
         spark,
         partial(histories.log_releases, releases, warehouse),
         partial(archive.archive_raw, releases, "wide", warehouse),
     )
     histories.refresh_histories(releases, log, warehouse)
-    return histories.history_table(warehouse).read().select(*FACTS)
+    return histories.current_histories(warehouse).select(*FACTS)
 
 
 def wide_csv_vintages(
@@ -92,8 +92,9 @@ def wide_csv_vintages(
     This shows what was known when. Each file is read by its own header, and each figure keeps its
     ``release_id`` and ``line_no``. Zeros are left out and empty cells are null.
     """
-    figures = histories.all_vintages(read_releases(spark, data_dir, "wide", landing_dir))
-    return Warehouse(spark, out_dir).table("wide_vintages", key=None).overwrite(figures)
+    warehouse = Warehouse(spark, out_dir)
+    figures = histories.all_vintages(receive_releases(warehouse, data_dir, "wide", landing_dir))
+    return warehouse.table("wide_vintages", key=None).overwrite(figures)
 
 
 def workbook_sheet_decode(
@@ -105,7 +106,7 @@ def workbook_sheet_decode(
     just below the header, and ``cells`` holds the texts from column A on, null where blank.
     """
     warehouse = Warehouse(spark, out_dir)
-    fetched = read_releases(spark, data_dir, "workbook", landing_dir).where(was_fetched())
+    fetched = receive_releases(warehouse, data_dir, "workbook", landing_dir).where(was_fetched())
     decoded = materialize(read_workbooks(fetched))
     rows = decoded.where(F.isnotnull("cells")).select("release_id", "country", "row_idx", "cells")
     unreadable = decoded.where(~F.col("readable")).select("release_id", "country", "file_path")
@@ -126,9 +127,9 @@ def workbook_run_log(
     ``unreadable``, ``no_marker``, ``bad_count`` and ``updated``. One block can fail alone.
     """
     warehouse = Warehouse(spark, out_dir)
-    releases = read_releases(spark, data_dir, "workbook", landing_dir)
-    new = unlisted_in(workbooks.run_log(warehouse), releases)
-    log = workbooks.validate_releases(new, workbooks.mark_workbooks(new), warehouse)
+    releases = receive_releases(warehouse, data_dir, "workbook", landing_dir)
+    log = workbooks.log_releases(releases, warehouse)
+    workbooks.quarantine_unreadable(releases, log, warehouse)
     return log.drop("file_path", "fetched_at")
 
 
@@ -141,19 +142,20 @@ def workbook_make_load(
     premature or broken are skipped and named in ``logs/workbook_rejects``.
     """
     warehouse = Warehouse(spark, out_dir)
-    releases = read_releases(spark, data_dir, "workbook", landing_dir)
-    marked, *_ = concurrently(
-        spark,
-        partial(materialize, workbooks.mark_workbooks(releases)),
-        partial(archive.archive_raw, releases, "workbook", warehouse),
-        partial(workbooks.start_totals, data_dir, warehouse, workbooks.MAKE_TOTALS),
-    )
-    concurrently(
-        spark,
-        partial(workbooks.append_makes, marked, warehouse),
-        partial(workbooks.report_rejects, marked, warehouse),
-    )
-    return warehouse.table(workbooks.MAKE_TOTALS).read().drop("loaded_at")
+    releases = receive_releases(warehouse, data_dir, "workbook", landing_dir)
+    with handling_once(releases, warehouse, "workbook_makes") as new:
+        marked, *_ = concurrently(
+            spark,
+            partial(materialize, workbooks.mark_workbooks(new)),
+            partial(archive.archive_raw, new, "workbook", warehouse),
+            partial(workbooks.start_totals, data_dir, warehouse, workbooks.MAKE_TOTALS),
+        )
+        concurrently(
+            spark,
+            partial(workbooks.append_makes, marked, warehouse),
+            partial(workbooks.report_rejects, marked, warehouse),
+        )
+    return warehouse.monthly(workbooks.MAKE_TOTALS).read().drop("loaded_at")
 
 
 def workbook_fuel_load(
@@ -165,22 +167,23 @@ def workbook_fuel_load(
     with makes, a revision adds a row, and skipped files are named in ``logs/workbook_rejects``.
     """
     warehouse = Warehouse(spark, out_dir)
-    releases = read_releases(spark, data_dir, "workbook", landing_dir)
+    releases = receive_releases(warehouse, data_dir, "workbook", landing_dir)
     fuel_labels = read_table(spark, data_dir, "fuel_labels")
-    marked, _ = concurrently(
-        spark,
-        partial(materialize, workbooks.mark_workbooks(releases)),
-        partial(workbooks.start_totals, data_dir, warehouse, workbooks.FUEL_TOTALS),
-    )
-    concurrently(
-        spark,
-        partial(workbooks.append_fuels, marked, fuel_labels, warehouse),
-        partial(workbooks.report_rejects, marked, warehouse),
-    )
-    return warehouse.table(workbooks.FUEL_TOTALS).read().drop("loaded_at")
+    with handling_once(releases, warehouse, "workbook_fuels") as new:
+        marked, _ = concurrently(
+            spark,
+            partial(materialize, workbooks.mark_workbooks(new)),
+            partial(workbooks.start_totals, data_dir, warehouse, workbooks.FUEL_TOTALS),
+        )
+        concurrently(
+            spark,
+            partial(workbooks.append_fuels, marked, fuel_labels, warehouse),
+            partial(workbooks.report_rejects, marked, warehouse),
+        )
+    return warehouse.monthly(workbooks.FUEL_TOTALS).read().drop("loaded_at")
 
 
-def workbook_month_load(
+def workbook_month_backfill(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
@@ -191,12 +194,13 @@ def workbook_month_load(
 ) -> DataFrame:
     """Load one month's workbooks into both tables, by default the month before the run date.
 
-    Every fetch of that month counts, whenever it was made. Returns the rows that were added.
+    Name an earlier ``year`` and ``month`` to pick up its late and revised workbooks. Every fetch of
+    that month counts, whenever it was made. Returns the rows that were added.
     """
     wanted = workbooks.month_to_load(year, month, run_date)
     warehouse = Warehouse(spark, out_dir)
     workbooks.start_totals(data_dir, warehouse, *workbooks.TOTALS)
-    releases = read_releases(spark, data_dir, "workbook", landing_dir)
+    releases = receive_releases(warehouse, data_dir, "workbook", landing_dir)
     return workbooks.load_workbooks(
         workbooks.releases_of_month(releases, wanted, run_date),
         read_table(spark, data_dir, "fuel_labels"),
@@ -205,25 +209,6 @@ def workbook_month_load(
     )
 
 
-def workbook_month_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    landing_dir: str | None = None,
-    months_ago: int = 3,
-    run_date: date = RUN_DATE,
-) -> DataFrame:
-    """Load an earlier month again, to pick up its late and revised workbooks.
-
-    This is ``workbook_month_load`` for a schedule: it names the year and month that lie
-    ``months_ago`` before the run date. Returns the rows that were added.
-    """
-    wanted = workbooks.month_before(run_date, months_ago)
-    return workbook_month_load(
-        spark, data_dir, out_dir, landing_dir, wanted.year, wanted.month, run_date
-    )
-
-
 def sheet_make_block(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut the make figures out of every sheet delivered as rows, and report the rejected sheets.
 
@@ -294,18 +279,13 @@ def served_table_refresh(
     """Rebuild the served fact table from both feeds, and sum it by market, month and fuel.
 
     A passing CSV history replaces its whole market, and elsewhere fuel totals replace their month.
-    ``origin`` says whether a row came from a ``wide`` file or a ``workbook``, or was ``kept``.
+    ``origin`` says whether a row came from a ``wide`` file or a ``workbook``, or was ``kept``. New
+    CSV files are loaded first, and the figures that workbook loads left in ``out_dir`` count too.
     """
-    releases = read_releases(spark, data_dir, "wide", landing_dir)
-    current = with_known_size(histories.current_releases(judge_releases(releases)))
-    merged = serving.unify_sources(
-        read_table(spark, data_dir, "monthly_registrations"),
-        histories.figures_of(releases, current),
-        current,
-        read_table(spark, data_dir, "fuel_totals"),
-        read_table(spark, data_dir, "fuel_labels"),
-    )
-    served = Warehouse(spark, out_dir).table(SERVED_TABLE).overwrite(merged)
+    warehouse = Warehouse(spark, out_dir)
+    releases = receive_releases(warehouse, data_dir, "wide", landing_dir)
+    histories.refresh_histories(releases, histories.log_releases(releases, warehouse), warehouse)
+    served = serving.refresh_served_table(data_dir, warehouse)
     return served.groupBy("country", "reg_month", fuel_class(), "origin").agg(
         F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations")
     )

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platecount.execution import with_known_size
 from platecount.functions.labels import fuel_class, is_fuel
-from platecount.operators.aggregates import current_figures, sum_by
-from platecount.operators.joins import concat_results, map_labels
+from platecount.operators.aggregates import current_figures, greatest_by, sum_by
+from platecount.operators.joins import concat_results, keep_members, map_labels
+from platecount.operators.periods import arrived_by
+from platecount.plans.loads import histories, workbooks
 from platecount.schemas import INPUT_TABLES, MARKET_MONTH, conform_schema
+from platecount.sinks.warehouse import Warehouse
+from platecount.sources.tables import SERVED_TABLE, read_table
 
 CONDENSED_TABLE = "condensed_registrations"
 
@@ -23,31 +29,65 @@ _COMPACT_SCHEMA = {
 }
 
 
+def refresh_served_table(
+    data_dir: str, warehouse: Warehouse, as_of: date | None = None
+) -> DataFrame:
+    """Merge what both feeds have loaded into the facts, and store and return the result.
+
+    With ``as_of``, only what had arrived by that day counts.
+    """
+    spark = warehouse.spark
+    loads = arrived_by(histories.load_log(warehouse).read(), "fetched_at", as_of)
+    totals = read_table(spark, data_dir, workbooks.FUEL_TOTALS)
+    if (stored := warehouse.monthly(workbooks.FUEL_TOTALS)).exists():
+        totals = totals.unionByName(stored.read())
+    totals = arrived_by(totals, "loaded_at", as_of)
+    if (releases := workbooks.fuel_releases(warehouse)).exists():
+        totals = with_last_releases(totals, arrived_by(releases.read(), "fetched_at", as_of))
+    merged = unify_sources(
+        arrived_by(read_table(spark, data_dir, "monthly_registrations"), "loaded_at", as_of),
+        histories.current_histories(warehouse, loads),
+        loads,
+        totals,
+        read_table(spark, data_dir, "fuel_labels"),
+    )
+    return warehouse.table(SERVED_TABLE).overwrite(merged)
+
+
+def with_last_releases(fuel_totals: DataFrame, releases: DataFrame) -> DataFrame:
+    """Put the figures of each month's last fetched release in place of the totals loaded by then.
+
+    The totals alone can't tell that a figure was revised back, as they hold each value only once.
+    """
+    last = greatest_by(releases, list(MARKET_MONTH), ["fetched_at", "release_id"])
+    is_later = F.isnull("fetched_at") | (F.col("loaded_at") > F.col("fetched_at"))
+    later = fuel_totals.join(last, list(MARKET_MONTH), "left").where(is_later)
+    released = keep_members(releases, last).withColumnRenamed("fetched_at", "loaded_at")
+    return concat_results(later, released).select(*fuel_totals.columns)
+
+
 def unify_sources(
     facts: DataFrame,
-    histories: DataFrame,
+    wide_rows: DataFrame,
     refreshed: DataFrame,
     fuel_totals: DataFrame,
     fuel_labels: DataFrame,
 ) -> DataFrame:
     """Merge both feeds into the facts, each row with its ``origin``.
 
-    The markets in ``refreshed`` get the rows of their CSV ``histories`` and no others. Elsewhere
-    a month's current ``fuel_totals`` replace that month. Make totals have no place here: they
-    count the same vehicles as the fuel totals.
+    The markets in ``refreshed`` get the ``wide_rows`` of their CSV histories and no others.
+    Elsewhere a month's current ``fuel_totals`` replace that month. Make totals have no place here:
+    they count the same vehicles as the fuel totals.
     """
-    markets = refreshed.select("country")
+    markets, month = refreshed.select("country"), list(MARKET_MONTH)
     fuel_figures = current_figures(fuel_totals, "fuel_type").join(markets, "country", "left_anti")
 
-    # One row per market says what is replaced, null months meaning all, so the facts join once.
-    months = fuel_figures.groupBy("country").agg(F.collect_set("reg_month").alias("months"))
-    replaced = with_known_size(concat_results(months, markets).toDF("market", "months"))
-    is_replaced = (F.col("country") == F.col("market")) & (
-        F.isnull("months") | F.array_contains("months", F.col("reg_month"))
-    )
-    dated_histories = histories.withColumnRenamed("fetched_at", "loaded_at")
+    # Whole markets are listed month by month, so that a shuffle would spread the dominant one.
+    wide_months = facts.select(*month).distinct().join(markets.distinct(), "country")
+    replaced = with_known_size(wide_months.unionByName(fuel_figures.select(*month).distinct()))
+    dated_histories = wide_rows.withColumnRenamed("fetched_at", "loaded_at")
     origins = {
-        "kept": facts.join(replaced, is_replaced, "left_anti"),
+        "kept": facts.join(replaced, month, "left_anti"),
         "wide": map_labels(dated_histories, "fuel_type", fuel_labels),
         "workbook": fuel_figures.withColumn("make", F.lit(None)),
     }

@@ -9,7 +9,7 @@ from platecount.execution import materialize
 from platecount.operators import blocks
 from platecount.operators.aggregates import current_figures, sum_by
 from platecount.operators.blocks import SHEET_RELEASE
-from platecount.operators.joins import keep_members
+from platecount.operators.joins import drop_members, keep_members
 from platecount.operators.periods import released_periods
 from platecount.operators.succession import with_successor
 from platecount.sinks.warehouse import Warehouse
@@ -44,17 +44,20 @@ def upsert_makes(sheet_rows: DataFrame, make_totals: DataFrame, warehouse: Wareh
 
     The table starts from the current figures in ``make_totals``. Usable releases are logged and
     the last is chosen over the whole log, so the order in which sheets are loaded doesn't matter.
+    A month is rewritten only if its last sheet is new, or has gained rows since it was merged.
     """
-    table, log = warehouse.table("current_make_totals"), warehouse.log("usable_make_sheets")
+    table, log = warehouse.monthly("current_make_totals"), warehouse.log("usable_make_sheets")
     stored = current_figures(make_totals.where(F.col("make").isNotNull()), "make")
     table.create_if_absent(stored.drop("loaded_at").withColumn("origin", F.lit(FROM_STORE)))
 
     usable = _usable_make_sheets(sheet_rows)
-    releases = usable.select(*SHEET_RELEASE).distinct()
-    log.append_new(releases, SHEET_RELEASE)
-    due = materialize(keep_members(releases, last_release(log.read())))
+    releases = usable.groupBy(*SHEET_RELEASE).agg(F.count("*").alias("n_rows"))
+    merged = log.read() if log.exists() else releases.limit(0)
+    new = materialize(drop_members(releases, merged))
+    due = materialize(keep_members(new, last_release(new.unionByName(merged))).drop("n_rows"))
     figures = keep_members(make_figures(usable), due).drop("fetched_at")
     table.replace_groups(figures.withColumn("origin", F.lit(FROM_RELEASE)), due.select(*_MONTH))
+    log.append(new)
     return table.read()
 
 

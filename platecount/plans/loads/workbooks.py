@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from platecount.execution import concurrently, materialize
 from platecount.functions.months import is_released, release_period
 from platecount.operators import blocks
 from platecount.plans.loads.archive import quarantine
+from platecount.plans.loads.backlog import unlisted_in
 from platecount.schemas import INPUT_TABLES, conform_schema
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
@@ -32,6 +33,11 @@ def run_log(warehouse: Warehouse) -> Table:
     return warehouse.log("workbook_runs")
 
 
+def fuel_releases(warehouse: Warehouse) -> Table:
+    """The fuel figures of every sound release, also those that only repeat a stored figure."""
+    return warehouse.table("fuel_releases", key=None)
+
+
 def mark_workbooks(releases: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The sheet rows of all releases, with their blocks marked and each block's outcome.
 
@@ -64,7 +70,7 @@ def start_totals(data_dir: str, warehouse: Warehouse, *names: str) -> None:
     """
 
     def start(name: str) -> None:
-        table = warehouse.table(name)
+        table = warehouse.monthly(name)
         if not table.has_batch(0):
             table.append(read_table(warehouse.spark, data_dir, name), batch_id=0)
 
@@ -78,18 +84,23 @@ def append_makes(marked: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def append_fuels(marked: DataFrame, fuel_labels: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the figures by fuel class that aren't stored yet, and return them."""
-    figures = blocks.clean_fuel_block(marked, RELEASE, fuel_labels)
-    return _append_figures(figures, FUEL_TOTALS, warehouse)
+    figures = materialize(blocks.clean_fuel_block(marked, RELEASE, fuel_labels).drop("file_path"))
+    added, _ = concurrently(
+        warehouse.spark,
+        partial(_append_figures, figures, FUEL_TOTALS, warehouse),
+        partial(fuel_releases(warehouse).append_new, figures, ["release_id", "fuel_type"]),
+    )
+    return added
 
 
 def _append_figures(figures: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
     """The figure is part of the key: a repeated fetch adds nothing, a revision adds a row."""
     schema = INPUT_TABLES[table]
     key = [name for name in schema if name != "loaded_at"]
-    rows = figures.groupBy(*key).agg(F.max("fetched_at").alias("loaded_at"))
+    rows = figures.groupBy(*key).agg(F.min("fetched_at").alias("loaded_at"))
     # File names have four-digit years, so there are at most 120,000 months to broadcast.
     months = F.broadcast(figures.select("reg_month").distinct())
-    return warehouse.table(table).append_new(conform_schema(rows, schema), key, within=months)
+    return warehouse.monthly(table).append_new(conform_schema(rows, schema), key, within=months)
 
 
 def report_rejects(marked: DataFrame, warehouse: Warehouse) -> None:
@@ -99,15 +110,24 @@ def report_rejects(marked: DataFrame, warehouse: Warehouse) -> None:
     warehouse.log("workbook_rejects").append_new(rejects, rejects.columns)
 
 
-def validate_releases(releases: DataFrame, marked: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Log both outcomes of every fetch, set the unreadable files aside, and return the log."""
+def log_outcomes(marked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Log both outcomes of each marked workbook, and return the whole log."""
     log = run_log(warehouse)
     log.append_new(blocks.block_outcomes(marked, RELEASE), ["release_id"])
-    unreadable = log.read().where(F.col("make_outcome") == Outcome.UNREADABLE)
-    quarantine(releases, unreadable, "workbook", warehouse)
     return log.read()
 
 
+def log_releases(releases: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Open and log the fetches that have no outcomes yet, and return the whole log."""
+    return log_outcomes(mark_workbooks(unlisted_in(run_log(warehouse), releases)), warehouse)
+
+
+def quarantine_unreadable(releases: DataFrame, log: DataFrame, warehouse: Warehouse) -> None:
+    """Set aside the files that the run log calls unreadable."""
+    unreadable = log.where(F.col("make_outcome") == Outcome.UNREADABLE)
+    quarantine(releases, unreadable, "workbook", warehouse)
+
+
 def load_blocks(marked: DataFrame, fuel_labels: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append both blocks of materialized workbooks, report the rejects, and return the new rows."""
     makes, fuels, _ = concurrently(
@@ -141,10 +161,9 @@ def both_blocks(makes: DataFrame, fuels: DataFrame) -> DataFrame:
     return listed(makes, "make", "make").union(listed(fuels, "fuel", "fuel_type"))
 
 
-def month_before(day: date, months: int = 1) -> date:
-    """The month that lies ``months`` before the month of ``day``."""
-    year, months_into_year = divmod(day.year * 12 + day.month - 1 - months, 12)
-    return date(year, months_into_year + 1, 1)
+def month_before(day: date) -> date:
+    """The month before the month of ``day``."""
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
 
 
 def month_to_load(year: int | None, month: int | None, run_date: date) -> date:

@@ -33,12 +33,12 @@ def maker_summary_incremental(
 ) -> DataFrame:
     """Update the stored make summary in the market-months that newly loaded rows touch.
 
-    Rows are new from ``new_since`` on, by default the first day of the run date's month. Returns
-    the rows of the touched months, however old, beside the sales that were stored before.
+    A run continues where the last one with this ``out_dir`` ended. For the first, rows are new from
+    ``new_since`` on, by default the first day of the run date's month. Returns the rows of the
+    touched months, however old, beside their sales without the new rows.
     """
-    new_since = new_since or run_date.replace(day=1)
-    table = summary.summary_table(Warehouse(spark, out_dir))
-    return summary.update_summary(scan_registrations(spark, data_dir), table, new_since)
+    facts, warehouse = scan_registrations(spark, data_dir), Warehouse(spark, out_dir)
+    return summary.update_summary(summary.summary_merge(facts, warehouse, run_date, new_since))
 
 
 def monthly_make_rank(spark: SparkSession, data_dir: str, k: int = TOP_MAKES) -> DataFrame:

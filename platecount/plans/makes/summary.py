@@ -7,17 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.execution import materialize, with_known_size
 from platecount.functions.labels import is_fuel
 from platecount.operators.aggregates import make_sales, share_of_total
-from platecount.operators.joins import keep_members
+from platecount.plans.makes.merging import SummaryMerge
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 
 
 def summary_table(warehouse: Warehouse) -> Table:
-    """Where :func:`maker_summary` is kept, laid out by market."""
-    return warehouse.table("maker_summary")
+    """Where :func:`maker_summary` is kept, laid out by month and market."""
+    return warehouse.monthly("maker_summary")
 
 
 def maker_summary(facts: DataFrame) -> DataFrame:
@@ -32,22 +31,25 @@ def maker_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def update_summary(facts: DataFrame, summary: Table, new_since: date) -> DataFrame:
-    """Merge the rows loaded from ``new_since`` on into the stored summary; return what was merged.
+def stored_summary(facts: DataFrame, warehouse: Warehouse, country: str | None = None) -> DataFrame:
+    """The warehouse's summary of one market or all; that of ``facts`` if it has none."""
+    table = summary_table(warehouse)
+    if not table.exists():
+        return maker_summary(facts)
+    return table.read() if country is None else table.lookup(country)
 
-    A touched market-month is recomputed from all its rows instead of adjusted by the new ones, so
-    merging the same rows again changes nothing. A summary that doesn't exist yet is first built
-    from the older rows. ``old_bev_sales`` is the figure that was stored before.
-    """
-    is_new = F.col("loaded_at") >= F.lit(new_since).cast("timestamp_ntz")
-    bev = facts.where(is_fuel())
-    summary.create_if_absent(maker_summary(bev.where(~is_new)))
-
-    touched = with_known_size(bev.where(is_new).select("country", "reg_month").distinct())
-    updated = materialize(maker_summary(keep_members(bev, touched)))
-    key = ["country", "reg_month", "make"]
-    before = summary.read().select(*key, F.col("bev_sales").alias("old_bev_sales"))
-    summary.replace_groups(updated, touched)
-    return updated.join(before, key, "left").select(
-        *key, "old_bev_sales", "bev_sales", "bev_percentage"
-    )
+
+def summary_merge(
+    facts: DataFrame, warehouse: Warehouse, run_date: date, new_since: date | None = None
+) -> SummaryMerge:
+    """A run's update of the stored summary, which only battery-electric rows can change."""
+    table = summary_table(warehouse)
+    return SummaryMerge(facts.where(is_fuel()), maker_summary, table, run_date, new_since)
+
+
+def update_summary(merge: SummaryMerge) -> DataFrame:
+    """Merge the new rows, and return their market-months with ``old_bev_sales``, the sum before."""
+    touched, key = merge.run(["country", "reg_month"]), ["country", "reg_month", "make"]
+    before = make_sales(merge.older(touched), "reg_month").toDF(*key, "old_bev_sales")
+    updated = maker_summary(touched).join(before, key, "left")
+    return updated.select(*key, "old_bev_sales", "bev_sales", "bev_percentage")

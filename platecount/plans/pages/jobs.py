@@ -6,13 +6,21 @@ which it refuses if the list doesn't. It stores a JSON document per market and r
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from platecount.defaults import RUN_DATE
 from platecount.execution import materialize
 from platecount.operators.aggregates import sum_by
+from platecount.plans.adoption import series
+from platecount.plans.makes import summary
+from platecount.plans.makes.merging import SummaryMerge
 from platecount.plans.pages import publishing
+from platecount.plans.pages.summaries import publish_summary_reports
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.tables import read_table, scan_registrations
+from platecount.sources.tables import market_code, read_table, scan_market, scan_registrations
 
 
 def fuel_history(
@@ -54,7 +62,8 @@ def latest_top_makers(
     """Publish each make's battery-electric sales and share in the latest month.
 
     That is the market's last month with a battery-electric row of a known make. Vehicles of unknown
-    make count in the total that ``bev_percentage`` refers to.
+    make count in the total that ``bev_percentage`` refers to. The figures come from the make
+    summary in ``out_dir``, or from the facts if none is stored there.
     """
     return _publish(publishing.TOP_MAKERS, spark, data_dir, out_dir, country)
 
@@ -92,15 +101,38 @@ def country_pages_publish(
     A market is refused as ``not_listed`` if the coverage list lacks it, and the two make reports
     also as ``no_makes``. Each served pair has exactly one current document.
     """
-    facts = scan_registrations(spark, data_dir)
+    facts, warehouse = scan_registrations(spark, data_dir), Warehouse(spark, out_dir)
     return publishing.publish_all_pages(
         facts,
         materialize(sum_by(facts, "country", "reg_month", "fuel_type")),
+        summary.stored_summary(facts, warehouse),
         read_table(spark, data_dir, "market_coverage"),
-        Warehouse(spark, out_dir),
+        warehouse,
     )
 
 
+def summary_reports_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Merge new facts into both stored summaries, and publish the reports that are read off them.
+
+    Those are the ``top_makers``, the ``monthly_leaders`` and the ``world_curve``. Returns their
+    rows at the ``stage`` 'before' and 'after' the merge, which shows what the new facts changed.
+    """
+    facts, warehouse = scan_registrations(spark, data_dir), Warehouse(spark, out_dir)
+    coverage = read_table(spark, data_dir, "market_coverage")
+    makes = summary.summary_merge(facts, warehouse, run_date)
+    world = SummaryMerge(facts, series.world_adoption, series.world_table(warehouse), run_date)
+    before = warehouse.table(f"pages/summary_reports_before/{run_date}", key=None)
+    if not before.exists():
+        before.overwrite(publish_summary_reports(coverage, warehouse))
+
+    makes.run(["country", "reg_month"])
+    world.run(["reg_month"])
+    after = publish_summary_reports(coverage, warehouse).select(F.lit("after").alias("stage"), "*")
+    return before.read().select(F.lit("before").alias("stage"), "*").union(after)
+
+
 def _publish(
     page: publishing.Page,
     spark: SparkSession,
@@ -108,6 +140,9 @@ def _publish(
     out_dir: str | None,
     country: str | None,
 ) -> DataFrame:
-    facts = scan_registrations(spark, data_dir, None if country is None else [country])
+    source, warehouse = scan_market(spark, data_dir, country), Warehouse(spark, out_dir)
+    country = country and market_code(country)
+    if page is publishing.TOP_MAKERS:
+        source = summary.stored_summary(source, warehouse, country)
     coverage = read_table(spark, data_dir, "market_coverage")
-    return publishing.publish_page(page, facts, coverage, Warehouse(spark, out_dir), country)
+    return publishing.publish_page(page, source, coverage, warehouse, country)

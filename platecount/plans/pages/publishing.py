@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platecount.errors import MarketNotCovered
 from platecount.execution import concurrently
 from platecount.operators.coverage import covered_countries, refusal
-from platecount.operators.joins import keep_members
+from platecount.operators.joins import keep_members, narrow_to
 from platecount.operators.periods import last_update
 from platecount.plans.pages import reports
 from platecount.sinks.documents import gather_rows, scatter_rows, to_columnar_json, to_history_json
@@ -24,8 +24,8 @@ from platecount.sinks.warehouse import Warehouse
 class Page:
     """One web report. Its table holds each market's ``payload`` beside the typed figures in it.
 
-    ``contents`` turns facts into one row per market, ``to_json`` adds the payload to such rows,
-    and ``to_rows`` turns them back into a flat report.
+    ``contents`` turns its source, the facts or the make summary, into one row per market.
+    ``to_json`` adds the payload to such rows, and ``to_rows`` turns them back into a flat report.
     """
 
     name: str
@@ -65,7 +65,7 @@ def manifest_table(warehouse: Warehouse) -> Table:
 
 def publish_page(
     page: Page,
-    facts: DataFrame,
+    source: DataFrame,
     coverage: DataFrame,
     warehouse: Warehouse,
     country: str | None = None,
@@ -75,7 +75,9 @@ def publish_page(
     A run for all markets replaces all documents; a run for one market replaces only its own.
     """
     served = covered_countries(coverage, page.need_makes, country)
-    documents = page.to_json(served.join(page.contents(facts), "country", "left"))
+    if page.need_makes:
+        source = narrow_to(source, served)
+    documents = page.to_json(served.join(page.contents(source), "country", "left"))
     table = page.table(warehouse)
     if country is None:
         return page.to_rows(table.overwrite(documents))
@@ -84,15 +86,20 @@ def publish_page(
 
 
 def publish_all_pages(
-    facts: DataFrame, fuel_sums: DataFrame, coverage: DataFrame, warehouse: Warehouse
+    facts: DataFrame,
+    fuel_sums: DataFrame,
+    make_summary: DataFrame,
+    coverage: DataFrame,
+    warehouse: Warehouse,
 ) -> DataFrame:
     """Store every report's documents, then the manifest of what was served, and return that.
 
     The reports that ignore makes share ``fuel_sums``, the facts summed by market, month and fuel.
     """
+    sources = {TOP_MAKERS: make_summary, MAKE_FUEL_MIX: facts}
 
     def publish(page: Page) -> None:
-        publish_page(page, facts if page.need_makes else fuel_sums, coverage, warehouse)
+        publish_page(page, sources.get(page, fuel_sums), coverage, warehouse)
 
     concurrently(warehouse.spark, *(partial(publish, page) for page in PAGES))
     return manifest_table(warehouse).overwrite(_manifest(fuel_sums, coverage))

@@ -1,7 +1,7 @@
 """The five web reports, for all markets of the given facts at once.
 
 They only add registrations up, so they give the same result on fact rows and on any sums of them
-that keep the columns a report groups by.
+that keep the columns a report groups by. The top makers are read off the make summary instead.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.defaults import SERIES_START, TOP_MAKES
-from platecount.functions.labels import fuel_class, is_fuel
+from platecount.functions.labels import fuel_class
 from platecount.functions.months import shift_month
 from platecount.functions.numbers import or_zero, pct_change, percent
 from platecount.operators.aggregates import fuel_months, share_of_total, sum_by
-from platecount.operators.periods import latest_snapshot, recent_periods, since
+from platecount.operators.periods import in_latest_month, latest_snapshot, recent_periods, since
 from platecount.operators.ranking import top_makes
 from platecount.operators.series import fuel_grids, split_grids, unpack_series
-from platecount.plans.makes.summary import maker_summary
 
 
 def fuel_history_grids(facts: DataFrame, start: date = SERIES_START) -> DataFrame:
@@ -81,11 +80,9 @@ def _compare_periods(monthly: DataFrame, is_current: Column, keys: Sequence[str]
     )
 
 
-def latest_top_makers(facts: DataFrame) -> DataFrame:
-    """Each make's battery-electric sales and share in the last month that names such a make."""
-    bev = facts.where(is_fuel())
-    latest = latest_snapshot(bev, dated_by=bev.where(F.col("make").isNotNull()))
-    return maker_summary(latest).fillna(0.0, "bev_percentage")
+def latest_top_makers(summary: DataFrame) -> DataFrame:
+    """Each make's battery-electric sales and share in a market's last month in the make summary."""
+    return in_latest_month(summary).fillna(0.0, "bev_percentage")
 
 
 def top_make_fuel_mix(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
@@ -94,7 +91,7 @@ def top_make_fuel_mix(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
     Vehicles of unknown make compete for a place like any make, but aren't reported.
     """
     makes = (
-        sum_by(latest_snapshot(facts), "country", "make", fuel_class())
+        latest_snapshot(facts, "make", fuel_class())
         .fillna(0.0, "registrations")
         .groupBy("country", "make")
         .agg(

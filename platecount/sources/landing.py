@@ -1,6 +1,7 @@
 """Files in a landing folder as rows of a release table, so that the same loads can read them.
 
-Each market's files lie at any depth below ``<landing_dir>/<country>/``.
+Each market's files lie at any depth below ``<landing_dir>/<country>/``. Publishers overwrite
+their files, so a fetch is identified by its path together with its time and size.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from http import HTTPStatus
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecount.operators.joins import pick_recent
 from platecount.sinks.files import Folder
+from platecount.sinks.warehouse import Warehouse
 
 _FILE_NAMES = {"wide": "*.csv", "workbook": "*.xlsx"}
 _BODY_TYPES = {"wide": "string", "workbook": "binary"}
@@ -19,32 +22,44 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """All files of the ``wide`` or the ``workbook`` feed that have landed so far."""
-    files = spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, **_options(feed))
-    return _as_releases(files, landing_dir, feed)
+    """The files of the ``wide`` or the ``workbook`` feed as they are now."""
+    return _as_releases(_files(spark, landing_dir, feed), feed)
 
 
-def watch_landing(
-    spark: SparkSession, landing_dir: str, feed: str, options: dict[str, str]
-) -> DataFrame:
-    """The same as a stream. Spark picks up each path once, so a revision needs a new path."""
-    reader = spark.readStream.options(**options)
-    files = reader.load(landing_dir, "binaryFile", _FILE_SCHEMA, **_options(feed))
-    return _as_releases(files, landing_dir, feed)
+def collect_landed(warehouse: Warehouse, landing_dir: str, feed: str) -> str:
+    """Add the unseen versions of a feed's files to a release table that the warehouse keeps.
 
+    Returns the folder of that table, which only ever gains files and can therefore be streamed. It
+    is its own record of what has been seen, so a stopped run neither loses nor repeats a fetch.
+    """
+    spark, folder = warehouse.spark, warehouse.path("landed")
+    path, files = f"{folder}/{feed}_releases.parquet", _files(spark, landing_dir, feed)
+    if Folder(spark, path).names():
+        seen = spark.read.schema("release_id bigint").parquet(path)
+        unseen = files.join(seen, "release_id", "left_anti")
+        files = pick_recent(files, unseen, "release_id", "modificationTime")
+        if files.isEmpty():
+            return folder
+    _as_releases(files, feed).write.mode("append").parquet(path)
+    return folder
 
-def _options(feed: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": _FILE_NAMES[feed]}
+
+def _files(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": _FILE_NAMES[feed]}
+    root = Folder(spark, landing_dir).qualified_path()
+    return (
+        spark.read.load(landing_dir, "binaryFile", _FILE_SCHEMA, **options)
+        .withColumn("file_path", F.regexp_replace("path", f"^{re.escape(root)}/", ""))
+        .withColumn("release_id", F.xxhash64("file_path", "modificationTime", "length"))
+    )
 
 
-def _as_releases(files: DataFrame, landing_dir: str, feed: str) -> DataFrame:
-    """A file counts as fetched when it was last modified; that and its path identify it."""
-    root = Folder(files.sparkSession, landing_dir).qualified_path()
-    file_path = F.regexp_replace("path", f"^{re.escape(root)}/", "")
+def _as_releases(files: DataFrame, feed: str) -> DataFrame:
+    """A file counts as fetched when it was last modified."""
     return files.select(
-        F.xxhash64(file_path, "modificationTime").alias("release_id"),
-        F.lower(F.substring_index(file_path, "/", 1)).alias("country"),
-        file_path.alias("file_path"),
+        "release_id",
+        F.lower(F.substring_index("file_path", "/", 1)).alias("country"),
+        "file_path",
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
         F.lit(HTTPStatus.OK.value).alias("http_status"),
         F.col("content").cast(_BODY_TYPES[feed]).alias("body"),

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecount.errors import Refused
 from platecount.execution import spread
 from platecount.schemas import INPUT_TABLES, ddl
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.landing import read_landed
+from platecount.sources.landing import collect_landed, read_landed
 
 SERVED_TABLE = "served_registrations"
 
@@ -39,6 +41,18 @@ def scan_registrations(
     return facts if countries is None else facts.where(F.col("country").isin(list(countries)))
 
 
+def market_code(country: str) -> str:
+    """A market's code as the tables spell it, whatever case it was given in."""
+    if not re.fullmatch("[a-z-]+", country.lower()):
+        raise Refused(f"{country!r} is not a market code")
+    return country.lower()
+
+
+def scan_market(spark: SparkSession, data_dir: str, country: str | None) -> DataFrame:
+    """:func:`scan_registrations` for one market, or for all if none is named."""
+    return scan_registrations(spark, data_dir, None if country is None else [market_code(country)])
+
+
 def read_releases(
     spark: SparkSession, data_dir: str, feed: str, landing_dir: str | None = None
 ) -> DataFrame:
@@ -46,3 +60,12 @@ def read_releases(
     if landing_dir is not None:
         return read_landed(spark, landing_dir, feed)
     return spread(read_table(spark, data_dir, f"{feed}_releases"), "release_id")
+
+
+def receive_releases(
+    warehouse: Warehouse, data_dir: str, feed: str, landing_dir: str | None = None
+) -> DataFrame:
+    """:func:`read_releases` for loads, which also get the landed files that were overwritten."""
+    if landing_dir is not None:
+        data_dir = collect_landed(warehouse, landing_dir, feed)
+    return read_releases(warehouse.spark, data_dir, feed)

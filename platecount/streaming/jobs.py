@@ -35,9 +35,9 @@ def stream_workbook_ingest(
     makes = catch_up(
         stream_releases(warehouse, data_dir, "workbook", landing_dir, batches),
         lambda batch, _: updates.ingest_workbooks(batch, fuel_labels, warehouse),
-        warehouse.table(workbooks.MAKE_TOTALS),
+        warehouse.monthly(workbooks.MAKE_TOTALS),
     )
-    return workbooks.both_blocks(makes, warehouse.table(workbooks.FUEL_TOTALS).read())
+    return workbooks.both_blocks(makes, warehouse.monthly(workbooks.FUEL_TOTALS).read())
 
 
 def stream_wide_refresh(
@@ -53,11 +53,12 @@ def stream_wide_refresh(
     Every file's verdict, refusals included, goes to ``logs/wide_runs``.
     """
     warehouse = Warehouse(spark, out_dir)
-    stored = catch_up(
+    catch_up(
         stream_releases(warehouse, data_dir, "wide", landing_dir, batches),
         lambda batch, _: updates.refresh_histories(batch, warehouse),
-        histories.history_table(warehouse),
+        histories.load_log(warehouse),
     )
+    stored = histories.current_histories(warehouse)
     return stored.groupBy("country", "reg_month", "release_id").agg(
         F.count("*").alias("n_rows"), sum_or_zero("registrations").alias("registrations")
     )
@@ -76,7 +77,7 @@ def stream_sheet_assembly(
     return catch_up(
         stream_table(warehouse, data_dir, "sheet_rows", batches),
         lambda batch, batch_id: updates.assemble_sheets(batch, batch_id, fuel_labels, warehouse),
-        warehouse.table(updates.FUEL_FIGURES_TABLE),
+        warehouse.monthly(updates.FUEL_FIGURES_TABLE),
     )
 
 
@@ -92,7 +93,7 @@ def stream_adoption_series(
     return catch_up(
         updates.running_adoption(facts),
         lambda changed, _: updates.store_adoption(changed, warehouse),
-        warehouse.table(updates.ADOPTION_TABLE),
+        warehouse.monthly(updates.ADOPTION_TABLE),
         output_mode="update",
     )
 

@@ -15,34 +15,40 @@ from platecount.sinks.files import Folder
 from platecount.sinks.table import Table
 from platecount.sinks.versions import NO_BATCH
 from platecount.sinks.warehouse import Warehouse
-from platecount.sources.landing import read_landed, watch_landing
+from platecount.sources.landing import collect_landed
 from platecount.sources.tables import read_table, table_path
 
 # The parts in which a backlog is worked off; a restart repeats at most one of them.
 BATCHES = 3
 
+# However large the backlog, a batch takes at most so many bytes of files for each core.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def stream_table(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> DataFrame:
-    """An input table as a stream that delivers its present files in up to ``batches`` parts.
+    """An input table as a stream that delivers its present files in about ``batches`` parts.
 
     A table that is a folder is watched in place, so a later run picks up the files added since.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
     if not Folder(spark, path).is_folder():
-        path = _split_file(read_table(spark, data_dir, name), warehouse, name, batches)
-    schema = ddl(INPUT_TABLES[name])
-    options = _source_options(spark.read.schema(schema).parquet(path), batches)
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+        path = _split_file(warehouse, data_dir, name, batches)
+    most_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {
+        "maxBytesPerTrigger": min(Folder(spark, path).size() // batches + 1, most_bytes),
+        # By default Spark would skip a late file that is stamped a week before the newest one.
+        "maxFileAge": "36500d",
+    }
+    return spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(path)
 
 
 def stream_releases(
     warehouse: Warehouse, data_dir: str, feed: str, landing_dir: str | None, batches: int
 ) -> DataFrame:
     """The fetches of the ``wide`` or the ``workbook`` feed: its table, or else the landed files."""
-    if landing_dir is None:
-        return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
-    options = _source_options(read_landed(warehouse.spark, landing_dir, feed), batches)
-    return watch_landing(warehouse.spark, landing_dir, feed, options)
+    if landing_dir is not None:
+        data_dir = collect_landed(warehouse, landing_dir, feed)
+    return stream_table(warehouse, data_dir, f"{feed}_releases", batches)
 
 
 def catch_up(
@@ -69,21 +75,20 @@ def catch_up(
     return target.read()
 
 
-def _source_options(backlog: DataFrame, batches: int) -> dict[str, str]:
-    files_per_batch = max(1, ceil(len(backlog.inputFiles()) / batches))
-    # By default Spark would skip a late file that is stamped a week earlier than the newest one.
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-
+def _split_file(warehouse: Warehouse, data_dir: str, name: str, parts: int) -> str:
+    """Spark streams whole files out of folders, so a table in a single file is cut up, once.
 
-def _split_file(rows: DataFrame, warehouse: Warehouse, name: str, parts: int) -> str:
-    """Spark streams whole files out of folders, so a table in a single file is cut up, once."""
-    root, n_rows = warehouse.path(f"stream_inputs/{name}"), rows.count()
-    folder = Folder(warehouse.spark, root)
+    Nothing tells which rows of a rewritten file are new, so any later change to it is refused.
+    """
+    spark, root = warehouse.spark, warehouse.path(f"stream_inputs/{name}")
+    file, folder = Folder(spark, table_path(data_dir, name)), Folder(spark, root)
+    source = [file.qualified_path(), file.size(), file.modified_at()]
     if "complete" not in folder.names():
-        attempt = uuid4().hex
-        rows.write.option("maxRecordsPerFile", ceil(n_rows / parts)).parquet(f"{root}/{attempt}")
-        folder.create_text("complete", json.dumps({"folder": attempt, "n_rows": n_rows}))
+        rows, attempt = read_table(spark, data_dir, name), uuid4().hex
+        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / parts))
+        writer.parquet(f"{root}/{attempt}")
+        folder.create_text("complete", json.dumps({"folder": attempt, "source": source}))
     split = json.loads(folder.read_text("complete"))
-    if split["n_rows"] != n_rows:
+    if split["source"] != source:
         raise Refused(f"{name} has changed; a table that grows must be a folder that gains files")
     return f"{root}/{split['folder']}"

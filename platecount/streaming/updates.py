@@ -51,7 +51,7 @@ def running_adoption(facts: DataFrame) -> DataFrame:
 def store_adoption(changed: DataFrame, warehouse: Warehouse) -> None:
     """Put the changed months, which carry their running totals, in place of the stored ones."""
     rows = materialize(changed)
-    warehouse.table(ADOPTION_TABLE).replace_groups(rows, rows.select("country", "reg_month"))
+    warehouse.monthly(ADOPTION_TABLE).replace_groups(rows, rows.select("country", "reg_month"))
 
 
 def update_leaders(facts: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
@@ -87,7 +87,7 @@ def assemble_sheets(
     block. So the label and count of all rows are kept, and an older release can come back.
     """
     sheet_rows = released_periods(sheet_rows, F.col("fetched_at"))
-    received = warehouse.table(SHEET_ROWS_TABLE)
+    received = warehouse.monthly(SHEET_ROWS_TABLE)
     if not received.has_batch(batch_id):
         received.append(blocks.labelled_rows(sheet_rows, SHEET_RELEASE).distinct(), batch_id)
 
@@ -96,6 +96,6 @@ def assemble_sheets(
     usable = materialize(blocks.fuel_rows(blocks.mark_blocks(touched, SHEET_RELEASE)))
     current = keep_members(usable, sheets.last_release(usable))
     figures = blocks.clean_fuel_block(current, SHEET_RELEASE, fuel_labels)
-    warehouse.table(FUEL_FIGURES_TABLE).replace_groups(
+    warehouse.monthly(FUEL_FIGURES_TABLE).replace_groups(
         figures.select("country", "reg_month", "fuel_type", "fetched_at", "registrations"), months
     )

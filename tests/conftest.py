@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,17 +43,19 @@ def messy_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def all_results(spark, data_root, messy_dir) -> dict[str, JobResults]:
-    return {
-        "sample": JobResults(spark, str(data_root / "sf0.01")),
-        "messy": JobResults(spark, messy_dir),
-    }
+def sample_results(spark, data_root) -> JobResults:
+    return JobResults(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def messy_results(spark, messy_dir) -> JobResults:
+    return JobResults(spark, messy_dir)
 
 
 @pytest.fixture(params=["sample", "messy"])
-def results(request, all_results) -> JobResults:
+def results(request) -> JobResults:
     """The results of the jobs, once on the sample tables and once on the messy ones."""
-    return all_results[request.param]
+    return request.getfixturevalue(f"{request.param}_results")
 
 
 @pytest.fixture

@@ -26,7 +26,7 @@ def test_options_follow_the_jobs_parameters():
     parse = build_parser().parse_args
     backtest = parse(["scurve_backtest", "in", "--months-back", "0", "12", "--window", "6"])
     assert (backtest.months_back, backtest.window, backtest.horizon) == ([0, 12], 6, 120)
-    load = parse(["workbook_month_load", "in", "--year", "2023", "--month", "03"])
+    load = parse(["workbook_month_backfill", "in", "--year", "2023", "--month", "03"])
     assert (load.year, load.month, load.run_date) == (2023, 3, date.today())
 
 
@@ -63,7 +63,14 @@ def test_compacting_leaves_the_old_folder_unused(data_dir, out_dir, capsys):
 
 @pytest.mark.parametrize(
     "command",
-    ["fuel_history --country zz", "workbook_month_load --month 13", "leader_series --window 0"],
+    [
+        "fuel_history --country zz",
+        "workbook_month_backfill --month 13",
+        "leader_series --window 0",
+        "leader_series --country ../aa",
+        "market_dashboard --window 13",
+        "market_dashboard --months-back 37 --country aa",
+    ],
 )
 def test_a_refusal_is_explained_and_sets_the_exit_status(data_dir, capsys, command):
     assert main([*command.split(), data_dir]) == EXIT_REFUSED

@@ -9,6 +9,7 @@ import pytest
 from platecount.errors import MarketNotCovered
 from platecount.plans.adoption import series
 from platecount.plans.dashboard import fuels, makers
+from platecount.plans.makes.summary import maker_summary
 from platecount.plans.pages import jobs, publishing, reports
 from platecount.sinks.warehouse import Warehouse
 from tests.support.builders import fact, facts_frame, frame, month
@@ -84,7 +85,8 @@ def test_the_unknown_make_takes_a_place_and_a_share_but_gets_no_row(spark):
     assert makers.all_time_leaders(facts, k=1).isEmpty()
     assert rows_of(makers.ever_monthly_leaders(facts, k=1), "make") == [("A",)]
     later = facts_frame(spark, [*rows, fact("aa", "2023-04", None, "BEV", 5)])
-    assert_rows(reports.latest_top_makers(later), [("aa", month("2023-03"), "A", 1, 10)])
+    top_makers = reports.latest_top_makers(maker_summary(later))
+    assert_rows(top_makers, [("aa", month("2023-03"), "A", 1, 10)])
 
 
 def test_adoption_series_starts_in_2018_and_skips_months_without_a_bev_row(facts):
@@ -148,8 +150,8 @@ def test_history_payloads_hold_exactly_the_history(results):
         assert str(last_update) == document["lastUpdate"]
 
 
-def test_each_served_pair_gets_one_document_with_its_report(spark, all_results, out_dir):
-    results = all_results["messy"]
+def test_each_served_pair_gets_one_document_with_its_report(spark, messy_results, out_dir):
+    results = messy_results
     manifest = jobs.country_pages_publish(spark, results.data_dir, out_dir)
     served = rows_of(manifest.where("served"), "report", "country")
     for page in publishing.PAGES:

@@ -31,6 +31,8 @@ INCREMENTAL_JOBS = [
     "make_totals_upsert",
     "fuel_totals_first_figure",
     "export_fuel_mix",
+    "served_table_refresh",
+    "summary_reports_refresh",
 ]
 
 
@@ -71,21 +73,22 @@ def restarted(spark, messy_dir, tmp_path_factory) -> tuple[Path, dict[str, Futur
 
 
 @pytest.mark.parametrize("name", INCREMENTAL_JOBS)
-def test_stops_neither_lose_nor_double_rows(restarted, all_results, name):
-    all_results["messy"].run(INCREMENTAL_JOBS)
+def test_stops_neither_lose_nor_double_rows(restarted, messy_results, name):
+    messy_results.run(INCREMENTAL_JOBS)
     _, runs = restarted
     result, stops = runs[name].result()
     assert stops > 0
-    assert_same(result, all_results["messy"][name])
+    assert_same(result, messy_results[name])
 
 
-def test_an_updated_summary_equals_a_rebuilt_one(spark, restarted, all_results):
+def test_an_updated_summary_equals_a_rebuilt_one(spark, restarted, messy_results):
     root, runs = restarted
-    results, out_dir = all_results["messy"], str(root / "maker_summary_incremental")
+    results, out_dir = messy_results, str(root / "maker_summary_incremental")
     assert_same(runs["maker_summary_incremental"].result()[0], results["maker_summary_incremental"])
     for _ in range(2):
         assert_same(summary_table(Warehouse(spark, out_dir)).read(), results["maker_summary"])
-        JOBS["maker_summary_incremental"](spark, results.data_dir, out_dir)
+        again = JOBS["maker_summary_incremental"](spark, results.data_dir, out_dir)
+        assert_same(again, results["maker_summary_incremental"])
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,9 @@
 """Decoding and loading workbooks. The damaged files are made up for the tests."""
 
 from datetime import date
+from io import BytesIO
 from random import Random
+from zipfile import ZIP_LZMA, ZipFile
 
 import pytest
 
@@ -114,9 +116,9 @@ def test_a_load_keeps_stored_rows_and_adds_new_figures_once(results, block):
 
 
 @pytest.mark.parametrize(
-    ("job", "loaded"), [("workbook_month_load", "2024-12"), ("workbook_month_backfill", "2024-10")]
+    ("named", "loaded"), [({}, "2024-12"), ({"year": 2024, "month": 10}, "2024-10")]
 )
-def test_loading_one_month_returns_what_it_added(results, job, loaded):
+def test_loading_one_month_returns_what_it_added(results, named, loaded):
     expected = [
         (block, *row)
         for block in BLOCKS
@@ -124,7 +126,7 @@ def test_loading_one_month_returns_what_it_added(results, job, loaded):
         if row[1] == month(loaded)
     ]
     assert expected
-    assert_rows(results[job], expected)
+    assert_rows(jobs.workbook_month_backfill(results.spark, results.data_dir, **named), expected)
 
 
 def test_the_stream_stores_each_distinct_figure_once(results):
@@ -135,7 +137,7 @@ def test_the_stream_stores_each_distinct_figure_once(results):
 def test_both_blocks_of_a_sheet_and_then_only_its_revisions_are_added(spark, tables, out_dir):
     def load(*releases: tuple):
         data_dir = tables(workbook_releases=releases, fuel_labels=FUEL_LABELS)
-        added = jobs.workbook_month_load(spark, data_dir, out_dir, year=2023, month=10)
+        added = jobs.workbook_month_backfill(spark, data_dir, out_dir, year=2023, month=10)
         return added.select("block", "label", "registrations")
 
     makes = [("make", "Alpha", 120), ("make", "Gamma", 0), ("make", None, 4)]
@@ -153,7 +155,7 @@ def test_both_blocks_of_a_sheet_and_then_only_its_revisions_are_added(spark, tab
 
 def test_a_month_that_has_not_ended_is_not_loaded(spark, tables, caplog):
     data_dir = tables(workbook_releases=[october(1)], fuel_labels=FUEL_LABELS)
-    added = jobs.workbook_month_load(spark, data_dir, month=10, run_date=date(2023, 10, 31))
+    added = jobs.workbook_month_backfill(spark, data_dir, month=10, run_date=date(2023, 10, 31))
     assert added.isEmpty()
     assert "2023-10 has not been released yet" in caplog.text
 
@@ -177,3 +179,15 @@ def test_unreadable_files_are_quarantined_and_named(spark, tables, out_dir):
     warehouse = Warehouse(spark, out_dir)
     assert rows_of(archive.quarantined(warehouse, "workbook").read()) == [cut_off]
     assert rows_of(warehouse.log("unreadable_workbooks").read()) == [(2, "aa", "2023-10.xlsx")]
+
+
+def test_a_damaged_member_of_any_codec_stops_no_run(spark, tables):
+    # Made up for the test: an LZMA member whose data is deliberately corrupted.
+    name, file = "xl/_rels/workbook.xml.rels", BytesIO()
+    with ZipFile(file, "w", ZIP_LZMA) as packed:
+        packed.writestr(name, bytes(range(256)))
+    data_start = 30 + len(name) + 9
+    file.getbuffer()[data_start : data_start + 20] = b"\xff" * 20
+    damaged = fetch(2, file.getvalue(), "2023-11-03", path="2023-10.xlsx")
+    log = jobs.workbook_run_log(spark, tables(workbook_releases=[october(1), damaged]))
+    assert rows_of(log, "release_id", "make_outcome") == [(1, "updated"), (2, "unreadable")]
