@@ -24,7 +24,7 @@ def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> Tally:
 
 
 def count_keys(values: DataFrame, tally_of: Callable[[pa.Array], Tally]) -> DataFrame:
-    """Stored totals ``(key, count)`` of ``tally_of`` over a table of one string or binary column."""
+    """Stored totals ``(key, count)`` of ``tally_of`` over one string or binary column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,7 @@ from platecount.llm.substrings import remove_repeats
 from platecount.llm.tokens import Subwords
 from platecount.llm.unigrams import unigram_scores
 from platecount.llm.words import single_spaced
+from platecount.session import let_workers_import
 from platecount.sources.tables import table_path
 
 # The column by which each table is dealt out if its files give too few tasks.
@@ -28,6 +29,7 @@ _KEYS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
+    let_workers_import(spark)
     rows = spark.read.parquet(table_path(data_dir, name))
     return spread(rows, _KEYS[name]) if name in _KEYS else rows
 

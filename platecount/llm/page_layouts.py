@@ -34,8 +34,8 @@ _MARKS = {
 
 # Words that are added to the names of all kinds of region, and so say nothing about them.
 _NEUTRAL_WORDS = (
-    "area article block body box container content inner item list main page post section site text "
-    "wrap wrapper"
+    "area article block body box container content inner item list main page post section site "
+    "text wrap wrapper"
 ).split()
 
 # Stock phrases of page furniture.

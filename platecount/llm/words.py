@@ -65,7 +65,7 @@ class Words:
         return np.fromiter(hashes, np.uint64, len(self.vocabulary))
 
     def run_hashes(self, length: int) -> np.ndarray:
-        """For each place in ``codes``, a hash of ``length`` words from there, fewer at a text's end."""
+        """For each word, a hash of the ``length`` words from it on, fewer at a text's end."""
         hashes = self.vocabulary_hashes()[self.codes]
         runs = hashes.copy()
         last_words = self.bounds[1:][self.counts > 0] - 1

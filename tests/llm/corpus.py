@@ -55,7 +55,8 @@ def assert_clashes_kept(result: pa.Table) -> None:
 
 
 def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{data_dir}/{name}.parquet")
+    return list(zip(*(stored[column].to_pylist() for column in columns)))
 
 
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -49,10 +49,10 @@ def test_thresholds_are_those_of_a_sort_and_mixes_are_nested(spark):
 
 
 def test_odd_rows_are_repeated_whole(spark):
-    rows = [(1, None, "a b"), (1, None, "a b"), (None, None, "c d"), (2, None, None), (3, None, " ")]
-    rows += [(4, "long", "x " * 300_000), (5, "unlisted", "y " * 12)]
+    rows = [(1, None, "a b"), (1, None, "a b"), (None, None, "c d"), (2, None, None)]
+    rows += [(3, None, " "), (4, "long", "x " * 300_000), (5, "unlisted", "y " * 12)]
     docs = with_clashes(sourced(spark, rows), "weight", "threshold")
-    weights = spark.createDataFrame([(None, 1), ("long", 1), ("absent", 5)], "source string, weight int")
+    weights = spark.createDataFrame([(None, 1), ("long", 1), ("absent", 5)], ["source", "weight"])
     result = mixing.mix(docs, mixing.plan_mix(mixing.measure(docs), weights)).toArrow()
     assert result.column_names == docs.columns
     assert Counter(rows_of(result, "doc_id", "source", "text")) == Counter(rows[:3] * 3 + rows[5:6])

@@ -13,7 +13,8 @@ from tests.support.compare import rows_of
 
 
 def embeddings(spark, rows):
-    return table(spark, pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}), rows)
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+    return table(spark, schema, rows)
 
 
 def plain_groups(vectors: np.ndarray) -> list[tuple]:

@@ -70,7 +70,8 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     passage = prose(1, 60)
-    rows = [(1, passage), (2, f"Title\n\n{passage}\tmiddle  part\n{passage}\n"), (3, passage), (4, "")]
+    rows = [(1, passage), (2, f"Title\n\n{passage}\tmiddle  part\n{passage}\n")]
+    rows += [(3, passage), (4, "")]
     spans = remove_repeats(documents(spark, rows)).where("doc_id = 2").first().repeats
     assert spans == [(1, 61), (63, 123)]
     kept = rows_of(without_repeats(documents(spark, rows)))
