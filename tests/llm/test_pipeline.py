@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from platecount.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, WORKING_NAMES, prose
 from tests.llm.test_packing import gapless_fills, plain_pieces
 from tests.llm.test_toxicity import rude
@@ -58,3 +59,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, p
 def test_no_documents_give_no_sequences(spark, tmp_path, vocabulary):
     write_corpus(tmp_path, [], {})
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_stores_a_jobs_result(spark, tmp_path):
+    write_corpus(tmp_path, [(1, "two words")], {})
+    main(["source_mix", str(tmp_path), str(tmp_path / "mix")])
+    assert rows_of(pq.read_table(tmp_path / "mix"), "doc_id", "taken") == [(1, 2)]
