@@ -25,6 +25,7 @@ from platecount.llm.arrays import bounds_of, chunks, ranges, to_lists, whole_gro
 from platecount.llm.execution import checkpointed
 from platecount.llm.seeds import Repeat, extend, winnow
 from platecount.llm.words import Words
+from platecount.operators.joins import per_key
 
 # An anchor is crowded if it has more seeds than this in one Arrow batch, or in all documents.
 CROWDED_IN_BATCH = 32
@@ -175,7 +176,7 @@ def _crowded_matches(seeds: DataFrame, repeat: Repeat) -> DataFrame:
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - repeat.min_words)))
         .select("doc_id", "version", start.alias("start"), words.alias("words"))
     )
-    earliest = extensions.groupBy("words").agg(F.min("doc_id").alias("earliest"))
+    earliest = per_key(extensions, "words", F.min("doc_id").alias("earliest"))
     return (
         extensions.join(earliest, "words")
         .where(F.col("doc_id") > F.col("earliest"))
