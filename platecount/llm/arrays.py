@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 # Bytes worked on at a time. It bounds a task's memory and keeps its arrays in the CPU's cache.
 CHUNK_BYTES = 2 << 20
 
@@ -56,7 +58,7 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def from_binary(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(column: pa.Array, dtype: np.dtype) -> Ragged:
     """The values and bounds of a column made by :func:`to_binary`."""
     values = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
     return values, bounds_of(byte_lengths(column) // values.itemsize)
@@ -67,9 +69,9 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def chunks(column: pa.Array) -> Iterator[slice]:
-    """Slices of a string or binary column of about ``CHUNK_BYTES``. No value is cut."""
-    bounds = run_bounds(bounds_of(byte_lengths(column))[:-1] // CHUNK_BYTES).tolist()
+def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of a string or binary column of about ``size`` bytes. No value is cut."""
+    bounds = run_bounds(bounds_of(byte_lengths(column))[:-1] // size).tolist()
     return map(slice, bounds, bounds[1:])
 
 

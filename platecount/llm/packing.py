@@ -21,7 +21,7 @@ from platecount.errors import Refused
 from platecount.execution import shuffle_partitions
 from platecount.llm.arrays import bounds_of, chunks, owners, ranges, to_binary
 from platecount.llm.execution import checkpointed
-from platecount.llm.tokens import Subwords
+from platecount.llm.tokens import ENCODING_BYTES, Subwords
 
 CAPACITY = 4096
 END_ID = 1
@@ -64,7 +64,8 @@ def token_pieces(
         raise Refused("a sequence must have room for at least one token")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], ENCODING_BYTES))
+        for chunk in parts:
             ids, bounds = subwords.encode(chunk["text"], end_id)
             lengths = np.diff(bounds)
             n_pieces = -(-lengths // capacity)

@@ -10,23 +10,28 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from platecount.llm.arrays import bounds_of, ranges
+from platecount.llm.arrays import Ragged, bounds_of, ranges
 from platecount.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+# Text that is best encoded in one go: the more there is, the fewer of its words are distinct.
+ENCODING_BYTES = 8 << 20
+
 # A worker remembers the ids of so many words of at most so many bytes: some 80 MB.
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
 
-# Latin-1 letters and perhaps a stop or comma. Such a word can skip the tokenizer's normaliser and
-# splitter, which take most of its time.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# A word of Latin-1 letters can skip the tokenizer's normaliser and splitter, which take most of its
+# time. It has the same ids in any case, and a stop or comma after it doesn't change them.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_IS_PLAIN = re.compile(_LETTERS).fullmatch
 
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _STAND_INS = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
@@ -47,7 +52,7 @@ class Subwords:
         self.size = Tokenizer.from_str(definition).get_vocab_size()
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of whole texts as a ragged array, each followed by ``end_id`` if that is given.
 
         A null text is an empty one.
@@ -70,35 +75,35 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
-        probe = _PROBE.encode()
-        self._by_word = self._text_ids(probe) == b"".join(map(self._word_ids, probe.split()))
+        by_word, _ = self._encode_words(pa.array([_PROBE]))
+        self._by_word = by_word.tobytes() == self._text_ids(_PROBE.encode())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            raw = texts.fill_null("").cast(pa.binary()).to_pylist()
-            return _ragged([self._text_ids(text) for text in raw])
-        words = Words.of(texts)
-        ids, bounds = _ragged(self._vocabulary_ids(words.spellings().tolist()))
-        counts = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], counts)], bounds_of(counts)[words.bounds]
+    def encode(self, texts: pa.Array) -> Ragged:
+        if self._by_word:
+            return self._encode_words(texts)
+        return _ragged(list(map(self._text_ids, texts.fill_null("").cast(pa.binary()).to_pylist())))
 
-    def _vocabulary_ids(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, texts: pa.Array) -> Ragged:
+        words = Words.of(texts)
+        apart = pc.ascii_lower(words.vocabulary)
+        for stop in ".,":
+            apart = pc.replace_substring(apart, stop, f" {stop}")
+        is_plain = pc.match_substring_regex(words.vocabulary, f"^{_LETTERS}[.,]?$")
+        parts = Words.of(pc.if_else(is_plain, apart, words.vocabulary))
+        return _spell_out(words, _spell_out(parts, self._look_up(parts.spellings().tolist())))
+
+    def _look_up(self, words: list[bytes]) -> Ragged:
         found = list(map(self._known.get, words))
         if len(self._known) >= _CACHED_WORDS and found.count(None) > 0.75 * len(words):
             self._known.clear()  # the corpus has moved on, as to another language
-        return [ids or self._word_ids(word) for ids, word in zip(found, words)]
+        return _ragged([ids or self._word_ids(word) for ids, word in zip(found, words)])
 
     def _word_ids(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if plain is None:
-            ids = self._text_ids(word)
-        elif (stem := plain[1].lower().encode()) == word:
-            tokens = [token.id for token in self._merge(_as_byte_level(word))]
+        if plain := _IS_PLAIN(word.decode(errors="replace")):
+            tokens = [token.id for token in self._merge(_as_byte_level(plain[0].lower()))]
             ids = pack(f"<{len(tokens)}I", *tokens)
         else:
-            ids = self._known.get(stem) or self._word_ids(stem)
-            if stop := plain[2].encode():
-                ids += self._known.get(stop) or self._word_ids(stop)
+            ids = self._text_ids(word)
         if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             self._known[word] = ids
         return ids
@@ -109,9 +114,9 @@ class _Encoder:
         return pack(f"<{len(encoding)}I", *encoding.ids)
 
 
-def _as_byte_level(word: bytes) -> str:
+def _as_byte_level(word: str) -> str:
     """A plain word as byte-level vocabularies spell it: a printable character for each byte."""
-    return word.decode() if word.isascii() else word.decode("latin-1").translate(_STAND_INS)
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_STAND_INS)
 
 
 @lru_cache(maxsize=1)
@@ -120,6 +125,13 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _ragged(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _ragged(rows: list[bytes]) -> Ragged:
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     return np.frombuffer(b"".join(rows), ID_TYPE), bounds_of(sizes // ID_TYPE.itemsize)
+
+
+def _spell_out(words: Words, by_word: Ragged) -> Ragged:
+    """The ids of each text, from those of each word in the vocabulary."""
+    ids, bounds = by_word
+    counts = np.diff(bounds)[words.codes]
+    return ids[ranges(bounds[words.codes], counts)], bounds_of(counts)[words.bounds]
