@@ -20,8 +20,7 @@ def maker_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ``bev_percentage`` is the make's part of its market's battery-electric sales in that month,
     including those of unknown make.
     """
-    rows = summary.maker_summary(scan_registrations(spark, data_dir))
-    return summary.summary_table(Warehouse(spark, out_dir)).overwrite(rows)
+    return summary.rebuild_summary(scan_registrations(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def maker_summary_incremental(

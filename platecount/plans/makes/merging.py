@@ -12,6 +12,15 @@ from platecount.execution import with_known_size
 from platecount.operators.joins import keep_members
 from platecount.sinks.table import Table
 
+Summarise = Callable[[DataFrame], DataFrame]
+
+
+def rebuild(facts: DataFrame, summarise: Summarise, table: Table) -> DataFrame:
+    """Replace ``table`` by the summary of all facts, and let later merges continue from there."""
+    stored = table.overwrite(summarise(facts))
+    _marks(table).overwrite(_mark(facts, _past_newest(_moment(datetime(1970, 1, 1)))))
+    return stored
+
 
 class SummaryMerge:
     """One run's update of ``table``, which holds ``summarise(facts)``.
@@ -26,20 +35,20 @@ class SummaryMerge:
     def __init__(
         self,
         facts: DataFrame,
-        summarise: Callable[[DataFrame], DataFrame],
+        summarise: Summarise,
         table: Table,
         run_date: date,
         new_since: date | None = None,
     ):
         self._facts, self._summarise, self._run_date = facts, summarise, run_date
-        self._table, self._marks = table, Table(table.spark, f"{table.path}/marks", key=None)
+        self._table, self._marks = table, _marks(table)
         first = datetime.combine(new_since or run_date.replace(day=1), time.min)
         if self._marks.exists():
             self._since = _moment(min(self._last_mark(), first if new_since else datetime.max))
         else:
             self._since = _moment(first)
             table.overwrite(summarise(self.older(facts)))
-            self._mark(facts.limit(0), self._since, made_on=None)
+            self._marks.append(_mark(facts.limit(0), self._since))
 
     def older(self, facts: DataFrame) -> DataFrame:
         """The rows that were loaded before this run's new ones."""
@@ -54,19 +63,27 @@ class SummaryMerge:
         touched = with_known_size(new.select(*keys).distinct())
         rows = keep_members(self._facts, touched)
         self._table.replace_groups(self._summarise(rows), touched)
-        past_newest = F.max("loaded_at") + F.expr("INTERVAL 1 MICROSECOND")
         end_of_day = _moment(datetime.combine(self._run_date, time.max))
-        self._mark(new, F.least(F.coalesce(past_newest, self._since), end_of_day), self._run_date)
+        merged_before = F.least(_past_newest(self._since), end_of_day)
+        self._marks.append(_mark(new, merged_before, self._run_date))
         return rows
 
-    def _mark(self, rows: DataFrame, moment: Column, made_on: date | None) -> None:
-        run_date = F.lit(made_on).cast("date").alias("run_date")
-        self._marks.append(rows.agg(moment.alias("merged_before"), run_date))
-
     def _last_mark(self) -> datetime:
         is_earlier = F.isnull("run_date") | (F.col("run_date") < F.lit(self._run_date))
         return self._marks.read().where(is_earlier).agg(F.max("merged_before")).first()[0]
 
 
+def _marks(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}/marks", key=None)
+
+
+def _mark(rows: DataFrame, merged_before: Column, run_date: date | None = None) -> DataFrame:
+    return rows.agg(merged_before, F.lit(run_date).cast("date")).toDF("merged_before", "run_date")
+
+
+def _past_newest(without_rows: Column) -> Column:
+    return F.coalesce(F.max("loaded_at") + F.expr("INTERVAL 1 MICROSECOND"), without_rows)
+
+
 def _moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")

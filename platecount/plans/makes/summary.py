@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platecount.functions.labels import is_fuel
 from platecount.operators.aggregates import make_sales, share_of_total
-from platecount.plans.makes.merging import SummaryMerge
+from platecount.plans.makes.merging import SummaryMerge, rebuild
 from platecount.sinks.table import Table
 from platecount.sinks.warehouse import Warehouse
 
@@ -39,6 +39,11 @@ def stored_summary(facts: DataFrame, warehouse: Warehouse, country: str | None =
     return table.read() if country is None else table.lookup(country)
 
 
+def rebuild_summary(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the stored summary, and return it."""
+    return rebuild(facts.where(is_fuel()), maker_summary, summary_table(warehouse))
+
+
 def summary_merge(
     facts: DataFrame, warehouse: Warehouse, run_date: date, new_since: date | None = None
 ) -> SummaryMerge:

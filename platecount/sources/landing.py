@@ -40,7 +40,9 @@ def collect_landed(warehouse: Warehouse, landing_dir: str, feed: str) -> str:
         files = pick_recent(files, unseen, "release_id", "modificationTime")
         if files.isEmpty():
             return folder
-    _as_releases(files, feed).write.mode("append").parquet(path)
+    # By default, files that a killed run had staged would be published again by the next commit.
+    each_task_publishes = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    _as_releases(files, feed).write.options(**each_task_publishes).parquet(path, mode="append")
     return folder
 
 

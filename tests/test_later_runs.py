@@ -98,6 +98,16 @@ def test_rows_loaded_between_two_runs_reach_the_summary_and_its_page(spark, tmp_
     assert page() == [(101,)]
 
 
+def test_a_merge_continues_from_a_full_rebuild(spark, tmp_path, out_dir):
+    def load(reg_month: str, loaded_at: str) -> str:
+        rows = [fact("aa", reg_month, "A", "BEV", 1, loaded_at)]
+        return add_file(tmp_path, "monthly_registrations", rows)
+
+    JOBS["maker_summary"](spark, load("2023-01", "2023-02-01"), out_dir)
+    merged = maker_summary_incremental(spark, load("2023-02", "2023-03-01"), out_dir)
+    assert rows_of(merged) == [("aa", month("2023-02"), "A", None, 1, 100)]
+
+
 @pytest.mark.parametrize(
     ("job", "source", "target"),
     [
