@@ -8,29 +8,28 @@ from collections.abc import Sequence
 from platecount.llm import jobs
 from platecount.session import build_session
 
-_JOBS = (
-    jobs.best_fit_packing,
-    jobs.chat_windows,
-    jobs.embedding_dedup,
-    jobs.hamming_top_k,
-    jobs.html_extraction,
-    jobs.language_model_scores,
-    jobs.minhash_dedup,
-    jobs.source_mix,
-    jobs.substring_dedup,
-    jobs.toxicity_scores,
-)
+JOBS = {
+    "best_fit_packing": jobs.best_fit_packing,
+    "chat_windows": jobs.chat_windows,
+    "embedding_dedup": jobs.embedding_dedup,
+    "hamming_top_k": jobs.hamming_top_k,
+    "html_extraction": jobs.html_extraction,
+    "language_model_scores": jobs.language_model_scores,
+    "minhash_dedup": jobs.minhash_dedup,
+    "source_mix": jobs.source_mix,
+    "substring_dedup": jobs.substring_dedup,
+    "toxicity_scores": jobs.toxicity_scores,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    by_name = {job.__name__: job for job in _JOBS}
     parser = ArgumentParser("platecount.llm", description="Prepare a corpus for training.")
-    parser.add_argument("job", choices=by_name)
+    parser.add_argument("job", choices=JOBS)
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("result_dir", help="the Parquet folder to create")
     arguments = parser.parse_args(argv)
-    by_name[arguments.job](build_session(), arguments.data_dir).write.parquet(arguments.result_dir)
+    JOBS[arguments.job](build_session(), arguments.data_dir).write.parquet(arguments.result_dir)
 
 
 if __name__ == "__main__":
