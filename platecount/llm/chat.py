@@ -128,12 +128,11 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     own = turns.select(
         F.col("conv_id").cast("long"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
+        "role",
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("segment", F.call_function("div", number, size))
 
-    is_system = F.col("role") == "system"
-    history = own.where(~is_system & (number % size >= size - budget.history_turns))
+    is_system = F.col("role").eqNullSafe("system")
     first_system = F.min(F.struct("turn", "role", "text", "segment")).alias("system")
     systems = own.where(is_system).groupBy(F.col("conv_id").alias("owner")).agg(first_system)
     retained = (
@@ -144,8 +143,14 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
         .where(F.col("segment") > F.col("system.segment"))
         .select("conv_id", "system.turn", "system.role", "system.text", "segment")
     )
-    context = history.withColumn("segment", F.col("segment") + 1).unionByName(retained)
-    return own.withColumn("context", F.lit(False)).union(context.withColumn("context", F.lit(True)))
+    is_history = ~is_system & (number % size >= size - budget.history_turns)
+    copies = F.when(is_history, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        own.withColumn("context", F.explode(copies))
+        .withColumn("segment", F.col("segment") + F.col("context").cast("long"))
+        .unionByName(retained.withColumn("context", F.lit(True)))
+        .fillna("", "role")
+    )
 
 
 def _windows(
