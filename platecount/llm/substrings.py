@@ -76,7 +76,7 @@ def _with_cuts(documents: DataFrame, repeat: Repeat) -> DataFrame:
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_extended, repeat=repeat), _MATCHES)
-        .unionByName(_crowded_matches(seeds.where("crowded"), repeat))
+        .unionByName(checkpointed(_crowded_matches(seeds.where("crowded"), repeat)))
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "end")).alias("matches"))
     )
