@@ -6,7 +6,7 @@ A ragged array is a flat array of values plus ``bounds``: row ``i`` is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +71,25 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of a string or binary column of about ``size`` bytes. No value is cut."""
-    bounds = run_bounds(bounds_of(byte_lengths(column))[:-1] // size).tolist()
+    starts = bounds_of(byte_lengths(column))
+    n_chunks = max(round(starts[-1] / size), 1)
+    bounds = run_bounds(starts[:-1] * n_chunks // (starts[-1] + 1)).tolist()
     return map(slice, bounds, bounds[1:])
 
 
+def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join small parts, each a few arrays of one length, until they have ``size`` rows."""
+    waiting, n_rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_rows += len(part[0])
+        if n_rows >= size:
+            yield [np.concatenate(column) for column in zip(*waiting)]
+            waiting, n_rows = [], 0
+    if waiting:
+        yield [np.concatenate(column) for column in zip(*waiting)]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by the integer ``key``, so that no group spans two of them."""
     waiting: list[pa.RecordBatch] = []

@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.llm.arrays import chunks
+from platecount.llm.arrays import chunks, gathered
 from platecount.llm.execution import checkpointed
 
 Tally = tuple[np.ndarray, np.ndarray]
 
+_KEYS_AT_ONCE = 1 << 20
+
 
 def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> Tally:
     """The distinct keys, and how often each occurs or the sum of its ``counts``."""
@@ -27,9 +29,9 @@ def count_keys(values: DataFrame, tally_of: Callable[[pa.Array], Tally]) -> Data
     """Stored totals ``(key, count)`` of ``tally_of`` over one string or binary column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [tally_of(batch[0][rows]) for rows in chunks(batch[0])]
-            yield pa.record_batch(list(tally(*map(np.concatenate, zip(*parts)))), ["key", "count"])
+        parts = (tally_of(batch[0][rows]) for batch in batches for rows in chunks(batch[0]))
+        for keys, counts in gathered(parts, _KEYS_AT_ONCE):
+            yield pa.record_batch(list(tally(keys, counts)), ["key", "count"])
 
     partial = values.mapInArrow(count, "key long, count long")
     return checkpointed(partial.groupBy("key").agg(F.sum("count").alias("count")))

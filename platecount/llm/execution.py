@@ -1,18 +1,30 @@
-"""Cutting lineage and drawing repeatable samples of corpus-sized tables."""
+"""Preparing the session, cutting lineage, and drawing repeatable samples of large tables."""
 
 from __future__ import annotations
 
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platecount.execution import materialize
+from platecount.session import let_workers_import
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = Lock()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Fit a session to tables of long texts, unless it has chosen its own size of Arrow batches.
+
+    A task holds several copies of a batch outside the heap, so the usual 64 MB come to hundreds.
+    """
+    let_workers_import(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder, and have Spark release the shuffles that made them.
 

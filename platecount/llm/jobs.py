@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platecount.execution import spread
 from platecount.llm import extraction, language_model, mixing, packing, toxicity
 from platecount.llm.chat import Budget, format_conversations
-from platecount.llm.execution import checkpointed
+from platecount.llm.execution import checkpointed, prepare_session
 from platecount.llm.hamming_search import nearest_codes, sign_code
 from platecount.llm.minhash import Likeness
 from platecount.llm.near_duplicates import near_duplicate_groups
@@ -20,7 +20,6 @@ from platecount.llm.substrings import remove_repeats
 from platecount.llm.tokens import Subwords
 from platecount.llm.unigrams import unigram_scores
 from platecount.llm.words import single_spaced
-from platecount.session import let_workers_import
 from platecount.sources.tables import table_path
 
 # The column by which each table is dealt out if its files give too few tasks.
@@ -29,7 +28,7 @@ _KEYS = {"documents": "doc_id", "pages": "page_id", "embeddings": "vec_id"}
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
-    let_workers_import(spark)
+    prepare_session(spark)
     rows = spark.read.parquet(table_path(data_dir, name))
     return spread(rows, _KEYS[name]) if name in _KEYS else rows
 

@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platecount.llm.arrays import bounds_of, chunks, ranges, to_lists, whole_groups
+from platecount.llm.arrays import bounds_of, chunks, gathered, ranges, to_lists, whole_groups
 from platecount.llm.execution import checkpointed
 from platecount.llm.seeds import Repeat, extend, winnow
 from platecount.llm.words import Words
 from platecount.operators.joins import per_key
 
-# An anchor is crowded if it has more seeds than this in one Arrow batch, or in all documents.
-CROWDED_IN_BATCH = 32
+# An anchor is crowded if it has more seeds than this in one batch of seeds, or in all documents.
+SEEDS_IN_BATCH = 1 << 19
+CROWDED_IN_BATCH = 16
 CROWDED_IN_CORPUS = 20_000
 
 _SEEDS = (
@@ -113,16 +114,16 @@ def _shared_anchors(texts: DataFrame, repeat: Repeat) -> DataFrame:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        anchors, holders = [], []
-        for rows in chunks(batch["text"]):
-            seeds = winnow(Words.of(batch["text"][rows]), repeat)
-            anchors.append(seeds.anchor)
-            holders.append(batch["doc_id"][rows].to_numpy()[seeds.row])
-        codes, distinct = pd.factorize(np.concatenate(anchors))
+    def held(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        seeds = winnow(Words.of(chunk["text"]), repeat)
+        return seeds.anchor, chunk["doc_id"].to_numpy()[seeds.row]
+
+    parts = (held(batch[rows]) for batch in batches for rows in chunks(batch["text"]))
+    for anchors, holders in gathered(parts, SEEDS_IN_BATCH):
+        codes, distinct = pd.factorize(anchors)
         crowded = np.bincount(codes) > CROWDED_IN_BATCH
         names = ["anchor", "doc_id", "crowded"]
-        yield pa.record_batch([distinct[codes], np.concatenate(holders), crowded[codes]], names)
+        yield pa.record_batch([distinct[codes], holders, crowded[codes]], names)
         no_ids = pa.nulls(int(crowded.sum()), pa.int64())
         yield pa.record_batch([distinct[crowded], no_ids, crowded[crowded]], names)
 

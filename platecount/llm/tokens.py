@@ -14,16 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from platecount.llm.arrays import Ragged, bounds_of, ranges
+from platecount.llm.arrays import Ragged, from_binary, to_lists
 from platecount.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# Text that is best encoded in one go: the more there is, the fewer of its words are distinct.
-ENCODING_BYTES = 8 << 20
-
 # A worker remembers the ids of so many words of at most so many bytes: some 80 MB.
 _CACHED_WORDS = 600_000
 _CACHED_WORD_BYTES = 32
@@ -57,10 +54,10 @@ class Subwords:
 
         A null text is an empty one.
         """
-        ids, bounds = _encoder(self._definition.value).encode(texts)
-        if end_id is None:
-            return ids, bounds
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        encoded = _encoder(self._definition.value).encode(texts)
+        if end_id is not None:
+            encoded = pc.binary_join_element_wise(encoded, pack("<I", end_id), b"")
+        return from_binary(encoded, ID_TYPE)
 
 
 class _Encoder:
@@ -75,15 +72,16 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
-        by_word, _ = self._encode_words(pa.array([_PROBE]))
-        self._by_word = by_word.tobytes() == self._text_ids(_PROBE.encode())
+        (by_word,) = self._encode_words(pa.array([_PROBE])).to_pylist()
+        self._by_word = by_word == self._text_ids(_PROBE.encode())
 
-    def encode(self, texts: pa.Array) -> Ragged:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._by_word:
             return self._encode_words(texts)
-        return _ragged(list(map(self._text_ids, texts.fill_null("").cast(pa.binary()).to_pylist())))
+        whole = texts.fill_null("").cast(pa.binary()).to_pylist()
+        return pa.array(map(self._text_ids, whole), pa.binary())
 
-    def _encode_words(self, texts: pa.Array) -> Ragged:
+    def _encode_words(self, texts: pa.Array) -> pa.BinaryArray:
         words = Words.of(texts)
         apart = pc.ascii_lower(words.vocabulary)
         for stop in ".,":
@@ -92,11 +90,12 @@ class _Encoder:
         parts = Words.of(pc.if_else(is_plain, apart, words.vocabulary))
         return _spell_out(words, _spell_out(parts, self._look_up(parts.spellings().tolist())))
 
-    def _look_up(self, words: list[bytes]) -> Ragged:
+    def _look_up(self, words: list[bytes]) -> pa.BinaryArray:
         found = list(map(self._known.get, words))
         if len(self._known) >= _CACHED_WORDS and found.count(None) > 0.75 * len(words):
             self._known.clear()  # the corpus has moved on, as to another language
-        return _ragged([ids or self._word_ids(word) for ids, word in zip(found, words)])
+        filled = [ids or self._word_ids(word) for ids, word in zip(found, words)]
+        return pa.array(filled, pa.binary())
 
     def _word_ids(self, word: bytes) -> bytes:
         if plain := _IS_PLAIN(word.decode(errors="replace")):
@@ -125,13 +124,6 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _ragged(rows: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    return np.frombuffer(b"".join(rows), ID_TYPE), bounds_of(sizes // ID_TYPE.itemsize)
-
-
-def _spell_out(words: Words, by_word: Ragged) -> Ragged:
+def _spell_out(words: Words, by_word: pa.BinaryArray) -> pa.BinaryArray:
     """The ids of each text, from those of each word in the vocabulary."""
-    ids, bounds = by_word
-    counts = np.diff(bounds)[words.codes]
-    return ids[ranges(bounds[words.codes], counts)], bounds_of(counts)[words.bounds]
+    return pc.binary_join(to_lists(by_word.take(words.codes), words.bounds), b"")
