@@ -91,6 +91,8 @@ def refresh_histories(releases: DataFrame, log: DataFrame, warehouse: Warehouse)
 
     current = _not_in(loads, current_releases(log).select("release_id"))
     due = materialize(keep_members(releases.select(*_LOAD), current))
+    if loads.exists() and due.isEmpty():
+        return
     figures = clean_wide_registrations(fetches_named(releases, due))
     history.append(conform_schema(figures, {**FACTS, **_LOAD}), loads.last_batch() + 1)
     loads.append(due, history.last_batch())
