@@ -21,6 +21,8 @@ _KEYS_AT_ONCE = 1 << 20
 
 def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> Tally:
     """The distinct keys, and how often each occurs or the sum of its ``counts``."""
+    if counts is None:
+        return np.unique(keys, return_counts=True)
     codes, distinct = pd.factorize(keys)
     return distinct, np.bincount(codes, counts).astype(np.int64)
 

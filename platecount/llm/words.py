@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platecount.llm.arrays import bounds_of, ranges
+from platecount.llm.arrays import Ragged, bounds_of, byte_lengths, ranges
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,6 +22,9 @@ _UNUSUAL_GAP = r"(?:[\x09-\x0D]|\x20[\x20\x09-\x0D])[\x20\x09-\x0D]*"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def word_count(text: Column) -> Column:
     """The number of words, 0 for null."""
@@ -80,6 +83,29 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
 
+def word_hashes(texts: pa.Array) -> Ragged:
+    """A signed 64-bit hash of each word, as a ragged array. A null text has none.
+
+    Where spellings aren't needed this is much faster than :class:`Words`: a word of up to 16 bytes
+    is read in place as one or two numbers, and only a longer one is cut out.
+    """
+    joined = b" ".join([b"", *texts.fill_null("").cast(pa.binary()).to_pylist(), b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_gap = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts, ends = (np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+    numbers = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    heads = numbers[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    hashes = scramble(heads) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer]) + numbers[ends[longer] - 8]
+    longest = longer[lengths[longer] > 16]
+    spelled = (joined[start:end] for start, end in zip(starts[longest], ends[longest]))
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+    return hashes.view(np.int64), np.searchsorted(starts, bounds_of(byte_lengths(texts) + 1))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values so that each bit of a result depends on all bits of its value."""
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]

@@ -1,6 +1,7 @@
 """Words, subword ids and the array helpers, against plain Python."""
 
 import os
+from itertools import product
 from unittest.mock import patch
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from platecount.llm import arrays, tokens
 from platecount.llm.execution import sample_of
 from platecount.llm.tokens import Subwords
-from platecount.llm.words import Words, single_spaced, word_count
+from platecount.llm.words import Words, single_spaced, word_count, word_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support.compare import rows_of
 
@@ -34,6 +35,25 @@ def test_words_end_at_ascii_white_space_only(texts):
     assert split(spelled, found.bounds) == [words(text) for text in texts]
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_a_word_has_the_same_hash_wherever_it_stands(texts):
+    def alone(word: str) -> int:
+        return word_hashes(pa.array([word]))[0].item()
+
+    found = word_hashes(pa.array(["cut off", *texts], pa.string())[1:])
+    assert split(*found) == [list(map(alone, words(text))) for text in texts]
+
+
+def test_every_byte_of_a_word_and_its_length_count_in_its_hash():
+    spellings = {
+        filler * before + odd + filler * after
+        for filler, odd, before, after in product("a\0", "abc\0", range(20), range(20))
+    }
+    hashes, _ = word_hashes(pa.array([" ".join(spellings)]))
+    assert len(set(hashes)) == len(spellings)
+
+
 def test_spark_counts_and_joins_the_same_words(spark):
     texts = [*ODD_TEXTS, "a \n b\tc  d", "\x1ca\x85b"]
     rows = documents(spark, list(enumerate(texts)))
