@@ -31,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, listing a table's month folders in turn beats starting a task for each.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
 _choosing_folder = Lock()
 
 
@@ -38,7 +41,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the library's settings. Sizing is left to the cluster's own."""
-    builder = SparkSession.builder.appName("platecount").config(map=SETTINGS | dict(settings or {}))
+    defaults = SETTINGS | (_LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("platecount").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
