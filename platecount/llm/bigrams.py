@@ -18,15 +18,20 @@ def pair_keys(previous: np.ndarray, symbols: np.ndarray, size: int) -> np.ndarra
 
 def continuation(keys: np.ndarray, size: int) -> np.ndarray:
     """Each symbol's share of the distinct pairs that it ends. None gets zero."""
-    contexts = np.bincount(np.unique(keys) % size, minlength=size) + 0.1
+    return context_shares(np.bincount(np.unique(keys) % size, minlength=size))
+
+
+def context_shares(n_contexts: np.ndarray) -> np.ndarray:
+    """:func:`continuation`, from the number of distinct pairs that each symbol ends."""
+    contexts = n_contexts + 0.1
     return contexts / contexts.sum()
 
 
 class Bigrams:
     """P(symbol | previous) from pair counts, backing off to the distribution ``lower``.
 
-    If rare pairs were left out, ``totals`` says how often each symbol really came first in a pair,
-    and their share goes to the backoff.
+    If the rarer pairs are held elsewhere, ``totals`` says how often each symbol comes first in any
+    pair, and ``backoff`` what share of that all the pairs leave to ``lower``.
     """
 
     def __init__(
@@ -35,6 +40,7 @@ class Bigrams:
         counts: np.ndarray,
         lower: np.ndarray,
         totals: np.ndarray | None = None,
+        backoff: np.ndarray | None = None,
     ):
         self.size = len(lower)
         previous = keys // self.size
@@ -43,16 +49,15 @@ class Bigrams:
         self._keys = pd.Index(keys)
         self._lower = lower
         self._kept = np.append((counts - DISCOUNT) / totals[previous], 0)
-        self._backoff = 1 - np.bincount(previous, self._kept[:-1], self.size)
+        if backoff is None:
+            backoff = 1 - np.bincount(previous, self._kept[:-1], self.size)
+        self._backoff = backoff
 
     def probability(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The probability of each symbol after its predecessor."""
+        return self.look_up(previous, symbols)[0]
+
+    def look_up(self, previous: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities, and which of them come from the backoff alone."""
         places = self._keys.get_indexer(pair_keys(previous, symbols, self.size))
-        return self._kept[places] + self._backoff[previous] * self._lower[symbols]
-
-    def class_probabilities(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
-        """For each symbol, the probability that one of each class follows it."""
-        table = np.outer(self._backoff, np.bincount(classes, self._lower, n_classes))
-        previous, symbols = np.divmod(self._keys.to_numpy(), self.size)
-        np.add.at(table, (previous, classes[symbols]), self._kept[:-1])
-        return table
+        return self._kept[places] + self._backoff[previous] * self._lower[symbols], places < 0
