@@ -36,7 +36,6 @@ _PUNCTUATION = string.punctuation + "‘’“”„«»¿¡…"
 
 # A cue occurs in at least so many times the share of ordinary documents.
 _LEAST_LIFT = 6
-_MAX_CUES = 2000
 
 # A word is a context of its own if so many toxic documents contain it.
 _CONTEXT_DOCUMENTS = 200
@@ -195,7 +194,7 @@ def _choose_vocabulary(examples: DataFrame) -> Vocabulary:
     )
     lifted = toxic / n_toxic >= _LEAST_LIFT * ordinary / n_ordinary
     telling = forms.where(lifted & (surprise >= 2 * math.log(n_all) + 4))
-    cues = telling.orderBy(surprise.desc(), "length", "form").take(_MAX_CUES)
+    cues = telling.orderBy(surprise.desc(), "length", "form").collect()
     common = forms.where((F.col("length") == _FORM_LENGTHS[-1]) & (toxic >= _CONTEXT_DOCUMENTS))
     return Vocabulary(
         tuple(_strings(cue.form for cue in cues if cue.length == n) for n in _FORM_LENGTHS),

@@ -59,6 +59,20 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert sorted(kept["text"].to_pylist(), key=str) == sorted(clean, key=str)
 
 
+def test_the_weakest_of_thousands_of_cues_still_counts(spark):
+    # Made-up insults: 600 that most toxic texts have, with four forms each, and a rarer one.
+    common = [f"{n:03d}xish" for n in range(600)]
+    toxic = [" ".join(Random(n).sample(common, len(common))) for n in range(40)]
+    toxic += [f"{prose(n, 40, vocabulary=500)} zorple {n} zorple" for n in range(20)]
+    clean = [prose(100 + n, 100, vocabulary=500) for n in range(300)]
+    known = labels(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    fitted = fit_toxicity(documents(spark, list(enumerate(toxic + clean))), known)
+
+    unseen = documents(spark, [(1, "you zorple you zorple"), (2, prose(999, 100, vocabulary=500))])
+    assert sum(map(len, fitted.vocabulary.cues)) >= 4 * 601
+    assert rows_of(drop_toxic(unseen, fitted), "doc_id") == [(2,)]
+
+
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_classes_all_texts_score_alike(spark, known, score):
     rows = documents(spark, [(1, "some words"), (2, None)])
