@@ -32,6 +32,10 @@ class Crf:
     weights: dict[str, float]
     transitions: list[list[list[float]]]
 
+    def knows(self, feature: str) -> bool:
+        """Whether a feature has a weight."""
+        return feature in self.weights
+
     def score(self, features: Iterable[str]) -> float:
         """How much the features of one item speak for label 1. Unknown ones say nothing."""
         return sum(self.weights.get(feature, 0.0) for feature in features)

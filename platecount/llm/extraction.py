@@ -36,7 +36,7 @@ def laid_out_pages(pages: DataFrame, n_pages: int = 1500) -> DataFrame:
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch.to_pylist()):
-            texts = sorted((block.text for block in leaf_blocks(page["html"])), key=len)
+            texts = sorted((block.text for block in leaf_blocks(page["html"], _no_mark)), key=len)
             if texts:
                 layout = Layout(texts[len(texts) // 2 :], page["seed"])
                 yield pa.record_batch({"html": [layout.html], "main_text": [layout.main_text]})
@@ -78,7 +78,7 @@ def with_main_text(pages: DataFrame, model: Crf) -> DataFrame:
         crf, texts = shared.value, []
         score = lru_cache(maxsize=1 << 14)(crf.score)
         for page in pages:
-            blocks = leaf_blocks(page.as_py() or "")
+            blocks = leaf_blocks(page.as_py() or "", crf.knows)
             scores = [score(block.ancestry) + score(block.traits) for block in blocks]
             labels = crf.viterbi(scores, [block.same_container for block in blocks])
             texts.append(BLOCK_SEPARATOR.join([b.text for b, main in zip(blocks, labels) if main]))
@@ -87,6 +87,10 @@ def with_main_text(pages: DataFrame, model: Crf) -> DataFrame:
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
 
 
+def _no_mark(_: str) -> bool:
+    return False
+
+
 def _labelled_blocks(html: str, main_text: str) -> list[tuple[list[str], int, int]]:
     blocks = leaf_blocks(html)
     texts, wanted = [block.text for block in blocks], main_text.split(BLOCK_SEPARATOR)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -29,6 +30,7 @@ _ENDED_BY = {
 }
 # Elements that say what a region of a page is for, and those that merely group blocks.
 _LANDMARKS = frozenset("article aside button dialog footer form main menu nav".split())
+_LANDMARK_MARKS = frozenset(f"{kind}:{tag}" for kind in ("in", "near") for tag in _LANDMARKS)
 _CONTAINERS = _LANDMARKS | {"div", "section", "td"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -51,10 +53,8 @@ _STOCK_WORDS = re.compile(
 )
 _STOCK_TEXT_CHARS = 160
 
-# A block sees so many distinct marks of its ancestors, the innermost ones.
-_MAX_MARKS = 48
-
 Features = tuple[str, ...]
+MarkTest = Callable[[str], bool]
 
 
 class Block(NamedTuple):
@@ -78,9 +78,13 @@ class _Leaf(NamedTuple):
     parent: _Element
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The blocks that have text, in page order, with references decoded and white space reduced."""
-    leaves = _leaves(html)
+def leaf_blocks(html: str, is_known: MarkTest | None = None) -> list[Block]:
+    """The blocks that have text, in page order, with references decoded and white space reduced.
+
+    A block has the marks of all its ancestors. Given ``is_known``, it has just the landmarks and
+    the marks that a model knows, which bounds its size and leaves its score as it is.
+    """
+    leaves = _leaves(html, is_known)
     prose: Counter[int] = Counter()
     for text, linked_chars, parent in leaves:
         prose[parent.container] += max(len(text) - linked_chars, 0)
@@ -115,7 +119,7 @@ def _traits(*values: object) -> Features:
     return tuple(f"{name}:{value}" for name, value in zip(names, values))
 
 
-def _leaves(html: str) -> list[_Leaf]:
+def _leaves(html: str, is_known: MarkTest | None) -> list[_Leaf]:
     """One pass over the tags. It forgives missing and stray end tags as browsers do."""
     leaves, parts, linked_chars, in_link = [], [], 0, False
     stack, open_tags, place = [_Element("", (), 0)], Counter(), 0
@@ -148,7 +152,8 @@ def _leaves(html: str) -> list[_Leaf]:
                     open_tags[stack.pop().tag] -= 1
             container = place if tag in _CONTAINERS else stack[-1].container
             names = _names(attributes) if attributes else ()
-            stack.append(_Element(tag, _ancestry(stack[-1].ancestry, tag, names), container))
+            ancestry = _ancestry(stack[-1].ancestry, tag, names, is_known)
+            stack.append(_Element(tag, ancestry, container))
             open_tags[tag] += 1
         elif depth := open_tags[tag]:
             while open_tags[tag] == depth:
@@ -167,15 +172,17 @@ def _names(attributes: str) -> Features:
             names += (part.lower().removesuffix("s") for part in _NAME_PART.findall(value))
         elif _HIDDEN.match(f"{name}={value}".lower()):
             names.append("hidden")
-    return tuple(names[-_MAX_MARKS:])
+    return tuple(dict.fromkeys(names))
 
 
 @lru_cache(maxsize=1 << 14)
-def _ancestry(above: Features, tag: str, names: Features) -> Features:
+def _ancestry(above: Features, tag: str, names: Features, is_known: MarkTest | None) -> Features:
     """An element's own tag, all tags and names that it is in, and the nearest telling ones."""
     telling = (*names, tag) if tag in _LANDMARKS else names
     inherited = ("in:",) if telling else ("in:", "near:")
     marks = [mark for mark in above if mark.startswith(inherited)]
     marks += [f"in:{name}" for name in (tag, *names)]
     marks += [*(f"near:{name}" for name in telling), f"tag:{tag}"]
-    return tuple(dict.fromkeys(marks))[-_MAX_MARKS:]
+    if is_known:
+        marks = [mark for mark in marks if mark in _LANDMARK_MARKS or is_known(mark)]
+    return tuple(dict.fromkeys(marks))
