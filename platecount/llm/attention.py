@@ -3,7 +3,8 @@
 The network reads windows of ``overlap + stride`` tokens. The first ``overlap`` are context only,
 and each of the others predicts its successor from itself and the tokens before it. It has one head
 with a learned bias for each distance, followed by a ReLU layer. Its output layer is a softmax over
-classes of tokens, which starts from a given prior for each position.
+classes of tokens, which starts from a given prior for each position, and then over the tokens of
+the class.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Scores are clipped to this size, which is cheaper than subtracting the maximum of each short row.
-_MAX_SCORE = 30
+from platecount.llm.token_softmax import Outputs, TokenChoice, exponentiate
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of the network. The defaults score over a million tokens a second on one core."""
+    """The size of the network. Fitting sets ``outputs`` from the tokens that it sees."""
 
     stride: int = 16
     overlap: int = 8
@@ -28,6 +28,7 @@ class Shape:
     width: int = 16
     hidden: int = 32
     classes: int = 16
+    outputs: int = 0
 
 
 class Weights(NamedTuple):
@@ -40,6 +41,7 @@ class Weights(NamedTuple):
     residual: np.ndarray
     bias: np.ndarray
     output: np.ndarray
+    token_output: np.ndarray
 
     @classmethod
     def initial(cls, shape: Shape) -> Weights:
@@ -57,6 +59,7 @@ class Weights(NamedTuple):
             residual=noise(shape.width, shape.hidden, shape.width**-0.5),
             bias=np.zeros(shape.hidden, np.float32),
             output=np.zeros((shape.hidden, shape.classes), np.float32),
+            token_output=np.zeros((shape.outputs, shape.hidden), np.float32),
         )
 
     def flat(self) -> np.ndarray:
@@ -70,12 +73,17 @@ class Weights(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Windows of embedding rows and, for each prediction, its prior, true class and weight."""
+    """Windows of embedding rows and, for each prediction, its prior, true class and weight.
+
+    Without the true ``tokens`` and the layout of their ``outputs``, only classes are predicted.
+    """
 
     inputs: np.ndarray
     prior: np.ndarray
     targets: np.ndarray
     scored: np.ndarray
+    tokens: np.ndarray | None = None
+    outputs: Outputs | None = None
 
 
 class Pass:
@@ -99,16 +107,30 @@ class Pass:
         self._own[:], constant[:] = tokens[:, -stride:].mT, 1
 
         self._queries = weights.query_key.T @ self._own
-        self._attention = _exponentiate(tokens @ self._queries)
+        self._attention = exponentiate(tokens @ self._queries)
         self._attention *= np.exp(weights.distance[self._gaps]) * (self._gaps >= 0)  # causal mask
         self._scale = 1 / (np.ones(window, tokens.dtype) @ self._attention)[:, None]
         np.multiply(tokens.mT @ self._attention, self._scale, out=context)
 
         hidden = self._layer.T @ self._features
         self._hidden = np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
-        self._odds = _exponentiate(hidden.mT @ weights.output).reshape(batch.prior.shape)
+        self._odds = exponentiate(hidden.mT @ weights.output).reshape(batch.prior.shape)
         self._total = (self._odds * batch.prior) @ np.ones_like(batch.prior[0])
 
+        self._choice = None
+        if batch.tokens is not None:
+            states = hidden.mT.reshape(len(batch.tokens), -1)
+            self._choice = TokenChoice(
+                batch.outputs, weights.token_output, states, batch.tokens, batch.scored
+            )
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log of the true token's probability, 0 where nothing is scored."""
+        batch = self._batch
+        prior = batch.prior[np.arange(len(batch.targets)), batch.targets]
+        of_class = self.gains() + np.log(prior) * batch.scored
+        return of_class + self._choice.log_probabilities
+
     def gains(self) -> np.ndarray:
         """The log of the true class's probability over its prior, 0 where nothing is scored."""
         row_starts = np.arange(0, self._odds.size, self._odds.shape[1])
@@ -122,7 +144,11 @@ class Pass:
         d_logits = self._odds * batch.prior / self._total[:, None]
         d_logits[np.arange(len(d_logits)), batch.targets] -= 1
         d_logits = (d_logits * batch.scored[:, None]).reshape(n_windows, stride, -1).mT.copy()
-        d_hidden = weights.output @ d_logits * (self._hidden > 0)
+        d_hidden, d_token_output = weights.output @ d_logits, np.zeros_like(weights.token_output)
+        if self._choice is not None:
+            d_token_output, d_states = self._choice.gradient()
+            d_hidden += d_states.reshape(n_windows, stride, -1).mT
+        d_hidden *= self._hidden > 0
 
         d_context = weights.value @ d_hidden
         d_attention = self._tokens @ d_context
@@ -145,6 +171,7 @@ class Pass:
             residual=d_layer[width:-1],
             bias=d_layer[-1],
             output=_outer_sum(self._hidden, d_logits),
+            token_output=d_token_output,
         )
 
 
@@ -161,10 +188,6 @@ def descend(weights: Weights, batches: Iterable[Batch], rate: float) -> Weights:
     return current
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
-
-
 def _outer_sum(inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """The outer products of matching columns, summed over all predictions of all windows."""
     return np.tensordot(inputs, slopes, ([0, 2], [0, 2]))

@@ -3,13 +3,14 @@
 A softmax over the whole vocabulary would cost hundreds of times the rest of the model, so the
 output is factored by class (Goodman, Classes for Fast Maximum Entropy Training, 2001):
 
-    P(token | context) = P(its class | context) * P(token | its class, previous token)
+    P(token | context) = P(its class | context) * P(token | its class, context)
 
-The attention network predicts the class. Its prior and the second factor are counted over all
-training documents. The network is trained by local steps on many shards at once, whose weights are
-averaged after each round (McDonald et al., 2010).
+The attention network predicts both factors. Counts over all training documents give it the classes
+and the biases of its outputs. It is trained by local steps on many shards at once, whose weights
+are averaged after each round (McDonald et al., 2010).
 
-The most frequent token pairs are broadcast with the network, and all others are joined.
+On request, the network is interpolated with a Kneser-Ney model of token pairs. The most frequent
+pairs are then broadcast with the network, and all others are joined.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ from platecount.llm.arrays import (
     from_binary,
     owners,
     ranges,
-    row_sums,
     to_binary,
     to_lists,
 )
@@ -41,6 +41,7 @@ from platecount.llm.counting import Tally, count_keys, tally
 from platecount.llm.execution import checkpointed
 from platecount.llm.pair_table import PairTable
 from platecount.llm.spherical import fit_centroids, nearest_centroids, unit_rows
+from platecount.llm.token_softmax import Outputs
 from platecount.llm.tokens import Subwords
 
 # The more text is encoded in one go, the fewer of its words are distinct and need looking up.
@@ -57,6 +58,7 @@ class Training:
 
     Each document is dealt to one of the ``rounds`` of gradient steps, and there to a shard of about
     ``shard_tokens``. If a round would get fewer than ``min_tokens``, each is dealt to several.
+    ``pair_share`` is the weight of the pair model in a token's probability, from 0 to 1.
     At most ``broadcast_pairs`` token pairs are held in memory, which doesn't affect the scores.
     """
 
@@ -65,6 +67,7 @@ class Training:
     shard_tokens: int = 500_000
     rate: float = 0.02
     broadcast_pairs: int = 1_000_000
+    pair_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -80,30 +83,44 @@ class LanguageModel:
     embedding_rows: np.ndarray
     classes: np.ndarray
     class_priors: np.ndarray
+    outputs: Outputs
+    pair_share: float = 0.0
     rare_pairs: DataFrame | None = None
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The score of each text in a ragged array of ids, if the whole model is in memory."""
-        if self.rare_pairs is not None:
+        if self.pair_share and self.rare_pairs is not None:
             raise ValueError("the model's rare pairs are a table; score with with_scores")
         return self.partial_scores(ids, bounds).field("score").to_numpy()
 
     def partial_scores(self, ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
-        """Each text's ``score`` before the gains of rare pairs, and its ``rare`` or unseen keys."""
-        windows, scored, window_bounds = self.windows(ids, bounds)
-        gains = np.empty(len(windows))
+        """Each text's ``score`` before the gains of rare pairs, and its ``rare`` or unseen keys.
+
+        ``shares`` says for each such key what part of the token's probability its gain applies to.
+        """
+        logs = self.token_log_probabilities(ids, bounds)
+        rare, keys, shares = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
+        if self.pair_share:
+            previous = np.roll(ids, 1)
+            previous[bounds[:-1]] = self.pairs.size - 1
+            counted, is_rare = self.pairs.look_up(previous, ids)
+            chances = (1 - self.pair_share) * np.exp(logs) + self.pair_share * counted
+            logs, rare = np.log(chances), np.flatnonzero(is_rare)
+            keys = pair_keys(previous[rare], ids[rare], self.pairs.size)
+            shares = self.pair_share * counted[rare] / chances[rare]
+        scores = np.add.reduceat(logs, bounds[:-1]) / math.log(10)
+        by_text = (to_lists(values, np.searchsorted(rare, bounds)) for values in (keys, shares))
+        return pa.StructArray.from_arrays([scores, *by_text], ["score", "rare", "shares"])
+
+    def token_log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The log of the probability that the network gives each token after those before it."""
+        windows, scored, _ = self.windows(ids, bounds)
+        logs = np.empty(scored.shape)
         for low in range(0, len(windows), _SCORING_WINDOWS):
             rows = slice(low, low + _SCORING_WINDOWS)
-            by_token = Pass(self.weights, self.batch(windows[rows], scored[rows])).gains()
-            gains[rows] = by_token.reshape(-1, self.shape.stride).sum(axis=1)
-        previous = np.roll(ids, 1)
-        previous[bounds[:-1]] = self.pairs.size - 1
-        chances, is_rare = self.pairs.look_up(previous, ids)
-        scores = np.add.reduceat(np.log(chances), bounds[:-1]) + row_sums(gains, window_bounds)
-        rare = np.flatnonzero(is_rare)
-        keys = pair_keys(previous[rare], ids[rare], self.pairs.size)
-        by_text = to_lists(keys, np.searchsorted(rare, bounds))
-        return pa.StructArray.from_arrays([scores / math.log(10), by_text], ["score", "rare"])
+            forward = Pass(self.weights, self.batch(windows[rows], scored[rows]))
+            logs[rows] = forward.log_probabilities().reshape(-1, self.shape.stride)
+        return logs[scored]
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Overlapping windows in which each token is among the last ``stride`` exactly once.
@@ -123,11 +140,14 @@ class LanguageModel:
     def batch(self, windows: np.ndarray, scored: np.ndarray) -> Batch:
         """Windows of ids as the network's input."""
         stride = self.shape.stride
+        tokens = windows[:, -stride:].ravel()
         return Batch(
             inputs=self.embedding_rows.take(windows[:, :-1]),
             prior=self.class_priors.take(windows[:, -stride - 1 : -1].ravel(), axis=0),
-            targets=self.classes.take(windows[:, -stride:].ravel()),
+            targets=self.classes.take(tokens),
             scored=scored.ravel(),
+            tokens=tokens,
+            outputs=self.outputs,
         )
 
 
@@ -168,10 +188,13 @@ def fit_language_model(
     embedding_rows = classes.copy()
     embedding_rows[frequent] = shape.classes + np.arange(len(frequent))
     priors = counted.class_probabilities(classes, shape.classes).astype(np.float32)
-    model = LanguageModel(shape, Weights.initial(shape), pairs, embedding_rows, classes, priors)
+    outputs = Outputs.by_frequency(classes, totals)
+    shape = replace(shape, outputs=len(outputs.prior))
+    weights = Weights.initial(shape)
+    model = LanguageModel(shape, weights, pairs, embedding_rows, classes, priors, outputs)
     if totals.any():
         model = _train(model, encoded, float(totals.sum()), training)
-    return replace(model, rare_pairs=rare_pairs)
+    return replace(model, pair_share=training.pair_share, rare_pairs=rare_pairs)
 
 
 def with_scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
@@ -179,9 +202,9 @@ def with_scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     Rows are scored independently, so repeated rows get the same score.
     """
-    if model.rare_pairs is not None:
+    if model.pair_share and model.rare_pairs is not None:
         return _with_joined_scores(encoded, model)
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast(replace(model, rare_pairs=None))
     id_type = _id_type(model.pairs.size)
 
     def score(texts: pa.Array) -> pa.Array:
@@ -201,14 +224,15 @@ def _with_joined_scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Scores find their rows by a digest, so that the ids need not be stored a second time.
     digest = F.unhex(F.sha2("ids", 256))
-    found = F.arrow_udf(score, "score double, rare array<long>")("ids")
+    found = F.arrow_udf(score, "score double, rare array<long>, shares array<double>")("ids")
     texts = encoded.select(digest.alias("digest"), found.alias("found")).select("digest", "found.*")
     texts = checkpointed(texts.withColumn("serial", F.monotonically_increasing_id()))
+    gain = F.log10(1 + F.col("share") * (F.pow(10.0, "gain") - 1))
     gains = (
-        texts.select("serial", F.explode("rare").alias("key"))
+        texts.select("serial", F.inline(F.arrays_zip("rare", "shares")).alias("key", "share"))
         .join(model.rare_pairs, "key")
         .groupBy("serial")
-        .agg(F.sum("gain").alias("gain"))
+        .agg(F.sum(gain).alias("gain"))
     )
     link, total = (f"{name}_{uuid4().hex}" for name in ("digest", "score"))
     scores = checkpointed(

@@ -13,6 +13,7 @@ import pytest
 from platecount.llm import jobs
 from platecount.llm.attention import Batch, Pass, Shape, Weights
 from platecount.llm.language_model import Training, fit_language_model, with_scores, with_token_ids
+from platecount.llm.token_softmax import Outputs
 from platecount.llm.unigrams import unigram_scores
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -85,6 +86,25 @@ def test_gradients_match_finite_differences():
     np.testing.assert_allclose(gradient.flat(), slopes, atol=1e-6)
 
 
+def test_token_gradients_match_finite_differences():
+    random = np.random.default_rng(1)
+    classes, counts = np.arange(120) % 2, np.maximum(110 - np.arange(120), 0)
+    outputs = Outputs.by_frequency(classes, counts)
+    start = Weights.initial(Shape(3, 2, 6, 4, 5, 2, len(outputs.prior)))
+    values = random.normal(0, 0.5, len(start.flat()))
+    tokens = np.array([0, 105, 115, 3, 100, 7])  # frequent, rare and unseen ones
+    inputs, prior = random.integers(6, size=(2, 5)), random.dirichlet(np.ones(2), 6)
+    batch = Batch(inputs, prior, classes[tokens], np.arange(6) < 5, tokens, outputs)
+
+    def loss(at: np.ndarray) -> float:
+        return -Pass(start.with_values(at), batch).log_probabilities().sum()
+
+    steps = 1e-6 * np.eye(len(values))
+    slopes = [(loss(values + step) - loss(values - step)) / 2e-6 for step in steps]
+    gradient = Pass(start.with_values(values), batch).gradient()
+    np.testing.assert_allclose(gradient.flat(), slopes, atol=1e-6)
+
+
 def test_windows_score_each_token_once_from_earlier_tokens_only(model, subwords):
     ids, _ = subwords.encode(pa.array([echoing(1000)[:200]]), subwords.size)
     weights, stride, overlap = model.weights, model.shape.stride, model.shape.overlap
@@ -96,9 +116,11 @@ def test_windows_score_each_token_once_from_earlier_tokens_only(model, subwords)
         context = attention @ seen / attention.sum()
         hidden = context @ weights.value + seen[-1] @ weights.residual + weights.bias
         odds = np.exp(np.clip(np.maximum(hidden, 0) @ weights.output, -30, 30))
-        everything = np.arange(model.pairs.size)
-        chances = model.pairs.probability(np.full_like(everything, history[-1]), everything)
-        chances *= odds[model.classes]
+        logits = np.clip(weights.token_output @ np.maximum(hidden, 0), -30, 30)
+        softmaxes = np.split(np.exp(logits) * model.outputs.prior, model.outputs.bounds[1:-1])
+        by_output = np.concatenate([*(part / part.sum() for part in softmaxes), [1]])
+        chances = by_output[model.outputs.paths].prod(axis=1) * np.exp(model.outputs.log_shares)
+        chances *= (odds * model.class_priors[history[-1]])[model.classes]
         total += math.log10(chances[token] / chances.sum())
         history.append(token)
     assert len(ids) > 2 * stride
@@ -111,6 +133,18 @@ def test_attention_learns_what_pairs_of_tokens_cannot(model, subwords):
     assert score(model, ids) - score(untrained, ids) > 0.8 * 60 * math.log10(4)
 
 
+def test_attention_chooses_between_tokens_of_one_class(spark, subwords):
+    rows = with_token_ids(documents(spark, [(n, echoing(n)) for n in range(300)]), subwords)
+    fitted = fit_language_model(rows, subwords, Shape(classes=1))
+
+    def fed(animal: str, food: str) -> float:
+        text = f"the bee really wants some honey . the {animal} really wants some {food} ."
+        return score(fitted, subwords.encode(pa.array([text]), subwords.size)[0])
+
+    assert fed("cat", "milk") > fed("cat", "bone") + 1
+    assert fed("dog", "bone") > fed("dog", "milk") + 1
+
+
 @pytest.mark.parametrize("min_tokens", [1000, 30_000])
 def test_the_network_learns_from_every_document(spark, subwords, min_tokens):
     own_tokens = np.arange(1000, 1100)
@@ -129,8 +163,9 @@ def test_scores_are_exact_however_few_pairs_are_broadcast(spark, subwords):
     texts = [*known, *known[-3:], [902, 900, 5000, 1, 1]]
     training = encoded_rows(spark, subwords, known)
     rows = with_clashes(encoded_rows(spark, subwords, texts), "score", "digest", "gain")
-    whole = fit_language_model(training, subwords)
-    split = fit_language_model(training, subwords, training=Training(broadcast_pairs=10))
+    mixed = Training(pair_share=0.5)
+    whole = fit_language_model(training, subwords, training=mixed)
+    split = fit_language_model(training, subwords, training=replace(mixed, broadcast_pairs=10))
 
     counts = Counter(pair for ids in known for pair in zip([end, *ids], [*ids, end]))
     totals = Counter(first for first, _ in counts.elements())
@@ -148,12 +183,14 @@ def test_scores_are_exact_however_few_pairs_are_broadcast(spark, subwords):
         return result.sort_by("doc_id")["score"].to_pylist()
 
     by_hand = [sum(map(log10_chance, [end, *ids], [*ids, end])) for ids in texts]
-    counts_alone = replace(split, weights=Weights.initial(split.shape))
+    counts_alone = replace(split, pair_share=1.0)
     np.testing.assert_allclose(scores_by(counts_alone), by_hand, atol=1e-4)
     np.testing.assert_array_equal(split.classes, whole.classes)
     np.testing.assert_allclose(split.class_priors, whole.class_priors)
     in_memory = [score(whole, [*ids, end]) for ids in texts]
     np.testing.assert_allclose(scores_by(split), in_memory, atol=1e-4)
+    network_alone = [score(replace(whole, pair_share=0.0), [*ids, end]) for ids in texts]
+    np.testing.assert_allclose(scores_by(replace(split, pair_share=0.0)), network_alone, atol=1e-4)
     with pytest.raises(ValueError, match="with_scores"):
         score(split, [end])
 
