@@ -16,6 +16,10 @@ from platecount.sinks.files import Folder
 # Rows of a few numbers or codes each that may be broadcast: some 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Such rows that one task can group and sort without spilling.
+ROWS_PER_TASK_SETTING = "spark.platecount.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -79,6 +83,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """A number of partitions that uses all cores, and grows with the rows so that tasks don't."""
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    return max(-(-n_rows // per_task), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -2,7 +2,8 @@
 
 All requests are answered by one pass over the facts of the markets that they name. Each series is
 packed into a single row, and only such rows are copied to the requests, where they are smoothed
-with the request's own window.
+with the request's own window. They are unpacked by the task that writes them, so the exported rows
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from platecount.operators.periods import since
 from platecount.operators.smoothing import rolling_mean
 from platecount.plans.adoption import curves, series
 from platecount.plans.dashboard import fuels, makers
+from platecount.sinks.table import PART, deal_by_bucket
 from platecount.sinks.warehouse import Warehouse
 
+# About how many rows one series gives, and all fuels or leaders of a market. They only size tasks.
+_SERIES_ROWS = 200
+_MARKET_ROWS = 1500
+
 
 class Dataset(IntEnum):
     """The dashboard's views, by the number under which requests name them."""
@@ -77,7 +83,8 @@ def export_pending(
     claims.overwrite(claimed.groupBy("request_id").agg(F.min("batch_id").alias("batch_id")))
     rejects = pending.select("request_id", refusal().alias("reason")).dropna(subset="reason")
     warehouse.log(f"{name}_rejects").append_new(rejects, ["request_id"])
-    exports.append(answer(pending, _of_markets_asked(facts, pending, dataset)), batch_id)
+    rows = answer(pending, _of_markets_asked(facts, pending, dataset))
+    exports.append(rows, batch_id, dealt=True)
     return exports.read()
 
 
@@ -92,7 +99,8 @@ def _of_markets_asked(facts: DataFrame, requests: DataFrame, dataset: Dataset) -
 def fuel_mix_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     """Smoothed shares, or volumes if asked for, of the fuels in each request's first market."""
     requests = _requests(queue, Dataset.FUEL_MIX, _first_market(), "as_share")
-    mix = fuels.smooth_fuel_mix(fan_out(requests, fuels.fuel_series(facts), ["country"]), _window())
+    answers = _deal_out(requests, fuels.fuel_series(facts), ["country"], _MARKET_ROWS)
+    mix = fuels.smooth_fuel_mix(answers, _window())
     amount = F.when(~F.col("as_share"), F.col("registrations")).otherwise(F.col("share"))
     return mix.select("request_id", "country", "reg_month", "fuel", amount.alias("amount"))
 
@@ -100,7 +108,7 @@ def fuel_mix_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
 def leader_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     """Smoothed sales of the leading battery-electric makes in each request's first market."""
     requests = _requests(queue, Dataset.LEADING_MAKES, _first_market())
-    sales = fan_out(requests, makers.leader_sales(facts), ["country"])
+    sales = _deal_out(requests, makers.leader_sales(facts), ["country"], _MARKET_ROWS)
     return rolling_mean(sales, ["registrations"], _window()).select(
         "request_id", "country", "make", "reg_month", "width", "registrations"
     )
@@ -111,7 +119,7 @@ def maker_share_rows(queue: DataFrame, facts: DataFrame, aliases: DataFrame) ->
     requests = _comparisons(queue)
     asked = requests.select("country", "fuel").distinct()
     sums = makers.maker_series(keep_members(makers.maker_months(facts, aliases), asked))
-    answers = fan_out(requests, sums, ["country", "fuel", "maker"])
+    answers = _deal_out(requests, sums, ["country", "fuel", "maker"], _SERIES_ROWS)
     shares = makers.smooth_maker_share(answers, _window())
     return shares.select("request_id", "country", "reg_month", "market_share")
 
@@ -138,11 +146,17 @@ def adoption_curve_rows(queue: DataFrame, facts: DataFrame) -> DataFrame:
     observed = series.pack_observations(series.with_world(series.observations(facts)))
     trials = observed.join(requests.select(*choice).distinct(), "country")
     fitted = curves.fit_backtests(trials, choice, _window())
-    return curves.trace(fan_out(requests, fitted, choice)).select(
+    return curves.trace(_deal_out(requests, fitted, choice, _SERIES_ROWS)).select(
         "request_id", "country", "months_back", "reg_month", "observed", "fitted"
     )
 
 
+def _deal_out(requests: DataFrame, answers: DataFrame, on: list[str], rows_each: int) -> DataFrame:
+    """Each request's packed answers, in the task that will write the request's rows."""
+    copies = fan_out(requests, answers, on)
+    return deal_by_bucket(copies, "request_id", requests.count() * rows_each).drop(PART)
+
+
 def _requests(
     queue: DataFrame, dataset: Dataset, market: Column, *options: Column | str
 ) -> DataFrame:

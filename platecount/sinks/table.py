@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platecount.execution import tasks_for
 from platecount.operators.joins import drop_members, keep_members
 from platecount.sinks.files import Folder
 from platecount.sinks.versions import NO_BATCH, Version, VersionLog
@@ -34,6 +35,9 @@ _USUAL_MONTHS = 128
 # With spare partitions, a few buckets seldom land in the same one. Empty ones cost nothing.
 _FEWEST_WRITE_PARTITIONS = 128
 
+# The column in which :func:`deal_by_bucket` numbers its partitions.
+PART = "_part"
+
 # Standard CSV that keeps padding, quotes and line breaks, and tells an empty text from a null.
 CSV_OPTIONS = {
     "header": "true",
@@ -43,6 +47,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_QUICK_GZIP = {"zlib.compress.level": "THREE"}
 _READ_OPTIONS = {
     "parquet": {},
     "csv": CSV_OPTIONS | {"multiLine": "true", "nullValue": "\0null\0"},
@@ -52,8 +57,9 @@ _READ_OPTIONS = {
 class Table:
     """Parquet or CSV files under ``path``.
 
-    ``key``, ``file_format`` and ``by_month`` say how to lay out a table that is new or replaced as
-    a whole; one that exists remembers its own. Without a key, rows are written with no shuffle.
+    ``key``, ``file_format``, ``by_month`` and ``compression`` say how to lay out a table that is
+    new or replaced as a whole; one that exists remembers its own. Rows are written with no shuffle
+    if there is no key, or if they have been ``dealt`` by :func:`deal_by_bucket`.
     """
 
     def __init__(
@@ -63,12 +69,14 @@ class Table:
         key: str | None = "country",
         file_format: str = "parquet",
         by_month: bool = False,
+        compression: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self._key = key
         self._file_format = file_format
         self._by_month = by_month
+        self._compression = compression
         self._versions = VersionLog(spark, path)
 
     def exists(self) -> bool:
@@ -117,12 +125,12 @@ class Table:
         version = self._versions.current()
         return keep_members(self._load(version, self._folders_holding(version, groups)), groups)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, dealt: bool = False) -> DataFrame:
         """Replace the whole table, and return it as stored."""
         version = replace(
             self._blank(rows), number=self._versions.latest_number(), batch_id=self.last_batch()
         )
-        written = self._save(version, rows)
+        written = self._save(version, rows, dealt)
         self._versions.commit(version, written)
         return self._load(version, written)
 
@@ -131,10 +139,10 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
 
-    def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int = NO_BATCH, dealt: bool = False) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         version = self._current_or_blank(rows)
-        written = self._save(version, rows)
+        written = self._save(version, rows, dealt)
         self._versions.commit(version, version.folders + written, batch_id)
         return self._load(version, written)
 
@@ -175,11 +183,11 @@ class Table:
         return self._versions.current() if self.exists() else self._blank(rows)
 
     def _blank(self, rows: DataFrame) -> Version:
-        layout = self._key, self._buckets(self._by_month), self._by_month
+        layout = self._key, self._buckets(self._by_month), self._by_month, self._compression
         return Version(rows.schema.jsonValue(), self._file_format, *layout)
 
     def _buckets(self, by_month: bool) -> int:
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        buckets = _set_buckets(self.spark)
         return -(-buckets // _USUAL_MONTHS) if by_month else buckets
 
     def _folders_holding(self, version: Version, groups: DataFrame) -> list[str]:
@@ -203,7 +211,7 @@ class Table:
         options = _READ_OPTIONS[version.file_format]
         return self.spark.read.load(paths, version.file_format, version.row_type, **options)
 
-    def _save(self, version: Version, rows: DataFrame) -> list[str]:
+    def _save(self, version: Version, rows: DataFrame, dealt: bool = False) -> list[str]:
         """Write ``rows`` to a new folder, and return it or its bucket folders."""
         schema = version.row_type
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
@@ -212,18 +220,19 @@ class Table:
             )
         name = f"data/{version.number + 1:010d}-{uuid4().hex[:8]}"
         path, options = f"{self.path}/{name}", _WRITE_OPTIONS[version.file_format]
+        if version.compression:
+            options = options | _QUICK_GZIP | {"compression": version.compression}
         if version.key is None:
             rows.select(*schema.names).write.save(path, version.file_format, **options)
             return [name]
-        # Rebalancing gathers a bucket into few files, yet splits a dominant key over many tasks.
         partitions = _partitions(version, schema.names)
-        (
-            rows.select(*schema.names)
-            .withColumns(partitions)
-            .hint("rebalance", max(version.buckets, _FEWEST_WRITE_PARTITIONS), *partitions)
-            .sortWithinPartitions(*partitions, version.key)
-            .write.save(path, version.file_format, partitionBy=list(partitions), **options)
-        )
+        rows = rows.select(*schema.names).withColumns(partitions)
+        if not dealt:
+            # Rebalancing gathers a bucket into few files, yet splits a dominant key over tasks.
+            n_partitions = max(version.buckets, _FEWEST_WRITE_PARTITIONS)
+            rows = rows.hint("rebalance", n_partitions, *partitions)
+        in_order = rows.sortWithinPartitions(*partitions, version.key)
+        in_order.write.save(path, version.file_format, partitionBy=list(partitions), **options)
         return self._parts(version, name)
 
     def _parts(self, version: Version, name: str) -> list[str]:
@@ -232,11 +241,32 @@ class Table:
         return [f"{name}/{part}" for part in parts]
 
 
+def deal_by_bucket(rows: DataFrame, key: str, n_rows: int, *within: str) -> DataFrame:
+    """Partition rows so that each task has a slice of one bucket that it can sort in memory.
+
+    ``n_rows`` is about how many rows will be written. Rows stay together if they are equal in
+    ``key`` and ``within``, which lets a dominant key be split. Until they are written as ``dealt``,
+    they can be unpacked, or grouped by keys that include :data:`PART`, with no further shuffle.
+    """
+    buckets = _set_buckets(rows.sparkSession)
+    slices = -(-tasks_for(rows.sparkSession, n_rows) // buckets)
+    part = _bucket(key, buckets) * slices + F.pmod(F.hash(key, *within), F.lit(slices))
+    return rows.withColumn(PART, part.cast("int")).repartitionById(buckets * slices, PART)
+
+
+def _set_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def _partitions(version: Version, columns: Sequence[str]) -> dict[str, Column]:
     """The table's levels of folders that can be worked out from ``columns``."""
     levels = {}
     if version.by_month and "reg_month" in columns:
         levels["month"] = F.coalesce(F.date_format("reg_month", "yyyy-MM"), F.lit("none"))
     if version.key in columns:
-        levels["bucket"] = F.pmod(F.xxhash64(version.key), F.lit(version.buckets)).cast("string")
+        levels["bucket"] = _bucket(version.key, version.buckets).cast("string")
     return levels

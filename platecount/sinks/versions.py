@@ -22,6 +22,7 @@ class Version:
     key: str | None
     buckets: int
     by_month: bool = False
+    compression: str | None = None
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batch_id: int = NO_BATCH

@@ -47,5 +47,6 @@ class Warehouse:
         return Table(self.spark, self.path(f"{folder}/{name}"), None, "csv")
 
     def exports(self, name: str) -> Table:
-        """Such CSV files under ``exports``, laid out by the request that they answer."""
-        return Table(self.spark, self.path(f"exports/{name}"), "request_id", "csv")
+        """Such CSV files, gzipped, under ``exports``, laid out by the request that they answer."""
+        path = self.path(f"exports/{name}")
+        return Table(self.spark, path, "request_id", "csv", compression="gzip")
