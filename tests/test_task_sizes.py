@@ -50,3 +50,12 @@ def test_exports_are_unpacked_where_they_are_written_and_gzipped(spark, data_dir
     queue = read_table(spark, data_dir, "export_requests")
     rows = exports.fuel_mix_rows(queue, scan_registrations(spark, data_dir))
     assert buckets_per_task(rows, "request_id") == 1
+
+
+def test_leaders_are_unpacked_by_more_tasks_the_more_requests_there_are(spark, data_dir, setting):
+    setting(ROWS_PER_TASK_SETTING, "3000")
+    one = read_table(spark, data_dir, "export_requests").where(F.col("request_id") == 10)
+    queue = spark.range(200).toDF("request_id").crossJoin(one.drop("request_id"))
+    rows = exports.leader_rows(queue, scan_registrations(spark, data_dir))
+    assert rows.rdd.getNumPartitions() >= 100
+    assert buckets_per_task(rows, "request_id") == 1
