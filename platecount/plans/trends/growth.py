@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platecount.defaults import WORLD
+from platecount.execution import tasks_for
 from platecount.functions.labels import fuel_class
 from platecount.functions.months import month_bit, month_index
 from platecount.functions.numbers import or_zero, pct_change, percent, sum_or_zero
@@ -18,7 +19,9 @@ ALL_FUELS = "all"
 
 def yoy_history(facts: DataFrame) -> DataFrame:
     """Each fuel's month against the very same month a year before."""
-    totals = fuel_months(facts).withColumnRenamed("registrations", "total").repartition("country")
+    n_tasks = tasks_for(facts.sparkSession, facts.count())
+    by_market = fuel_months(facts).repartition(n_tasks, "country")
+    totals = by_market.withColumnRenamed("registrations", "total")
     return _growth(totals.withColumn("previous_total", _year_before("total", "country", "fuel")))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platecount.execution import ROWS_PER_TASK_SETTING
 from platecount.plans.dashboard import exports
 from platecount.plans.dashboard import jobs as dashboard
+from platecount.plans.trends.growth import yoy_history
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
 from tests.support.builders import fact
@@ -59,3 +60,9 @@ def test_leaders_are_unpacked_by_more_tasks_the_more_requests_there_are(spark, d
     rows = exports.leader_rows(queue, scan_registrations(spark, data_dir))
     assert rows.rdd.getNumPartitions() >= 100
     assert buckets_per_task(rows, "request_id") == 1
+
+
+def test_yearly_comparisons_are_sorted_in_parts_of_bounded_size(spark, data_dir, n_markets):
+    rows = yoy_history(scan_registrations(spark, data_dir))
+    assert rows.rdd.getNumPartitions() == n_markets // 4
+    assert rows.count() == n_markets
