@@ -300,6 +300,7 @@ def registrations_store(
     counts them. A rerun replaces the table.
     """
     compacted = serving.compact(scan_registrations(spark, data_dir))
-    stored = Warehouse(spark, out_dir).table("compact_registrations").overwrite(compacted)
+    table = Warehouse(spark, out_dir).table("compact_registrations")
+    stored = table.overwrite(compacted, dealt=True)
     coverage = read_table(spark, data_dir, "market_coverage")
     return keep_members(stored, covered_countries(coverage, need_makes=True))

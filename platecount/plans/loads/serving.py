@@ -14,6 +14,7 @@ from platecount.operators.joins import concat_results, keep_members, map_labels
 from platecount.operators.periods import arrived_by
 from platecount.plans.loads import histories, workbooks
 from platecount.schemas import INPUT_TABLES, MARKET_MONTH, conform_schema
+from platecount.sinks.table import PART, deal_by_bucket
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import SERVED_TABLE, read_table
 
@@ -109,11 +110,13 @@ def condense(facts: DataFrame) -> DataFrame:
 
 
 def compact(facts: DataFrame) -> DataFrame:
-    """One row per market, month, make and fuel.
+    """One row per market, month, make and fuel, dealt to the tasks that can write them.
 
     Groups that add up to zero or null stay, because reports ask whether a row exists.
     """
-    merged = facts.groupBy("country", "reg_month", "make", fuel_class()).agg(
+    # Few rows merge, so summing them before the shuffle would only fill the scanning tasks.
+    dealt = deal_by_bucket(facts, "country", facts.count(), "reg_month")
+    merged = dealt.groupBy(PART, "country", "reg_month", "make", fuel_class()).agg(
         F.sum("registrations").alias("registrations"), F.count("*").alias("n_rows")
     )
     return conform_schema(merged, _COMPACT_SCHEMA)

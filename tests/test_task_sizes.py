@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platecount.execution import ROWS_PER_TASK_SETTING
 from platecount.plans.dashboard import exports
 from platecount.plans.dashboard import jobs as dashboard
+from platecount.plans.loads import jobs as loads
 from platecount.plans.trends.growth import yoy_history
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
@@ -66,3 +67,11 @@ def test_yearly_comparisons_are_sorted_in_parts_of_bounded_size(spark, data_dir,
     rows = yoy_history(scan_registrations(spark, data_dir))
     assert rows.rdd.getNumPartitions() == n_markets // 4
     assert rows.count() == n_markets
+
+
+def test_facts_are_merged_in_the_tasks_that_store_them(spark, data_dir, out_dir, n_markets):
+    assert buckets_per_task(serving.compact(scan_registrations(spark, data_dir)), "country") == 1
+    loads.registrations_store(spark, data_dir, out_dir)
+    table = Warehouse(spark, out_dir).table("compact_registrations")
+    assert len(table.read().inputFiles()) > n_markets // 8
+    assert table.lookup("m0").count() == 4
