@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platecount.execution import tasks_for
 from platecount.functions.labels import country_label
 from platecount.functions.months import (
     expected_month,
@@ -68,8 +69,11 @@ def quality_profile(facts: DataFrame) -> DataFrame:
     def rows_where(symptom: Column) -> Column:
         return F.sum(F.when(symptom, F.col("copies")).otherwise(0))
 
+    # Nearly all rows are distinct, so counting them before the shuffle would only spill them.
+    # Shuffled by month, similar rows stay neighbours and compress well.
     return (
-        facts.groupBy(*facts.columns)
+        facts.repartition(tasks_for(facts.sparkSession, facts.count()), "country", "reg_month")
+        .groupBy(*facts.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("country", F.year("reg_month").alias("reg_year"))
         .agg(

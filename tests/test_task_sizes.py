@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platecount.execution import ROWS_PER_TASK_SETTING
+from platecount.plans.audits.facts import quality_profile
 from platecount.plans.dashboard import exports
 from platecount.plans.dashboard import jobs as dashboard
 from platecount.plans.loads import jobs as loads
@@ -75,3 +76,10 @@ def test_facts_are_merged_in_the_tasks_that_store_them(spark, data_dir, out_dir,
     table = Warehouse(spark, out_dir).table("compact_registrations")
     assert len(table.read().inputFiles()) > n_markets // 8
     assert table.lookup("m0").count() == 4
+
+
+def test_repeats_are_counted_in_parts_of_bounded_size(spark, data_dir, n_markets, capsys):
+    quality_profile(scan_registrations(spark, data_dir)).explain()
+    first_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "Aggregate" not in first_stage
+    assert f", {n_markets // 4}), REPARTITION_BY_NUM" in first_stage
