@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platecount.execution import concurrently, materialize
+from platecount.execution import concurrently, distribute, materialize
 from platecount.operators.joins import concat_results
 from platecount.operators.periods import arrived_by
 from platecount.plans.adoption import curves, series
@@ -21,7 +21,7 @@ from platecount.plans.loads import archive, histories, serving, workbooks
 from platecount.plans.loads.backlog import handling_once
 from platecount.plans.makes import summary
 from platecount.plans.pages import publishing
-from platecount.sinks.table import Table
+from platecount.sinks.table import PART, Table, deal_by_bucket
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import SERVED_TABLE, read_table, receive_releases
 
@@ -96,7 +96,8 @@ class MonthlyClose:
         """Merge both feeds into the facts, and condense those once for all the reports."""
         merged = serving.refresh_served_table(self.data_dir, self.warehouse, self.run_date)
         condensed = self.warehouse.table(serving.CONDENSED_TABLE)
-        condensed.overwrite(serving.condense(merged))
+        sums = deal_by_bucket(serving.condense(merged), "country", merged.count())
+        condensed.overwrite(sums.drop(PART), dealt=True)
         return [self.warehouse.table(SERVED_TABLE), condensed]
 
     def rebuild_summaries(self) -> list[Table]:
@@ -114,7 +115,7 @@ class MonthlyClose:
         """Replace the documents of the five web reports, and their manifest."""
         publishing.publish_all_pages(
             self._stored(SERVED_TABLE),
-            self._stored(serving.CONDENSED_TABLE),
+            self._sums_by_market(),
             summary.summary_table(self.warehouse).read(),
             self._input("market_coverage"),
             self.warehouse,
@@ -123,15 +124,16 @@ class MonthlyClose:
         return [*pages, publishing.manifest_table(self.warehouse)]
 
     def publish_datasets(self) -> list[Table]:
-        """Replace the downloads of the dashboard's four views."""
+        """Replace the gzipped downloads of the dashboard's four views."""
         facts, aliases = self._stored(serving.CONDENSED_TABLE), self._input("make_aliases")
         datasets = {
-            "fuel_mix_series": fuels.fuel_mix_series(facts),
+            "fuel_mix_series": fuels.fuel_mix_series(self._sums_by_market()),
             "maker_market_share": makers.maker_market_share(facts, aliases),
             "scurve_projection": curves.scurve_projection(facts),
-            "leader_series": makers.leader_series(facts),
+            "leader_series": makers.leader_series(self._sums_by_market()),
         }
-        return self._write({self.warehouse.dataset(name): rows for name, rows in datasets.items()})
+        table = partial(self.warehouse.dataset, compression="gzip")
+        return self._write({table(name): rows for name, rows in datasets.items()})
 
     def audit(self) -> list[Table]:
         """Record which markets are behind, and where make and fuel totals disagree."""
@@ -176,5 +178,9 @@ class MonthlyClose:
     def _input(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def _sums_by_market(self) -> DataFrame:
+        """Condensed facts hardly shrink further, so one shuffle serves all steps of a report."""
+        return distribute(self._stored(serving.CONDENSED_TABLE), "country")
+
     def _stored(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()

@@ -45,14 +45,17 @@ def refresh_served_table(
     totals = arrived_by(totals, "loaded_at", as_of)
     if (releases := workbooks.fuel_releases(warehouse)).exists():
         totals = with_last_releases(totals, arrived_by(releases.read(), "fetched_at", as_of))
+    facts = read_table(spark, data_dir, "monthly_registrations")
+    wide_rows = histories.current_histories(warehouse, loads)
     merged = unify_sources(
-        arrived_by(read_table(spark, data_dir, "monthly_registrations"), "loaded_at", as_of),
-        histories.current_histories(warehouse, loads),
+        arrived_by(facts, "loaded_at", as_of),
+        wide_rows,
         loads,
         totals,
         read_table(spark, data_dir, "fuel_labels"),
     )
-    return warehouse.table(SERVED_TABLE).overwrite(merged)
+    rows = deal_by_bucket(merged, "country", facts.count() + wide_rows.count(), "reg_month")
+    return warehouse.table(SERVED_TABLE).overwrite(rows.drop(PART), dealt=True)
 
 
 def with_last_releases(fuel_totals: DataFrame, releases: DataFrame) -> DataFrame:

@@ -41,10 +41,13 @@ class Warehouse:
         """A narrow table under ``logs`` that records what runs did, and is always read whole."""
         return self.table(f"logs/{name}", key=None)
 
-    def dataset(self, name: str, country: str | None = None) -> Table:
+    def dataset(
+        self, name: str, country: str | None = None, compression: str | None = None
+    ) -> Table:
         """CSV files with a header under ``datasets``. One market's leave those of all alone."""
         folder = "datasets" if country is None else f"datasets/markets/{country.lower()}"
-        return Table(self.spark, self.path(f"{folder}/{name}"), None, "csv")
+        path = self.path(f"{folder}/{name}")
+        return Table(self.spark, path, None, "csv", compression=compression)
 
     def exports(self, name: str) -> Table:
         """Such CSV files, gzipped, under ``exports``, laid out by the request that they answer."""

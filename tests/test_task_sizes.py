@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from platecount.execution import ROWS_PER_TASK_SETTING
 from platecount.plans.audits.facts import quality_profile
+from platecount.plans.close.jobs import monthly_close
 from platecount.plans.dashboard import exports
 from platecount.plans.dashboard import jobs as dashboard
 from platecount.plans.loads import jobs as loads
+from platecount.plans.loads import serving
 from platecount.plans.trends.growth import yoy_history
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
@@ -55,6 +57,17 @@ def test_exports_are_unpacked_where_they_are_written_and_gzipped(spark, data_dir
     assert buckets_per_task(rows, "request_id") == 1
 
 
+def test_the_close_stores_whole_months_and_gzipped_datasets(spark, data_dir, out_dir):
+    monthly_close(spark, data_dir, out_dir)
+    warehouse = Warehouse(spark, out_dir)
+    served = warehouse.table(serving.SERVED_TABLE).read()
+    assert len(served.inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+    placed = served.select("country", "reg_month", F.input_file_name().alias("file")).toPandas()
+    assert placed.groupby(["country", "reg_month"]).file.nunique().max() == 1
+    files = warehouse.dataset("leader_series").read().inputFiles()
+    assert {Path(file).suffix for file in files} == {".gz"}
+
+
 def test_leaders_are_unpacked_by_more_tasks_the_more_requests_there_are(spark, data_dir, setting):
     setting(ROWS_PER_TASK_SETTING, "3000")
     one = read_table(spark, data_dir, "export_requests").where(F.col("request_id") == 10)
