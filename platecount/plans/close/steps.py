@@ -130,7 +130,7 @@ class MonthlyClose:
             "fuel_mix_series": fuels.fuel_mix_series(self._sums_by_market()),
             "maker_market_share": makers.maker_market_share(facts, aliases),
             "scurve_projection": curves.scurve_projection(facts),
-            "leader_series": makers.leader_series(self._sums_by_market()),
+            "leader_series": makers.leader_series(self._sums_by_market(), dealt=True),
         }
         table = partial(self.warehouse.dataset, compression="gzip")
         return self._write({table(name): rows for name, rows in datasets.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platecount.defaults import BEV, MAKER_SHARE_START, TOP_MAKES, WINDOW
-from platecount.execution import distribute, with_known_size
+from platecount.execution import distribute, tasks_for, with_known_size
 from platecount.functions.labels import fuel_class, is_fuel
 from platecount.functions.numbers import percent
 from platecount.operators.aggregates import group_total, make_sales, sum_by
@@ -84,16 +84,26 @@ def _rows_of(leaders: DataFrame, facts: DataFrame, width: str) -> DataFrame:
     return rows.select(*FACTS, F.lit(width).alias("width"))
 
 
-def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
-    """Both kinds of leader with their ``width``, packed over all months their market reported."""
+def leader_sales(facts: DataFrame, k: int = TOP_MAKES, dealt: bool = False) -> DataFrame:
+    """Both kinds of leader with their ``width``, packed over all months their market reported.
+
+    Sales are ranked and packed by tasks that grow in number with the facts, so that their sorts fit
+    in memory. Facts that have been ``dealt`` to such tasks by market stay where they are.
+    """
+    n_tasks = None if dealt else tasks_for(facts.sparkSession, facts.count())
+
+    def deal(rows: DataFrame, key: str) -> DataFrame:
+        return rows if dealt else rows.repartition(n_tasks, "country", key)
+
+    sales = make_sales(deal(facts, "reg_month"), "reg_month")
+    in_month = place_by_sales(["country", "reg_month", F.isnull("make")])
     makes = (
-        make_sales(facts, "reg_month")
-        .withColumn("in_month", place_by_sales(["country", "reg_month", F.isnull("make")]))
+        deal(sales.withColumn("leads", in_month <= k), "make")
         .groupBy("country", "make")
         .agg(
             monthly_points("bev_sales").alias("points"),
             F.sum("bev_sales").alias("bev_sales"),
-            F.when(F.min("in_month") <= k, F.col("make")).alias("monthly_leader"),
+            F.when(F.bool_or("leads"), F.col("make")).alias("monthly_leader"),
         )
     )
     # Each monthly leader is a group of its own here, so only the other makes are cut to the best
@@ -113,7 +123,9 @@ def leader_sales(facts: DataFrame, k: int = TOP_MAKES) -> DataFrame:
     )
 
 
-def leader_series(facts: DataFrame, k: int = TOP_MAKES, window: int = WINDOW) -> DataFrame:
+def leader_series(
+    facts: DataFrame, k: int = TOP_MAKES, window: int = WINDOW, dealt: bool = False
+) -> DataFrame:
     """The dashboard's view of the leading makes' smoothed battery-electric sales."""
-    smooth = rolling_mean(leader_sales(facts, k), ["registrations"], window)
+    smooth = rolling_mean(leader_sales(facts, k, dealt), ["registrations"], window)
     return smooth.select("country", "make", "reg_month", "width", "registrations")

@@ -1,6 +1,7 @@
 """Large tables get more tasks instead of larger ones, and their rows are moved seldom."""
 
 import gzip
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from platecount.execution import ROWS_PER_TASK_SETTING
 from platecount.plans.audits.facts import quality_profile
 from platecount.plans.close.jobs import monthly_close
-from platecount.plans.dashboard import exports
+from platecount.plans.dashboard import exports, makers
 from platecount.plans.dashboard import jobs as dashboard
 from platecount.plans.loads import jobs as loads
 from platecount.plans.loads import serving
@@ -18,6 +19,7 @@ from platecount.plans.trends.growth import yoy_history
 from platecount.sinks.warehouse import Warehouse
 from platecount.sources.tables import read_table, scan_registrations
 from tests.support.builders import fact
+from tests.support.compare import assert_same
 
 
 @pytest.fixture
@@ -77,6 +79,23 @@ def test_leaders_are_unpacked_by_more_tasks_the_more_requests_there_are(spark, d
     assert buckets_per_task(rows, "request_id") == 1
 
 
+def test_leaders_are_ranked_and_packed_in_parts_of_bounded_size(spark, data_dir, n_markets, capsys):
+    queue = read_table(spark, data_dir, "export_requests")
+    exports.leader_rows(queue, scan_registrations(spark, data_dir)).explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert f"hashpartitioning(country, reg_month, {n_markets // 4})" in plan
+    by_make = set(re.findall(r"hashpartitioning\(([^)]*\bmake\b[^)]*)\)", plan))
+    assert by_make == {f"country, make, {n_markets // 4}"}
+
+
+def test_leaders_of_facts_dealt_by_market_are_ranked_where_they_lie(spark, messy_dir, capsys):
+    facts = scan_registrations(spark, messy_dir)
+    rows = makers.leader_series(facts.repartition(5, "country"), dealt=True)
+    rows.explain()
+    assert not re.search(r"hashpartitioning\([^)]*(make|reg_month)", capsys.readouterr().out)
+    assert_same(rows, makers.leader_series(facts))
+
+
 def test_yearly_comparisons_are_sorted_in_parts_of_bounded_size(spark, data_dir, n_markets):
     rows = yoy_history(scan_registrations(spark, data_dir))
     assert rows.rdd.getNumPartitions() == n_markets // 4
