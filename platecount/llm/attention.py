@@ -17,6 +17,9 @@ import numpy as np
 
 from platecount.llm.token_softmax import Outputs, TokenChoice, exponentiate
 
+# Weights updated at a time, so that all passes of a step find them in the CPU's cache.
+_ADAM_BLOCK = 1 << 15
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -117,11 +120,10 @@ class Pass:
         self._odds = exponentiate(hidden.mT @ weights.output).reshape(batch.prior.shape)
         self._total = (self._odds * batch.prior) @ np.ones_like(batch.prior[0])
 
-        self._choice = None
+        self._states, self._choice = hidden.mT.reshape(len(batch.targets), -1), None
         if batch.tokens is not None:
-            states = hidden.mT.reshape(len(batch.tokens), -1)
             self._choice = TokenChoice(
-                batch.outputs, weights.token_output, states, batch.tokens, batch.scored
+                batch.outputs, weights.token_output, self._states, batch.tokens, batch.scored
             )
 
     def log_probabilities(self) -> np.ndarray:
@@ -138,24 +140,29 @@ class Pass:
         return np.log(chosen / self._total) * self._batch.scored
 
     def gradient(self) -> Weights:
-        """The gradient of the summed negative log-likelihood."""
+        """The gradient of the summed negative log-likelihood. A pass gives it only once."""
         weights, batch, attention = self._weights, self._batch, self._attention * self._scale
         n_windows, width, stride = self._own.shape
-        d_logits = self._odds * batch.prior / self._total[:, None]
+        d_logits = self._odds * batch.prior
+        d_logits /= self._total[:, None]
         d_logits[np.arange(len(d_logits)), batch.targets] -= 1
-        d_logits = (d_logits * batch.scored[:, None]).reshape(n_windows, stride, -1).mT.copy()
-        d_hidden, d_token_output = weights.output @ d_logits, np.zeros_like(weights.token_output)
-        if self._choice is not None:
+        d_logits[~batch.scored] = 0
+        d_hidden = weights.output @ d_logits.reshape(n_windows, stride, -1).mT.copy()
+        if self._choice is None:
+            d_token_output = np.zeros_like(weights.token_output)
+        else:
             d_token_output, d_states = self._choice.gradient()
             d_hidden += d_states.reshape(n_windows, stride, -1).mT
         d_hidden *= self._hidden > 0
 
         d_context = weights.value @ d_hidden
-        d_attention = self._tokens @ d_context
-        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=1, keepdims=True))
+        d_scores = self._tokens @ d_context
+        d_scores -= np.einsum("wtp,wtp->wp", d_scores, attention)[:, None]
+        d_scores *= attention
         d_queries = self._tokens.mT @ d_scores
 
-        d_tokens = attention @ d_context.mT + d_scores @ self._queries.mT
+        d_tokens = attention @ d_context.mT
+        d_tokens += d_scores @ self._queries.mT
         d_tokens[:, -stride:] += (weights.residual @ d_hidden + weights.query_key @ d_queries).mT
         d_embedding, d_distance = np.zeros_like(weights.embedding), np.zeros_like(weights.distance)
         # NumPy adds at the places of a flat array much faster than at the rows of a matrix.
@@ -170,7 +177,7 @@ class Pass:
             value=d_layer[:width],
             residual=d_layer[width:-1],
             bias=d_layer[-1],
-            output=_outer_sum(self._hidden, d_logits),
+            output=self._states.T @ d_logits,
             token_output=d_token_output,
         )
 
@@ -179,15 +186,45 @@ def descend(weights: Weights, batches: Iterable[Batch], rate: float) -> Weights:
     """Take one Adam step (Kingma and Ba, 2015) for each batch."""
     values = weights.flat()
     current = weights.with_values(values)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    state = [values, *np.zeros((3, len(values)), values.dtype)]
+    cuts = range(_ADAM_BLOCK, len(values), _ADAM_BLOCK)
+    blocks = list(zip(*(np.split(vector, cuts) for vector in state)))
     for step, batch in enumerate(batches, 1):
-        gradient = Pass(current, batch).gradient().flat()
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        values -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
+        np.concatenate(Pass(current, batch).gradient(), axis=None, out=state[1])
+        for block in blocks:
+            _adam_step(*block, rate, step)
     return current
 
 
+def _adam_step(
+    values: np.ndarray,
+    gradient: np.ndarray,
+    mean: np.ndarray,
+    square: np.ndarray,
+    rate: float,
+    step: int,
+) -> None:
+    """Update the values and both running means in place, with ``gradient`` as working space."""
+    change = gradient - mean
+    change *= 0.1
+    mean += change
+    gradient *= gradient
+    gradient -= square
+    gradient *= 0.01
+    square += gradient
+    spread = np.sqrt(np.divide(square, 1 - 0.99**step, out=gradient), out=gradient)
+    spread += 1e-3
+    np.multiply(mean, rate / (1 - 0.9**step), out=change)
+    change /= spread
+    values -= change
+
+
 def _outer_sum(inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """The outer products of matching columns, summed over all predictions of all windows."""
-    return np.tensordot(inputs, slopes, ([0, 2], [0, 2]))
+    return _side_by_side(inputs) @ _side_by_side(slopes).T
+
+
+def _side_by_side(stack: np.ndarray) -> np.ndarray:
+    """The windows' matrices as one. Each short row is copied as one item, which is faster."""
+    rows = stack.view(f"V{stack.shape[2] * stack.itemsize}")[..., 0]
+    return rows.T.copy().view(stack.dtype)

@@ -16,6 +16,8 @@ pairs are then broadcast with the network, and all others are joined.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -50,6 +52,7 @@ _ENCODING_BYTES = 8 << 20
 _SCORING_WINDOWS = 256
 _TRAINING_WINDOWS = 128
 _PROFILE_WIDTH = 32
+_BLOCK_WEIGHTS = 1024
 
 
 @dataclass(frozen=True)
@@ -293,20 +296,37 @@ def _train_round(model: LanguageModel, drawn: DataFrame, rate: float) -> Languag
         steps = np.array_split(order, -(-len(order) // _TRAINING_WINDOWS))
         batches = (start.batch(windows[rows], scored[rows]) for rows in steps)
         values = descend(start.weights, batches, rate).flat()
-        size = np.full(len(values), len(windows))
-        return pa.table({"place": np.arange(len(values)), "value": values, "size": size})
+        return _weight_blocks(values, len(windows))
 
-    mean = F.sum(F.col("value").cast("double") * F.col("size")) / F.sum("size")
     averaged = (
         distribute(drawn, "shard")
         .groupBy("shard")
-        .applyInArrow(improve, "place long, value float, size long")
-        .groupBy("place")
-        .agg(mean.cast("float").alias("value"))
+        .applyInArrow(improve, "block long, values binary, size long")
+        .repartition("block")
+        .mapInArrow(_average_blocks, "block long, values binary")
         .toArrow()
     )
     shared.destroy()
     if averaged.num_rows == 0:
         return model
-    values = averaged.sort_by("place")["value"].to_numpy()
-    return replace(model, weights=model.weights.with_values(values))
+    values, _ = from_binary(averaged.sort_by("block")["values"].combine_chunks(), np.float32)
+    return replace(model, weights=model.weights.with_values(values.copy()))
+
+
+def _weight_blocks(values: np.ndarray, size: int) -> pa.Table:
+    """A shard's weights as numbered blocks, which Spark moves much faster than a row for each."""
+    blocks = to_binary(values, np.append(np.arange(0, len(values), _BLOCK_WEIGHTS), len(values)))
+    numbers = np.arange(len(blocks))
+    return pa.table({"block": numbers, "values": blocks, "size": np.full_like(numbers, size)})
+
+
+def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's mean by ``size``. Only running sums are held, however many shards there are."""
+    sums, sizes = defaultdict(float), defaultdict(int)
+    for batch in batches:
+        for block, values, size in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[block] += np.frombuffer(values, np.float32).astype(np.float64) * size
+            sizes[block] += size
+    if sums:
+        means = [(sums[block] / sizes[block]).astype(np.float32).tobytes() for block in sums]
+        yield pa.record_batch({"block": list(sums), "values": means})

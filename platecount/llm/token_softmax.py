@@ -7,10 +7,13 @@ the hidden state, at the cost of a few hundred outputs at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+from platecount.llm.arrays import bounds_of
+
 _FREQUENT_TOKENS = 48
 _BAND_TOKENS = 256
 
@@ -71,33 +74,51 @@ class TokenChoice:
         steps = np.flatnonzero((paths >= 0) & scored[:, None])
         steps = steps[np.argsort(paths.take(steps))]
         chosen = paths.take(steps)
-        self._owners, self._levels = np.divmod(steps, 2)
-        self._weights, self._states = weights, hidden.take(self._owners, axis=0)
-
-        self._softmaxes, chances = [], np.empty(len(steps))
-        bounds, starts = outputs.bounds.tolist(), np.searchsorted(chosen, outputs.bounds).tolist()
-        for number in np.flatnonzero(np.diff(starts)).tolist():
-            own, rows = slice(*bounds[number : number + 2]), slice(*starts[number : number + 2])
-            odds, prior = exponentiate(self._states[rows] @ weights[own].T), outputs.prior[own]
-            places = np.arange(-own.start, odds.size - own.start, len(prior)) + chosen[rows]
-            total = odds @ prior
-            chances[rows] = odds.take(places) / total
-            self._softmaxes.append((own, rows, odds, prior, total, places))
-        logs = np.bincount(self._owners, np.log(chances * outputs.prior[chosen]), len(tokens))
-        self.log_probabilities = logs + outputs.log_shares[tokens] * scored
+        self._steps, owners = steps, steps >> 1
+        self._weights, self._states = weights, hidden.take(owners, axis=0)
+
+        # The products lie end to end, so that what is alike for all softmaxes takes one call.
+        starts, sizes = np.searchsorted(chosen, outputs.bounds), np.diff(outputs.bounds)
+        n_rows = np.diff(starts)
+        row_bounds = bounds_of(sizes.repeat(n_rows))
+        self._places = row_bounds[:-1] + chosen - outputs.bounds[:-1].repeat(n_rows)
+        self._odds, self._prior = np.empty(row_bounds[-1], hidden.dtype), outputs.prior
+        self._totals, self._softmaxes = np.empty(len(steps), hidden.dtype), []
+        for own, rows, cells in zip(*map(_slices, (outputs.bounds, starts, row_bounds[starts]))):
+            if rows.start < rows.stop:
+                odds = self._odds[cells].reshape(rows.stop - rows.start, -1)
+                np.matmul(self._states[rows], weights[own].T, out=odds)
+                self._softmaxes.append((own, rows, odds))
+        exponentiate(self._odds)
+        for own, rows, odds in self._softmaxes:
+            np.matmul(odds, self._prior[own], out=self._totals[rows])
+        chances = (self._odds.take(self._places) / self._totals).astype(np.float64)
+        logs = np.bincount(owners, np.log(chances * self._prior.take(chosen)), len(tokens))
+        self.log_probabilities = logs + outputs.log_shares.take(tokens) * scored
 
     def gradient(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the summed negative log-likelihood, by the weights and by ``hidden``."""
+        """The gradient of the summed negative log-likelihood, by the weights and by ``hidden``.
+
+        It is computed in the place of the odds, so it can be taken only once.
+        """
         d_weights, d_states = np.zeros_like(self._weights), np.empty_like(self._states)
-        for own, rows, odds, prior, total, places in self._softmaxes:
-            d_logits = odds * prior
-            d_logits /= total[:, None]
-            d_logits.reshape(-1)[places] -= 1
+        for own, rows, d_logits in self._softmaxes:
+            d_logits *= self._prior[own]
+            d_logits /= self._totals[rows, None]
+        self._odds[self._places] -= 1
+        del self._odds
+        for own, rows, d_logits in self._softmaxes:
             np.matmul(d_logits.T, self._states[rows], out=d_weights[own])
             np.matmul(d_logits, self._weights[own], out=d_states[rows])
-        d_hidden = np.zeros((2, len(self.log_probabilities), d_states.shape[1]), d_states.dtype)
-        d_hidden[self._levels, self._owners] = d_states
-        return d_weights, d_hidden[0] + d_hidden[1]
+        d_hidden = np.zeros((len(self.log_probabilities), d_states.shape[1]), d_states.dtype)
+        owners, is_second = self._steps >> 1, (self._steps & 1).astype(bool)
+        d_hidden[owners[~is_second]] = d_states.compress(~is_second, axis=0)
+        d_hidden[owners[is_second]] += d_states.compress(is_second, axis=0)
+        return d_weights, d_hidden
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return map(slice, bounds[:-1].tolist(), bounds[1:].tolist())
 
 
 def exponentiate(scores: np.ndarray) -> np.ndarray:

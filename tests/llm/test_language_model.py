@@ -1,6 +1,7 @@
 """The attention model is causal, normalised and learns; the unigram baseline is exact."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -10,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from platecount.llm import jobs
-from platecount.llm.attention import Batch, Pass, Shape, Weights
+from platecount.llm import jobs, language_model
+from platecount.llm.attention import Batch, Pass, Shape, Weights, descend
 from platecount.llm.language_model import Training, fit_language_model, with_scores, with_token_ids
 from platecount.llm.token_softmax import Outputs
 from platecount.llm.unigrams import unigram_scores
@@ -105,6 +106,36 @@ def test_token_gradients_match_finite_differences():
     np.testing.assert_allclose(gradient.flat(), slopes, atol=1e-6)
 
 
+def test_adam_steps_follow_the_formula_with_few_copies_of_the_weights():
+    start, random = Weights.initial(Shape(3, 2, 100_000, 4, 5, 3)), np.random.default_rng(1)
+    inputs, prior = random.integers(100_000, size=(2, 5)), np.full((6, 3), 1 / 3, np.float32)
+    batch = Batch(inputs, prior, random.integers(3, size=6), np.arange(6) < 5)
+    values, mean, square = start.flat(), 0, 0
+    for step in (1, 2, 3):
+        gradient = Pass(start.with_values(values), batch).gradient().flat()
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+        values -= 0.02 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
+
+    tracemalloc.start()
+    try:
+        found = descend(start, [batch] * 3, 0.02)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(found.flat(), values, atol=1e-5)
+    assert peak < 5.5 * values.nbytes
+
+
+def test_shards_send_their_weights_in_blocks_that_are_averaged_by_size():
+    values, sizes = np.random.default_rng(1).normal(size=(3, 2500)).astype(np.float32), [1, 7, 300]
+    sent = pa.concat_tables(map(language_model._weight_blocks, values, sizes))
+    assert sent.num_rows == 9
+    (averaged,) = language_model._average_blocks(sent.to_batches(2))
+    found = np.frombuffer(b"".join(averaged.sort_by("block")["values"].to_pylist()), np.float32)
+    np.testing.assert_allclose(found, np.average(values, axis=0, weights=sizes), rtol=1e-6)
+    assert not list(language_model._average_blocks([]))
+
+
 def test_windows_score_each_token_once_from_earlier_tokens_only(model, subwords):
     ids, _ = subwords.encode(pa.array([echoing(1000)[:200]]), subwords.size)
     weights, stride, overlap = model.weights, model.shape.stride, model.shape.overlap
