@@ -18,7 +18,7 @@ import numpy as np
 from platecount.llm.token_softmax import Outputs, TokenChoice, exponentiate
 
 # Weights updated at a time, so that all passes of a step find them in the CPU's cache.
-_ADAM_BLOCK = 1 << 15
+_ADAM_BLOCK = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -104,10 +104,10 @@ class Pass:
         self._tokens = tokens = weights.embedding.take(batch.inputs, axis=0)
 
         # The ReLU layer reads what a token attends to, the token itself, and a 1 for the bias.
-        self._layer = np.vstack([weights.value, weights.residual, weights.bias])
-        self._features = np.empty((n_windows, len(self._layer), stride), tokens.dtype)
-        context, self._own, constant = np.split(self._features, [width, 2 * width], axis=1)
-        self._own[:], constant[:] = tokens[:, -stride:].mT, 1
+        layer = np.concatenate([weights.value, weights.residual, weights.bias[None]])
+        self._features = np.empty((n_windows, len(layer), stride), tokens.dtype)
+        context, self._own = self._features[:, :width], self._features[:, width:-1]
+        self._own[:], self._features[:, -1] = tokens[:, -stride:].mT, 1
 
         self._queries = weights.query_key.T @ self._own
         self._attention = exponentiate(tokens @ self._queries)
@@ -115,10 +115,11 @@ class Pass:
         self._scale = 1 / (np.ones(window, tokens.dtype) @ self._attention)[:, None]
         np.multiply(tokens.mT @ self._attention, self._scale, out=context)
 
-        hidden = self._layer.T @ self._features
+        hidden = layer.T @ self._features
         self._hidden = np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
         self._odds = exponentiate(hidden.mT @ weights.output).reshape(batch.prior.shape)
-        self._total = (self._odds * batch.prior) @ np.ones_like(batch.prior[0])
+        self._mass = self._odds * batch.prior
+        self._total = self._mass @ np.ones_like(batch.prior[0])
 
         self._states, self._choice = hidden.mT.reshape(len(batch.targets), -1), None
         if batch.tokens is not None:
@@ -129,68 +130,67 @@ class Pass:
     def log_probabilities(self) -> np.ndarray:
         """The log of the true token's probability, 0 where nothing is scored."""
         batch = self._batch
-        prior = batch.prior[np.arange(len(batch.targets)), batch.targets]
-        of_class = self.gains() + np.log(prior) * batch.scored
-        return of_class + self._choice.log_probabilities
+        of_class = self.gains() + np.log(batch.prior.take(self._true_places())) * batch.scored
+        return of_class + self._choice.log_probabilities()
 
     def gains(self) -> np.ndarray:
         """The log of the true class's probability over its prior, 0 where nothing is scored."""
-        row_starts = np.arange(0, self._odds.size, self._odds.shape[1])
-        chosen = self._odds.take(row_starts + self._batch.targets)
-        return np.log(chosen / self._total) * self._batch.scored
-
-    def gradient(self) -> Weights:
-        """The gradient of the summed negative log-likelihood. A pass gives it only once."""
-        weights, batch, attention = self._weights, self._batch, self._attention * self._scale
-        n_windows, width, stride = self._own.shape
-        d_logits = self._odds * batch.prior
+        return np.log(self._odds.take(self._true_places()) / self._total) * self._batch.scored
+
+    def gradient(self, out: Weights | None = None) -> Weights:
+        """The gradient of the summed negative log-likelihood, written over ``out`` if given.
+
+        A pass gives it only once.
+        """
+        weights, batch, attention = self._weights, self._batch, self._attention
+        if out is None:
+            out = Weights(*map(np.empty_like, weights))
+        d_logits = self._mass
+        del self._mass
         d_logits /= self._total[:, None]
-        d_logits[np.arange(len(d_logits)), batch.targets] -= 1
+        d_logits.reshape(-1)[self._true_places()] -= 1
         d_logits[~batch.scored] = 0
+        np.matmul(self._states.T, d_logits, out=out.output)
+        n_windows, width, stride = self._own.shape
         d_hidden = weights.output @ d_logits.reshape(n_windows, stride, -1).mT.copy()
         if self._choice is None:
-            d_token_output = np.zeros_like(weights.token_output)
+            out.token_output.fill(0)
         else:
-            d_token_output, d_states = self._choice.gradient()
-            d_hidden += d_states.reshape(n_windows, stride, -1).mT
+            d_hidden += self._choice.gradient(out.token_output).reshape(n_windows, stride, -1).mT
         d_hidden *= self._hidden > 0
+        d_layer = _outer_sum(self._features, d_hidden)
+        out.value[:], out.residual[:], out.bias[:] = d_layer[:width], d_layer[width:-1], d_layer[-1]
 
+        attention *= self._scale
         d_context = weights.value @ d_hidden
         d_scores = self._tokens @ d_context
         d_scores -= np.einsum("wtp,wtp->wp", d_scores, attention)[:, None]
         d_scores *= attention
+        out.distance.fill(0)
+        np.add.at(out.distance, self._gaps.ravel(), d_scores.sum(axis=0).ravel())
         d_queries = self._tokens.mT @ d_scores
+        out.query_key[:] = _outer_sum(self._own, d_queries)
 
         d_tokens = attention @ d_context.mT
         d_tokens += d_scores @ self._queries.mT
         d_tokens[:, -stride:] += (weights.residual @ d_hidden + weights.query_key @ d_queries).mT
-        d_embedding, d_distance = np.zeros_like(weights.embedding), np.zeros_like(weights.distance)
-        # NumPy adds at the places of a flat array much faster than at the rows of a matrix.
-        places = batch.inputs[..., None] * width + np.arange(width)
-        np.add.at(d_embedding.reshape(-1), places.ravel(), d_tokens.ravel())
-        np.add.at(d_distance, self._gaps, d_scores.sum(axis=0))
-        d_layer = _outer_sum(self._features, d_hidden)
-        return Weights(
-            embedding=d_embedding,
-            query_key=_outer_sum(self._own, d_queries),
-            distance=d_distance,
-            value=d_layer[:width],
-            residual=d_layer[width:-1],
-            bias=d_layer[-1],
-            output=self._states.T @ d_logits,
-            token_output=d_token_output,
-        )
+        _sum_by_row(batch.inputs.ravel(), d_tokens.reshape(-1, width), out.embedding)
+        return out
+
+    def _true_places(self) -> np.ndarray:
+        """Where each prediction's true class lies among the odds of all predictions."""
+        return np.arange(0, self._odds.size, self._odds.shape[1]) + self._batch.targets
 
 
 def descend(weights: Weights, batches: Iterable[Batch], rate: float) -> Weights:
     """Take one Adam step (Kingma and Ba, 2015) for each batch."""
     values = weights.flat()
-    current = weights.with_values(values)
     state = [values, *np.zeros((3, len(values)), values.dtype)]
+    current, gradient = map(weights.with_values, state[:2])
     cuts = range(_ADAM_BLOCK, len(values), _ADAM_BLOCK)
     blocks = list(zip(*(np.split(vector, cuts) for vector in state)))
     for step, batch in enumerate(batches, 1):
-        np.concatenate(Pass(current, batch).gradient(), axis=None, out=state[1])
+        Pass(current, batch).gradient(gradient)
         for block in blocks:
             _adam_step(*block, rate, step)
     return current
@@ -219,6 +219,20 @@ def _adam_step(
     values -= change
 
 
+def _sum_by_row(rows: np.ndarray, vectors: np.ndarray, out: np.ndarray) -> None:
+    """Set each row of ``out`` to the sum of the ``vectors`` that ``rows`` assigns to it.
+
+    NumPy adds at the places of one column much faster than at the rows of a matrix. Taken as
+    complex numbers, two columns are added in one go.
+    """
+    out.fill(0)
+    if out.shape[1] % 2 == 0:
+        paired = np.result_type(out, np.complex64)
+        vectors, out = vectors.view(paired), out.view(paired)
+    for sums, column in zip(out.T, vectors.T):
+        np.add.at(sums, rows, column)
+
+
 def _outer_sum(inputs: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     """The outer products of matching columns, summed over all predictions of all windows."""
     return _side_by_side(inputs) @ _side_by_side(slopes).T

@@ -69,20 +69,22 @@ class TokenChoice:
         tokens: np.ndarray,
         scored: np.ndarray,
     ):
+        self._outputs, self._weights, self._tokens, self._scored = outputs, weights, tokens, scored
+
         # Sorted by output, all predictions of one softmax are a single matrix product.
         paths = outputs.paths.take(tokens, axis=0)
-        steps = np.flatnonzero((paths >= 0) & scored[:, None])
-        steps = steps[np.argsort(paths.take(steps))]
-        chosen = paths.take(steps)
-        self._steps, owners = steps, steps >> 1
-        self._weights, self._states = weights, hidden.take(owners, axis=0)
+        paths[~scored] = -1
+        steps = np.flatnonzero(paths >= 0)
+        self._steps = steps = steps.take(paths.take(steps).argsort())
+        self._chosen = chosen = paths.take(steps)
+        self._states = hidden.take(steps >> 1, axis=0)
 
         # The products lie end to end, so that what is alike for all softmaxes takes one call.
         starts, sizes = np.searchsorted(chosen, outputs.bounds), np.diff(outputs.bounds)
         n_rows = np.diff(starts)
         row_bounds = bounds_of(sizes.repeat(n_rows))
         self._places = row_bounds[:-1] + chosen - outputs.bounds[:-1].repeat(n_rows)
-        self._odds, self._prior = np.empty(row_bounds[-1], hidden.dtype), outputs.prior
+        self._odds = np.empty(row_bounds[-1], hidden.dtype)
         self._totals, self._softmaxes = np.empty(len(steps), hidden.dtype), []
         for own, rows, cells in zip(*map(_slices, (outputs.bounds, starts, row_bounds[starts]))):
             if rows.start < rows.stop:
@@ -91,30 +93,42 @@ class TokenChoice:
                 self._softmaxes.append((own, rows, odds))
         exponentiate(self._odds)
         for own, rows, odds in self._softmaxes:
-            np.matmul(odds, self._prior[own], out=self._totals[rows])
+            odds.dot(outputs.prior[own], out=self._totals[rows])
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log of each token's probability within its class, 0 where it isn't scored."""
+        outputs, tokens = self._outputs, self._tokens
         chances = (self._odds.take(self._places) / self._totals).astype(np.float64)
-        logs = np.bincount(owners, np.log(chances * self._prior.take(chosen)), len(tokens))
-        self.log_probabilities = logs + outputs.log_shares.take(tokens) * scored
+        chances *= outputs.prior.take(self._chosen)
+        logs = np.bincount(self._steps >> 1, np.log(chances), len(tokens))
+        return logs + outputs.log_shares.take(tokens) * self._scored
 
-    def gradient(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the summed negative log-likelihood, by the weights and by ``hidden``.
+    def gradient(self, d_weights: np.ndarray) -> np.ndarray:
+        """The gradient of the summed negative log-likelihood by ``hidden``.
 
-        It is computed in the place of the odds, so it can be taken only once.
+        That by the weights is written over ``d_weights``. Both are computed in the place of the
+        odds, so nothing can be read from the pass afterwards.
         """
-        d_weights, d_states = np.zeros_like(self._weights), np.empty_like(self._states)
         for own, rows, d_logits in self._softmaxes:
-            d_logits *= self._prior[own]
+            d_logits *= self._outputs.prior[own]
             d_logits /= self._totals[rows, None]
         self._odds[self._places] -= 1
         del self._odds
+        n_steps, width = self._states.shape
+        d_states = np.empty((n_steps + 1, width), d_weights.dtype)
+        d_weights.fill(0)
         for own, rows, d_logits in self._softmaxes:
             np.matmul(d_logits.T, self._states[rows], out=d_weights[own])
             np.matmul(d_logits, self._weights[own], out=d_states[rows])
-        d_hidden = np.zeros((len(self.log_probabilities), d_states.shape[1]), d_states.dtype)
-        owners, is_second = self._steps >> 1, (self._steps & 1).astype(bool)
-        d_hidden[owners[~is_second]] = d_states.compress(~is_second, axis=0)
-        d_hidden[owners[is_second]] += d_states.compress(is_second, axis=0)
-        return d_weights, d_hidden
+
+        # A step that isn't taken reads the spare last row.
+        d_states[-1] = 0
+        rows = np.full(2 * len(self._tokens), n_steps)
+        rows[self._steps] = np.arange(n_steps)
+        first, second = rows.reshape(-1, 2).T
+        d_hidden, rare = d_states.take(first, axis=0), np.flatnonzero(second < n_steps)
+        d_hidden[rare] = d_hidden.take(rare, axis=0) + d_states.take(second[rare], axis=0)
+        return d_hidden
 
 
 def _slices(bounds: np.ndarray) -> Iterator[slice]:

@@ -126,6 +126,41 @@ def test_adam_steps_follow_the_formula_with_few_copies_of_the_weights():
     assert peak < 5.5 * values.nbytes
 
 
+def test_descent_holds_only_the_weights_their_gradient_and_two_running_means():
+    classes, random = np.arange(40_000) % 2, np.random.default_rng(1)
+    outputs = Outputs.by_frequency(classes, np.ones(len(classes)))
+    start = Weights.initial(Shape(3, 2, 40_000, 16, 32, 2, len(outputs.prior)))
+    inputs, tokens = random.integers(40_000, size=(2, 5)), random.integers(40_000, size=6)
+    prior = np.full((6, 2), 0.5, np.float32)
+    batch = Batch(inputs, prior, classes[tokens], np.arange(6) < 5, tokens, outputs)
+
+    tracemalloc.start()
+    try:
+        descend(start, [batch] * 3, 0.02)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4.2 * start.flat().nbytes
+
+
+@pytest.mark.parametrize("width", [3, 4])
+@pytest.mark.parametrize("with_tokens", [False, True])
+def test_a_gradient_replaces_all_that_its_buffer_held(width, with_tokens):
+    classes, random = np.arange(120) % 2, np.random.default_rng(1)
+    outputs = Outputs.by_frequency(classes, np.maximum(110 - np.arange(120), 0))
+    start = Weights.initial(Shape(3, 2, 20, width, 5, 2, len(outputs.prior)))
+    weights = start.with_values(random.normal(0, 0.5, len(start.flat())))
+    tokens = np.array([0, 5, 115, 3, 100, 105])  # the second class's band is not reached
+    inputs, prior = random.integers(6, size=(2, 5)), random.dirichlet(np.ones(2), 6)
+    batch = Batch(inputs, prior, classes[tokens], np.arange(6) < 5)
+    if with_tokens:
+        batch = batch._replace(tokens=tokens, outputs=outputs)
+
+    buffer = np.full(len(start.flat()), np.nan)
+    Pass(weights, batch).gradient(start.with_values(buffer))
+    assert np.array_equal(buffer, Pass(weights, batch).gradient().flat())
+
+
 def test_shards_send_their_weights_in_blocks_that_are_averaged_by_size():
     values, sizes = np.random.default_rng(1).normal(size=(3, 2500)).astype(np.float32), [1, 7, 300]
     sent = pa.concat_tables(map(language_model._weight_blocks, values, sizes))
